@@ -71,10 +71,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     So whichever earlier record agrees with ``b`` on some fields, ``b`` meets one that agrees on at least those,
     and yet the number of pairs is linear in the records, however many share a name or a number.
     """
-    shared = _with_earliest(records, IDENTIFYING).select(*records.columns).distinct()
+    shared = stage(_with_earliest(records, IDENTIFYING).select(*records.columns).distinct())
     every_set = (fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size))
     refined = [fields for fields in every_set if any(set(core) <= set(fields) for core in IDENTIFYING)]
-    shared = stage(shared)
     later = _with_earliest(shared, refined).where(F.col("earliest") < F.col("id"))
     earlier = shared.select(F.col("id").alias("earliest"), F.struct(*records.columns).alias("a"))
     wanted = stage(later.select("earliest", F.struct(*records.columns).alias("b")).distinct())
@@ -103,11 +102,14 @@ def fit_match_rates(
 
 def _with_earliest(records: DataFrame, field_sets: Sequence[Sequence[str]]) -> DataFrame:
     """Repeat a record for each set of fields on which it agrees with another, with the least id among those."""
-    signatures = ", ".join(
-        f"if({' AND '.join(f'{name} IS NOT NULL' for name in fields)}, xxhash64({number}, {', '.join(fields)}), NULL)"
-        for number, fields in enumerate(field_sets)
+    masks = [sum(1 << bit for bit, name in enumerate(FIELDS) if name in fields) for fields in field_sets]
+    known = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(FIELDS))
+    chosen = ", ".join(f"if(getbit(mask, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(FIELDS))
+    signed = (
+        records.withColumn("mask", F.explode(F.lit(masks)))
+        .where(f"(mask & ({known})) = mask")
+        .withColumn("signature", F.expr(f"xxhash64(mask, {chosen})"))
     )
-    signed = records.withColumn("signature", F.expr(f"explode(array({signatures}))")).where("signature IS NOT NULL")
     blocks = stage(repeated_keys(signed, ["signature"], F.min("id").alias("earliest")).drop("n_rows"))
     return lookup(signed, blocks, "signature", "inner")
 

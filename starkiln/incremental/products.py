@@ -32,7 +32,11 @@ def history_rows(raw: DataFrame) -> DataFrame:
 
 def add_versions(table: Table, raw: DataFrame, **notes: Any) -> None:
     """Add raw versions, of any date, and recompute the ranges of their products alone."""
-    replace_keys(table, _product(), _with_raw(raw), lambda old: history_rows(old.select("raw.*").union(raw)), **notes)
+
+    def rebuild(stored: DataFrame) -> DataFrame:
+        return history_rows(stored.select("raw.*").unionByName(raw))
+
+    replace_keys(table, _product(), _with_raw(raw), rebuild, **notes)
 
 
 def merge_versions(warehouse: Warehouse, changes: DataFrame, delivery: str) -> None:

@@ -75,7 +75,11 @@ def refresh_mart(warehouse: Warehouse) -> None:
         return
     months = sales.changed_partitions(sales.version(shown), latest)
     row = F.struct(*_MART_GROUP, *_MART_MEASURES).alias("row")
-    fresh = monthly_product_sales(sales.read(months, latest)).select(row)
+    lines = sales.read(months, latest)
+    if months is not None:
+        # Folders from a full load are not cut by month, so they bring other months along.
+        lines = lines.where(sales.layout.value.isin([int(month) for month in months]))
+    fresh = monthly_product_sales(lines).select(row)
     compared = fresh.join(mart.read(months).select(row, "sales_version"), "row", "left")
     refreshed = compared.select("row.*", F.coalesce("sales_version", this_version).alias("sales_version"))
     mart.rewrite(months, refreshed, sales_version=latest.number)

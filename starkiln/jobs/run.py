@@ -32,7 +32,7 @@ class LoadError(Exception):
 
 @dataclass
 class Outcome:
-    """A step whose rows are written but not yet shown. It has no draft if it failed or was done by an earlier attempt."""
+    """A step whose rows are written but not yet shown. One that an earlier attempt finished has no draft."""
 
     step: int
     table: Table
@@ -77,12 +77,12 @@ class Run:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        seconds = time.perf_counter() - self._started
         if error is None:
             self._audit.annotate(open_run=None)
         elif isinstance(error, Exception) and not isinstance(error, LoadError):
-            self._record([Outcome(self._steps_begun + 1, self._audit, error=error)])
-        ending = "failed" if error else "finished"
-        log.info("run %s %s after %.1f s", self.run_id, ending, time.perf_counter() - self._started)
+            self._append([(None, None, None, None, seconds, *_status(error))])
+        log.info("run %s %s after %.1f s", self.run_id, "failed" if error else "finished", seconds)
 
     def load(self, steps: Sequence[Step]) -> None:
         """Replace the tables of independent steps."""
@@ -98,12 +98,13 @@ class Run:
         """Show written steps in order and audit them. The first failed step ends the run."""
         finished = []
         for outcome in outcomes:
+            if not outcome.error:
+                self._show(outcome)
+            if outcome.error or outcome.draft:
+                finished.append(outcome)
             if outcome.error:
-                self._record([*finished, outcome])
+                self._record(finished)
                 raise LoadError(f"step {outcome.step}, {outcome.table.name}: {outcome.error}") from outcome.error
-            if outcome.draft:
-                outcome.table.commit(outcome.draft, run_id=self.run_id, attempt=self.attempt)
-                finished.append(outcome)
         self._record(finished)
 
     def require(self, outcomes: Sequence[Outcome]) -> Sequence[Outcome]:
@@ -127,17 +128,31 @@ class Run:
         outcome.seconds = time.perf_counter() - started
         return outcome
 
+    def _show(self, outcome: Outcome) -> None:
+        try:
+            if outcome.draft:
+                outcome.table.commit(outcome.draft, run_id=self.run_id, attempt=self.attempt)
+            else:
+                outcome.table.publish()
+        except Exception as error:
+            outcome.error = error
+
     def _record(self, outcomes: Sequence[Outcome]) -> None:
-        rows = []
-        for each in outcomes:
-            status, error = ("failed", f"{type(each.error).__name__}: {each.error}") if each.error else ("ok", None)
-            step = (each.step, each.table.layer, each.table.name, each.n_rows, each.seconds, status)
-            log.info("step %d, %s.%s: %s rows in %.1f s, %s", *step)
-            rows.append((self.run_id, self.attempt, self.load_time, *step, error))
-        if rows:
-            self._audit.append(local_rows(self.warehouse.spark, rows, AUDIT_COLUMNS).coalesce(1))
+        steps = [(o.step, o.table.layer, o.table.name, o.n_rows, o.seconds, *_status(o.error)) for o in outcomes]
+        for step in steps:
+            log.info("step %d, %s.%s: %s rows in %.1f s, %s", *step[:-1])
+        if steps:
+            self._append(steps)
+
+    def _append(self, steps: Sequence[tuple]) -> None:
+        rows = [(self.run_id, self.attempt, self.load_time, *step) for step in steps]
+        self._audit.append(local_rows(self.warehouse.spark, rows, AUDIT_COLUMNS).coalesce(1))
 
 
 def audit_table(warehouse: Warehouse) -> Table:
-    """The steps of all runs so far."""
+    """The steps of all runs so far. An error outside any step, such as in a check, is a row without a step."""
     return warehouse.table("audit", "load_steps")
+
+
+def _status(error: BaseException | None) -> tuple[str, str | None]:
+    return ("failed", f"{type(error).__name__}: {error}") if error else ("ok", None)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.measures import total
 from starkiln.operators.joins import lookup
-from starkiln.operators.shaping import one_row_each
+from starkiln.operators.shaping import one_row_each, union_all
 from starkiln.sources.scratch import stage
 
 
@@ -59,19 +59,20 @@ def join_as_of(
     edges = ranges.select(key, F.explode(F.array("_from", "_until")).alias("_edge")).where(F.col("_edge").isNotNull())
     years = sorted(year for (year,) in edges.select(F.year("_edge")).distinct().collect()) or [0]
 
-    winners = _join_ranges(edges.distinct(), "_edge", ranges, key, years).groupBy(key, "_edge")
+    held = _join_ranges(edges.distinct(), "_edge", ranges, key, years, "inner").select(key, "_edge", "_version")
+    winners = union_all([edges, held]).groupBy(key, "_edge")
     timeline = winners.agg(F.max("_version").alias("_version")).select(
         key,
         F.col("_edge").alias("_from"),
         F.lead("_edge").over(Window.partitionBy(key).orderBy("_edge")).alias("_until"),
         "_version",
     )
-    matched = _join_ranges(rows, day, timeline.where(F.col("_version").isNotNull()), key, years)
+    matched = _join_ranges(rows, day, timeline.where(F.col("_version").isNotNull()), key, years, "left")
     return matched.select(*rows.columns, "_version.*")
 
 
-def _join_ranges(rows: DataFrame, day: str, ranges: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
-    """Left-join rows to the ranges that hold their day, on the key and an era.
+def _join_ranges(rows: DataFrame, day: str, ranges: DataFrame, key: str, years: Sequence[int], how: str) -> DataFrame:
+    """Join rows to the ranges that hold their day, on the key and an era.
 
     An era runs from one of ``years``, in which some range starts or stops, to the next. So an open range is copied
     once for each such year, not for every year up to some far-off date.
@@ -86,7 +87,7 @@ def _join_ranges(rows: DataFrame, day: str, ranges: DataFrame, key: str, years:
     per_era = ranges.withColumn("_era", F.explode(F.sequence(era(F.col("_from")), last_era)))
     table = stage(per_era.select(F.struct(key, "_era").alias("_cell"), "_from", "_until", "_version"))
     holds = (F.col("_from") <= F.col(day)) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    return lookup(rows.withColumn("_cell", F.struct(key, era(F.col(day)).alias("_era"))), table, "_cell", where=holds)
+    return lookup(rows.withColumn("_cell", F.struct(key, era(F.col(day)).alias("_era"))), table, "_cell", how, holds)
 
 
 def _new_year(year: Column) -> Column:

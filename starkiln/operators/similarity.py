@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import lookup
+from starkiln.operators.checks import repeated_keys
+from starkiln.operators.joins import lookup, with_keys
 from starkiln.operators.shaping import union_all
 from starkiln.sources.scratch import stage
 
@@ -20,19 +21,19 @@ def one_edit_apart(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     Two texts differ by a replacement if they meet there with the same position left out, and by an insertion if one
     is filed under the other. Only true matches ever meet, so the size of a block does not matter.
     """
-    position = F.col("_position")
+    position, text_a, text_b = F.col("_position"), f"{text}_a", f"{text}_b"
+    # Position 0 leaves nothing out.
     rest = F.concat(F.left(F.col(text), position - 1), F.substr(F.col(text), position + 1))
-    shortened = (
-        texts.where(F.length(text) > 0)
-        .withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(*block, rest.alias("_rest"), "_position", F.col(text).alias(f"{text}_a"))
-    )
-    others = shortened.withColumnRenamed(f"{text}_a", f"{text}_b")
-    replaced = shortened.join(others.hint("merge"), [*block, "_rest", "_position"])
-    whole = texts.select(*block, F.col(text).alias("_rest"), F.col(text).alias(f"{text}_b"))
-    inserted = shortened.join(whole, [*block, "_rest"])
-    pairs = union_all([replaced.where(F.col(f"{text}_a") < F.col(f"{text}_b")), inserted])
-    return pairs.select(*block, f"{text}_a", f"{text}_b").distinct()
+    filed = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumn("_rest", rest)
+    # Nearly all spellings are unique. Shuffling only their hashes finds the few that are not.
+    digest = F.xxhash64(*block, "_rest")
+    shared = stage(repeated_keys(filed, [digest.alias("_key")]).select("_key"))
+    met = stage(with_keys(filed, digest, shared).select(*block, "_rest", "_position", F.col(text).alias(text_a)))
+
+    shortened, others = met.where(position > 0), met.withColumnRenamed(text_a, text_b)
+    replaced = shortened.join(others, [*block, "_rest", "_position"]).where(F.col(text_a) < F.col(text_b))
+    inserted = shortened.join(others.where(position == 0).drop("_position"), [*block, "_rest"])
+    return union_all([replaced, inserted]).select(*block, text_a, text_b).distinct()
 
 
 def member_pairs(links: DataFrame, members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:

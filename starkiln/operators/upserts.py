@@ -20,6 +20,9 @@ def replace_keys(
     All partitions change in one commit, together with ``notes``.
     """
     with staging_scope(table.spark):
+        if not table.version().folders:
+            table.replace(rebuild(table.read()), **notes)
+            return
         keys, partitions = side_by_side(
             table.spark, lambda: distinct_keys(changed, key), lambda: table.partitions_of(changed)
         )

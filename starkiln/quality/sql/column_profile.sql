@@ -1,3 +1,4 @@
+-- The columns are taken from the rows, so this holds for tables that have any.
 WITH records(table_name, cells) AS (
     SELECT 'crm_customer_info', to_json(record) FROM crm_customer_info AS record
     UNION ALL SELECT 'crm_product_info', to_json(record) FROM crm_product_info AS record

@@ -1,8 +1,8 @@
 """Sales sliced by time, market, category and buyer."""
 
-from itertools import product
+from itertools import compress, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import completed_years, month_index, month_start
@@ -21,42 +21,23 @@ def cube(star: DataFrame) -> DataFrame:
     """
     dimensions = ["order_year", "country", "category"]
     ids = {"n_orders": "order_number", "n_customers": "customer_id"}
+    sums = {"n_lines": F.count("*"), "quantity": F.sum("quantity"), "sales_amount": F.sum("sales_amount")}
     members = (
         star.withColumn("order_year", F.year("order_date"))
         .groupingSets([[*dimensions, name] for name in ids.values()], *dimensions, *ids.values())
-        .agg(
-            (F.grouping("order_number") == 0).alias("of_order"),
-            F.count("*").alias("n_lines"),
-            total("quantity").alias("quantity"),
-            total("sales_amount").alias("sales_amount"),
-        )
-        .repartition(*ids.values())
-    )
-    # In the order of grouping_id(), whose bits are set for the dimensions that are totalled over.
-    subtotals = [[name for name, kept in zip(dimensions, keeps) if kept] for keeps in product([True, False], repeat=3)]
-    marks = {
-        f"first_{number}": F.row_number().over(Window.partitionBy(*ids.values(), *kept).orderBy("of_order")) == 1
-        for number, kept in enumerate(subtotals)
-    }
-    measures = ["n_lines", "quantity", "sales_amount"]
-    counters = {
-        f"{count}_{mark}": F.count(F.when(F.col(mark), F.col(name))) for count, name in ids.items() for mark in marks
-    }
-    sums = {name: total(F.when(F.col("of_order"), F.col(name))) for name in measures}
-    cells = members.withColumns(marks).groupBy(*dimensions)
-    cubed = cells.agg(*[value.alias(name) for name, value in {**sums, **counters}.items()]).cube(*dimensions)
-    return cubed.agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *[F.sum(name).alias(name) for name in measures],
-        *[F.array(*[F.sum(f"{count}_{mark}") for mark in marks]).alias(count) for count in ids],
-    ).select(
-        "rolled_up",
-        *dimensions,
-        "n_lines",
-        *[F.get(count, "rolled_up").alias(count) for count in ids],
-        "quantity",
-        "sales_amount",
+        .agg(*[F.when(F.grouping("customer_id") == 0, value).alias(name) for name, value in sums.items()])
     )
+    # An order or customer has at most one row per cell here, so the size of the cube bounds these windows.
+    firsts = _first_in_subtotals(Window.partitionBy(*ids.values()), dimensions)
+    marks = {f"first_{rolled_up}": first for rolled_up, first in enumerate(firsts)}
+    counts = [F.count(F.when(F.col(mark), F.col(ids[name]))).alias(f"{name}_{mark}") for name in ids for mark in marks]
+    totals = [total(name).alias(name) for name in sums]
+    cells = members.withColumns(marks).groupBy(*dimensions).agg(*totals, *counts)
+
+    rolled_up = F.grouping_id().cast("int")
+    distinct = [F.get(F.array(*[F.sum(f"{name}_{mark}") for mark in marks]), rolled_up).alias(name) for name in ids]
+    cubed = cells.cube(*dimensions).agg(rolled_up.alias("rolled_up"), *totals, *distinct)
+    return cubed.select("rolled_up", *dimensions, "n_lines", *ids, "quantity", "sales_amount")
 
 
 def margin_rollup(star: DataFrame) -> DataFrame:
@@ -78,7 +59,7 @@ def margin_rollup(star: DataFrame) -> DataFrame:
         )
     )
 
-    def path(depth):
+    def path(depth: Column) -> Column:
         steps = [F.when(depth > index, F.col(name)).alias(name) for index, name in enumerate(levels[:-1])]
         return F.struct(depth.alias("depth"), *steps).alias("parent")
 
@@ -135,3 +116,18 @@ def by_demographics(star: DataFrame) -> DataFrame:
     )
     line_total = F.sum("sales_amount").over(Window.partitionBy("product_line"))
     return groups.withColumn("share_of_line", ratio("sales_amount", line_total))
+
+
+def _first_in_subtotals(member: WindowSpec, dimensions: list[str]) -> list[Column]:
+    """For each subset of three dimensions, in the order of ``grouping_id``, whether a row is the first with its values.
+
+    Sorting by the three rotations of the dimensions makes every subset the start of some sort order.
+    """
+    firsts = {frozenset(dimensions): F.lit(True)}
+    for turn in range(len(dimensions)):
+        order = (dimensions[turn:] + dimensions[:turn])[:-1]
+        window = member.orderBy(*order)
+        is_first = firsts[frozenset()] = F.row_number().over(window) == 1
+        for length, name in enumerate(order, start=1):
+            is_first = firsts[frozenset(order[:length])] = is_first | ~F.lag(name).over(window).eqNullSafe(F.col(name))
+    return [firsts[frozenset(compress(dimensions, kept))] for kept in product([True, False], repeat=len(dimensions))]

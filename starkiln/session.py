@@ -1,7 +1,8 @@
 """A Spark session set up for warehouse work, and a way to keep it busy with independent jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -14,18 +15,38 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load is many short queries; these three cut the time to plan and compile each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Results do not depend on them, only speed does."""
-    builder = SparkSession.builder.appName("starkiln").config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("starkiln").config(map={**SESSION_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 from starkiln.functions.text import first_label
 from starkiln.operators.joins import lookup
 from starkiln.operators.shaping import first_too_wide
+from starkiln.schemas import REJECTS
 from starkiln.sources.scratch import stage
 
 # A file with more bad lines than this is refused whole.
@@ -45,8 +46,7 @@ class CheckedFeed:
 
     def rejects(self) -> DataFrame:
         """Every bad line with its first fault: ``field_count``, ``bad_value`` or ``too_long``."""
-        bad = self._with_verdict(F.col("reason").isNotNull())
-        return bad.select("file_name", "raw_line", "reason", "column_name", "file_refused")
+        return self._with_verdict(F.col("reason").isNotNull()).select(*REJECTS.names)
 
     def files(self) -> DataFrame:
         """For each file its verdict and its numbers of data lines and bad lines."""

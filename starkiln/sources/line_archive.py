@@ -12,7 +12,7 @@ from starkiln.sources.extracts import read_extract
 from starkiln.sources.files import Location
 from starkiln.sources.scratch import scratch_path
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def restore_files(archive: DataFrame, target: str, feeds: Collection[str], part_lines: int = LINES_PER_PART) -> None:

@@ -6,6 +6,7 @@ table's view in the Spark catalog is pointed at them. Nothing is ever deleted, s
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -148,11 +149,21 @@ class Table:
         self.commit(self.draft(rows), replacing=partitions, **notes)
 
     def create(self, schema: StructType) -> "Table":
-        """Start the table without rows, unless it exists."""
-        if not self.exists():
+        """Make sure that the table exists, without rows if it is new, and that the catalog shows it."""
+        if self.exists():
+            self.publish()
+        else:
             self.commit(Version(schema=schema.toNullable().jsonValue()))
         return self
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders. Rows and notes stay as they are."""
+        folders = Counter(self._partition(folder) for folder in self.version().folders)
+        if self.layout is None and folders[None] > 1:
+            self.replace(self.read().hint("rebalance"))
+        elif scattered := {partition for partition, count in folders.items() if count > 1}:
+            self.rewrite(scattered, self.read(scattered))
+
     def annotate(self, **notes: Any) -> None:
         """Store notes without changing any rows."""
         current = self.version()

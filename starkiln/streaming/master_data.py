@@ -14,6 +14,7 @@ from starkiln.operators.shaping import drop_null_keys, union_all
 from starkiln.operators.upserts import replace_keys
 from starkiln.plans import gold, silver
 from starkiln.session import side_by_side
+from starkiln.sources.extracts import local_rows
 from starkiln.sources.scratch import stage
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 from starkiln.streaming.sink import AVAILABLE_NOW, Batch, Trigger, start_sink
@@ -26,18 +27,16 @@ def latest_customers_table(warehouse: Warehouse, name: str = "latest_customers")
 
 def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Upsert raw customer records into ``latest_customers_table``. A late record never displaces a newer one."""
-    table = latest_customers_table(warehouse)
+    table = latest_customers_table(warehouse).create(_latest(raw).schema)
     return start_sink(raw, warehouse, "customers", lambda batch: _upsert_latest(batch, table, batch.rows), trigger)
 
 
 def keep_product_history(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Add raw versions to the product history. A late version takes its place and shortens its predecessor."""
-    table = history_table(warehouse)
+    table = history_table(warehouse).create(history_rows(local_rows(warehouse.spark, [], raw.schema)).schema)
 
     def apply(batch: Batch) -> None:
-        if not table.exists():
-            table.replace(history_rows(batch.rows), **batch.receipt)
-        elif batch.is_new_to(table):
+        if batch.is_new_to(table):
             add_versions(table, batch.rows, **batch.receipt)
 
     return start_sink(raw, warehouse, "product_versions", apply, trigger)
@@ -61,8 +60,11 @@ def keep_customer_master(
     A stream-to-stream join could not take back an unmatched row when its match arrives. So what has arrived is
     stored, and every batch rebuilds the master rows of just the customers whose id or number it mentions.
     """
-    spark, number, master = warehouse.spark, match_key("cid"), master_table(warehouse)
-    crm = latest_customers_table(warehouse, "master_crm_records")
+    spark, number = warehouse.spark, match_key("cid")
+    feeds = {"crm_customer_info": customers, "erp_customer_data": demographics, "erp_customer_location": locations}
+    nobody = gold.customer_master(*[local_rows(spark, [], schemas.BRONZE[feed]) for feed in feeds])
+    master = master_table(warehouse).create(nobody.schema)
+    crm = latest_customers_table(warehouse, "master_crm_records").create(_latest(customers).schema)
     erp = warehouse.table("silver", "master_erp_records", Layout.by_hash(spark, "number", number))
 
     def apply(batch: Batch) -> None:
@@ -93,19 +95,17 @@ def keep_customer_master(
         # Cleaning gives every demographics row a gender and every location row a country.
         rebuilt = gold.customer_master(affected, drop_null_keys(matches, "gen"), drop_null_keys(matches, "cntry"))
         changed = affected.withColumnRenamed("cst_id", "customer_id")
-        replace_keys(master.create(rebuilt.schema), F.col("customer_id"), changed, lambda _: rebuilt, **batch.receipt)
+        replace_keys(master, F.col("customer_id"), changed, lambda _: rebuilt, **batch.receipt)
 
-    feeds = {"crm_customer_info": customers, "erp_customer_data": demographics, "erp_customer_location": locations}
     merged = union_all(stream.withColumn("feed", F.lit(feed)) for feed, stream in feeds.items())
     return start_sink(merged, warehouse, "customer_master", apply, trigger)
 
 
 def _upsert_latest(batch: Batch, table: Table, raw: DataFrame) -> None:
-    def latest(records: DataFrame) -> DataFrame:
-        winners = silver.latest_customer_records(records)
-        return silver.clean_customer_records(winners.withColumn("raw", F.struct(*records.columns)))
-
-    if not table.exists():
-        table.replace(latest(raw), **batch.receipt)
-    elif batch.is_new_to(table):
-        replace_keys(table, F.col("cst_id"), raw, lambda old: latest(old.select("raw.*").union(raw)), **batch.receipt)
+    if batch.is_new_to(table):
+        replace_keys(table, F.col("cst_id"), raw, lambda old: _latest(raw, old.select("raw.*")), **batch.receipt)
+
+
+def _latest(*raw: DataFrame) -> DataFrame:
+    winners = silver.latest_customer_records(union_all(raw).select(*schemas.BRONZE["crm_customer_info"].names))
+    return silver.clean_customer_records(winners.withColumn("raw", F.struct("*")))

@@ -1,21 +1,22 @@
 """Streaming jobs over order lines."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starkiln import schemas
 from starkiln.functions.dates import month_start
 from starkiln.functions.measures import total
 from starkiln.operators.joins import lookup
-from starkiln.operators.shaping import audit_stamp
+from starkiln.operators.shaping import audit_stamp, project_rename
+from starkiln.operators.sizing import is_small
 from starkiln.plans import gold
 from starkiln.plans.silver import clean_sales
-from starkiln.session import side_by_side
+from starkiln.session import settings, side_by_side
 from starkiln.sources.csv_feed import MAX_ERRORS, check_lines
 from starkiln.sources.scratch import stage
 from starkiln.sources.warehouse import Layout, Table, Warehouse
@@ -28,27 +29,30 @@ def ingest_files(
     warehouse: Warehouse, lines: DataFrame, max_errors: int = MAX_ERRORS, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append arriving CSV files (``stream_lines``) to ``streamed_sales`` in bronze, in silver and in quarantine."""
+    bronze = warehouse.table("bronze", "streamed_sales").create(schemas.with_file_name(_FEED))
+    silver = warehouse.table("silver", "streamed_sales").create(schemas.with_file_name(schemas.SILVER["silver_sales"]))
+    quarantine = warehouse.table("quarantine", "streamed_sales").create(schemas.REJECTS)
 
     def apply(batch: Batch) -> None:
         checked = check_lines(batch.rows, _FEED, max_errors)
         accepted = checked.accepted("file_name")
-        layers = {
-            "bronze": accepted,
-            "silver": audit_stamp(clean_sales(accepted), datetime.now()),
-            "quarantine": checked.rejects(),
-        }
-        appends = [partial(batch.append, warehouse.table(name, "streamed_sales"), rows) for name, rows in layers.items()]
-        side_by_side(warehouse.spark, *appends)
+        side_by_side(
+            warehouse.spark,
+            partial(batch.append, bronze, accepted),
+            partial(batch.append, silver, audit_stamp(clean_sales(accepted), datetime.now())),
+            partial(batch.append, quarantine, checked.rejects()),
+        )
 
     return start_sink(lines, warehouse, "sales_files", apply, trigger)
 
 
 def append_facts(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Clean raw lines, look up their keys in the stored dimensions and append them to ``gold.fact_sales``."""
+    fact = warehouse.table("gold", "fact_sales").create(schemas.FACT_SALES)
 
     def apply(batch: Batch) -> None:
         dimensions = [warehouse.table("gold", name).read() for name in ("dim_customers", "dim_products")]
-        batch.append(warehouse.table("gold", "fact_sales"), gold.fact_sales(batch.rows, *dimensions))
+        batch.append(fact, gold.fact_sales(batch.rows, *dimensions))
 
     return start_sink(clean_sales(raw), warehouse, "facts", apply, trigger)
 
@@ -63,40 +67,50 @@ def drop_redeliveries(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = A
 
     Copies share their order month, so a batch is compared only with the stored months that it touches.
     """
-    lines = clean_sales(raw.withColumn("raw", F.struct(*_FEED.names)))
-    table = distinct_sales_table(warehouse).create(lines.schema)
+
+    def cleaned(packed: DataFrame) -> DataFrame:
+        return clean_sales(packed.select("raw.*", "raw"))
 
     def apply(batch: Batch) -> None:
-        arrived = stage(clean_sales(batch.rows.distinct().withColumn("raw", F.struct(*_FEED.names))))
-        stored = table.read(table.partitions_of(arrived)).select("raw")
-        seen = lookup(stored, arrived.select("raw"), "raw", "left_semi")
-        batch.append(table, arrived.join(seen, "raw", "left_anti").select(*lines.columns))
+        arrived = stage(batch.rows.distinct().select(F.struct("*").alias("raw")))
+        seen = table.read(table.partitions_of(cleaned(arrived))).select("raw")
+        if is_small(arrived):
+            # A broadcast filter keeps the stored lines out of the shuffle below.
+            seen = lookup(seen, arrived, "raw", "left_semi")
+        batch.append(table, cleaned(arrived.join(seen, "raw", "left_anti")))
 
-    return start_sink(raw, warehouse, "distinct_sales", apply, trigger)
+    lines = raw.select(*_FEED.names)
+    table = distinct_sales_table(warehouse).create(cleaned(lines.select(F.struct("*").alias("raw"))).schema)
+    return start_sink(lines, warehouse, "distinct_sales", apply, trigger)
 
 
 def total_daily_sales(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep ``gold.daily_sales``: lines, units and money per order date and category of the stored products."""
+    """Keep ``gold.daily_sales``: lines, units and money per order date and category of the stored products.
+
+    Each batch is added to the stored totals, whose size depends on the calendar and not on the number of lines.
+    """
+    table = warehouse.table("gold", "daily_sales").create(
+        StructType.fromDDL("order_date date, category string, n_lines bigint, quantity bigint, sales_amount bigint")
+    )
+    groups = {"order_date": "sls_order_dt", "category": "category"}
+    sums = {"n_lines": "1", "quantity": "sls_quantity", "sales_amount": "sls_sales"}
 
     def apply(batch: Batch) -> None:
-        products = warehouse.table("gold", "dim_products").read().select("product_number", "category")
-        days = gold.join_products(batch.rows, products).groupBy(F.col("sls_order_dt").alias("order_date"), "category")
-        totals = days.agg(
-            F.count("*").alias("n_lines"),
-            total("sls_quantity").alias("quantity"),
-            total("sls_sales").alias("sales_amount"),
-        )
-        _add_totals(batch, warehouse.table("gold", "daily_sales"), totals, ["order_date", "category"])
+        if batch.is_new_to(table):
+            products = warehouse.table("gold", "dim_products").read().select("product_number", "category")
+            both = table.read().unionByName(project_rename(gold.join_products(batch.rows, products), groups | sums))
+            table.replace(both.groupBy(*groups).agg(*[total(name).alias(name) for name in sums]), **batch.receipt)
 
     lines = clean_sales(raw).select("sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
     return start_sink(lines, warehouse, "daily_sales", apply, trigger)
 
 
 def monitor_quality(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep the counts behind ``quality_report``."""
-
-    def apply(batch: Batch) -> None:
-        totals = batch.rows.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
+    """Keep ``audit.sales_quality``: per order month, what cleaning has changed and whether the totals still agree."""
+    report = (
+        clean_sales(raw.withColumns({"raw_sales": F.col("sls_sales"), "raw_price": F.col("sls_price")}))
+        .groupBy(month_start("sls_order_dt").alias("order_month"))
+        .agg(
             F.count("*").alias("n_lines"),
             F.count_if(F.col("sls_ord_num").isNull()).alias("n_null_order_number"),
             F.count_if(~F.col("sls_sales").eqNullSafe(F.col("raw_sales"))).alias("n_sales_changed"),
@@ -104,24 +118,9 @@ def monitor_quality(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVA
             F.sum("raw_sales").alias("bronze_amount"),
             F.sum("sls_sales").alias("silver_amount"),
         )
-        _add_totals(batch, warehouse.table("audit", "sales_quality"), totals, ["order_month"])
-
-    lines = clean_sales(raw.withColumns({"raw_sales": F.col("sls_sales"), "raw_price": F.col("sls_price")}))
-    watched = lines.select("sls_ord_num", "sls_order_dt", "sls_sales", "sls_price", "raw_sales", "raw_price")
-    return start_sink(watched, warehouse, "sales_quality", apply, trigger)
-
-
-def quality_report(warehouse: Warehouse) -> DataFrame:
-    """Per order month, what cleaning has changed in the streamed lines and whether the totals still agree."""
-    agree = F.coalesce(F.col("bronze_amount") == F.col("silver_amount"), F.lit(False))
-    return warehouse.table("audit", "sales_quality").read().withColumn("reconciled", agree)
-
-
-def _add_totals(batch: Batch, table: Table, totals: DataFrame, keys: Sequence[str]) -> None:
-    """Add a batch's sums to a summary whose size depends on the calendar, not on the number of lines."""
-    if not batch.is_new_to(table):
-        return
-    if table.exists():
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
-        totals = table.read().unionByName(totals).groupBy(*keys).agg(*sums)
-    table.replace(totals, **batch.receipt)
+        .withColumn("reconciled", F.coalesce(F.col("bronze_amount") == F.col("silver_amount"), F.lit(False)))
+    )
+    table = warehouse.table("audit", "sales_quality").create(report.schema)
+    # The state is one row per month, and each shuffle partition would keep and checkpoint a store of its own.
+    with settings(warehouse.spark, {"spark.sql.shuffle.partitions": "4"}):
+        return start_sink(report, warehouse, "quality", lambda batch: table.replace(batch.rows), trigger, "complete")

@@ -19,18 +19,20 @@ class Batch:
     """A micro-batch. Spark repeats it after a crash, so each table commits ``receipt`` along with its change."""
 
     stream: str
+    query_id: str
     number: int
     rows: DataFrame
 
     @property
-    def receipt(self) -> dict[str, int]:
-        return {f"last_batch_of_{self.stream}": self.number}
+    def receipt(self) -> dict[str, list]:
+        return {f"stream_{self.stream}": [self.query_id, self.number]}
 
     def is_new_to(self, table: Table) -> bool:
+        """Whether the table still lacks this batch. A lost checkpoint is an error, as it would double all rows."""
         (note,) = self.receipt
-        applied = table.version().notes.get(note, -1)
-        if applied > self.number:
-            raise RuntimeError(f"{table.name} is ahead of stream {self.stream}, whose checkpoint must have been reset")
+        query_id, applied = table.version().notes.get(note, [self.query_id, -1])
+        if query_id != self.query_id:
+            raise RuntimeError(f"{table.name} was filled by stream {self.stream} under another checkpoint")
         return applied < self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -40,13 +42,19 @@ class Batch:
 
 
 def start_sink(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None], trigger: Trigger
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Batch], None],
+    trigger: Trigger,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands its batches to ``apply``, from where the last one of this name stopped."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staging_scope(warehouse.spark):
-            apply(Batch(name, number, rows))
+            apply(Batch(name, query_id, number, rows))
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
-    return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

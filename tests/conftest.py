@@ -1,8 +1,9 @@
 import pytest
 
-from starkiln.session import build_session
+from starkiln.session import build_session, settings
 from starkiln.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, settings
+from tests import awkward_data
+from tests.support import AS_IF_LARGE, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_data.extracts(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

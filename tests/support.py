@@ -3,8 +3,7 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -32,21 +31,6 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def feed(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return local_rows(spark, rows, EXTRACTS[name])
 
@@ -90,3 +74,9 @@ def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
         for index, (one, other) in enumerate(zip(found[name].to_pylist(), wanted[name].to_pylist())):
             close = name in doubles and None not in (one, other) and math.isclose(one, other, rel_tol=1e-9)
             assert close or one == other, f"{found.slice(index, 1).to_pylist()} != {wanted.slice(index, 1).to_pylist()}"
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage produces."""
+    sizes = Counter(rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
