@@ -59,7 +59,7 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running quality counts and the sales reconciliation per order month, over streaming order lines."""
     warehouse = Warehouse.scratch(spark)
     run_replay(partial(sales.monitor_quality, warehouse), _replay(spark, folder, "crm_sales_details"))
-    return sales.quality_report(warehouse)
+    return warehouse.table("audit", "sales_quality").read()
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
