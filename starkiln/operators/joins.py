@@ -55,7 +55,7 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return lookup(rows.withColumn("_key", key), keys, "_key", "left_anti").drop("_key")
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     renamed = {key: f"{key}_of_table" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if where is None else [where])
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
@@ -91,7 +91,9 @@ def _grid_join(
     """
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = side.join(F.broadcast(heavy), on, "left").fillna(1, ["_left_pieces", "_right_pieces"])
+        # The counts must come first: after pruning a struct column, Spark 4.1 misplaces a later generator input.
+        counts = [F.coalesce(name, F.lit(1)).alias(name) for name in ("_left_pieces", "_right_pieces")]
+        sized = _join(side, F.broadcast(heavy), [on], "left").select(*counts, *side.columns)
         origin = F.spark_partition_id()
         piece = F.when(F.col(on).isNull(), origin).otherwise(origin % F.col(f"_{own}_pieces"))
         every_other_piece = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1))

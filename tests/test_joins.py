@@ -7,6 +7,7 @@ from starkiln.operators.joins import distinct_keys, lookup, with_keys, without_k
 from starkiln.operators.sizing import ROWS_PER_KEY_SETTING, has_heavy_key
 from starkiln.session import settings
 from starkiln.sources.extracts import local_rows
+from starkiln.sources.scratch import stage
 from tests.support import bag, largest_task_share
 
 
@@ -42,6 +43,13 @@ def test_a_key_with_a_third_of_either_side_is_shared_among_tasks(spark, as_if_la
         assert largest_task_share(lookup(left, right, "key")) < 0.12
 
 
+def test_column_order_and_struct_fields_survive_the_route_for_large_tables(spark, as_if_large):
+    rows = stage(spark.range(9).selectExpr("named_struct('a', id, 'b', -id, 'unused', 0) AS nested", "id % 2 AS key"))
+    assert lookup(rows, spark.sql("SELECT 'x' AS label, 1 AS key"), "key").columns == ["nested", "key", "label"]
+    odd = lookup(rows, spark.sql("SELECT 0L AS key"), "key", "left_anti")
+    assert bag(odd.select("nested.a", "nested.b")) == bag((n, -n) for n in (1, 3, 5, 7))
+
+
 def test_lookup_refuses_joins_that_it_cannot_split(sides):
     with pytest.raises(ValueError, match="full"):
         lookup(*sides, "key", "full")
