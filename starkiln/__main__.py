@@ -15,9 +15,11 @@ from starkiln.jobs.build import build_from_files
 from starkiln.jobs.run import LoadError, Run
 from starkiln.operators.checks import QualityError, raise_first_failure
 from starkiln.plans.views import publish_views
+from starkiln.schemas import SILVER
 from starkiln.session import build_session
 from starkiln.sources.csv_feed import MAX_ERRORS
 from starkiln.sources.files import Location
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Warehouse
 
 
@@ -119,12 +121,17 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    _warehouse(spark, args).attach()
+    warehouse = _warehouse(spark, args)
+    warehouse.attach()
+    has_silver = all(warehouse.table("silver", name).exists() for name in SILVER)
+    if has_silver and not any(spark.catalog.tableExists(warehouse.catalog_name("gold", t)) for t in gold.STAR_TABLES):
+        publish_views(warehouse)
     _show(spark.sql(args.statement), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(QUERIES[args.query](spark, args.extracts), args.output)
+    with scratch_scope():
+        _show(QUERIES[args.query](spark, args.extracts), args.output)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

@@ -1,5 +1,6 @@
 """Rules for text keys and labels."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ def strip_prefix(text: Column, prefix: str) -> Column:
     return F.when(prefixed, F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
+def shape(text: Column | str) -> Column:
+    """The text with A for each capital, a for each small letter and 9 for each digit: ``Kd-07`` gives ``Aa-99``."""
+    classes = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "9": string.digits}
+    return F.translate(text, "".join(classes.values()), "".join(sign * len(each) for sign, each in classes.items()))
+
+
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The label of the first condition that holds, or null."""
     return F.coalesce(*[F.when(holds, label) for label, holds in conditions.items()], F.lit(None).cast("string"))

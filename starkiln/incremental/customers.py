@@ -10,7 +10,7 @@ from starkiln.operators.shaping import audit_stamp, drop_null_keys
 from starkiln.operators.upserts import replace_keys
 from starkiln.operators.versions import latest_per_key
 from starkiln.plans.silver import CUSTOMER_ATTRIBUTES, clean_customer_records, clean_customers
-from starkiln.sources.scratch import stage, staging_scope
+from starkiln.sources.scratch import scratch_scope, stage
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 
 _COMPARED = (*CUSTOMER_ATTRIBUTES, "cst_create_date")
@@ -37,7 +37,7 @@ def merge_customers(warehouse: Warehouse, extract: DataFrame, load_time: datetim
     """
     table = customer_table(warehouse)
     stored_date, new_date = F.col("old.cst_create_date"), F.col("new.cst_create_date")
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         incoming = stage(clean_customers(extract))
         candidates = _differences(table.read(table.partitions_of(incoming)), incoming, "right")
         winners = candidates.where(stored_date.isNull() | (new_date >= stored_date)).select("cst_id", "new.*")

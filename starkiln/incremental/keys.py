@@ -9,7 +9,7 @@ from starkiln.operators.ordering import number_rows
 from starkiln.operators.shaping import drop_null_keys, project_rename
 from starkiln.operators.upserts import replace_keys
 from starkiln.plans.gold import CUSTOMER_COLUMNS
-from starkiln.sources.scratch import stage, staging_scope
+from starkiln.sources.scratch import scratch_scope, stage
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 
 # What a placeholder shows until the customer's record arrives.
@@ -41,7 +41,7 @@ def extend_key_map(warehouse: Warehouse, extract: DataFrame) -> None:
     table = key_map(warehouse)
     last_key = table.version().notes["last_key"]
     ids = drop_null_keys(extract, "cst_id").select(F.col("cst_id").alias("customer_id")).distinct()
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         new = number_rows(ids.join(table.read(), "customer_id", "left_anti"), ["customer_id"], "number")
         if added := new.count():
             keyed = new.select("customer_id", (F.col("number") + last_key).alias("customer_key"))
@@ -62,7 +62,7 @@ def add_placeholders(warehouse: Warehouse, buyers: DataFrame, customers: DataFra
         known, issued = known.union(table.read().select("customer_id")), table.read().count()
     ids = drop_null_keys(buyers, "customer_id").select("customer_id").distinct()
     columns = {"customer_id": "customer_id", "customer_key": f"-number - {issued}", "resolved": "false"}
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         numbered = number_rows(ids.join(known, "customer_id", "left_anti"), ["customer_id"], "number")
         table.append(project_rename(numbered, {**columns, **_PLACEHOLDER_VALUES}))
 
@@ -70,8 +70,8 @@ def add_placeholders(warehouse: Warehouse, buyers: DataFrame, customers: DataFra
 def resolve_placeholders(warehouse: Warehouse, customers: DataFrame) -> None:
     """Fill in the placeholders whose customers are among the cleaned ``customers``. Their keys stay."""
     table = placeholders(warehouse)
-    records = project_rename(customers, {name: CUSTOMER_COLUMNS[name] for name in ("customer_id", *_PLACEHOLDER_VALUES)})
+    columns = {name: CUSTOMER_COLUMNS[name] for name in ("customer_id", *_PLACEHOLDER_VALUES)}
     keys = table.read().select("customer_id", "customer_key", F.lit(True).alias("resolved"))
-    with staging_scope(warehouse.spark):
-        resolved = stage(keys.join(records, "customer_id"))
+    with scratch_scope():
+        resolved = stage(keys.join(project_rename(customers, columns), "customer_id"))
         replace_keys(table, F.col("customer_id"), resolved, lambda _: resolved)

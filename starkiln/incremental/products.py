@@ -14,7 +14,7 @@ from starkiln.operators.shaping import drop_null_keys
 from starkiln.operators.upserts import replace_keys
 from starkiln.plans.silver import clean_products, product_identity
 from starkiln.session import side_by_side
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 
 VERSION_COLUMNS = [name for name in schemas.SILVER["silver_products"].names if name != schemas.LOAD_STAMP]
@@ -46,7 +46,7 @@ def merge_versions(warehouse: Warehouse, changes: DataFrame, delivery: str) -> N
     """
     table, version_id = history_table(warehouse), F.col("prd_id")
     incoming = drop_null_keys(changes, "prd_id")
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         ids, _ = side_by_side(
             warehouse.spark,
             lambda: distinct_keys(incoming, version_id),

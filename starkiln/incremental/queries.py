@@ -20,8 +20,8 @@ from starkiln.sources.warehouse import Warehouse
 
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes between two full customer extracts, after cleaning."""
-    old, new = (clean_customers(read_extract(spark, folder, name)) for name in ("crm_customer_info", "crm_customer_next"))
-    return customers.snapshot_diff(old, new)
+    old, new = read_extract(spark, folder, "crm_customer_info"), read_extract(spark, folder, "crm_customer_next")
+    return customers.snapshot_diff(clean_customers(old), clean_customers(new))
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starkiln.operators.joins import distinct_keys, with_keys, without_keys
 from starkiln.operators.shaping import drop_null_keys
 from starkiln.plans.silver import silver_rows
 from starkiln.session import side_by_side
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 
 _MART_GROUP = ("order_month", "product_number")
@@ -32,7 +32,7 @@ def merge_orders(warehouse: Warehouse, delivery: DataFrame, load_time: datetime)
     """
     table, order = sales_table(warehouse), F.col("sls_ord_num")
     incoming = silver_rows("silver_sales", drop_null_keys(delivery, "sls_ord_num"), load_time)
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         orders, _ = side_by_side(
             warehouse.spark,
             lambda: distinct_keys(incoming, order),

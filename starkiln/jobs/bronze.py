@@ -13,7 +13,7 @@ from starkiln.operators.profiling import table_sizes
 from starkiln.operators.shaping import union_all
 from starkiln.session import side_by_side
 from starkiln.sources.csv_feed import MAX_ERRORS, CheckedFeed, check_lines, read_lines
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Layout, Table, Warehouse
 
 
@@ -58,7 +58,7 @@ def load_feeds(run: Run, manifest: Mapping[str, str], max_errors: int = MAX_ERRO
 
     feeds = [feed for feed in schemas.BRONZE if feed in manifest]
     steps = [(warehouse.table("bronze", feed), partial(accepted_rows, feed)) for feed in feeds]
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         outcomes = []
         for together in [[step] for step in steps] if strict else [steps]:
             outcomes += run.write(together)

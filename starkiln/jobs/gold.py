@@ -10,7 +10,7 @@ from starkiln.operators.checks import no_rows, run_checks
 from starkiln.plans import gold
 from starkiln.quality import integrity
 from starkiln.session import side_by_side
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Warehouse
 
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -36,7 +36,7 @@ def load_star(run: Run) -> None:
         return gold.fact_sales(*silver("sales"), *[dimension.rows() for dimension in dimensions])
 
     steps = list(zip([warehouse.table("gold", name) for name in STAR_TABLES], [customers, products, fact]))
-    with staging_scope(warehouse.spark):
+    with scratch_scope():
         dimensions = run.require(run.write(steps[:2]))
         run.publish([*dimensions, *run.require(run.write(steps[2:]))])
 
@@ -61,6 +61,6 @@ def check_star(run: Run) -> None:
         table.replace(findings[name]())
         return table.read()
 
-    with staging_scope(run.warehouse.spark):
+    with scratch_scope():
         saved = side_by_side(run.warehouse.spark, *[partial(save, name) for name in findings])
     save_report(run, "gold", run_checks(dict(zip(findings, saved)), [no_rows(f"no_{name}", name) for name in findings]))

@@ -12,7 +12,7 @@ from starkiln.jobs.build import build_from_files
 from starkiln.jobs.gold import stored_star
 from starkiln.jobs.run import LoadError, Run
 from starkiln.operators.profiling import table_sizes
-from starkiln.plans import gold
+from starkiln.plans import calendar, gold
 from starkiln.plans.derived import Derived
 from starkiln.plans.silver import RECIPES, silver_rows
 from starkiln.plans.views import publish_views
@@ -138,6 +138,13 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     return _store_products(Warehouse.scratch(spark), folder)
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The published date dimension, which holds every date that the fact refers to."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("gold", "dim_date").replace(calendar.dim_date(Derived(spark, folder).sales()))
+    return warehouse.by_name("gold", "dim_date")
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, published together with the two dimensions that its keys refer to."""
     warehouse = Warehouse.scratch(spark)

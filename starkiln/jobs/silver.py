@@ -13,7 +13,7 @@ from starkiln.operators.profiling import table_sizes
 from starkiln.operators.shaping import union_all
 from starkiln.plans.silver import RECIPES, silver_rows
 from starkiln.quality.suite import CHECKED_TABLES, silver_checks
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Table, Warehouse
 
 
@@ -34,7 +34,7 @@ def load_tables(run: Run, bronze: Mapping[str, DataFrame]) -> None:
         for name, recipe in RECIPES.items()
         if recipe.feed in bronze
     ]
-    with staging_scope(run.warehouse.spark):
+    with scratch_scope():
         run.load(steps)
 
 

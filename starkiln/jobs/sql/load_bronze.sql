@@ -5,6 +5,7 @@ SELECT table_name,
     count(reason) AS n_bad,
     count(*) FILTER (reason IS NULL AND file_refused) AS n_withheld,
     count(*) FILTER (reason IS NULL AND NOT file_refused) AS n_rows,
-    coalesce(sum(len(fields) - list_count(fields)) FILTER (reason IS NULL AND NOT file_refused), 0)::BIGINT AS n_null_cells
+    coalesce(sum(len(fields) - list_count(fields)) FILTER (reason IS NULL AND NOT file_refused), 0)::BIGINT
+        AS n_null_cells
 FROM bronze_sizes LEFT JOIN checked_feed_lines ON feed = table_name
 GROUP BY table_name

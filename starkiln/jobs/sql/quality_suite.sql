@@ -19,5 +19,6 @@ WITH figures(check_no, check_name, table_name, expected, actual) AS (
     FROM cleaned_sales_lines
 )
 SELECT *, (expected = actual) IS TRUE AS passed,
-    coalesce(bool_and(passed) OVER (ORDER BY check_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS reached
+    coalesce(bool_and(passed) OVER (ORDER BY check_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        AS reached
 FROM figures

@@ -57,7 +57,7 @@ def repeat_purchases(orders: DataFrame, cutoff: date, months: int = 6) -> DataFr
     features = F.array(*map(_log_size, [*sizes, usual_gaps_missed]), idle / 365, other_season)
     featured = histories.withColumns({"features": array_to_vector(features), "weight": F.lit(1)})
     scored = add_probability(featured.where("periods_ago > 0"), featured.where("periods_ago = 0"), "probability")
-    return scored.select("customer_id", "n_orders", "last_order_date", F.col("label").alias("bought_again"), "probability")
+    return scored.selectExpr("customer_id", "n_orders", "last_order_date", "label AS bought_again", "probability")
 
 
 def _log_size(value: Column) -> Column:

@@ -37,5 +37,6 @@ def suggest_categories(products: DataFrame, cutoff: date) -> DataFrame:
         .stages
     )
     namer = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=indexer.labels)
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     suggested = namer.transform(model.transform(vocabulary.transform(cases)))
-    return suggested.select(*shown, "suggested_category", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return suggested.select(*shown, "suggested_category", confidence)

@@ -20,11 +20,11 @@ from starkiln.sources.scratch import stage
 # This share of every purchase is credited to all tastes alike, which keeps thin evidence from ruling products out.
 SMOOTHING = 0.1
 
-_RANKS_PER_TASK = 10_000
+_PLACES_PER_RUN = 10_000
 
 
 def recommend(sales: DataFrame, cutoff: date, top: int = 10, tastes: int = 12, iterations: int = 5) -> DataFrame:
-    """For every buyer, the ``top`` products not bought before the cut-off that are likeliest under the buyer's taste."""
+    """For every buyer, the ``top`` products not bought before the cut-off that are likeliest under their taste."""
     purchases = stage(
         drop_null_keys(sales, "sls_cust_id", "sls_prd_key")
         .where(F.col("sls_order_dt") < date_literal(cutoff))
@@ -52,10 +52,13 @@ def best_unbought(buyers: DataFrame, scores: DataFrame, purchases: DataFrame, to
     n_products = ranking.where(F.col("taste") == 0).count()
     first = F.col("taste").cast("long") * n_products + 1
     last = first + F.least(F.col("n_bought") + top, F.lit(n_products)) - 1
-    runs = buyers.select("customer_id", last.alias("last"), F.explode(F.sequence(first, last, F.lit(_RANKS_PER_TASK))))
-    run = F.sequence("col", F.least(F.col("col") + (_RANKS_PER_TASK - 1), "last"))
-    places = runs.repartition(buyers.sparkSession.sparkContext.defaultParallelism, "customer_id", "col").select(
-        "customer_id", F.explode(run).alias("place")
+    # A buyer of very many products has very many places, so they are listed in runs that different tasks expand.
+    starts = F.explode(F.sequence(first, last, F.lit(_PLACES_PER_RUN))).alias("start")
+    run = F.sequence("start", F.least(F.col("start") + (_PLACES_PER_RUN - 1), "last"))
+    places = (
+        buyers.select("customer_id", starts, last.alias("last"))
+        .repartition(buyers.sparkSession.sparkContext.defaultParallelism, "customer_id", "start")
+        .select("customer_id", F.explode(run).alias("place"))
     )
     unbought = lookup(places, ranking, "place", "inner").join(purchases, ["customer_id", "product_number"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place")).alias("rec_rank")

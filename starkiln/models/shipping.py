@@ -15,9 +15,9 @@ from starkiln.sources.scratch import stage
 _KNOWN_AT_ORDER = ("country", "order_month", "promised_days")
 
 
-def late_risk(orders: DataFrame, master: DataFrame, cutoff: date) -> DataFrame:
-    """Score the orders from the cut-off on by destination, season and promised days, learning from earlier shipments."""
-    countries = stage(master.groupBy("customer_id").agg(F.min("country").alias("country")))
+def late_risk(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+    """Score the orders from the cut-off on by country, season and promised days, learning from earlier shipments."""
+    countries = stage(customers.groupBy("customer_id").agg(F.min("country").alias("country")))
     placed_before = F.col("order_date") < date_literal(cutoff)
     described = stage(
         lookup(drop_null_keys(orders, "order_date", "due_date"), countries, "customer_id").select(

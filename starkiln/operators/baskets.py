@@ -65,7 +65,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_share: float) -> DataF
     if n_mined < needed:
         found = local_rows(items.sparkSession, [], f"{baskets.schema.toDDL()}, freq bigint")
     else:
-        # FP-growth takes a share and rounds the count up; half a basket less makes that land on ``needed``.
+        # FP-growth takes a share and uses the next whole count; half a basket less lands on ``needed``.
         tasks = items.sparkSession.sparkContext.defaultParallelism
         found = FPGrowth(minSupport=(needed - 0.5) / n_mined, numPartitions=tasks).fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(

@@ -26,7 +26,7 @@ def lookup(
     """Join on the column ``on``, and on ``where`` if given, with exactly the rows of the plain join.
 
     A ``table`` within the broadcast threshold is left to Spark, which broadcasts it; ``stage`` a derived table
-    first so that its size is known. A larger one is shuffled, with heavy keys and null keys spread over many tasks.
+    first so that its size is known. A larger one is shuffled, with heavy keys, null too, spread over many tasks.
     ``like`` is a cheaper frame with the key frequencies of ``rows``, such as the start of a chain of joins.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -37,7 +37,7 @@ def lookup(
     # Cutting up the table's side of a key is sound only if no row has to learn that it matched in no piece.
     divisible = how == "inner" or (how == "left" and where is None)
     heavy = _heavy_keys(rows if like is None else like, table if divisible else table.where(F.lit(False)), on)
-    return _grid_join(rows, table, heavy, on, how, where)
+    return _join(rows, table, [on], how, where) if heavy.isEmpty() else _grid_join(rows, table, heavy, on, how, where)
 
 
 def distinct_keys(rows: DataFrame, key: Column) -> DataFrame:
@@ -72,8 +72,7 @@ def _heavy_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
     cells = F.col("_left_pieces").cast("long") * F.col("_right_pieces")
     return stage(
-        sightings.where(F.col(on).isNotNull())
-        .groupBy(on)
+        sightings.groupBy(on)
         .agg(pieces(F.col("_left")).alias("_left_pieces"), pieces(~F.col("_left")).alias("_right_pieces"))
         .where(cells > 1)
         .orderBy(cells.desc())

@@ -67,7 +67,8 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     # With the input partition as last range key, even a large group of tied rows spans several slices.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    return stage(ranged.sortWithinPartitions(*order).withColumns({"_slice": F.spark_partition_id(), "_position": position}))
+    place = {"_slice": F.spark_partition_id(), "_position": position}
+    return stage(ranged.sortWithinPartitions(*order).withColumns(place))
 
 
 def _row_number(sliced: DataFrame) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starkiln.functions.measures import or_zero, total
+from starkiln.functions.text import shape
 from starkiln.operators.shaping import one_row_each, union_all
 from starkiln.sources.extracts import local_rows
 
@@ -32,7 +33,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, range and, for text, blanks, padding and width of every column."""
     fields = [(name, field) for name, rows in tables.items() for field in rows.schema]
     cells = union_all(
-        rows.select(one_row_each(*[_cell(index, field) for index, (table, field) in enumerate(fields) if table == name]))
+        rows.select(one_row_each(*[_cell(n, field) for n, (table, field) in enumerate(fields) if table == name]))
         for name, rows in tables.items()
     )
     text, n = F.col("text"), F.col("count")
@@ -53,14 +54,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     names = [(index, table, field.name, _slot(field) == "text") for index, (table, field) in enumerate(fields)]
-    columns = local_rows(cells.sparkSession, names, "column_no int, table_name string, column_name string, text boolean")
+    columns = local_rows(
+        cells.sparkSession, names, "column_no int, table_name string, column_name string, is_text boolean"
+    )
     return columns.join(statistics, "column_no", "left").select(
         "table_name",
         "column_name",
         *[or_zero(name).alias(name) for name in ("n_rows", "n_null", "n_distinct")],
         "min_value",
         "max_value",
-        *[F.when(text, or_zero(name)).alias(name) for name in ("n_blank", "n_padded")],
+        *[F.when(F.col("is_text"), or_zero(name)).alias(name) for name in ("n_blank", "n_padded")],
         "max_length",
     )
 
@@ -83,6 +86,15 @@ def estimate_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def count_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each ``shape`` occurs in each column of tables of text."""
+    cells = union_all(
+        rows.unpivot([F.lit(name).alias("table_name")], rows.columns, "column_name", "value")
+        for name, rows in tables.items()
+    )
+    return cells.groupBy("table_name", "column_name", shape("value").alias("shape")).agg(F.count("*").alias("n_rows"))
+
+
 def _slot(field: StructField) -> str:
     return _SLOT_OF_TYPE[field.dataType.simpleString()]
 

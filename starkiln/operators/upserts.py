@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
 from starkiln.session import side_by_side
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Table
 
 
@@ -19,7 +19,7 @@ def replace_keys(
     ``rebuild`` gets the stored rows of all those keys at once. The key must determine a row's partition.
     All partitions change in one commit, together with ``notes``.
     """
-    with staging_scope(table.spark):
+    with scratch_scope():
         if not table.version().folders:
             table.replace(rebuild(table.read()), **notes)
             return

@@ -1,4 +1,4 @@
-"""Keys that repeat where they should be unique, and keys that are referred to but missing. No rows means all is well."""
+"""Keys that repeat where they should be unique, and keys that are referred to but missing. No rows is a pass."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,8 @@ def missing_references(sales: DataFrame, customers: DataFrame, products: DataFra
 
     def missing(relation: str, rows: DataFrame, key: Column, known: DataFrame, amount: Column) -> DataFrame:
         used = rows.groupBy(key.alias("key")).agg(F.count("*").alias("n_rows"), amount.alias("sales_amount"))
-        return used.join(known.toDF("key").distinct(), "key", "left_anti").select(
-            F.lit(relation).alias("relation"), F.col("key").cast("string").alias("missing_key"), "n_rows", "sales_amount"
-        )
+        unknown = used.join(known.toDF("key").distinct(), "key", "left_anti")
+        return unknown.selectExpr(f"'{relation}' AS relation", "string(key) AS missing_key", "n_rows", "sales_amount")
 
     product_numbers = current_versions(products, "prd_end_dt").select(match_key("prd_key"))
     category_ids, no_amount = categories.select(match_key("id")), F.lit(None).cast("long")
@@ -78,7 +77,9 @@ def conflicting_keys(name: str, rows: DataFrame, key: str) -> DataFrame:
 def number_coverage(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer numbers that at least one of the three silver tables lacks."""
     counts = _rows_per_number(
-        n_crm=customers.select("cst_key"), n_demographics=demographics.select("cid"), n_locations=locations.select("cid")
+        n_crm=customers.select("cst_key"),
+        n_demographics=demographics.select("cid"),
+        n_locations=locations.select("cid"),
     )
     return counts.where(F.least("n_crm", "n_demographics", "n_locations") == 0)
 

@@ -48,7 +48,7 @@ def code_spellings(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each combination of CRM and ERP gender that occurs, and the gender it resolves to, in sorted order."""
-    merged = gold.join_erp(customers, demographics.select("cid", "gen"))
+    merged = gold.join_erp(customers, demographics.select("cid", "gen").distinct())
     return sorted_combinations(merged, "cst_gndr", "gen").withColumn("new_gen", F.expr(gold.RESOLVED_GENDER))
 
 

@@ -9,6 +9,7 @@ from starkiln.plans.derived import Derived
 from starkiln.plans.silver import RECIPES
 from starkiln.quality import integrity, master_data, sales
 from starkiln.quality.suite import silver_checks
+from starkiln.schemas import TEXT_KEYS
 from starkiln.sources.extracts import read_bronze, read_extract
 from starkiln.sources.warehouse import Warehouse
 
@@ -131,6 +132,12 @@ def code_mapping_profile(spark: SparkSession, folder: str) -> DataFrame:
     return master_data.code_spellings(read_bronze(spark, folder))
 
 
+def key_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The formats in which each feed writes its keys, which shows a new prefix or separator before joins miss it."""
+    keys = {feed: rows.select(*TEXT_KEYS[feed]) for feed, rows in read_bronze(spark, folder).items()}
+    return profiling.count_shapes(keys).withColumnRenamed("shape", "key_format")
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values, range and width of every column of the raw feeds."""
     return profiling.profile_columns(read_bronze(spark, folder))

@@ -16,7 +16,10 @@ RFM_LEVELS = 5
 
 
 def customer_mart(star: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per row of the customer dimension, buyer or not, with lifetime orders, sales and top category."""
+    """One row per row of the customer dimension, buyer or not, with lifetime orders, sales and top category.
+
+    One scan yields each customer's distinct orders and products, which are rolled up by way of the categories.
+    """
 
     def totals(first: str, last: str) -> list[Column]:
         sums = [total(name).alias(name) for name in ("quantity", "sales_amount")]
@@ -134,8 +137,7 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
 def _dated_purchases(sales: DataFrame, period: Column) -> DataFrame:
     """One row per buyer and period, after which the calendar bounds the rows of even the busiest buyer."""
     return (
-        drop_null_keys(sales, "sls_cust_id")
+        drop_null_keys(sales, "sls_cust_id", "sls_order_dt")
         .groupBy("sls_cust_id", period.alias("period"))
-        .agg(total("sls_sales").alias("sales_amount"), F.count("sls_order_dt").alias("n_dated"))
-        .where(F.col("n_dated") > 0)
+        .agg(total("sls_sales").alias("sales_amount"))
     )

@@ -14,14 +14,16 @@ ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
 
 
 def product_mart(star: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per row of the product dimension, sold or not, with its orders, buyers and sales."""
+    """One row per row of the product dimension, sold or not, with its orders, buyers and sales.
+
+    One scan yields each product's distinct orders, (buyer, order) pairs and months, which are then counted.
+    """
     by_order, by_buyer, by_month = ["order_number"], ["customer_id", "order_number"], ["order_month"]
+    groupings = [["product_key", *columns] for columns in (by_order, by_buyer, by_month)]
     sums = [total("quantity").alias("quantity"), total("sales_amount").alias("sales_amount")]
     distinct_values = (
         star.withColumn("order_month", month_start("order_date"))
-        .groupingSets(
-            [["product_key", *columns] for columns in (by_order, by_buyer, by_month)], "product_key", *by_buyer, *by_month
-        )
+        .groupingSets(groupings, "product_key", *by_buyer, *by_month)
         .agg(
             (F.grouping("customer_id") == 0).alias("of_buyer"),
             (F.grouping("order_month") == 0).alias("of_month"),
@@ -59,16 +61,12 @@ def product_mart(star: DataFrame, products: DataFrame) -> DataFrame:
 def best_sellers(star: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products of each country and year by sales. Spark prunes to the top before the ranking shuffle."""
     sold = (
-        drop_null_keys(star, "product_key")
+        drop_null_keys(star, "product_key", "order_date")
         .groupBy("country", F.year("order_date").alias("order_year"), "product_key", "product_number", "product_name")
-        .agg(
-            total("quantity").alias("quantity"),
-            total("sales_amount").alias("sales_amount"),
-            F.count("order_date").alias("n_dated"),
-        )
-        .where(F.col("n_dated") > 0)
+        .agg(total("quantity").alias("quantity"), total("sales_amount").alias("sales_amount"))
     )
-    rank = F.row_number().over(Window.partitionBy("country", "order_year").orderBy(F.desc("sales_amount"), "product_key"))
+    market = Window.partitionBy("country", "order_year")
+    rank = F.row_number().over(market.orderBy(F.desc("sales_amount"), "product_key"))
     shown = ("product_key", "product_number", "product_name", "quantity", "sales_amount")
     return sold.select("country", "order_year", rank.alias("sales_rank"), *shown).where(F.col("sales_rank") <= top)
 

@@ -57,7 +57,9 @@ def product_pair_affinity(spark: SparkSession, folder: str, min_orders: int = 5)
     return baskets.pair_affinity(items, min_orders).withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
-def frequent_product_sets(spark: SparkSession, folder: str, min_orders: int = 10, min_share: float = 0.001) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, folder: str, min_orders: int = 10, min_share: float = 0.001
+) -> DataFrame:
     """The sets of products, of any size, that are often ordered together."""
     items = products.basket_items(read_extract(spark, folder, "crm_sales_details"))
     return baskets.frequent_sets(items, min_orders, min_share).select(

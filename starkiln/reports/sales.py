@@ -80,9 +80,9 @@ def monthly_trend(star: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("category").orderBy("order_month")
     months_to_next = month_index(F.lead("order_month").over(by_month)) - month_index("order_month")
     months = (
-        star.groupBy("category", month_start("order_date").alias("order_month"))
-        .agg(total("sales_amount").alias("sales_amount"), F.count("order_date").alias("n_dated"))
-        .where(F.col("n_dated") > 0)
+        drop_null_keys(star, "order_date")
+        .groupBy("category", month_start("order_date").alias("order_month"))
+        .agg(total("sales_amount").alias("sales_amount"))
         .withColumn("span", F.coalesce(months_to_next, F.lit(1)))
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .select(

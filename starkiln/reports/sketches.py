@@ -19,10 +19,9 @@ QUANTILE_ACCURACY = 5_000
 def monthly_buyer_sketches(star: DataFrame) -> DataFrame:
     """Per country and month, the number of lines and a HyperLogLog sketch of the buyers."""
     return (
-        drop_null_keys(star, "customer_id")
+        drop_null_keys(star, "customer_id", "order_date")
         .groupBy("country", month_start("order_date").alias("order_month"))
-        .agg(F.count("order_date").alias("n_lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
-        .where(F.col("n_lines") > 0)
+        .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
 
 

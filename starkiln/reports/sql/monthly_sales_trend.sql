@@ -14,7 +14,8 @@ months AS (
     FROM (SELECT * FROM sold UNION ALL BY NAME SELECT * FROM calendar)
     GROUP BY ALL
 )
-SELECT *, (sum(sales_amount) OVER (PARTITION BY category, year(order_month) ORDER BY order_month))::BIGINT AS year_to_date,
+SELECT *,
+    (sum(sales_amount) OVER (PARTITION BY category, year(order_month) ORDER BY order_month))::BIGINT AS year_to_date,
     avg(sales_amount) OVER (by_month ROWS 2 PRECEDING) AS moving_avg_3,
     lag(sales_amount, 12) OVER by_month AS previous_year,
     if(previous_year > 0, (sales_amount - previous_year) / previous_year, NULL) AS growth

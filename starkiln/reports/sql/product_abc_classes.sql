@@ -8,6 +8,6 @@ WITH ranked AS (
     WINDOW best_first AS (ORDER BY sum(sales_amount) DESC, product_key)
 )
 SELECT product_key, amount::BIGINT AS sales_amount, sales_rank, up_to / overall AS cumulative_share,
-    CASE WHEN (up_to - amount) * 100 < overall * 80 THEN 'A' WHEN (up_to - amount) * 100 < overall * 95 THEN 'B' ELSE 'C' END
-        AS abc_class
+    CASE WHEN (up_to - amount) * 100 < overall * 80 THEN 'A' WHEN (up_to - amount) * 100 < overall * 95 THEN 'B'
+        ELSE 'C' END AS abc_class
 FROM ranked

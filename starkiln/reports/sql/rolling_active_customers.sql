@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT DISTINCT sls_cust_id AS buyer, sls_order_dt AS visit, min(sls_order_dt) OVER (PARTITION BY sls_cust_id) AS debut
+    SELECT DISTINCT sls_cust_id AS buyer, sls_order_dt AS visit,
+        min(sls_order_dt) OVER (PARTITION BY sls_cust_id) AS debut
     FROM silver_sales
     WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL
 )

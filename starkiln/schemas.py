@@ -67,6 +67,16 @@ BRONZE = {
     "erp_product_categories": _table(id=_TEXT, cat=_TEXT, subcat=_TEXT, maintenance=_TEXT),
 }
 
+# The text columns by which the feeds refer to each other or group their rows.
+TEXT_KEYS = {
+    "crm_customer_info": ["cst_key"],
+    "crm_product_info": ["prd_key"],
+    "crm_sales_details": ["sls_ord_num", "sls_prd_key"],
+    "erp_customer_location": ["cid"],
+    "erp_customer_data": ["cid"],
+    "erp_product_categories": ["id"],
+}
+
 SILVER = {
     "silver_customers": _stamped(BRONZE["crm_customer_info"]),
     "silver_products": _stamped(

@@ -14,6 +14,7 @@ T = TypeVar("T")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.openCostInBytes": "512k",
     # A load is many short queries; these three cut the time to plan and compile each.

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.sources.files import Location
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing else uses, below the folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/starkiln/{label}-{uuid4().hex}"
+    """A new path that nothing else uses, below the folder that ``spark.checkpoint.dir`` names."""
+    path = f"{_shared_folder(spark).rstrip('/')}/starkiln/{label}-{uuid4().hex}"
+    at_scope_exit(lambda: Location(spark, path).remove())
+    return path
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -24,25 +26,26 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on partitioning, and replaces the planner's guess of the
     size with a measured one, which is what ``lookup`` decides on.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(path)
+    path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the folders that ``stage`` created inside it, and nothing else."""
-    staged: list[str] = []
-    token = _staged_in_scope.set(staged)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that were created inside it, and nothing else.
+
+    Outside any scope they stay, because a DataFrame that is returned to the caller may still read them.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for path in staged:
-            Location(spark, path).remove()
+
+
+def at_scope_exit(cleanup: Callable[[], object]) -> None:
+    """Have the innermost ``scratch_scope``, if there is one, run ``cleanup`` when it ends."""
+    if (cleanups := _scope.get()) is not None:
+        cleanups.callback(cleanup)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
-from starkiln.sources.scratch import scratch_path
+from starkiln.sources.scratch import at_scope_exit, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
@@ -70,8 +70,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}")
+        """A new, empty warehouse in the shared scratch space. It ends with the ``scratch_scope``, if there is one."""
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}")
+        for layer in LAYERS:
+            at_scope_exit(partial(spark.sql, f"DROP SCHEMA IF EXISTS {warehouse.name}_{layer} CASCADE"))
+        return warehouse
 
     def table(self, layer: str, name: str, layout: Layout | None = None) -> "Table":
         return Table(self, layer, name, layout)

@@ -29,7 +29,8 @@ def decode_product_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_category_id(spark: SparkSession, folder: str) -> DataFrame:
     """The category id in each product key."""
-    return _cleaned_with_raw(spark, folder, "silver_products").selectExpr("prd_id", "raw.prd_key AS raw_prd_key", "cat_id")
+    products = _cleaned_with_raw(spark, folder, "silver_products")
+    return products.selectExpr("prd_id", "raw.prd_key AS raw_prd_key", "cat_id")
 
 
 def extract_product_number(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def audit_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """The load stamps found in each silver table, with their rows: one and the same stamp everywhere."""
     bronze = read_bronze(spark, folder)
     stamps = shaping.union_all(
-        silver.silver_rows(name, bronze[recipe.feed], LOAD_TIME).select(F.lit(name).alias("table_name"), schemas.LOAD_STAMP)
+        silver.silver_rows(name, bronze[recipe.feed], LOAD_TIME).withColumn("table_name", F.lit(name))
         for name, recipe in silver.RECIPES.items()
     )
     return stamps.groupBy("table_name", schemas.LOAD_STAMP).agg(F.count("*").alias("n_rows"))
@@ -77,7 +77,8 @@ def join_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's gender in the CRM, in the ERP and as resolved."""
-    return join_demographics(spark, folder).selectExpr("cst_id", "cst_gndr", "gen", f"{gold.RESOLVED_GENDER} AS new_gen")
+    merged = join_demographics(spark, folder)
+    return merged.selectExpr("cst_id", "cst_gndr", "gen", f"{gold.RESOLVED_GENDER} AS new_gen")
 
 
 def customer_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,12 +93,14 @@ def product_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_customer_key(spark: SparkSession, folder: str) -> DataFrame:
     """The silver order lines with their buyer's surrogate key."""
-    return gold.join_customers(Derived(spark, folder).sales(), customer_surrogate_key(spark, folder)).drop("customer_id")
+    keys = customer_surrogate_key(spark, folder)
+    return gold.join_customers(Derived(spark, folder).sales(), keys).drop("customer_id")
 
 
 def lookup_product_key(spark: SparkSession, folder: str) -> DataFrame:
     """The silver order lines with the surrogate key of their product's current version."""
-    return gold.join_products(Derived(spark, folder).sales(), product_surrogate_key(spark, folder)).drop("product_number")
+    keys = product_surrogate_key(spark, folder)
+    return gold.join_products(Derived(spark, folder).sales(), keys).drop("product_number")
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

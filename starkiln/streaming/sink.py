@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starkiln.sources.scratch import staging_scope
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Table, Warehouse
 
 # Keyword arguments of DataStreamWriter.trigger. The default takes what has arrived and then stops.
@@ -53,7 +53,7 @@ def start_sink(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with staging_scope(warehouse.spark):
+        with scratch_scope():
             apply(Batch(name, query_id, number, rows))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

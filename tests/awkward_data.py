@@ -51,14 +51,16 @@ def extracts(seed: int) -> dict[str, list[tuple]]:
     def sales(size: int) -> list[tuple]:
         days = BAD_DAYS + GOOD_DAYS * 4
         money = [None, 0, -7, 7, 10, 10, 20, 31, 100, INT_MIN, INT_MAX]
-        return table(size, ORDER_NUMBERS, SOLD_KEYS, [*IDS, 77, 78], days, days, days, money, [None, 0, -1, 1, 2], money)
+        quantities = [None, 0, -1, 1, 2]
+        return table(size, ORDER_NUMBERS, SOLD_KEYS, [*IDS, 77, 78], days, days, days, money, quantities, money)
 
+    countries, genders = [None, " ", "de", " USA ", "US", "Perú ", "PERÚ"], [None, "f", " male", "?"]
     tables = {
         "crm_customer_info": customers(40, IDS),
         "crm_product_info": products(24),
         "crm_sales_details": sales(240),
-        "erp_customer_location": table(16, [*NUMBERS, "C-1", "-C-2-"], [None, " ", "de", " USA ", "US", "Perú ", "PERÚ"]),
-        "erp_customer_data": table(20, [*NUMBERS, "NASC1", "nasC2", "NAS", "NASNASC8"], BIRTHS, [None, "f", " male", "?"]),
+        "erp_customer_location": table(16, [*NUMBERS, "C-1", "-C-2-"], countries),
+        "erp_customer_data": table(20, [*NUMBERS, "NASC1", "nasC2", "NAS", "NASNASC8"], BIRTHS, genders),
         "erp_product_categories": table(5, [None, "AA_BB", "aa_bb ", "CC_DD"], [None, "A", "B "], [None, "x"], ["Yes"]),
         "crm_customer_next": customers(30, [*IDS[:12], 77, 90, 91]),
         "crm_product_changes": products(6),
@@ -70,7 +72,7 @@ def extracts(seed: int) -> dict[str, list[tuple]]:
 def _as_files(tables: dict[str, list[tuple]], pick) -> list[tuple]:
     file_names = ["a.csv", "_b ü+%20.csv", "", "x/../y=z.parts"]
     odd_fields = ["1.0", " 1", "+7", "2147483648", "2023-02-30", "2023-1-01", "2023-01-01 24:00:00", "é" * 51, '"q"']
-    lines = [("other_feed", "a.csv", 1, "x"), ("other_feed", "a.csv", 2, "y"), ("erp_customer_data", "bare.csv", 1, "H")]
+    lines = [("other", "a.csv", 1, "x"), ("other", "a.csv", 2, "y"), ("erp_customer_data", "bare.csv", 1, "H")]
     for feed, schema in schemas.BRONZE.items():
         header = ",".join(schema.names)
         good = [["" if value is None else str(value) for value in row] for row in tables[feed]]

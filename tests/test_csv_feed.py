@@ -27,9 +27,10 @@ def check(spark, folder, schema, max_errors=10, **files):
 
 
 def test_good_lines_are_typed_and_nothing_is_trimmed_or_unquoted(spark, tmp_path, schema):
+    widest = "😀" * 50
     lines = {
         '+7, "a" ,2024-02-29,2024-03-10 02:30:00': (7, ' "a" ', date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)),
-        f"-2147483648,{'😀' * 50},0001-01-01,2024-03-10": (-(2**31), "😀" * 50, date(1, 1, 1), datetime(2024, 3, 10)),
+        f"-2147483648,{widest},0001-01-01,2024-03-10": (-(2**31), widest, date(1, 1, 1), datetime(2024, 3, 10)),
         "0000000000000000000001,\\,,": (1, "\\", None, None),
         ",,,": (None, None, None, None),
     }
@@ -46,8 +47,8 @@ def test_each_bad_line_gets_its_first_fault(spark, tmp_path, schema):
         "n,name,day,moment": ("bad_value", "n"),
         f"1,{'x' * 50} ,,": ("too_long", "name"),
         f"1,{'x' * 5000},soon,": ("bad_value", "day"),
-        **{f"{n},,,": ("bad_value", "n") for n in ["1.0", " 1", "1 ", "1e3", "-", "2147483648", "١", "1 "]},
-        **{f",,{day},": ("bad_value", "day") for day in ["2023-02-29", "2023-1-01", "0000-01-01", "2023-01-01 00:00:00"]},
+        **{f"{n},,,": ("bad_value", "n") for n in ["1.0", " 1", "1 ", "1e3", "-", "2147483648", "١", "1\u2028"]},
+        **{f",,{d},": ("bad_value", "day") for d in ["2023-02-29", "2023-1-01", "0000-01-01", "2023-01-01 00:00:00"]},
         **{f",,,2023-01-01{t}": ("bad_value", "moment") for t in [" 24:00:00", "T10:00:00", " 10:00", " 10:00:00.5"]},
     }
     rejects = check(spark, tmp_path, schema, a=["header", *faults]).rejects()
@@ -55,7 +56,8 @@ def test_each_bad_line_gets_its_first_fault(spark, tmp_path, schema):
 
 
 def test_a_file_is_refused_only_above_the_error_limit(spark, tmp_path):
-    checked = check(spark, tmp_path, LOCATIONS, 2, at=["bad header", "1,A", "x", "x"], over=["H,H", "2,B", "x", "x", "x"])
+    files = {"at": ["bad header", "1,A", "x", "x"], "over": ["H,H", "2,B", "x", "x", "x"]}
+    checked = check(spark, tmp_path, LOCATIONS, max_errors=2, **files)
     assert bag(checked.accepted("file_name")) == bag([("at.csv", "1", "A")])
     assert bag(checked.files()) == bag([("at.csv", False, 3, 2), ("over.csv", True, 4, 3)])
     assert checked.first_refused_file() == "over.csv"

@@ -19,7 +19,7 @@ def apply(spark, rule, values, data_type="string"):
     ("labels", "cases"),
     [
         (codes.MARITAL_STATUSES, {" s ": "Single", "M": "Married", "Single": "n/a", "\tS": "n/a", None: "n/a"}),
-        (codes.CRM_GENDERS, {"f ": "Female", "m": "Male", "Male": "n/a", " F": "n/a", None: "n/a"}),
+        (codes.CRM_GENDERS, {"f ": "Female", "m": "Male", "Male": "n/a", "\u00a0F": "n/a", None: "n/a"}),
         (codes.ERP_GENDERS, {" female": "Female", "M ": "Male", "MALE": "Male", "": "n/a", None: "n/a"}),
         (codes.PRODUCT_LINES, {"R ": "Road", "s": "Other Sales", "M": "Mountain", "T": "Touring", "X": "n/a"}),
     ],
@@ -29,7 +29,8 @@ def test_codes_are_read_ignoring_case_and_outer_spaces_only(spark, labels, cases
 
 
 def test_countries_that_are_not_codes_pass_through_trimmed(spark):
-    cases = {"de": "Germany", " USA ": "United States", "us": "United States", " ": "n/a", None: "n/a", " Perú ": "Perú"}
+    cases = {"de": "Germany", " USA ": "United States", "us": "United States", " Perú ": "Perú"}
+    cases |= {" ": "n/a", None: "n/a"}
     assert apply(spark, codes.normalize_country, cases) == cases
 
 

@@ -18,14 +18,13 @@ MASTER = (
 def test_planted_duplicates_are_told_from_namesakes_without_labels(spark):
     chance = random.Random(7)
     names = ["".join(chance.choices("abcdefghik", k=6)) for _ in range(140)]
-    people = [
-        (n, f"C{n}", chance.choice(names[:40]), chance.choice(names[40:]))
-        + (date(1950, 1, 1) + timedelta(chance.randrange(20_000)), chance.choice(["Female", "Male"]), chance.choice("UVWXYZ"))
-        for n in range(1500)
-    ]
+    births = [date(1950, 1, 1) + timedelta(days) for days in range(20_000)]
+    pools = names[:40], names[40:], births, ["Female", "Male"], "UVWXYZ"
+    people = [(n, f"C{n}", *map(chance.choice, pools)) for n in range(1500)]
     again = []
     for n, number, first, last, born, gender, country in people[:150]:
-        variants = [(number, first, last, None), (f"D{n}", first.upper(), last, born), (f"D{n}", first, last + "x", born)]
+        new = f"D{n}"
+        variants = [(number, first, last, None), (new, first.upper(), last, born), (new, first, last + "x", born)]
         again.append((n + 5000, *variants[n % 3], chance.choice([gender, "n/a"]), country))
 
     scores = match_scores(local_rows(spark, [*people, *again, (9999, *[None] * 6)], MASTER)).collect()
@@ -38,7 +37,7 @@ def test_planted_duplicates_are_told_from_namesakes_without_labels(spark):
 def test_scores_agree_with_the_rule_based_pairs(spark):
     folder = data_folder("sf0.01")
     scores = {row[:2]: row.match_probability for row in customer_match_scores(spark, folder).collect()}
-    by_rule = [(row["customer_id_a"], row["customer_id_b"]) for row in expected(folder, "duplicate_customer_pairs").to_pylist()]
+    by_rule = [tuple(row.values())[:2] for row in expected(folder, "duplicate_customer_pairs").to_pylist()]
     assert all(a < b and 0 <= probability <= 1 for (a, b), probability in scores.items())
     assert sum(scores.get(pair, 0) > 0.5 for pair in by_rule) >= 0.9 * len(by_rule)
 

@@ -11,7 +11,7 @@ LATER = datetime(2025, 3, 1)
 
 
 def lines(spark, *orders):
-    return feed(spark, "crm_sales_details", [(number, "P1", 1, day, 0, 0, amount, 1, 1) for number, day, amount in orders])
+    return feed(spark, "crm_sales_details", [(n, "P1", 1, day, 0, 0, amount, 1, 1) for n, day, amount in orders])
 
 
 def records(spark, *people):
@@ -57,7 +57,8 @@ def test_a_customer_merge_stamps_only_what_it_changes(spark, warehouse):
     old, new = date(2020, 1, 1), date(2021, 1, 1)
     start = records(spark, (1, "Same", old), (2, "Kept", new), (3, "Tied", old), (4, "Dated", old), (5, "Absent", old))
     warehouse.store("silver", {"silver_customers": silver_rows("silver_customers", start, LOAD_TIME)})
-    extract = records(spark, (1, " Same ", old), (2, "Older", old), (3, "Fixed", old), (4, "Undated", None), (6, "New", None))
+    sent = (1, " Same ", old), (2, "Older", old), (3, "Fixed", old), (4, "Undated", None), (6, "New", None)
+    extract = records(spark, *sent)
     customers.merge_customers(warehouse, extract, NEXT_LOAD_TIME)
     merged = customers.customer_table(warehouse).version()
     customers.merge_customers(warehouse, extract, LATER)
@@ -69,17 +70,19 @@ def test_a_customer_merge_stamps_only_what_it_changes(spark, warehouse):
 
 def test_a_version_that_moves_changes_the_ranges_of_both_products(spark, warehouse):
     def versions(*rows):
-        return feed(spark, "crm_product_info", [(n, key, "N", 1, "M", datetime(year, 1, 1), None) for n, key, year in rows])
+        return feed(spark, "crm_product_info", [(n, key, "N", 1, "M", datetime(y, 1, 1), None) for n, key, y in rows])
 
     table = products.history_table(warehouse)
     table.replace(products.history_rows(versions((1, "AA-BB-X", 2020), (2, "AA-BB-X", 2022), (3, None, 2020))))
     products.merge_versions(warehouse, versions((2, None, 2023), (None, "AA-BB-X", 2024)), "march")
     assert bag(table.read().select("prd_id", "prd_end_dt")) == bag([(1, None), (2, None), (3, date(2022, 12, 31))])
-    assert bag(warehouse.by_name("quarantine", "product_changes").select("prd_id", "delivery")) == bag([(None, "march")])
+    set_aside = warehouse.by_name("quarantine", "product_changes")
+    assert bag(set_aside.select("prd_id", "delivery")) == bag([(None, "march")])
 
 
 def test_keys_are_never_issued_twice(spark, warehouse):
-    keys.start_key_map(warehouse, local_rows(spark, [(1, 5), (2, 9), (3, 9)], "customer_key bigint, customer_id bigint"))
+    dimension = local_rows(spark, [(1, 5), (2, 9), (3, 9)], "customer_key bigint, customer_id bigint")
+    keys.start_key_map(warehouse, dimension)
     for ids in ([7, 2, 2, None, 5], [7, 2], [1]):
         keys.extend_key_map(warehouse, records(spark, *[(number, "N", None) for number in ids]))
     assert bag(keys.key_map(warehouse).read()) == bag([(5, 1), (9, 2), (2, 4), (7, 5), (1, 6)])

@@ -45,13 +45,14 @@ def test_building_twice_gives_the_same_star_and_two_audit_trails(source, warehou
         assert bag(bronze.rejects_table(warehouse).read()) == bag(
             [("crm_sales_details", "first.csv", "broken", "field_count", None, False)]
         )
-    assert bag(warehouse.by_name("gold", "dim_customers").select("customer_key", "last_name", "country", "new_gen")) == bag(
+    customers, orphans = warehouse.by_name("gold", "dim_customers"), warehouse.by_name("quarantine", "fact_orphans")
+    assert bag(customers.select("customer_key", "last_name", "country", "new_gen")) == bag(
         [(1, "New", "Germany", "Female"), (2, "Orm", "Peru", "Male"), (3, "Orm", "United States", "Male")]
     )
     assert bag(silver.saved_checks(run).where("NOT passed").select("check_name", "expected", "actual")) == bag(
         [("sales_reconciliation", 9, 19), ("no_customer_fanout", 0, 1), ("no_fact_orphans", 0, 1)]
     )
-    assert bag(warehouse.by_name("quarantine", "fact_orphans").select("order_number", "country")) == bag([("O2", "Germany")])
+    assert bag(orphans.select("order_number", "country")) == bag([("O2", "Germany")])
     assert bag(audit_table(warehouse).read().groupBy("run_id").count().select("count")) == bag([(15,), (15,)])
 
 
@@ -85,7 +86,8 @@ def test_a_missing_path_fails_but_an_empty_folder_empties_the_table(source, ware
 def test_an_error_outside_any_step_is_audited(warehouse):
     with pytest.raises(ValueError, match="unknown feeds: orders"), Run.start(warehouse) as run:
         bronze.load_feeds(run, {"orders": "anywhere"})
-    assert bag(run.steps().select("step", "status", "error")) == bag([(None, "failed", "ValueError: unknown feeds: orders")])
+    (row,) = run.steps().collect()
+    assert (row.step, row.status, row.error) == (None, "failed", "ValueError: unknown feeds: orders")
 
 
 def test_a_build_resumes_where_it_failed_and_never_shows_half_a_star(spark, awkward_folder, warehouse, monkeypatch):
@@ -128,7 +130,8 @@ def test_the_command_line_layer_by_layer(spark, source, warehouse, capsys):
     status, output = run("check", "--require")
     assert status == 1 and "sales_reconciliation failed on silver_sales: expected 9, found 19" in output
     assert run("publish-views")[0] == 0
-    assert run("sql", f"SELECT sum(sales_amount) FROM {warehouse.name}_gold.fact_sales", "--output", f"{source}/sum")[0] == 0
+    statement = f"SELECT sum(sales_amount) FROM {warehouse.name}_gold.fact_sales"
+    assert run("sql", statement, "--output", f"{source}/sum")[0] == 0
     assert bag(spark.read.parquet(f"{source}/sum")) == bag([(29,)])
 
 

@@ -86,7 +86,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, folder):
     assert_same_table(result.drop("forecast_quantity"), known.drop("june"))
     rows, naive = result.toPandas(), known.to_pandas()
     assert (rows.forecast_quantity >= 0).all()
-    assert (rows.forecast_quantity - rows.actual_quantity).abs().sum() < 0.8 * (naive.june - naive.actual_quantity).abs().sum()
+    error = (rows.forecast_quantity - rows.actual_quantity).abs().sum()
+    assert error < 0.8 * (naive.june - naive.actual_quantity).abs().sum()
 
 
 def test_the_forecast_continues_trend_and_season_from_earlier_rows_alone(spark):
@@ -135,10 +136,11 @@ def test_category_suggestions_are_mostly_right_for_new_products(spark, folder):
     assert (tested.suggested_category == tested.category).mean() >= 0.85
 
 
-def test_without_examples_there_is_no_suggestion(spark):
+@pytest.mark.parametrize(("examples", "suggestion"), [([], (None, None)), ([(2, None, None, "", date.min)], ("", 1.0))])
+def test_suggestions_from_no_example_or_a_single_one(spark, examples, suggestion):
     columns = "product_key bigint, product_name string, product_line string, category string, start_date date"
-    products = local_rows(spark, [(1, "Tent", "Road", "Shelter", None)], columns)
-    assert bag(suggest_categories(products, date(2024, 1, 1))) == bag([(1, "Tent", "Shelter", None, None)])
+    products = local_rows(spark, [(1, "Tent", "Road", "Shelter", None), *examples], columns)
+    assert bag(suggest_categories(products, date(2024, 1, 1))) == bag([(1, "Tent", "Shelter", *suggestion)])
 
 
 def test_recommendations_are_personal_and_beat_the_best_sellers(spark, folder):
@@ -169,8 +171,9 @@ def test_recommendations_are_personal_and_beat_the_best_sellers(spark, folder):
 def test_recommendations_run_out_only_when_products_do(spark):
     n_products, n_bought = 25_000, {1: 24_998, 2: 25_000, 3: 1}
     scores = spark.range(n_products).selectExpr("string(id) AS product_number", "0 AS taste", "double(-id) AS score")
-    shoppers = local_rows(spark, [(k, 0, n) for k, n in n_bought.items()], "customer_id int, taste int, n_bought bigint")
-    purchases = shoppers.selectExpr("customer_id", "explode(CAST(sequence(0, n_bought - 1) AS array<string>)) product_number")
+    shoppers = local_rows(spark, n_bought.items(), "customer_id int, n_bought bigint").withColumn("taste", F.lit(0))
+    best_ones = "explode(CAST(sequence(0, n_bought - 1) AS array<string>)) AS product_number"
+    purchases = shoppers.selectExpr("customer_id", best_ones)
     found = best_unbought(shoppers, scores, purchases, top=3).drop("score")
     assert bag(found) == bag([(1, 1, "24998"), (1, 2, "24999"), (3, 1, "1"), (3, 2, "2"), (3, 3, "3")])
 

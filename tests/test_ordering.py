@@ -14,7 +14,8 @@ from tests.support import bag
 @pytest.fixture
 def rows(spark):
     pick = random.Random(2).choice
-    values = [(pick([None, "hot", "hot", "é", "z", ""]), pick([None, *range(9)]), pick([1, 2, 50])) for _ in range(200)]
+    pools = [None, "hot", "hot", "é", "z", ""], [None, *range(9)], [1, 2, 50]
+    values = [tuple(map(pick, pools)) for _ in range(200)]
     return local_rows(spark, values, "key string, place int, amount int")
 
 
@@ -26,7 +27,8 @@ def test_numbers_equal_those_of_one_global_window(either_route, rows):
 @pytest.mark.parametrize("slice_bits", [1, 3, 10])
 def test_views_number_rows_like_one_global_window(spark, rows, slice_bits):
     wanted = rows.select(F.row_number().over(Window.orderBy(*rows.columns)), "*")
-    assert bag(spark.sql(numbered_query("SELECT * FROM {rows}", rows.columns, "n", slice_bits), rows=rows)) == bag(wanted)
+    query = numbered_query("SELECT * FROM {rows}", rows.columns, "n", slice_bits)
+    assert bag(spark.sql(query, rows=rows)) == bag(wanted)
 
 
 def test_numbering_nothing_gives_nothing(rows):
@@ -65,6 +67,6 @@ def test_successors_within_keys(either_route, rows):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_latest_row_is_kept_whole_whatever_the_partitioning(spark, partitions):
-    values = [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, 3, "a"), (2, 3, "b"), (2, 3, None), (3, None, None)]
+    values = [(1, 1, "old"), (1, 2, None), (1, None, "z"), (2, 3, "a"), (2, 3, "b"), (2, 3, None), (3, None, None)]
     records = local_rows(spark, values, "id int, day int, name string").repartition(partitions)
     assert bag(latest_per_key(records, ["id"], ["day"])) == bag([(1, 2, None), (2, 3, "b"), (3, None, None)])

@@ -51,7 +51,8 @@ def baskets():
 
 
 def items_of(spark, baskets):
-    return local_rows(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item string")
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return local_rows(spark, rows, "basket int, item string")
 
 
 @pytest.mark.parametrize(("min_baskets", "large_basket"), [(3, 256), (3, 4), (1, 2)])

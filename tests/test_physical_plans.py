@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starkiln.catalog import QUERIES
+from starkiln.operators.sizing import ROWS_PER_KEY_SETTING
 from starkiln.plans import gold
 from starkiln.plans.derived import Derived
 from starkiln.quality.sales import rule_violations
@@ -46,15 +47,18 @@ def test_customers_are_filtered_at_the_scan_and_reduced_before_the_shuffle(deriv
     assert "partial_max" in below_shuffle and "PushedFilters: [IsNotNull(cst_id)]" in below_shuffle
 
 
-def test_dimensions_are_broadcast_only_while_they_are_small(spark, derived):
+def test_dimensions_are_broadcast_only_while_small_and_keys_split_only_when_heavy(spark, derived):
     parts = derived.star_parts()
     assert shuffles(gold.fact_sales(*parts)) == 0
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert len(re.findall(r"SortMergeJoin \[[^\]]*_left_piece", plan(gold.fact_sales(*parts)))) == 2
+    for rows_per_key, split in (("100000", False), ("50", True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100", ROWS_PER_KEY_SETTING: rows_per_key}):
+            join_keys = re.findall(r"SortMergeJoin \[[^\]]*", plan(gold.fact_sales(*parts)))
+        assert ["_left_piece" in keys for keys in join_keys] == [split, split]
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, derived):
-    scanned = re.findall(r"FileScan parquet \[(sls[^\]]*)\]", plan(QUERIES["rolling_active_customers"](spark, derived.folder)))
+    report = QUERIES["rolling_active_customers"](spark, derived.folder)
+    scanned = re.findall(r"FileScan parquet \[(sls[^\]]*)\]", plan(report))
     assert [re.sub(r"#\w+", "", columns) for columns in scanned] == ["sls_cust_id,sls_order_dt"]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starkiln.session import side_by_side
 from starkiln.sources.files import Location
-from starkiln.sources.scratch import scratch_path, stage, staging_scope
+from starkiln.sources.scratch import scratch_path, scratch_scope, stage
 from starkiln.sources.warehouse import Layout, Warehouse
 
 
@@ -99,13 +99,22 @@ def test_mistakes_are_named(spark, warehouse):
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     outside = stage(spark.range(1))
-    with staging_scope(spark):
+    with scratch_scope():
         inside = side_by_side(spark, lambda: stage(spark.range(1)), lambda: stage(outside))
         files = [file for rows in inside for file in rows.inputFiles()]
     assert files and not any(Location(spark, file).exists() for file in files)
     assert ids(outside) == [0]
 
 
+def test_a_scope_ends_its_scratch_warehouses_but_no_others(spark, warehouse):
+    with scratch_scope():
+        temporary = Warehouse.scratch(spark)
+        for each in (warehouse, temporary):
+            each.table("gold", "numbers").replace(spark.range(2))
+    assert not Location(spark, temporary.root).exists() and not spark.catalog.databaseExists(f"{temporary.name}_gold")
+    assert_holds(warehouse.table("gold", "numbers"), [0, 1])
+
+
 @pytest.mark.parametrize("shared", ["hdfs://cluster.invalid/shared", None])
 def test_a_cluster_gets_the_configured_folder_or_an_error(shared):
     # A made-up cluster session: only its settings are read.
