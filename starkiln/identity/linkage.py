@@ -15,11 +15,12 @@ from starkiln.functions.codes import UNKNOWN
 from starkiln.operators.checks import repeated_keys
 from starkiln.operators.joins import lookup
 from starkiln.operators.shaping import one_row_each, project_rename
-from starkiln.operators.similarity import one_edit_apart
+from starkiln.operators.similarity import count_one_edit_apart
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import stage
 
-# Compared field -> its normal form in the customer master. Blank and unknown values are no evidence either way.
+# Compared field -> its normal form in the customer master. Blanks, unknowns and the placeholder birth date
+# become null, which is no evidence either way.
 FIELDS = {
     "number": "nullif(upper(rtrim(customer_number)), '')",
     "first_name": r"nullif(upper(regexp_replace(first_name, '^\\h+|\\h+$', '')), '')",
@@ -85,8 +86,9 @@ def fit_match_rates(
 ) -> tuple[dict[str, np.ndarray], float]:
     """Learn each field's level rates among matches, and the share of all pairs that match, from pattern counts."""
     counts = np.array([pattern["count"] for pattern in patterns], dtype=float)
+    levels = np.arange(len(LEVELS))
     observed = {
-        name: np.array([-1 if pattern[name] is None else pattern[name] for pattern in patterns])[:, None] == range(3)
+        name: np.array([-1 if pattern[name] is None else pattern[name] for pattern in patterns])[:, None] == levels
         for name in by_chance
     }
     first_guess = np.array([0.1, 0.1, 0.8])
@@ -95,7 +97,7 @@ def fit_match_rates(
         prior = (matches.sum() + 0.5) / (n_all_pairs + 1)
         log_odds = np.log(prior / (1 - prior)) + sum(observed[f] @ np.log(rates[f] / by_chance[f]) for f in by_chance)
         matches = counts / (1 + np.exp(-log_odds))
-        seen = {name: matches @ levels + first_guess for name, levels in observed.items()}
+        seen = {name: matches @ shown + first_guess for name, shown in observed.items()}
         rates = {name: weights / weights.sum() for name, weights in seen.items()}
     return rates, float(prior)
 
@@ -126,12 +128,10 @@ def _compare(pairs: DataFrame) -> DataFrame:
 def _chance(records: DataFrame) -> dict[str, np.ndarray]:
     """Each field's level rates over all pairs of records, counted from value frequencies without forming a pair."""
     values = records.select(one_row_each(*[{"field": F.lit(name), "value": F.col(name)} for name in FIELDS]))
-    counts = values.where("value IS NOT NULL").groupBy("field", "value").agg(F.count("*").cast("double").alias("n"))
-    counts = stage(counts)
-    near = one_edit_apart(counts.where(F.col("field").isin(*NAME_FIELDS)), ["field"], "value")
-    for side in "ab":
-        near = near.join(counts.toDF("field", f"value_{side}", f"n_{side}"), ["field", f"value_{side}"])
-    similar = dict(near.groupBy("field").agg(F.expr("sum(n_a * n_b)")).collect())
+    frequency = F.count("*").cast("double").alias("n")
+    counts = stage(values.where("value IS NOT NULL").groupBy("field", "value").agg(frequency))
+    names = counts.where(F.col("field").isin(*NAME_FIELDS))
+    similar = dict(count_one_edit_apart(names, ["field"], "value", "n").collect())
     totals = counts.groupBy("field").agg(F.expr("sum(n) * (sum(n) - 1) / 2"), F.expr("sum(n * (n - 1) / 2)")).collect()
 
     pairs = {name: np.full(len(LEVELS), 0.5) for name in FIELDS}

@@ -1,5 +1,6 @@
 """A product history that can be corrected in place, and sales costed against it."""
 
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from starkiln.functions.text import match_key
 from starkiln.incremental.quarantine import set_aside
 from starkiln.operators.intervals import join_as_of
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
-from starkiln.operators.shaping import drop_null_keys
+from starkiln.operators.shaping import audit_stamp, drop_null_keys
 from starkiln.operators.upserts import replace_keys
 from starkiln.plans.silver import clean_products, product_identity
 from starkiln.session import side_by_side
@@ -61,6 +62,19 @@ def merge_versions(warehouse: Warehouse, changes: DataFrame, delivery: str) -> N
         )
 
 
+def merge_into_silver(warehouse: Warehouse, changes: DataFrame, load_time: datetime) -> None:
+    """Merge changes into a built warehouse, so that ``silver_products`` and the next gold load show them.
+
+    The history starts from the bronze products, and starts over whenever a full load has replaced those.
+    """
+    history, bronze = history_table(warehouse), warehouse.table("bronze", "crm_product_info")
+    if history.version().notes.get("bronze_version") != (loaded := bronze.version()).number:
+        with scratch_scope():
+            history.replace(history_rows(bronze.read(version=loaded)), bronze_version=loaded.number)
+    merge_versions(warehouse, changes, load_time.isoformat())
+    warehouse.table("silver", "silver_products").replace(audit_stamp(history.read().drop("raw"), load_time))
+
+
 def cost_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Each silver line with the product version that was valid on its order date, and its margin at that cost."""
     shown = ("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")

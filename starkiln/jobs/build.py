@@ -31,7 +31,7 @@ def build_from_files(
     continues a build that stopped, without redoing its finished tables.
     """
     manifest = bronze.feed_manifest(source) if isinstance(source, str) else source
-    with Run.resume(warehouse) if resume else Run.start(warehouse, load_time) as run:
+    with _begin(warehouse, "build from files", load_time, resume) as run:
         bronze.load_feeds(run, manifest, max_errors, strict)
         _refine(run, silver.stored_bronze(warehouse))
     return run
@@ -41,7 +41,7 @@ def build_from_tables(
     feeds: Mapping[str, DataFrame], warehouse: Warehouse, load_time: datetime | None = None, resume: bool = False
 ) -> Run:
     """Like ``build_from_files``, for six feeds that are typed tables already."""
-    with Run.resume(warehouse) if resume else Run.start(warehouse, load_time) as run:
+    with _begin(warehouse, "build from tables", load_time, resume) as run:
         _refine(run, feeds)
     return run
 
@@ -65,6 +65,10 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return union_all(rows)
 
 
+def _begin(warehouse: Warehouse, job: str, load_time: datetime | None, resume: bool) -> Run:
+    return Run.resume(warehouse, job) if resume else Run.start(warehouse, load_time, job)
+
+
 def _refine(run: Run, feeds: Mapping[str, DataFrame]) -> None:
     silver.load_layer(run, feeds)
     gold.load_star(run)

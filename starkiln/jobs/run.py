@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import local_rows
@@ -52,26 +52,26 @@ class Run:
     marked with its run in the same act that shows its new rows, so a restart can tell exactly what is done.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str, load_time: datetime, attempt: int):
+    def __init__(self, warehouse: Warehouse, job: str, run_id: str, load_time: datetime, attempt: int):
         self.warehouse, self.run_id, self.load_time, self.attempt = warehouse, run_id, load_time, attempt
-        self._audit = audit_table(warehouse).create(StructType.fromDDL(AUDIT_COLUMNS))
+        self._audit = audit_table(warehouse)
         self._steps_begun = 0
         self._started = time.perf_counter()
-        state = {"run_id": run_id, "load_time": load_time.isoformat(), "attempt": attempt}
+        state = {"job": job, "run_id": run_id, "load_time": load_time.isoformat(), "attempt": attempt}
         self._audit.annotate(open_run=state)
 
     @classmethod
-    def start(cls, warehouse: Warehouse, load_time: datetime | None = None) -> "Run":
+    def start(cls, warehouse: Warehouse, load_time: datetime | None = None, job: str = "load") -> "Run":
         """Begin a new run. The load time defaults to now."""
-        return cls(warehouse, uuid4().hex, load_time or datetime.now(), attempt=1)
+        return cls(warehouse, job, uuid4().hex, load_time or datetime.now(), attempt=1)
 
     @classmethod
-    def resume(cls, warehouse: Warehouse) -> "Run":
-        """Begin another attempt at the warehouse's unfinished run, with that run's load time."""
+    def resume(cls, warehouse: Warehouse, job: str = "load") -> "Run":
+        """Begin another attempt, with the same load time, if the warehouse's last run is an unfinished ``job``."""
         state = audit_table(warehouse).version().notes.get("open_run")
-        if not state:
-            raise LoadError(f"there is no unfinished run in {warehouse.root}")
-        return cls(warehouse, state["run_id"], datetime.fromisoformat(state["load_time"]), state["attempt"] + 1)
+        if not state or state["job"] != job:
+            raise LoadError(f"there is no unfinished {job} in {warehouse.root}")
+        return cls(warehouse, job, state["run_id"], datetime.fromisoformat(state["load_time"]), state["attempt"] + 1)
 
     def __enter__(self) -> "Run":
         return self
@@ -96,16 +96,12 @@ class Run:
 
     def publish(self, outcomes: Sequence[Outcome]) -> None:
         """Show written steps in order and audit them. The first failed step ends the run."""
-        finished = []
-        for outcome in outcomes:
-            if not outcome.error:
-                self._show(outcome)
-            if outcome.error or outcome.draft:
-                finished.append(outcome)
-            if outcome.error:
-                self._record(finished)
-                raise LoadError(f"step {outcome.step}, {outcome.table.name}: {outcome.error}") from outcome.error
-        self._record(finished)
+        sound = list(takewhile(self._commit, outcomes))
+        failed = next((outcome for outcome in outcomes if outcome.error), None)
+        audited = [outcome for outcome in sound if outcome.draft] + ([failed] if failed else [])
+        side_by_side(self.warehouse.spark, partial(self._record, audited), *[each.table.publish for each in sound])
+        if failed:
+            raise LoadError(f"step {failed.step}, {failed.table.name}: {failed.error}") from failed.error
 
     def require(self, outcomes: Sequence[Outcome]) -> Sequence[Outcome]:
         """End the run, showing none of the outcomes, unless all of them succeeded."""
@@ -128,19 +124,21 @@ class Run:
         outcome.seconds = time.perf_counter() - started
         return outcome
 
-    def _show(self, outcome: Outcome) -> None:
-        try:
-            if outcome.draft:
+    def _commit(self, outcome: Outcome) -> bool:
+        if outcome.draft and not outcome.error:
+            try:
                 outcome.table.commit(outcome.draft, run_id=self.run_id, attempt=self.attempt)
-            else:
-                outcome.table.publish()
-        except Exception as error:
-            outcome.error = error
+            except Exception as error:
+                outcome.error = error
+        return not outcome.error
 
     def _record(self, outcomes: Sequence[Outcome]) -> None:
-        steps = [(o.step, o.table.layer, o.table.name, o.n_rows, o.seconds, *_status(o.error)) for o in outcomes]
-        for step in steps:
-            log.info("step %d, %s.%s: %s rows in %.1f s, %s", *step[:-1])
+        steps = []
+        for each in outcomes:
+            figures = (each.n_rows, each.seconds, *_status(each.error))
+            steps.append((each.step, each.table.layer, each.table.name, *figures))
+            result = "failed" if each.error else f"{each.n_rows} rows"
+            log.info("step %d, %s: %s after %.1f s", each.step, each.table.name, result, each.seconds)
         if steps:
             self._append(steps)
 

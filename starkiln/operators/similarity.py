@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.functions.measures import total
 from starkiln.operators.checks import repeated_keys
 from starkiln.operators.joins import lookup, with_keys
 from starkiln.operators.shaping import union_all
@@ -22,9 +23,7 @@ def one_edit_apart(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     is filed under the other. Only true matches ever meet, so the size of a block does not matter.
     """
     position, text_a, text_b = F.col("_position"), f"{text}_a", f"{text}_b"
-    # Position 0 leaves nothing out.
-    rest = F.concat(F.left(F.col(text), position - 1), F.substr(F.col(text), position + 1))
-    filed = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumn("_rest", rest)
+    filed = _spellings(texts, text)
     # Nearly all spellings are unique. Shuffling only their hashes finds the few that are not.
     digest = F.xxhash64(*block, "_rest")
     shared = stage(repeated_keys(filed, [digest.alias("_key")]).select("_key"))
@@ -36,6 +35,25 @@ def one_edit_apart(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     return union_all([replaced, inserted]).select(*block, text_a, text_b).distinct()
 
 
+def count_one_edit_apart(texts: DataFrame, block: Sequence[str], text: str, copies: str) -> DataFrame:
+    """Per block, ``n_pairs`` that ``one_edit_apart`` would find if each text stood ``copies`` times. None is formed."""
+    position, n = F.col("_position"), F.col(copies).cast("double")
+    # Leaving out any letter of a run gives the same spelling, so only the first counts as an insertion.
+    starts_run = (position == 1) | (F.substring(text, position, 1) != F.substring(text, position - 1, 1))
+    by_position = (
+        _spellings(texts, text)
+        .repartition(*block, "_rest")
+        .groupBy(*block, "_rest", "_position")
+        .agg(
+            F.when(position > 0, (F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("replaced"),
+            F.sum(F.when(position == 0, n)).alias("shorter"),
+            F.sum(F.when((position > 0) & starts_run, n)).alias("longer"),
+        )
+    )
+    n_pairs = (total("replaced") + total("shorter") * total("longer")).alias("n_pairs")
+    return by_position.groupBy(*block, "_rest").agg(n_pairs).groupBy(*block).agg(F.sum("n_pairs").alias("n_pairs"))
+
+
 def member_pairs(links: DataFrame, members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """Spell out links between groups (``group_a``, ``group_b``) as the pairs ``member_a``, ``member_b`` they stand for.
 
@@ -59,3 +77,13 @@ def member_pairs(links: DataFrame, members: DataFrame, tile_side: int = TILE_SID
         pairs = lookup(pairs, tiled.toDF(f"tile_{side}", f"member_{side}"), f"tile_{side}", "inner")
     once = (F.col("group_a") != F.col("group_b")) | (F.col("member_a") < F.col("member_b"))
     return pairs.where(once).select(*links.columns, "member_a", "member_b")
+
+
+def _spellings(texts: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every ``_position`` of its text, with the ``_rest`` that is left without that character.
+
+    Position 0 leaves nothing out.
+    """
+    position = F.col("_position")
+    rest = F.concat(F.left(F.col(text), position - 1), F.substr(F.col(text), position + 1))
+    return texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumn("_rest", rest)

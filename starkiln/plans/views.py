@@ -1,7 +1,7 @@
 """The star schema as SQL views, which show the current silver tables whenever they are read.
 
-A view cannot stage anything, so it numbers its rows within one query: a fixed-size set of sort keys, picked by
-hash, cuts the order into slices; each slice is numbered by its own task and shifted by the sizes of those before.
+A view can neither stage nor measure anything, so it has its own ways to stay balanced. Identical rows travel as one
+row with a count until they are numbered, and heavy keys among the sales are left to adaptive execution.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from starkiln.sources.warehouse import Warehouse
 # Views number their rows in up to 2 ** SLICE_BITS slices.
 SLICE_BITS = 10
 
+_COPIES_PER_RUN = 10_000
+
 
 def publish_views(warehouse: Warehouse, slice_bits: int = SLICE_BITS) -> None:
     """Publish ``dim_customers``, ``dim_products`` and, on top of those two, ``fact_sales``."""
@@ -20,19 +22,23 @@ def publish_views(warehouse: Warehouse, slice_bits: int = SLICE_BITS) -> None:
     def silver(name: str) -> str:
         return warehouse.catalog_name("silver", f"silver_{name}")
 
+    def erp_join(name: str, columns: str) -> str:
+        counted = f"SELECT {_key('cid')} AS number, {columns}, count(*) AS n FROM {silver(name)} GROUP BY ALL"
+        return f"LEFT JOIN ({counted}) AS {name} ON {name}.number = {_key('cst_key')}"
+
     master = f"""
-        SELECT {", ".join(select_list(gold.CUSTOMER_COLUMNS))}
-        FROM {silver("customers")}
-        LEFT JOIN {silver("demographics")} AS demographics ON {_same_key("cst_key", "demographics.cid")}
-        LEFT JOIN {silver("locations")} AS locations ON {_same_key("cst_key", "locations.cid")}"""
+        SELECT {", ".join(select_list(gold.CUSTOMER_COLUMNS))},
+               coalesce(demographics.n, 1) * coalesce(locations.n, 1) AS copies
+        FROM {silver("customers")} {erp_join("demographics", "bdate, gen")} {erp_join("locations", "cntry")}"""
     catalog = f"""
-        SELECT {", ".join(select_list(gold.PRODUCT_COLUMNS))}
+        SELECT {", ".join(select_list(gold.PRODUCT_COLUMNS))}, count(*) AS copies
         FROM (SELECT * FROM {silver("products")} WHERE prd_end_dt IS NULL)
-        LEFT JOIN {silver("categories")} ON {_same_key("cat_id", "id")}"""
+        LEFT JOIN {silver("categories")} ON {_key("cat_id")} = {_key("id")}
+        GROUP BY ALL"""
     fact = f"""
         SELECT {", ".join(select_list(gold.FACT_COLUMNS))}
         FROM {silver("sales")}
-        LEFT JOIN {warehouse.catalog_name("gold", "dim_products")} ON {_same_key("sls_prd_key", "product_number")}
+        LEFT JOIN {warehouse.catalog_name("gold", "dim_products")} ON {_key("sls_prd_key")} = {_key("product_number")}
         LEFT JOIN {warehouse.catalog_name("gold", "dim_customers")} ON sls_cust_id = customer_id"""
 
     views = {
@@ -45,37 +51,46 @@ def publish_views(warehouse: Warehouse, slice_bits: int = SLICE_BITS) -> None:
 
 
 def numbered_query(query: str, order: Sequence[str], name: str, slice_bits: int = SLICE_BITS) -> str:
-    """SQL for the rows of ``query`` after a first column ``name`` that numbers them 1 to N by ``order``.
+    """SQL that gives each row of ``query`` ``copies`` times, after a column ``name`` that counts 1 to N by ``order``.
 
-    A row's slice is the number of bounds below its sort key, found by binary search. Every bound is the key of some
-    row, so no slice before the last is empty and a slice's number is its place in the list of sizes.
+    A fixed number of sort keys, picked by hash, bound the slices, and a row finds its slice by binary search. Each
+    slice is numbered by its own task and shifted by the sizes of those before. Every bound is the key of some row, so
+    no slice before the last is empty and a slice's number is its place in the list of sizes.
     """
     sort_key = f"struct({', '.join(f'{term} AS term_{index}' for index, term in enumerate(order))})"
-    steps = ", ".join(str(2**bit) for bit in reversed(range(slice_bits)))
+    search = "SELECT *, (SELECT * FROM bounds) AS _bounds, 0 AS _slice FROM keyed"
+    for step in (2**bit for bit in reversed(range(slice_bits))):
+        narrowed = f"_slice + if(get(_bounds, _slice + {step - 1}) < _sort_key, {step}, 0)"
+        search = f"SELECT * EXCEPT (_slice), {narrowed} AS _slice FROM ({search})"
     return f"""
         WITH keyed AS (SELECT *, {sort_key} AS _sort_key FROM ({query})),
         bounds AS (
             SELECT sort_array(collect_set(_sort_key))
             FROM (SELECT _sort_key FROM keyed ORDER BY xxhash64(_sort_key), _sort_key LIMIT {2**slice_bits - 1})
         ),
-        sliced AS (
-            SELECT * EXCEPT (_bounds), aggregate(
-                array({steps}), 0, (below, step) -> below + if(get(_bounds, below + step - 1) < _sort_key, step, 0)
-            ) AS _slice
-            FROM (SELECT *, (SELECT * FROM bounds) AS _bounds FROM keyed)
-        ),
+        sliced AS (SELECT * EXCEPT (_bounds) FROM ({search})),
         offsets AS (
             SELECT aggregate(
                 sort_array(collect_list(struct(_slice, size))),
                 array(0L),
                 (totals, slice) -> array_append(totals, element_at(totals, -1) + slice.size)
             )
-            FROM (SELECT _slice, count(*) AS size FROM sliced GROUP BY _slice)
+            FROM (SELECT _slice, sum(copies) AS size FROM sliced GROUP BY _slice)
+        ),
+        placed AS (
+            SELECT * EXCEPT (_sort_key, _slice), (SELECT * FROM offsets)[_slice]
+                + sum(copies) OVER (PARTITION BY _slice ORDER BY _sort_key ROWS UNBOUNDED PRECEDING) AS _last
+            FROM sliced
+        ),
+        runs AS (
+            SELECT /*+ REPARTITION(_start) */ * EXCEPT (copies),
+                explode(sequence(_last - copies + 1, _last, {_COPIES_PER_RUN})) AS _start
+            FROM placed
         )
-        SELECT (SELECT * FROM offsets)[_slice] + row_number() OVER (PARTITION BY _slice ORDER BY _sort_key) AS {name},
-               * EXCEPT (_sort_key, _slice)
-        FROM sliced"""
+        SELECT explode(sequence(_start, least(_start + {_COPIES_PER_RUN - 1}, _last))) AS {name},
+            * EXCEPT (_start, _last)
+        FROM runs"""
 
 
-def _same_key(left: str, right: str) -> str:
-    return f"upper(rtrim({left})) = upper(rtrim({right}))"
+def _key(column: str) -> str:
+    return f"upper(rtrim({column}))"

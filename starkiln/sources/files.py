@@ -35,6 +35,8 @@ class Location:
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no file {self.path}")
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -128,7 +128,7 @@ class Table:
         return Version(**json.loads((self._versions / name).read_text())) if name else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.version().schema is not None
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows as they are now, whatever is written later. ``partitions`` skips the folders of other partitions."""
@@ -141,22 +141,22 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the table's only rows."""
-        self.commit(self.draft(rows), **notes)
+        self.rewrite(None, rows, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
-        self.commit(self.draft(rows), replacing=(), **notes)
+        self.rewrite((), rows, **notes)
 
     def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, **notes: Any) -> None:
         """Put ``rows`` in the place of what ``read(partitions)`` returns, leaving all other files alone."""
         self.commit(self.draft(rows), replacing=partitions, **notes)
+        self.publish()
 
     def create(self, schema: StructType) -> "Table":
         """Make sure that the table exists, without rows if it is new, and that the catalog shows it."""
-        if self.exists():
-            self.publish()
-        else:
+        if not self.exists():
             self.commit(Version(schema=schema.toNullable().jsonValue()))
+        self.publish()
         return self
 
     def compact(self) -> None:
@@ -168,9 +168,8 @@ class Table:
             self.rewrite(scattered, self.read(scattered))
 
     def annotate(self, **notes: Any) -> None:
-        """Store notes without changing any rows."""
-        current = self.version()
-        self._save(Version(current.number + 1, current.schema, current.folders, {**current.notes, **notes}))
+        """Store notes without changing any rows, even before the first are written."""
+        self.commit(Version(schema=self.version().schema), replacing=(), **notes)
 
     def draft(self, rows: DataFrame) -> Version:
         """Write rows to a new folder, which readers do not see until it is committed."""
@@ -187,16 +186,17 @@ class Table:
         return Version(schema=rows.schema.toNullable().jsonValue(), folders=folders)
 
     def commit(self, draft: Version, replacing: Collection[str] | None = None, **notes: Any) -> None:
-        """Show a draft in the place of some partitions, or of all. Earlier notes stay unless set again."""
+        """Put a draft in the place of some partitions, or of all. Earlier notes stay unless set again."""
         current = self.version()
         kept = [folder for folder in current.folders if not self._may_hold(folder, replacing)]
         version = Version(current.number + 1, draft.schema, [*kept, *draft.folders], {**current.notes, **notes})
-        self._save(version)
-        self.publish(version)
+        pending = self._versions / f"{uuid4().hex}.pending"
+        pending.write_text(json.dumps(asdict(version)))
+        pending.move_to(self._versions / _version_file(version.number))
 
-    def publish(self, version: Version | None = None) -> None:
+    def publish(self) -> None:
         """Point the table's catalog view at its current folders, which an external table lists as partitions."""
-        version = version or self.version()
+        version = self.version()
         columns = StructType.fromJson(version.schema).toDDL()
         files = self.warehouse.declare(self.layer, f"{self.name}_files_{crc32(columns.encode()):08x}")
         self.spark.sql(
@@ -223,11 +223,6 @@ class Table:
         used = {folder.partition("/")[0] for folder in self.version().folders}
         return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names("[!_]*") if name not in used]
 
-    def _save(self, version: Version) -> None:
-        pending = self._versions / f"{uuid4().hex}.pending"
-        pending.write_text(json.dumps(asdict(version)))
-        pending.move_to(self._versions / _version_file(version.number))
-
     def _partition(self, folder: str) -> str | None:
         name, _, value = folder.rpartition("/")[2].partition("=")
         return value if self.layout and name == self.layout.name else None

@@ -11,8 +11,7 @@ def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Thousands of tiny queries never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", local)

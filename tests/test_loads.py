@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from starkiln import schemas
 from starkiln.__main__ import main
+from starkiln.incremental import products
+from starkiln.incremental.customers import merge_customers
+from starkiln.incremental.sales import merge_orders
 from starkiln.jobs import bronze, gold, silver
 from starkiln.jobs.build import build_from_files, build_from_tables, inventory
 from starkiln.jobs.run import LoadError, Run, audit_table
 from starkiln.plans import gold as gold_plans
-from starkiln.sources.extracts import LOAD_TIME, read_bronze
+from starkiln.sources.extracts import LOAD_TIME, NEXT_LOAD_TIME, read_bronze
 from starkiln.sources.warehouse import Warehouse
-from tests.support import assert_same_table, bag, expected
+from tests.support import assert_same_table, bag, expected, feed
 
 FILES = {
     "crm_customer_info": ["2,C2, Bo ,Orm,m,,2024-01-01", "1,C1,Al,Old,S,F,2023-01-01", "1,C1,Al,New,S,F,2024-01-01"],
@@ -28,9 +31,9 @@ FILES = {
 
 @pytest.fixture
 def source(tmp_path):
-    for feed, lines in FILES.items():
-        (tmp_path / feed).mkdir()
-        (tmp_path / feed / "first.csv").write_text("\n".join([",".join(schemas.BRONZE[feed].names), *lines]))
+    for name, lines in FILES.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "first.csv").write_text("\n".join([",".join(schemas.BRONZE[name].names), *lines]))
     return tmp_path
 
 
@@ -56,12 +59,33 @@ def test_building_twice_gives_the_same_star_and_two_audit_trails(source, warehou
     assert bag(audit_table(warehouse).read().groupBy("run_id").count().select("count")) == bag([(15,), (15,)])
 
 
+def test_merged_deliveries_reach_the_star_until_the_next_full_load(spark, source, warehouse):
+    def merge_version(*version):
+        products.merge_into_silver(warehouse, feed(spark, "crm_product_changes", [version]), NEXT_LOAD_TIME)
+
+    build_from_files(str(source), warehouse, LOAD_TIME)
+    renamed = (1, "C1", "Al", "Newer", "S", "F", date(2025, 1, 5))
+    merge_customers(warehouse, feed(spark, "crm_customer_next", [renamed]), NEXT_LOAD_TIME)
+    merge_orders(warehouse, feed(spark, "crm_sales_changes", [("O1", "P1", 1, 0, 0, 0, 4, 1, 4)]), NEXT_LOAD_TIME)
+    merge_version(3, "AA-BB-P9", "Peg", 1, "M", datetime(2024, 1, 1), None)
+    with Run.start(warehouse) as run:
+        gold.load_star(run)
+    star = gold_plans.star_join(*gold.stored_star(warehouse))
+    assert bag(star.select("order_number", "sales_amount", "last_name", "product_name")) == bag(
+        [("O1", 4, "Newer", "Tent"), ("O2", 9, "Newer", "Peg")]
+    )
+
+    warehouse.store("bronze", {"crm_product_info": feed(spark, "crm_product_info", [])})
+    merge_version(4, "AA-BB-P4", "Rope", 1, "M", None, None)
+    assert bag(warehouse.by_name("silver", "silver_products").select("prd_id")) == bag([(4,)])
+
+
 def test_a_strict_load_stops_at_the_refused_feed_and_keeps_later_tables(source, warehouse):
     manifest = bronze.feed_manifest(str(source))
     with Run.start(warehouse) as run:
         bronze.load_feeds(run, manifest)
-    for feed, lines in FILES.items():
-        (source / feed / "second.csv").write_text(f"header\n{lines[0]}")
+    for name, lines in FILES.items():
+        (source / name / "second.csv").write_text(f"header\n{lines[0]}")
 
     with pytest.raises(LoadError, match="first.csv of feed crm_sales_details"), Run.start(warehouse) as run:
         bronze.load_feeds(run, manifest, max_errors=0, strict=True)
@@ -97,6 +121,8 @@ def test_a_build_resumes_where_it_failed_and_never_shows_half_a_star(spark, awkw
         build_from_tables({**feeds, "crm_sales_details": unreadable}, warehouse, LOAD_TIME)
     assert [table.name for table in warehouse.tables()] == ["silver_customers", "silver_products", "load_steps"]
     assert "disk gone" in audit_table(warehouse).read().where("status = 'failed'").first().error
+    with pytest.raises(LoadError, match="no unfinished build from files"):
+        build_from_files("anywhere", warehouse, resume=True)
 
     with monkeypatch.context() as patch, pytest.raises(LoadError, match="step 9, fact_sales"):
         patch.setattr(gold_plans, "fact_sales", lambda *_: unreadable)
@@ -112,8 +138,8 @@ def test_a_build_resumes_where_it_failed_and_never_shows_half_a_star(spark, awkw
         assert_same_table(stored, expected(awkward_folder, row.table_name))
     assert_same_table(gold_plans.star_join(*gold.stored_star(reopened)), expected(awkward_folder, "star_join"))
     assert_same_table(reopened.by_name("quarantine", "fact_orphans"), expected(awkward_folder, "check_fact_orphans"))
-    with pytest.raises(LoadError, match="no unfinished run"):
-        Run.resume(reopened)
+    with pytest.raises(LoadError, match="no unfinished build from tables"):
+        build_from_tables(feeds, reopened, resume=True)
 
 
 def test_the_command_line_layer_by_layer(spark, source, warehouse, capsys):
@@ -121,7 +147,7 @@ def test_the_command_line_layer_by_layer(spark, source, warehouse, capsys):
         status = main([command, "--warehouse", warehouse.root, "--name", warehouse.name, *options])
         return status, "".join(capsys.readouterr())
 
-    (source / "manifest.json").write_text(json.dumps({feed: f"{source}/{feed}/first.csv" for feed in FILES}))
+    (source / "manifest.json").write_text(json.dumps({name: f"{source}/{name}/first.csv" for name in FILES}))
     assert run("load-silver")[0] == 1
     assert run("load-bronze", "--manifest", f"{source}/manifest.json")[0] == 0
     assert run("load-silver", "--load-time", "2024-06-01T08:00")[0] == 0

@@ -8,7 +8,7 @@ from starkiln.operators.ordering import next_within, number_rows, running_total,
 from starkiln.operators.versions import latest_per_key
 from starkiln.plans.views import numbered_query
 from starkiln.sources.extracts import local_rows
-from tests.support import bag
+from tests.support import bag, largest_task_share
 
 
 @pytest.fixture
@@ -27,10 +27,19 @@ def test_numbers_equal_those_of_one_global_window(either_route, rows):
 @pytest.mark.parametrize("slice_bits", [1, 3, 10])
 def test_views_number_rows_like_one_global_window(spark, rows, slice_bits):
     wanted = rows.select(F.row_number().over(Window.orderBy(*rows.columns)), "*")
-    query = numbered_query("SELECT * FROM {rows}", rows.columns, "n", slice_bits)
+    query = numbered_query("SELECT *, count(*) AS copies FROM {rows} GROUP BY ALL", rows.columns, "n", slice_bits)
     assert bag(spark.sql(query, rows=rows)) == bag(wanted)
 
 
+def test_views_number_very_many_copies_in_several_tasks(spark, as_if_large):
+    query = numbered_query("SELECT id, if(id = 1, 200001, 1) AS copies FROM range(3)", ["id"], "n")
+    numbered = spark.sql(query)
+    assert bag(numbered.groupBy("id").agg(F.min("n"), F.max("n"), F.count_distinct("n"), F.count("*"))) == bag(
+        [(0, 1, 1, 1, 1), (1, 2, 200_002, 200_001, 200_001), (2, 200_003, 200_003, 1, 1)]
+    )
+    assert largest_task_share(numbered) < 0.3
+
+
 def test_numbering_nothing_gives_nothing(rows):
     assert number_rows(rows.where("amount < 0"), ["key"], "n").collect() == []
 

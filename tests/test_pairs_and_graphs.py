@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.baskets import frequent_sets, pair_affinity
 from starkiln.operators.graph import connected_components
-from starkiln.operators.similarity import member_pairs, one_edit_apart
+from starkiln.operators.similarity import count_one_edit_apart, member_pairs, one_edit_apart
 from starkiln.sources.extracts import local_rows
 from tests.support import bag
 
@@ -20,6 +20,10 @@ def test_one_edit_apart_equals_comparing_all_texts(spark):
     found = one_edit_apart(texts, ["block"], "word")
     assert bag(found.selectExpr("block", "least(word_a, word_b)", "greatest(word_a, word_b)")) == bag(compared)
 
+    counted = count_one_edit_apart(texts.withColumn("n", F.length("word") + 1), ["block"], "word", "n")
+    weighted = compared.groupBy("block").agg(F.expr("sum((length(a) + 1) * (length(b) + 1))"))
+    assert bag(counted) == bag(weighted) + bag([(3, 0)])
+
 
 def test_a_huge_block_of_similar_texts_is_not_compared_pairwise(spark):
     texts = spark.range(60_000).selectExpr("1 AS block", "concat('same start ', id, '/', id) AS word")

@@ -56,6 +56,21 @@ def test_dimensions_are_broadcast_only_while_small_and_keys_split_only_when_heav
         assert ["_left_piece" in keys for keys in join_keys] == [split, split]
 
 
+def test_adaptive_execution_can_split_heavy_keys_in_both_joins_of_the_fact_view(spark):
+    eager = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxRecordsPerFile": "5000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, eager):
+        fact = QUERIES["publish_view"](spark, data_folder("sf0.01"))
+        fact.toArrow()
+    assert len(re.findall(r"Join\(skew=true\) \[[^\]]*sls_", plan(fact))) == 2
+
+
 def test_reports_read_only_the_columns_that_they_use(spark, derived):
     report = QUERIES["rolling_active_customers"](spark, derived.folder)
     scanned = re.findall(r"FileScan parquet \[(sls[^\]]*)\]", plan(report))
