@@ -21,12 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(stage(_merge_targets(edges, seed=len(merges))))
-        moved = _relabel(_relabel(edges, "node", merges[-1]), "neighbour", merges[-1])
+        moved = _relabel(edges, merges[-1], "node", "neighbour")
         edges = stage(moved.where(F.col("node") != F.col("neighbour")).distinct())
 
     roots = merges.pop()
     while merges:
-        roots = stage(_relabel(merges.pop(), "target", roots))
+        roots = stage(_relabel(merges.pop(), roots, "target"))
     components = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, stage(components), "target", "inner").drop("target")
 
@@ -36,6 +36,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("target"))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = lookup(rows, merges.select(F.col("node").alias(column), F.col("target").alias("_merged")), column)
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+def _relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    moved = rows
+    for column in columns:
+        joined = lookup(moved, merges.select("node", "target").toDF(column, "_merged"), column, like=rows)
+        moved = joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return moved

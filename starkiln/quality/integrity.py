@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.measures import total
 from starkiln.functions.text import match_key
 from starkiln.operators.checks import repeated_keys
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import distinct_keys, lookup, without_keys
 from starkiln.operators.shaping import union_all
 from starkiln.operators.versions import current_versions
 from starkiln.plans import gold
@@ -37,13 +37,19 @@ def repeated_product_numbers(catalog: DataFrame) -> DataFrame:
 def orphans_of_fact(fact: DataFrame, customers: DataFrame, products: DataFrame, of: str = "products") -> DataFrame:
     """The rows of a stored fact that find no row in one dimension, with the columns of both."""
     key, dimensions = DIMENSION_KEYS[of], {"customers": customers, "products": products}
-    orphans = lookup(fact, dimensions[of].select(key), key, "left_anti")
-    return gold.star_join(orphans, **{**dimensions, of: dimensions[of].where(F.lit(False))})
+    orphans = stage(lookup(fact, dimensions[of].select(key), key, "left_anti"))
+    return gold.star_join(orphans, **dimensions | {of: dimensions[of].limit(0)})
 
 
 def orphans_of_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, of: str = "products") -> DataFrame:
-    """What ``orphans_of_fact`` would find in the fact of these silver lines, without building that fact."""
-    return gold.wide_sales(sales, customers, products).where(F.col(DIMENSION_KEYS[of]).isNull())
+    """What ``orphans_of_fact`` would find in the fact of these silver lines. Only orphans meet the other dimension."""
+    line_key, row_key = {
+        "products": (match_key("sls_prd_key"), match_key("product_number")),
+        "customers": (F.col("sls_cust_id"), F.col("customer_id")),
+    }[of]
+    dimensions = {"customers": customers, "products": products}
+    orphans = stage(without_keys(sales, line_key, distinct_keys(dimensions[of], row_key)))
+    return gold.wide_sales(orphans, **dimensions | {of: dimensions[of].limit(0)})
 
 
 def missing_references(sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

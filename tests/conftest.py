@@ -10,8 +10,8 @@ from tests.support import AS_IF_LARGE, write_extracts
 def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", local)

@@ -23,6 +23,11 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sales_scans(rows):
+    """The columns of each scan that reads order lines and nothing else."""
+    return re.findall(r"FileScan parquet \[((?:sls_\w+,?)+)\]", re.sub(r"#\w+", "", plan(rows)))
+
+
 def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan(rows)))
 
@@ -72,9 +77,11 @@ def test_adaptive_execution_can_split_heavy_keys_in_both_joins_of_the_fact_view(
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, derived):
-    report = QUERIES["rolling_active_customers"](spark, derived.folder)
-    scanned = re.findall(r"FileScan parquet \[(sls[^\]]*)\]", plan(report))
-    assert [re.sub(r"#\w+", "", columns) for columns in scanned] == ["sls_cust_id,sls_order_dt"]
+    assert sales_scans(QUERIES["rolling_active_customers"](spark, derived.folder)) == ["sls_cust_id,sls_order_dt"]
+
+
+def test_columns_are_pruned_through_joins_with_split_keys(as_if_large, derived):
+    assert sales_scans(derived.star().select("country", "quantity")) == ["sls_prd_key,sls_cust_id,sls_quantity"]
 
 
 def test_rules_do_not_repeat_the_cleaning(derived):
