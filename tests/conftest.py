@@ -1,6 +1,7 @@
 import pytest
 
 from starkiln.session import build_session, settings
+from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.support import AS_IF_LARGE, write_extracts
@@ -31,7 +32,8 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.scratch(spark)
+    with scratch_scope():
+        yield Warehouse.scratch(spark)
 
 
 @pytest.fixture
