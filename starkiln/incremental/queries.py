@@ -1,6 +1,6 @@
 """Incremental maintenance as queries: store a folder's extracts, apply its follow-up delivery, read the result.
 
-Every merge is applied twice, as after a retry; the second time must change nothing.
+The ``merge_`` queries apply it twice, as after a retry; the second time must change nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,16 @@ def refresh_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     return sales.mart_table(warehouse).read().withColumn("changed", changed).drop("sales_version")
 
 
+def refresh_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after a delivery of late and corrected orders, with only the touched months rewritten."""
+    warehouse = _with_sales_stored(spark, folder)
+    Derived(spark, folder).store_dimensions(warehouse)
+    sales.refresh_fact(warehouse)
+    sales.merge_orders(warehouse, read_extract(spark, folder, "crm_sales_changes"), NEXT_LOAD_TIME)
+    sales.refresh_fact(warehouse)
+    return sales.fact_table(warehouse).read()
+
+
 def stable_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's permanent key after the next extract, beside the key that a plain rebuild would give."""
     warehouse, extract = Warehouse.scratch(spark), read_extract(spark, folder, "crm_customer_next")

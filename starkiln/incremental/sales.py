@@ -1,4 +1,4 @@
-"""Merge deliveries of orders into silver sales, and keep a monthly summary in step with them."""
+"""Merge deliveries of orders into silver sales, and keep the fact and a monthly summary in step with them."""
 
 from datetime import datetime
 
@@ -11,10 +11,11 @@ from starkiln.functions.text import match_key
 from starkiln.incremental.quarantine import set_aside
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
 from starkiln.operators.shaping import drop_null_keys
+from starkiln.plans.gold import fact_sales
 from starkiln.plans.silver import silver_rows
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import scratch_scope
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Layout, Table, Version, Warehouse
 
 _MART_GROUP = ("order_month", "product_number")
 _MART_MEASURES = ("n_lines", "n_orders", "quantity", "sales_amount")
@@ -73,13 +74,42 @@ def refresh_mart(warehouse: Warehouse) -> None:
         summary = monthly_product_sales(sales.read(version=latest))
         mart.replace(summary.withColumn("sales_version", this_version), sales_version=latest.number)
         return
-    months = sales.changed_partitions(sales.version(shown), latest)
+    months, lines = _changed_months(sales, shown, latest)
     row = F.struct(*_MART_GROUP, *_MART_MEASURES).alias("row")
-    lines = sales.read(months, latest)
-    if months is not None:
-        # Folders from a full load are not cut by month, so they bring other months along.
-        lines = lines.where(sales.layout.value.isin([int(month) for month in months]))
     fresh = monthly_product_sales(lines).select(row)
     compared = fresh.join(mart.read(months).select(row, "sales_version"), "row", "left")
     refreshed = compared.select("row.*", F.coalesce("sales_version", this_version).alias("sales_version"))
     mart.rewrite(months, refreshed, sales_version=latest.number)
+
+
+def fact_table(warehouse: Warehouse) -> Table:
+    """The stored fact, laid out by order month."""
+    return warehouse.table("gold", "fact_sales", Layout.by_month("order_date"))
+
+
+def refresh_fact(warehouse: Warehouse) -> None:
+    """Bring the fact up to date with silver sales under the stored dimensions, rewriting only the changed months.
+
+    It is rebuilt whole the first time, and whenever anything else has written it or a dimension since.
+    """
+    sales, fact = sales_table(warehouse), fact_table(warehouse)
+    dimensions = [warehouse.table("gold", name) for name in ("dim_customers", "dim_products")]
+    latest, notes = sales.version(), fact.version().notes
+    *dimension_versions, own_version = (table.version().number for table in (*dimensions, fact))
+    shown = notes["sales_version"] if notes.get("star_versions") == [*dimension_versions, own_version] else None
+    if shown == latest.number:
+        return
+    months, lines = _changed_months(sales, shown, latest)
+    with scratch_scope():
+        rows = fact_sales(lines, *[table.read() for table in dimensions])
+        fact.rewrite(months, rows, sales_version=latest.number, star_versions=[*dimension_versions, own_version + 1])
+
+
+def _changed_months(sales: Table, since: int | None, latest: Version) -> tuple[set[str] | None, DataFrame]:
+    """The months written after version ``since``, or None for all of them, and the lines that they hold now."""
+    months = None if since is None else sales.changed_partitions(sales.version(since), latest)
+    lines = sales.read(months, latest)
+    if months is None:
+        return None, lines
+    # Folders from a full load are not cut by month, so they bring other months along.
+    return months, lines.where(sales.layout.value.isin([int(month) for month in months]))

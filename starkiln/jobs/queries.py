@@ -130,12 +130,12 @@ def customer_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The published customer dimension: the customer master with a dense surrogate key."""
-    return _store_customers(Warehouse.scratch(spark), folder)
+    return Derived(spark, folder).store_dimensions(Warehouse.scratch(spark), "dim_customers")[0]
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The published product dimension: current versions with their category and a dense surrogate key."""
-    return _store_products(Warehouse.scratch(spark), folder)
+    return Derived(spark, folder).store_dimensions(Warehouse.scratch(spark), "dim_products")[0]
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +147,9 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, published together with the two dimensions that its keys refer to."""
-    warehouse = Warehouse.scratch(spark)
-    parts = side_by_side(
-        spark,
-        Derived(spark, folder).sales,
-        lambda: _store_customers(warehouse, folder),
-        lambda: _store_products(warehouse, folder),
-    )
-    warehouse.table("gold", "fact_sales").replace(gold.fact_sales(*parts))
+    warehouse, derived = Warehouse.scratch(spark), Derived(spark, folder)
+    dimensions = derived.store_dimensions(warehouse)
+    warehouse.table("gold", "fact_sales").replace(gold.fact_sales(derived.sales(), *dimensions))
     return warehouse.by_name("gold", "fact_sales")
 
 
@@ -221,15 +216,3 @@ def _silver_table(spark: SparkSession, folder: str, name: str, load_time: dateti
 def _refresh_customers(warehouse: Warehouse, folder: str) -> None:
     extract = read_extract(warehouse.spark, folder, "crm_customer_next")
     warehouse.table("silver", "silver_customers").replace(silver_rows("silver_customers", extract, NEXT_LOAD_TIME))
-
-
-def _store_customers(warehouse: Warehouse, folder: str) -> DataFrame:
-    table = warehouse.table("gold", "dim_customers")
-    table.replace(gold.dim_customers(Derived(warehouse.spark, folder).customer_master()))
-    return table.read()
-
-
-def _store_products(warehouse: Warehouse, folder: str) -> DataFrame:
-    table = warehouse.table("gold", "dim_products")
-    table.replace(gold.dim_products(Derived(warehouse.spark, folder).product_catalog()))
-    return table.read()

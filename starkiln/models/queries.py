@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.models import buyers, categories, demand, recommendations, shipping
 from starkiln.plans.derived import Derived
-from starkiln.plans.gold import dim_products, join_erp
+from starkiln.plans.gold import join_erp
 from starkiln.reports.customers import rfm_measures
 from starkiln.reports.queries import REPORTING_DATE, order_summary
 
@@ -44,4 +44,4 @@ def late_shipment_risk(spark: SparkSession, folder: str, cutoff: date = LAST_YEA
 
 def product_category_suggestions(spark: SparkSession, folder: str, cutoff: date = LAST_YEAR) -> DataFrame:
     """A suggested category for uncategorized and new products, learned from the names of categorized ones."""
-    return categories.suggest_categories(dim_products(Derived(spark, folder).product_catalog()), cutoff)
+    return categories.suggest_categories(Derived(spark, folder).dim_products(), cutoff)

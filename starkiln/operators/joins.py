@@ -66,9 +66,12 @@ def _heavy_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     limit = max_rows_per_key(left.sparkSession)
     rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False))).sample(rate, seed=1)
+    # A few pieces per task even out the hashing; more would only add copies of the other side.
+    most = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pieces(side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(side) / (rate * limit)), F.lit(1)).cast("int")
+        needed = F.ceil(F.count_if(side) / (rate * limit))
+        return F.greatest(F.least(needed, F.lit(most)), F.lit(1)).cast("int")
 
     cells = F.col("_left_pieces").cast("long") * F.col("_right_pieces")
     return stage(
@@ -85,8 +88,8 @@ def _grid_join(
 ) -> DataFrame:
     """Join each heavy key on a grid of (left piece, right piece) cells, so that two rows meet in exactly one cell.
 
-    A row's piece follows from its input partition. Unlike a random salt that is the same when a lost task is
-    repeated, and unlike a hash of the row it also spreads identical rows.
+    A row's piece follows from its input partition. Unlike a random salt, this stays the same when a lost task is
+    repeated; unlike a hash of the row, it also spreads identical rows.
     """
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:

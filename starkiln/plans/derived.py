@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ from starkiln.plans import gold, silver
 from starkiln.schemas import LOAD_STAMP
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import LOAD_TIME, read_extract
-from starkiln.sources.scratch import stage
+from starkiln.sources.scratch import scratch_scope, stage
+from starkiln.sources.warehouse import Warehouse
 
 ALL_DIMENSION_COLUMNS = ("customer_key", *gold.CUSTOMER_COLUMNS, "product_key", *gold.PRODUCT_COLUMNS)
 
@@ -41,6 +43,24 @@ class Derived:
     def product_catalog(self) -> DataFrame:
         return gold.product_catalog(self.silver("silver_products"), self.silver("silver_categories"))
 
+    def dim_customers(self) -> DataFrame:
+        return gold.dim_customers(self.customer_master())
+
+    def dim_products(self) -> DataFrame:
+        return gold.dim_products(self.product_catalog())
+
+    def store_dimensions(self, warehouse: Warehouse, *names: str) -> list[DataFrame]:
+        """Build and store the named dimensions (default: both) at the same time, and return them as stored."""
+        builders = {"dim_customers": self.dim_customers, "dim_products": self.dim_products}
+
+        def store(name: str) -> DataFrame:
+            table = warehouse.table("gold", name)
+            with scratch_scope():
+                table.replace(builders[name]())
+            return table.read()
+
+        return side_by_side(self.spark, *[partial(store, name) for name in names or builders])
+
     def star_parts(self, *columns: str) -> list[DataFrame]:
         """The silver sales and both dimensions, the latter with their natural keys and ``columns`` (default: all).
 
@@ -56,11 +76,11 @@ class Derived:
     def _customers(self, wanted: Sequence[str]) -> DataFrame:
         columns = [name for name in gold.CUSTOMER_COLUMNS if name in wanted or name == "customer_id"]
         if "customer_key" in wanted:
-            return gold.dim_customers(self.customer_master()).select("customer_key", *columns)
+            return self.dim_customers().select("customer_key", *columns)
         return stage(self.customer_master().select(*columns))
 
     def _products(self, wanted: Sequence[str]) -> DataFrame:
         columns = [name for name in gold.PRODUCT_COLUMNS if name in wanted or name == "product_number"]
         if "product_key" in wanted:
-            return gold.dim_products(self.product_catalog()).select("product_key", *columns)
+            return self.dim_products().select("product_key", *columns)
         return stage(self.product_catalog().select(*columns))

@@ -83,12 +83,12 @@ def resolve_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """Which customer id each customer key stands for."""
-    return gold.dim_customers(Derived(spark, folder).customer_master()).select("customer_key", "customer_id")
+    return Derived(spark, folder).dim_customers().select("customer_key", "customer_id")
 
 
 def product_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """Which product number each product key stands for."""
-    return gold.dim_products(Derived(spark, folder).product_catalog()).select("product_key", "product_number")
+    return Derived(spark, folder).dim_products().select("product_key", "product_number")
 
 
 def lookup_customer_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.incremental.products import history_table
-from starkiln.plans import gold
 from starkiln.plans.derived import Derived
 from starkiln.schemas import LOAD_STAMP
 from starkiln.session import side_by_side
@@ -25,25 +24,18 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, appended to as order lines stream in against fixed dimensions."""
-    warehouse, derived = Warehouse.scratch(spark), Derived(spark, folder)
-    lines, *_ = side_by_side(
-        spark,
-        partial(_replay, spark, folder, "crm_sales_details"),
-        lambda: warehouse.table("gold", "dim_customers").replace(gold.dim_customers(derived.customer_master())),
-        lambda: warehouse.table("gold", "dim_products").replace(gold.dim_products(derived.product_catalog())),
-    )
+    warehouse = Warehouse.scratch(spark)
+    store_dimensions = partial(Derived(spark, folder).store_dimensions, warehouse)
+    lines, _ = side_by_side(spark, partial(_replay, spark, folder, "crm_sales_details"), store_dimensions)
     run_replay(partial(sales.append_facts, warehouse), lines)
     return warehouse.table("gold", "fact_sales").read()
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per category, kept up to date from streaming order lines however late they come."""
-    warehouse, derived = Warehouse.scratch(spark), Derived(spark, folder)
-    lines, _ = side_by_side(
-        spark,
-        partial(_replay, spark, folder, "crm_sales_details"),
-        lambda: warehouse.table("gold", "dim_products").replace(gold.dim_products(derived.product_catalog())),
-    )
+    warehouse = Warehouse.scratch(spark)
+    store_products = partial(Derived(spark, folder).store_dimensions, warehouse, "dim_products")
+    lines, _ = side_by_side(spark, partial(_replay, spark, folder, "crm_sales_details"), store_products)
     run_replay(partial(sales.total_daily_sales, warehouse), lines)
     return warehouse.table("gold", "daily_sales").read()
 

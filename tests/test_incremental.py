@@ -37,6 +37,29 @@ def test_merges_and_mart_refreshes_rewrite_only_the_months_they_touch(spark, war
     assert bag(warehouse.by_name("quarantine", "sales_changes").select("sls_sales")) == bag([(6,), (7,)])
 
 
+def test_the_fact_is_refreshed_by_month_until_a_dimension_changes(spark, warehouse):
+    def store_products(key):
+        warehouse.store("gold", {"dim_products": spark.sql(f"SELECT {key}L AS product_key, 'P1' AS product_number")})
+
+    def refreshed():
+        sales.refresh_fact(warehouse)
+        return sorted(fact.read().selectExpr("order_number", "month(order_date)", "product_key").collect())
+
+    fact = sales.fact_table(warehouse)
+    start = lines(spark, ("A", 20240110, 1), ("B", 20240210, 2))
+    sales.sales_table(warehouse).replace(silver_rows("silver_sales", start, LOAD_TIME))
+    warehouse.store("gold", {"dim_customers": spark.sql("SELECT 1L AS customer_key, 1L AS customer_id")})
+    store_products(7)
+    assert refreshed() == [("A", 1, 7), ("B", 2, 7)]
+    january = fact.read({"202401"}).inputFiles()
+
+    sales.merge_orders(warehouse, lines(spark, ("B", 20240310, 5)), NEXT_LOAD_TIME)
+    assert refreshed() == refreshed() == [("A", 1, 7), ("B", 3, 7)]
+    assert (fact.read({"202401"}).inputFiles(), fact.version().number) == (january, 2)
+    store_products(8)
+    assert refreshed() == [("A", 1, 8), ("B", 3, 8)]
+
+
 def test_the_mart_follows_a_table_that_a_full_load_wrote(spark, warehouse):
     def stamped(*orders):
         return silver_rows("silver_sales", lines(spark, *orders), LOAD_TIME)
