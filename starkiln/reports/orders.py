@@ -32,11 +32,13 @@ def order_facts(sales: DataFrame) -> DataFrame:
 def shipping_times(star: DataFrame, percentiles: tuple[int, ...] = (50, 95)) -> DataFrame:
     """Lateness and days to ship per country and order month. Exact percentiles come from counts per number of days."""
     days, n = F.col("days"), F.col("n")
+    # Counting the usable lines, rather than filtering for them, keeps Spark from parsing all three dates repeatedly.
+    usable = (days >= 0) & F.col("due_date").isNotNull()
     counts = (
         star.withColumn("days", F.datediff("shipping_date", "order_date"))
-        .where((days >= 0) & F.col("due_date").isNotNull())
         .groupBy("country", month_start("order_date").alias("order_month"), days)
-        .agg(F.count("*").alias("n"), F.count_if(F.col("shipping_date") > F.col("due_date")).alias("n_late"))
+        .agg(F.count_if(usable).alias("n"), F.count_if(F.col("shipping_date") > F.col("due_date")).alias("n_late"))
+        .where(n > 0)
     )
     market = Window.partitionBy("country", "order_month")
     ranked = counts.withColumns({"up_to": F.sum(n).over(market.orderBy(days)), "of": F.sum(n).over(market)})
