@@ -20,14 +20,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a Parquet scan.
 
     This cuts the lineage, fixes values that depend on partitioning, and replaces the planner's guess of the
     size with a measured one, which is what ``lookup`` decides on.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
