@@ -4,7 +4,8 @@ A file has one header line. Fields are separated by commas and bind by position;
 an empty field is null. Spark's CSV reader is too forgiving for this (what it rejects even depends on the columns a
 query reads), so files are read as splittable text and checked with column expressions.
 
-A large file may come in parts, each with its own header, below a folder ``file=<url-encoded name>.parts``.
+A large file may come in parts, each with its own header, below a folder ``file=<anything>.parts``. File names
+can be too long for a path, so the name stands URL-encoded in the only line of a further part, below ``part=name``.
 """
 
 from dataclasses import dataclass
@@ -15,20 +16,27 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from starkiln.functions.text import first_label
 from starkiln.operators.joins import lookup
-from starkiln.operators.shaping import first_too_wide
+from starkiln.operators.shaping import first_too_wide, union_all
 from starkiln.schemas import REJECTS
 from starkiln.sources.scratch import stage
 
 # A file with more bad lines than this is refused whole.
 MAX_ERRORS = 10
 
+NAME_PART = "name"
+
 # How values must be written. Whether they are in range, or name a real date, is left to the cast.
 _INTEGER = r"[+-]?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FORMATS = {"int": _INTEGER, "bigint": _INTEGER, "date": _DATE, "timestamp_ntz": f"{_DATE}( {_TIME})?"}
 
-_LINE_COLUMNS = ("value AS raw_line", "_metadata.file_path AS _path", "_metadata.file_block_start = 0 AS _first_block")
+_LINE_COLUMNS = (
+    "value AS raw_line",
+    "_metadata.file_path AS _path",
+    "_metadata.file_block_start = 0 AS _first_block",
+    f"endswith(_metadata.file_path, '.parts/part={NAME_PART}/' || _metadata.file_name) AS _is_name",
+)
 
 
 @dataclass(frozen=True)
@@ -79,8 +87,8 @@ def check_lines(lines: DataFrame, schema: StructType, max_errors: int = MAX_ERRO
 
 
 def parts_folder_value(file_name: Column) -> Column:
-    """The value of the ``file`` partition that holds the parts of a file. Any name survives the trip."""
-    return F.concat(F.replace(F.url_encode(file_name), F.lit("+"), F.lit("%20")), F.lit(".parts"))
+    """The value of the ``file`` partition that holds the parts of a file. It is as short for any name."""
+    return F.concat(F.sha2(file_name, 256), F.lit(".parts"))
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -105,9 +113,9 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
         }
     )
     return faults.withColumn("reason", F.when(~F.col("_blank"), first_fault)).select(
-        *("_path", "_first_block", "_line", "_blank", "reason", *schema.names),
+        *("_path", "_first_block", "_is_name", "_line", "_blank", "reason", *schema.names),
         F.when(~F.col("_miscounted"), F.coalesce("_unfit", "_too_wide")).alias("column_name"),
-        F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line"),
+        F.when(F.col("reason").isNotNull() | F.col("_is_name"), F.col("raw_line")).alias("raw_line"),
     )
 
 
@@ -130,14 +138,12 @@ def _judge_parts(parsed: DataFrame, max_errors: int) -> DataFrame:
         count_below_header(~F.col("_blank")).alias("n_lines"),
         count_below_header(F.col("reason").isNotNull()).alias("n_bad"),
     )
-    grouped = parts.withColumn("_file", F.regexp_replace("_path", r"(/file=[^/]*\.parts)/.*", "$1"))
-    refused = F.sum("n_bad").over(Window.partitionBy("_file")) > max_errors
-    return grouped.withColumns({"file_name": _file_name(F.col("_file")), "file_refused": refused})
-
-
-def _file_name(uri: Column) -> Column:
-    last = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    parts_folder = r"^file=(.*)\.parts$"
-    # Decoded once for Spark's escaping of partition values and once for parts_folder_value.
-    name_of_parts = F.url_decode(F.url_decode(F.regexp_extract(last, parts_folder, 1)))
-    return F.when(last.rlike(parts_folder), name_of_parts).otherwise(last)
+    names = parsed.where("_is_name").select("_path", F.url_decode("raw_line").alias("_name"))
+    whole_file = F.regexp_replace("_path", r"(/file=[^/]*\.parts)/.*", "$1")
+    grouped, file = union_all([parts, names]).withColumn("_file", whole_file), Window.partitionBy("_file")
+    name_in_path = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
+    verdict = {
+        "file_name": F.coalesce(F.max("_name").over(file), name_in_path),
+        "file_refused": F.sum("n_bad").over(file) > max_errors,
+    }
+    return grouped.withColumns(verdict).where(F.col("_name").isNull()).drop("_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln import schemas
 from starkiln.functions.measures import quotient
-from starkiln.sources.csv_feed import parts_folder_value
+from starkiln.sources.csv_feed import NAME_PART, parts_folder_value
 from starkiln.sources.extracts import read_extract
 from starkiln.sources.files import Location
 from starkiln.sources.scratch import scratch_path
@@ -20,12 +20,15 @@ def restore_files(archive: DataFrame, target: str, feeds: Collection[str], part_
 
     A file is written in parts of ``part_lines`` lines, each under the file's header, so no task writes a huge file.
     """
-    lines = archive.where(F.col("feed").isin(*feeds)).withColumn("part", quotient(F.col("line_no"), part_lines))
+    part = quotient(F.col("line_no"), part_lines).cast("string")
+    lines = archive.where(F.col("feed").isin(*feeds)).withColumn("part", part)
     header = F.max(F.when(F.col("line_no") == 1, F.col("raw_line")))
+    first_line = F.when(F.col("part") == NAME_PART, F.url_encode("file_name")).otherwise(F.col("header"))
     headers = (
         lines.groupBy("feed", "file_name")
-        .agg(F.coalesce(header, F.lit("")).alias("raw_line"), F.collect_set("part").alias("parts"))
-        .select("feed", "file_name", "raw_line", F.explode("parts").alias("part"))
+        .agg(F.coalesce(header, F.lit("")).alias("header"), F.collect_set("part").alias("parts"))
+        .withColumn("part", F.explode(F.array_append("parts", NAME_PART)))
+        .select("feed", "file_name", "part", first_line.alias("raw_line"))
     )
     folders = ["feed", "file", "part"]
     (
