@@ -5,7 +5,6 @@ field's value frequencies; how often it occurs between records of one person is
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.codes import UNKNOWN
 from starkiln.operators.checks import repeated_keys
-from starkiln.operators.joins import lookup
-from starkiln.operators.shaping import one_row_each, project_rename
-from starkiln.operators.similarity import count_one_edit_apart
+from starkiln.operators.joins import distinct_keys, lookup, with_keys
+from starkiln.operators.shaping import drop_null_keys, one_row_each, project_rename
+from starkiln.operators.similarity import count_one_edit_apart, member_pairs, one_edit_apart
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import stage
 
@@ -32,9 +31,6 @@ FIELDS = {
 NAME_FIELDS = ("first_name", "last_name")
 LEVELS = ("different", "similar", "same")
 
-# Two records are worth comparing if they agree on all fields of one of these.
-IDENTIFYING = (("number",), ("first_name", "last_name"), ("first_name", "birthdate"), ("last_name", "birthdate"))
-
 _EM_ITERATIONS = 100
 
 
@@ -67,18 +63,31 @@ def match_scores(master: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pair each record ``b`` with the earliest record ``a`` that shares each identifying combination of its fields.
+    """Every two records ``a`` and ``b`` with the same number, or the same birth date and names at most an edit apart.
 
-    So whichever earlier record agrees with ``b`` on some fields, ``b`` meets one that agrees on at least those,
-    and yet the number of pairs is linear in the records, however many share a name or a number.
+    Records that agree on all fields are one record under the least of their ids, and each other id is paired with that
+    one alone. So a crowd of identical records needs only linear work, and no two that differ go uncompared.
     """
-    shared = stage(_with_earliest(records, IDENTIFYING).select(*records.columns).distinct())
-    every_set = (fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size))
-    refined = [fields for fields in every_set if any(set(core) <= set(fields) for core in IDENTIFYING)]
-    later = _with_earliest(shared, refined).where(F.col("earliest") < F.col("id"))
-    earlier = shared.select(F.col("id").alias("earliest"), F.struct(*records.columns).alias("a"))
-    wanted = stage(later.select("earliest", F.struct(*records.columns).alias("b")).distinct())
-    return lookup(wanted, earlier, "earliest", "inner").select("a", "b")
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    comparable = F.col("number").isNotNull() | (F.col("birthdate").isNotNull() & full_name.isNotNull())
+    packed = records.where(comparable).select("id", F.struct(*FIELDS).alias("fields"))
+    firsts = stage(packed.groupBy("fields").agg(F.min("id").alias("first")))
+    first, own = (F.col("fields").withField("id", F.col(name)) for name in ("first", "id"))
+    copies = lookup(packed, firsts, "fields", "inner").select(first.alias("a"), own.alias("b"))
+
+    distinct = firsts.select("fields.*", first.alias("member")).withColumn("name", full_name)
+    numbered, dated = drop_null_keys(distinct, "number"), drop_null_keys(distinct, "birthdate", "name")
+    members = numbered.select(F.array("number").alias("group"), "member").union(
+        dated.select(F.array("birthdate", "name"), "member")
+    )
+    similar = one_edit_apart(dated.select("birthdate", "name").distinct(), ["birthdate"], "name")
+    shared = repeated_keys(members, ["group"]).selectExpr("group AS group_a", "group AS group_b")
+    links = stage(shared.union(similar.select(*[F.array("birthdate", f"name_{side}") for side in "ab"])))
+    linked = with_keys(members, F.col("group"), distinct_keys(links, F.explode(F.array("group_a", "group_b"))))
+
+    in_order = "member_a.id < member_b.id"
+    ends = f"if({in_order}, member_a, member_b)", f"if({in_order}, member_b, member_a)"
+    return copies.union(member_pairs(links, linked).selectExpr(*ends).distinct()).where("a.id < b.id")
 
 
 def fit_match_rates(
@@ -102,20 +111,6 @@ def fit_match_rates(
     return rates, float(prior)
 
 
-def _with_earliest(records: DataFrame, field_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """Repeat a record for each set of fields on which it agrees with another, with the least id among those."""
-    masks = [sum(1 << bit for bit, name in enumerate(FIELDS) if name in fields) for fields in field_sets]
-    known = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(FIELDS))
-    chosen = ", ".join(f"if(getbit(mask, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(FIELDS))
-    signed = (
-        records.withColumn("mask", F.explode(F.lit(masks)))
-        .where(f"(mask & ({known})) = mask")
-        .withColumn("signature", F.expr(f"xxhash64(mask, {chosen})"))
-    )
-    blocks = stage(repeated_keys(signed, ["signature"], F.min("id").alias("earliest")).drop("n_rows"))
-    return lookup(signed, blocks, "signature", "inner")
-
-
 def _compare(pairs: DataFrame) -> DataFrame:
     def level(name: str) -> Column:
         a, b = F.col("a")[name], F.col("b")[name]

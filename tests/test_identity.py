@@ -15,7 +15,7 @@ MASTER = (
 )
 
 
-def test_planted_duplicates_are_told_from_namesakes_without_labels(spark):
+def test_planted_duplicates_are_told_from_strangers_without_labels(spark):
     chance = random.Random(7)
     names = ["".join(chance.choices("abcdefghik", k=6)) for _ in range(140)]
     births = [date(1950, 1, 1) + timedelta(days) for days in range(20_000)]
@@ -26,8 +26,9 @@ def test_planted_duplicates_are_told_from_namesakes_without_labels(spark):
         new = f"D{n}"
         variants = [(number, first, last, None), (new, first.upper(), last, born), (new, first, last + "x", born)]
         again.append((n + 5000, *variants[n % 3], chance.choice([gender, "n/a"]), country))
+    reused_numbers = [(n + 7000, f"C{n}", *map(chance.choice, pools)) for n in range(200, 400)]
 
-    scores = match_scores(local_rows(spark, [*people, *again, (9999, *[None] * 6)], MASTER)).collect()
+    scores = match_scores(local_rows(spark, [*people, *again, *reused_numbers, (9999, *[None] * 6)], MASTER)).collect()
     likely = {(row.customer_id_a, row.customer_id_b) for row in scores if row.match_probability > 0.5}
     planted = {(n, n + 5000) for n in range(150)}
     assert len(scores) > 2 * len(planted)
@@ -42,6 +43,14 @@ def test_scores_agree_with_the_rule_based_pairs(spark):
     assert sum(scores.get(pair, 0) > 0.5 for pair in by_rule) >= 0.9 * len(by_rule)
 
 
+def test_an_earlier_namesake_hides_no_pair(spark, either_route):
+    names = ["Zubrowski", "Miller", "Miler", "Millers"]
+    people = [(n, f"C{n}", "Anna", name, date(1990, 1, 1), "Female", "Peru") for n, name in enumerate(names, start=1)]
+    people += [(n, "c9 ", f"First{n}", f"Last{n}", None, None, None) for n in (5, 6, 7)]
+    scored = match_scores(local_rows(spark, people, MASTER)).select("customer_id_a", "customer_id_b")
+    assert bag(scored) == bag([(2, 3), (2, 4), (5, 6), (5, 7), (6, 7)])
+
+
 def test_a_crowd_with_one_identity_needs_only_linear_work(spark):
     crowd = spark.range(30_000).selectExpr(
         "id AS cst_id", "if(id < 15000, 'SHARED', string(id)) AS cst_key", "'A' AS cst_firstname", "'B' AS cst_lastname"
