@@ -15,7 +15,7 @@ from starkiln.jobs.build import build_from_files
 from starkiln.jobs.run import LoadError, Run
 from starkiln.operators.checks import QualityError, raise_first_failure
 from starkiln.plans.views import publish_views
-from starkiln.schemas import SILVER
+from starkiln.quality.suite import Gates
 from starkiln.session import build_session
 from starkiln.sources.csv_feed import MAX_ERRORS
 from starkiln.sources.files import Location
@@ -52,8 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--max-errors", type=int, default=MAX_ERRORS, help="bad lines that one file may have")
     feeds.add_argument("--strict", action="store_true", help="fail on a refused file instead of withholding it")
 
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--load-time", type=datetime.fromisoformat, help="ISO time to stamp silver with (default: now)")
+    cleaning = argparse.ArgumentParser(add_help=False)
+    cleaning.add_argument("--load-time", type=datetime.fromisoformat, help="ISO time to stamp silver with, or else now")
+    cleaning.add_argument("--require", nargs="+", default=(), metavar="CHECK", help="stop if one of these checks fails")
+    cleaning.add_argument("--strict-dates", action="store_true", help="stop at an order line with an impossible date")
 
     parser = argparse.ArgumentParser(prog="starkiln", description="Load, check and query the sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -63,10 +65,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    build = command("build", _build, "load all three layers from CSV feeds", target, feeds, timed)
+    build = command("build", _build, "load all three layers from CSV feeds", target, feeds, cleaning)
     build.add_argument("--resume", action="store_true", help="continue the build that stopped")
     command("load-bronze", _load_bronze, "replace bronze from CSV feeds", target, feeds)
-    command("load-silver", _load_silver, "replace silver from bronze and check it", target, timed)
+    command("load-silver", _load_silver, "replace silver from bronze and check it", target, cleaning)
     command("load-gold", _load_gold, "store the star schema and check it", target)
     command("publish-views", _publish_views, "publish the star as views over silver instead", target)
     check = command("check", _check, "run the quality checks on stored silver", target)
@@ -83,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, args)
-    run = build_from_files(_manifest(spark, args), warehouse, args.load_time, args.max_errors, args.strict, args.resume)
+    options = args.load_time, args.max_errors, args.strict, args.resume, Gates(args.require, args.strict_dates)
+    run = build_from_files(_manifest(spark, args), _warehouse(spark, args), *options)
     _show(silver.saved_checks(run))
 
 
@@ -95,7 +97,7 @@ def _load_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     with Run.start(_warehouse(spark, args), args.load_time) as run:
-        silver.load_layer(run, silver.stored_bronze(run.warehouse))
+        silver.load_layer(run, silver.stored_bronze(run.warehouse), Gates(args.require, args.strict_dates))
     _show(silver.saved_checks(run))
 
 
@@ -123,9 +125,6 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     warehouse.attach()
-    has_silver = all(warehouse.table("silver", name).exists() for name in SILVER)
-    if has_silver and not any(spark.catalog.tableExists(warehouse.catalog_name("gold", t)) for t in gold.STAR_TABLES):
-        publish_views(warehouse)
     _show(spark.sql(args.statement), args.output)
 
 

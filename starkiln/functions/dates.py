@@ -23,6 +23,11 @@ def date_from_int(number: Column, strict: bool = False) -> Column:
     return F.coalesce(parsed, F.when(eight_digits, F.raise_error(F.format_string("%d is not a date", number))))
 
 
+def is_impossible_date(number: Column) -> Column:
+    """Whether an integer is written with eight characters, counting a minus sign, and yet names no date."""
+    return (F.length(number.cast("string")) == 8) & date_from_int(number).isNull()
+
+
 def null_if_after(day: Column, latest: date) -> Column:
     """Treat dates after ``latest`` as unknown."""
     return F.when(day <= date_literal(latest), day)

@@ -14,6 +14,11 @@ def match_key(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
+def match_key_sql(column: str) -> str:
+    """``match_key`` as SQL, for the text of a view."""
+    return f"upper(rtrim({column}))"
+
+
 def category_id(product_key: Column | str) -> Column:
     """The category prefix of a CRM product key, in the ERP's spelling: ``AB-CD-X-1`` gives ``AB_CD``."""
     return F.replace(F.substring(product_key, 1, CATEGORY_PREFIX_WIDTH), F.lit("-"), F.lit("_"))

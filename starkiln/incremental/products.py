@@ -3,27 +3,28 @@
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln import schemas
-from starkiln.functions.text import match_key
+from starkiln.functions.text import match_key, match_key_sql
 from starkiln.incremental.quarantine import set_aside
 from starkiln.operators.intervals import join_as_of
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
 from starkiln.operators.shaping import audit_stamp, drop_null_keys
-from starkiln.operators.upserts import replace_keys
-from starkiln.plans.silver import clean_products, product_identity
+from starkiln.plans.silver import clean_products
 from starkiln.session import side_by_side
+from starkiln.sources.compaction import compact
+from starkiln.sources.keyed_table import KeyedTable
 from starkiln.sources.scratch import scratch_scope
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Warehouse
 
 VERSION_COLUMNS = [name for name in schemas.SILVER["silver_products"].names if name != schemas.LOAD_STAMP]
 
 
-def history_table(warehouse: Warehouse) -> Table:
+def history_table(warehouse: Warehouse) -> KeyedTable:
     """The cleaned product versions, each with its ``raw`` row: cleaning loses what decides the order of versions."""
-    return warehouse.table("silver", "product_history", Layout.by_hash(warehouse.spark, "product", _product()))
+    return KeyedTable(warehouse, "silver", "product_history", match_key_sql("raw.prd_key"))
 
 
 def history_rows(raw: DataFrame) -> DataFrame:
@@ -31,13 +32,13 @@ def history_rows(raw: DataFrame) -> DataFrame:
     return clean_products(_with_raw(raw)).select(*VERSION_COLUMNS, "raw")
 
 
-def add_versions(table: Table, raw: DataFrame, **notes: Any) -> None:
+def add_versions(table: KeyedTable, raw: DataFrame, **notes: Any) -> None:
     """Add raw versions, of any date, and recompute the ranges of their products alone."""
 
     def rebuild(stored: DataFrame) -> DataFrame:
         return history_rows(stored.select("raw.*").unionByName(raw))
 
-    replace_keys(table, _product(), _with_raw(raw), rebuild, **notes)
+    table.upsert(_with_raw(raw), rebuild, **notes)
 
 
 def merge_versions(warehouse: Warehouse, changes: DataFrame, delivery: str) -> None:
@@ -54,12 +55,11 @@ def merge_versions(warehouse: Warehouse, changes: DataFrame, delivery: str) -> N
             lambda: set_aside(warehouse, "product_changes", changes.where(version_id.isNull()), delivery),
         )
         replaced = with_keys(table.read(), version_id, ids).select("raw")
-        replace_keys(
-            table,
-            _product(),
+        table.upsert(
             replaced.union(_with_raw(incoming).select("raw")),
             lambda old: history_rows(without_keys(old.select("raw.*"), version_id, ids).unionByName(incoming)),
         )
+    compact(table)
 
 
 def merge_into_silver(warehouse: Warehouse, changes: DataFrame, load_time: datetime) -> None:
@@ -93,8 +93,3 @@ def cost_as_of(sales: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _with_raw(raw: DataFrame) -> DataFrame:
     return raw.withColumn("raw", F.struct(*schemas.BRONZE["crm_product_info"].names))
-
-
-def _product() -> Column:
-    """A struct, so that versions without a key find each other in a join."""
-    return F.struct(product_identity("raw.prd_key").alias("product"))

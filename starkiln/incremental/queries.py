@@ -51,7 +51,7 @@ def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The silver order lines after new, late and corrected orders are merged into them."""
-    warehouse = _with_sales_stored(spark, folder)
+    warehouse = Derived(spark, folder).store_silver("silver_sales")
     for _ in range(2):
         sales.merge_orders(warehouse, read_extract(spark, folder, "crm_sales_changes"), NEXT_LOAD_TIME)
     return sales.sales_table(warehouse).read()
@@ -59,7 +59,7 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly product summary after a delivery of late and corrected orders, with the changed rows marked."""
-    warehouse = _with_sales_stored(spark, folder)
+    warehouse = Derived(spark, folder).store_silver("silver_sales")
     sales.refresh_mart(warehouse)
     sales.merge_orders(warehouse, read_extract(spark, folder, "crm_sales_changes"), NEXT_LOAD_TIME)
     sales.refresh_mart(warehouse)
@@ -69,7 +69,7 @@ def refresh_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after a delivery of late and corrected orders, with only the touched months rewritten."""
-    warehouse = _with_sales_stored(spark, folder)
+    warehouse = Derived(spark, folder).store_silver("silver_sales")
     Derived(spark, folder).store_dimensions(warehouse)
     sales.refresh_fact(warehouse)
     sales.merge_orders(warehouse, read_extract(spark, folder, "crm_sales_changes"), NEXT_LOAD_TIME)
@@ -117,10 +117,3 @@ def fact_sales_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line costed with the product version valid on its order date instead of the current one."""
     derived = Derived(spark, folder)
     return products.cost_as_of(derived.sales(), derived.silver("silver_products"))
-
-
-def _with_sales_stored(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    lines = silver_rows("silver_sales", read_extract(spark, folder, "crm_sales_details"), LOAD_TIME)
-    sales.sales_table(warehouse).replace(lines)
-    return warehouse

@@ -1,5 +1,7 @@
 """Merge deliveries of orders into silver sales, and keep the fact and a monthly summary in step with them."""
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +12,13 @@ from starkiln.functions.measures import total
 from starkiln.functions.text import match_key
 from starkiln.incremental.quarantine import set_aside
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
-from starkiln.operators.shaping import drop_null_keys
+from starkiln.operators.shaping import drop_null_keys, union_all
 from starkiln.plans.gold import fact_sales
 from starkiln.plans.silver import silver_rows
 from starkiln.session import side_by_side
+from starkiln.sources.ledger import Version
 from starkiln.sources.scratch import scratch_scope
-from starkiln.sources.warehouse import Layout, Table, Version, Warehouse
+from starkiln.sources.warehouse import STAR_TABLES, Table, Warehouse
 
 _MART_GROUP = ("order_month", "product_number")
 _MART_MEASURES = ("n_lines", "n_orders", "quantity", "sales_amount")
@@ -23,7 +26,7 @@ _MART_MEASURES = ("n_lines", "n_orders", "quantity", "sales_amount")
 
 def sales_table(warehouse: Warehouse) -> Table:
     """The silver order lines, laid out by order month."""
-    return warehouse.table("silver", "silver_sales", Layout.by_month("sls_order_dt"))
+    return warehouse.table("silver", "silver_sales")
 
 
 def merge_orders(warehouse: Warehouse, delivery: DataFrame, load_time: datetime) -> None:
@@ -39,13 +42,13 @@ def merge_orders(warehouse: Warehouse, delivery: DataFrame, load_time: datetime)
             lambda: distinct_keys(incoming, order),
             lambda: set_aside(warehouse, "sales_changes", delivery.where(order.isNull()), load_time.isoformat()),
         )
-        months = table.partitions_of(with_keys(table.read(), order, orders).unionByName(incoming))
-        table.rewrite(months, without_keys(table.read(months), order, orders).unionByName(incoming))
+        months = table.partitions_of(union_all([with_keys(table.read(), order, orders), incoming]))
+        table.rewrite(months, union_all([without_keys(table.read(months), order, orders), incoming]))
 
 
 def mart_table(warehouse: Warehouse) -> Table:
     """Sales per month and product. ``sales_version`` is the version of silver sales that last changed a row."""
-    return warehouse.table("gold", "monthly_product_sales", Layout.by_month("order_month"))
+    return warehouse.table("gold", "monthly_product_sales")
 
 
 def monthly_product_sales(sales: DataFrame) -> DataFrame:
@@ -74,9 +77,9 @@ def refresh_mart(warehouse: Warehouse) -> None:
         summary = monthly_product_sales(sales.read(version=latest))
         mart.replace(summary.withColumn("sales_version", this_version), sales_version=latest.number)
         return
-    months, lines = _changed_months(sales, shown, latest)
+    months = sales.changed_partitions(_last_with_rows_of(sales, shown, latest), latest)
     row = F.struct(*_MART_GROUP, *_MART_MEASURES).alias("row")
-    fresh = monthly_product_sales(lines).select(row)
+    fresh = monthly_product_sales(sales.read(months, latest)).select(row)
     compared = fresh.join(mart.read(months).select(row, "sales_version"), "row", "left")
     refreshed = compared.select("row.*", F.coalesce("sales_version", this_version).alias("sales_version"))
     mart.rewrite(months, refreshed, sales_version=latest.number)
@@ -84,32 +87,41 @@ def refresh_mart(warehouse: Warehouse) -> None:
 
 def fact_table(warehouse: Warehouse) -> Table:
     """The stored fact, laid out by order month."""
-    return warehouse.table("gold", "fact_sales", Layout.by_month("order_date"))
+    return warehouse.table("gold", "fact_sales")
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
-    """Bring the fact up to date with silver sales under the stored dimensions, rewriting only the changed months.
+    """Bring the fact up to date with silver sales under the stored dimensions.
 
-    It is rebuilt whole the first time, and whenever anything else has written it or a dimension since.
+    Lines that were appended are appended to the fact, and months that have lost lines are rewritten. The fact is
+    rebuilt whole if anything but a gold load or this has written it or a dimension. A fact view needs no refresh.
     """
     sales, fact = sales_table(warehouse), fact_table(warehouse)
-    dimensions = [warehouse.table("gold", name) for name in ("dim_customers", "dim_products")]
-    latest, notes = sales.version(), fact.version().notes
-    *dimension_versions, own_version = (table.version().number for table in (*dimensions, fact))
-    shown = notes["sales_version"] if notes.get("star_versions") == [*dimension_versions, own_version] else None
-    if shown == latest.number:
+    latest, stored = sales.version(), fact.version()
+    in_step = stored.notes.get("star_changes") == fact_origin(warehouse, latest, ())["star_changes"]
+    if stored.view or (in_step and stored.notes["sales_version"] == latest.number):
         return
-    months, lines = _changed_months(sales, shown, latest)
+    months, folders = None, latest.folders
+    if in_step:
+        shown = set(_last_with_rows_of(sales, stored.notes["sales_version"], latest).folders)
+        months = {sales.partition_of(folder) for folder in shown - set(folders)}
+        folders = [folder for folder in folders if folder not in shown or sales.partition_of(folder) in months]
+    dimensions = [warehouse.table("gold", name).read() for name in ("dim_customers", "dim_products")]
     with scratch_scope():
-        rows = fact_sales(lines, *[table.read() for table in dimensions])
-        fact.rewrite(months, rows, sales_version=latest.number, star_versions=[*dimension_versions, own_version + 1])
-
-
-def _changed_months(sales: Table, since: int | None, latest: Version) -> tuple[set[str] | None, DataFrame]:
-    """The months written after version ``since``, or None for all of them, and the lines that they hold now."""
-    months = None if since is None else sales.changed_partitions(sales.version(since), latest)
-    lines = sales.read(months, latest)
-    if months is None:
-        return None, lines
-    # Folders from a full load are not cut by month, so they bring other months along.
-    return months, lines.where(sales.layout.value.isin([int(month) for month in months]))
+        rows = fact_sales(sales.read(version=replace(latest, folders=folders)), *dimensions)
+        fact.rewrite(months, rows, **fact_origin(warehouse, latest, [fact.name]))
+
+
+def fact_origin(warehouse: Warehouse, sales: Version, written: Collection[str]) -> dict:
+    """The notes that say what a fact was derived from, for a commit of the ``written`` tables of the star."""
+    versions = fact_table(warehouse).ledger.read()
+    changes = [versions.get(name, Version()).changes + (name in written) for name in STAR_TABLES]
+    return {"sales_version": sales.number, "star_changes": changes}
+
+
+def _last_with_rows_of(sales: Table, number: int, latest: Version) -> Version:
+    """Version ``number``, or what compaction has made of it since, which is no change to catch up with."""
+    version = sales.version(number)
+    while version.number < latest.number and (later := sales.version(version.number + 1)).changes == version.changes:
+        version = later
+    return version

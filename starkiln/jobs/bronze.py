@@ -36,7 +36,7 @@ def rejects_table(warehouse: Warehouse) -> Table:
 
 
 def files_table(warehouse: Warehouse) -> Table:
-    """The files that each feed's last load read, with their line counts and verdicts."""
+    """The files that each bronze table was loaded from, with their line counts and verdicts."""
     return warehouse.table("audit", "bronze_files", Layout("of_feed", F.col("feed")))
 
 
@@ -64,8 +64,10 @@ def load_feeds(run: Run, manifest: Mapping[str, str], max_errors: int = MAX_ERRO
             outcomes += run.write(together)
             if any(outcome.error for outcome in outcomes):
                 break
-        _save_findings(warehouse, checked)
-        run.publish(outcomes)
+        try:
+            run.publish(outcomes)
+        finally:
+            _save_findings(run, checked)
 
 
 def line_accounts(warehouse: Warehouse) -> DataFrame:
@@ -88,14 +90,17 @@ def line_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _save_findings(warehouse: Warehouse, checked: Mapping[str, CheckedFeed]) -> None:
+def _save_findings(run: Run, checked: Mapping[str, CheckedFeed]) -> None:
+    """Keep the bad lines of every feed that was read, but the verdicts only of those whose table was replaced."""
+
     def save(table: Table, findings: Mapping[str, DataFrame]) -> None:
-        labelled = [rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in findings.items()]
-        table.rewrite(set(findings), union_all(labelled))
-
-    if checked:
-        side_by_side(
-            warehouse.spark,
-            lambda: save(rejects_table(warehouse), {feed: each.rejects() for feed, each in checked.items()}),
-            lambda: save(files_table(warehouse), {feed: each.files() for feed, each in checked.items()}),
-        )
+        if labelled := [rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in findings.items()]:
+            table.rewrite(set(findings), union_all(labelled))
+
+    warehouse = run.warehouse
+    loaded = [feed for feed in checked if run.has_loaded(warehouse.table("bronze", feed))]
+    side_by_side(
+        warehouse.spark,
+        lambda: save(rejects_table(warehouse), {feed: each.rejects() for feed, each in checked.items()}),
+        lambda: save(files_table(warehouse), {feed: checked[feed].files() for feed in loaded}),
+    )

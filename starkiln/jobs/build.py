@@ -11,8 +11,9 @@ from starkiln.jobs import bronze, gold, silver
 from starkiln.jobs.run import Run
 from starkiln.operators.shaping import union_all
 from starkiln.plans.silver import RECIPES
+from starkiln.quality.suite import Gates
 from starkiln.sources.csv_feed import MAX_ERRORS
-from starkiln.sources.warehouse import Warehouse
+from starkiln.sources.warehouse import STAR_TABLES, Warehouse
 
 _SALES_COLUMNS = {"silver_sales": "sls_sales", "fact_sales": "sales_amount"}
 
@@ -24,32 +25,37 @@ def build_from_files(
     max_errors: int = MAX_ERRORS,
     strict: bool = False,
     resume: bool = False,
+    gates: Gates = Gates(),
 ) -> Run:
     """Take the CSV feeds of a source folder or manifest to bronze, checked silver and a stored, checked star.
 
-    Refused files and failed checks are recorded and do not stop the build; any other error does. ``resume``
-    continues a build that stopped, without redoing its finished tables.
+    Refused files and failed checks are recorded, and stop the build only if ``strict`` or ``gates`` say so; any other
+    error does. ``resume`` continues a build that stopped, without redoing its finished tables.
     """
     manifest = bronze.feed_manifest(source) if isinstance(source, str) else source
     with _begin(warehouse, "build from files", load_time, resume) as run:
         bronze.load_feeds(run, manifest, max_errors, strict)
-        _refine(run, silver.stored_bronze(warehouse))
+        _refine(run, silver.stored_bronze(warehouse), gates)
     return run
 
 
 def build_from_tables(
-    feeds: Mapping[str, DataFrame], warehouse: Warehouse, load_time: datetime | None = None, resume: bool = False
+    feeds: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    resume: bool = False,
+    gates: Gates = Gates(),
 ) -> Run:
     """Like ``build_from_files``, for six feeds that are typed tables already."""
     with _begin(warehouse, "build from tables", load_time, resume) as run:
-        _refine(run, feeds)
+        _refine(run, feeds, gates)
     return run
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The silver and gold tables in build order, with the attempt that wrote them, their rows and their sales."""
     tables = [warehouse.table("silver", name) for name in RECIPES]
-    tables += [warehouse.table("gold", name) for name in gold.STAR_TABLES]
+    tables += [warehouse.table("gold", name) for name in STAR_TABLES]
     rows = []
     for step, table in enumerate(tables, start=1):
         sales = total(_SALES_COLUMNS[table.name]) if table.name in _SALES_COLUMNS else F.lit(None).cast("long")
@@ -69,7 +75,7 @@ def _begin(warehouse: Warehouse, job: str, load_time: datetime | None, resume: b
     return Run.resume(warehouse, job) if resume else Run.start(warehouse, load_time, job)
 
 
-def _refine(run: Run, feeds: Mapping[str, DataFrame]) -> None:
-    silver.load_layer(run, feeds)
+def _refine(run: Run, feeds: Mapping[str, DataFrame], gates: Gates) -> None:
+    silver.load_layer(run, feeds, gates)
     gold.load_star(run)
     gold.check_star(run)

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starkiln.incremental.sales import fact_origin, sales_table
 from starkiln.jobs.run import Run
 from starkiln.jobs.silver import save_report
 from starkiln.operators.checks import no_rows, run_checks
@@ -11,17 +12,17 @@ from starkiln.plans import gold
 from starkiln.quality import integrity
 from starkiln.session import side_by_side
 from starkiln.sources.scratch import scratch_scope
-from starkiln.sources.warehouse import Warehouse
-
-STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
+from starkiln.sources.warehouse import STAR_TABLES, Warehouse
 
 
 def load_star(run: Run) -> None:
     """Rebuild both dimensions and the fact from stored silver.
 
-    Keys are renumbered by every build, so none of the three is shown before all of them are written.
+    Keys are renumbered by every build, so all three are written first and then take effect in one act. They take the
+    place of published views too.
     """
     warehouse = run.warehouse
+    sales = sales_table(warehouse).version()
 
     def silver(*names: str) -> list[DataFrame]:
         return [warehouse.table("silver", f"silver_{name}").read() for name in names]
@@ -33,17 +34,19 @@ def load_star(run: Run) -> None:
         return gold.dim_products(gold.product_catalog(*silver("products", "categories")))
 
     def fact() -> DataFrame:
-        return gold.fact_sales(*silver("sales"), *[dimension.rows() for dimension in dimensions])
+        return gold.fact_sales(sales_table(warehouse).read(version=sales), *[each.rows() for each in dimensions])
 
     steps = list(zip([warehouse.table("gold", name) for name in STAR_TABLES], [customers, products, fact]))
     with scratch_scope():
         dimensions = run.require(run.write(steps[:2]))
-        run.publish([*dimensions, *run.require(run.write(steps[2:]))])
+        run.publish_as_one([*dimensions, *run.write(steps[2:])], **fact_origin(warehouse, sales, STAR_TABLES))
 
 
 def stored_star(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The stored fact, customer dimension and product dimension."""
-    customers, products, fact = (warehouse.table("gold", name).read() for name in STAR_TABLES)
+    """The fact, the customer dimension and the product dimension as of one moment, be they tables or views."""
+    tables = [warehouse.table("gold", name) for name in STAR_TABLES]
+    versions = tables[0].ledger.read()
+    customers, products, fact = (table.read(version=versions.get(table.name)) for table in tables)
     return fact, customers, products
 
 

@@ -14,7 +14,7 @@ from starkiln.jobs.run import LoadError, Run
 from starkiln.operators.profiling import table_sizes
 from starkiln.plans import calendar, gold
 from starkiln.plans.derived import Derived
-from starkiln.plans.silver import RECIPES, silver_rows
+from starkiln.plans.silver import silver_rows
 from starkiln.plans.views import publish_views
 from starkiln.quality.suite import CHECKED_TABLES
 from starkiln.session import side_by_side
@@ -111,13 +111,13 @@ def load_silver(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIM
 
 def quality_suite(spark: SparkSession, folder: str, raise_on_fail: bool = False) -> DataFrame:
     """The seven checks of stored silver: row parity, null keys, allowed labels and the sales total."""
-    warehouse = _with_silver_stored(spark, folder, *CHECKED_TABLES)
+    warehouse = Derived(spark, folder).store_silver(*CHECKED_TABLES)
     return silver.check_tables(warehouse, read_bronze(spark, folder), raise_on_fail)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored silver customers with the next full extract. Doing so again adds nothing."""
-    warehouse = _with_silver_stored(spark, folder, "silver_customers")
+    warehouse = Derived(spark, folder).store_silver("silver_customers")
     for _ in range(2):
         _refresh_customers(warehouse, folder)
     return warehouse.by_name("silver", "silver_customers")
@@ -160,14 +160,14 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star as views over stored silver and read the fact view, which reads the dimension views."""
-    warehouse = _with_silver_stored(spark, folder, *RECIPES)
+    warehouse = Derived(spark, folder).store_silver()
     publish_views(warehouse)
     return warehouse.by_name("gold", "fact_sales")
 
 
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per customer through gold views that were published before the silver customers were reloaded."""
-    warehouse = _with_silver_stored(spark, folder, *RECIPES)
+    warehouse = Derived(spark, folder).store_silver()
     publish_views(warehouse)
     _refresh_customers(warehouse, folder)
     per_customer = (
@@ -202,15 +202,8 @@ def _with_bronze_loaded(spark: SparkSession, folder: str) -> Warehouse:
     return run.warehouse
 
 
-def _with_silver_stored(spark: SparkSession, folder: str, *names: str, load_time: datetime = LOAD_TIME) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    rows = {name: silver_rows(name, read_extract(spark, folder, RECIPES[name].feed), load_time) for name in names}
-    warehouse.store("silver", rows)
-    return warehouse
-
-
 def _silver_table(spark: SparkSession, folder: str, name: str, load_time: datetime) -> DataFrame:
-    return _with_silver_stored(spark, folder, name, load_time=load_time).by_name("silver", name)
+    return Derived(spark, folder, load_time).store_silver(name).by_name("silver", name)
 
 
 def _refresh_customers(warehouse: Warehouse, folder: str) -> None:

@@ -7,14 +7,17 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import takewhile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starkiln.session import side_by_side
+from starkiln.sources.compaction import compact
 from starkiln.sources.extracts import local_rows
-from starkiln.sources.warehouse import Table, Version, Warehouse
+from starkiln.sources.ledger import Version
+from starkiln.sources.warehouse import Table, Warehouse, commit_together, publish_together
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +53,12 @@ class Run:
 
     Independent steps are written at the same time but take effect in order, up to the first that fails. A table is
     marked with its run in the same act that shows its new rows, so a restart can tell exactly what is done.
+    Since steps overlap, their durations add up to more than the attempt's own, which is ``seconds`` once it has ended.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, run_id: str, load_time: datetime, attempt: int):
         self.warehouse, self.run_id, self.load_time, self.attempt = warehouse, run_id, load_time, attempt
+        self.seconds: float | None = None
         self._audit = audit_table(warehouse)
         self._steps_begun = 0
         self._started = time.perf_counter()
@@ -77,12 +82,12 @@ class Run:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        seconds = time.perf_counter() - self._started
+        self.seconds = time.perf_counter() - self._started
         if error is None:
-            self._audit.annotate(open_run=None)
+            self._audit.annotate(open_run=None, last_run={"run_id": self.run_id, "seconds": self.seconds})
         elif isinstance(error, Exception) and not isinstance(error, LoadError):
-            self._append([(None, None, None, None, seconds, *_status(error))])
-        log.info("run %s %s after %.1f s", self.run_id, "failed" if error else "finished", seconds)
+            self._append([(None, None, None, None, self.seconds, *_status(error))])
+        log.info("run %s %s after %.1f s", self.run_id, "failed" if error else "finished", self.seconds)
 
     def load(self, steps: Sequence[Step]) -> None:
         """Replace the tables of independent steps."""
@@ -103,22 +108,38 @@ class Run:
         if failed:
             raise LoadError(f"step {failed.step}, {failed.table.name}: {failed.error}") from failed.error
 
+    def publish_as_one(self, outcomes: Sequence[Outcome], **notes: Any) -> None:
+        """Show steps whose tables share a ledger: all of them, or none if one has failed or the commit does."""
+        drafts = [(outcome.table, outcome.draft) for outcome in self.require(outcomes) if outcome.draft]
+        try:
+            if drafts:
+                commit_together(drafts, run_id=self.run_id, attempt=self.attempt, **notes)
+        except Exception as error:
+            outcomes[-1].error = error
+        tables = [outcome.table for outcome in self.require(outcomes)]
+        written = [outcome for outcome in outcomes if outcome.draft]
+        side_by_side(self.warehouse.spark, partial(self._record, written), partial(publish_together, tables))
+
     def require(self, outcomes: Sequence[Outcome]) -> Sequence[Outcome]:
         """End the run, showing none of the outcomes, unless all of them succeeded."""
         self.publish([outcome for outcome in outcomes if outcome.error])
         return outcomes
 
+    def has_loaded(self, table: Table) -> bool:
+        """Whether some attempt at this run has replaced the table."""
+        return table.version().notes.get("run_id") == self.run_id
+
     def steps(self) -> DataFrame:
         """The audit rows of all attempts at this run."""
         return self._audit.read().where(F.col("run_id") == self.run_id)
 
     def _write(self, number: int, table: Table, rows: Callable[[], DataFrame]) -> Outcome:
         outcome, started = Outcome(number, table), time.perf_counter()
-        if table.version().notes.get("run_id") == self.run_id:
+        if self.has_loaded(table):
             return outcome
         try:
-            outcome.draft = table.draft(rows())
-            outcome.n_rows = outcome.rows().count()
+            outcome.draft = table.draft(rows(), written := Observation())
+            outcome.n_rows = written.get["n_rows"]
         except Exception as error:
             outcome.error = error
         outcome.seconds = time.perf_counter() - started
@@ -145,6 +166,7 @@ class Run:
     def _append(self, steps: Sequence[tuple]) -> None:
         rows = [(self.run_id, self.attempt, self.load_time, *step) for step in steps]
         self._audit.append(local_rows(self.warehouse.spark, rows, AUDIT_COLUMNS).coalesce(1))
+        compact(self._audit)
 
 
 def audit_table(warehouse: Warehouse) -> Table:

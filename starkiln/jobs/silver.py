@@ -1,6 +1,6 @@
 """Replace the silver tables with the cleaned bronze feeds, and check what was written."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from starkiln.operators.checks import raise_first_failure, run_checks
 from starkiln.operators.profiling import table_sizes
 from starkiln.operators.shaping import union_all
 from starkiln.plans.silver import RECIPES, silver_rows
-from starkiln.quality.suite import CHECKED_TABLES, silver_checks
+from starkiln.quality.suite import Gates, named_checks, possible_dates, silver_checks
+from starkiln.sources.compaction import compact
 from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Table, Warehouse
 
@@ -38,10 +39,13 @@ def load_tables(run: Run, bronze: Mapping[str, DataFrame]) -> None:
         run.load(steps)
 
 
-def check_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], raise_on_fail: bool = False) -> DataFrame:
-    """Run the seven checks on silver as it is stored, without loading anything."""
-    stored = {name: warehouse.table("silver", name).read() for name in CHECKED_TABLES}
-    report = run_checks({**bronze, **stored}, silver_checks())
+def check_tables(
+    warehouse: Warehouse, bronze: Mapping[str, DataFrame], raise_on_fail: bool = False, only: Collection[str] = ()
+) -> DataFrame:
+    """Run the seven checks, or ``only`` some, on silver as it is stored, without loading anything."""
+    checks = named_checks(only) or silver_checks()
+    stored = {name: warehouse.table("silver", name).read() for name in {check.actual.table for check in checks}}
+    report = run_checks({**bronze, **stored}, checks)
     if raise_on_fail:
         raise_first_failure(report)
     return report
@@ -50,7 +54,9 @@ def check_tables(warehouse: Warehouse, bronze: Mapping[str, DataFrame], raise_on
 def save_report(run: Run, layer: str, report: DataFrame) -> None:
     """Add a report to the history of checks."""
     origin = F.lit(run.run_id).alias("run_id"), F.lit(run.attempt).alias("attempt"), F.lit(layer).alias("layer")
-    report_table(run.warehouse).append(report.select(*origin, "*"))
+    history = report_table(run.warehouse)
+    history.append(report.select(*origin, "*"))
+    compact(history)
 
 
 def saved_checks(run: Run) -> DataFrame:
@@ -59,10 +65,15 @@ def saved_checks(run: Run) -> DataFrame:
     return report_table(run.warehouse).read().where(this_attempt).drop("run_id", "attempt")
 
 
-def load_layer(run: Run, bronze: Mapping[str, DataFrame]) -> None:
-    """Replace all six silver tables and save the quality report. Failed checks undo nothing."""
+def load_layer(run: Run, bronze: Mapping[str, DataFrame], gates: Gates = Gates()) -> None:
+    """Replace all six silver tables and save the quality report. Failed checks undo nothing, but may close a gate."""
+    required = [check.name for check in named_checks(gates.required_checks)]
+    if gates.strict_dates:
+        raise_first_failure(run_checks(bronze, [possible_dates()]))
     load_tables(run, bronze)
     save_report(run, "silver", check_tables(run.warehouse, bronze))
+    if required:
+        raise_first_failure(saved_checks(run).where(F.col("check_name").isin(required)))
 
 
 def load_summary(run: Run, bronze: Mapping[str, DataFrame]) -> DataFrame:

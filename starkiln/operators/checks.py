@@ -12,6 +12,10 @@ from starkiln.operators.shaping import one_row_each, union_all
 class QualityError(Exception):
     """A data-quality check failed and the caller asked for that to be an error."""
 
+    def __init__(self, check_name: str, table_name: str, expected: int | None, actual: int | None):
+        super().__init__(f"{check_name} failed on {table_name}: expected {expected}, found {actual}")
+        self.check_name, self.table_name, self.expected, self.actual = check_name, table_name, expected, actual
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -89,9 +93,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 def raise_first_failure(report: DataFrame) -> None:
     """Raise ``QualityError`` with the figures of the report's first failed check, if there is one."""
     if failed := report.where(~F.col("passed")).orderBy("check_no").first():
-        raise QualityError(
-            f"{failed.check_name} failed on {failed.table_name}: expected {failed.expected}, found {failed.actual}"
-        )
+        raise QualityError(failed.check_name, failed.table_name, failed.expected, failed.actual)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:

@@ -49,6 +49,14 @@ class Derived:
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.product_catalog())
 
+    def store_silver(self, *names: str) -> Warehouse:
+        """A scratch warehouse that holds the named silver tables (default: all)."""
+        feeds = {name: silver.RECIPES[name].feed for name in names or silver.RECIPES}
+        raw = {name: read_extract(self.spark, self.folder, feed) for name, feed in feeds.items()}
+        warehouse = Warehouse.scratch(self.spark)
+        warehouse.store("silver", {name: silver.silver_rows(name, rows, self.load_time) for name, rows in raw.items()})
+        return warehouse
+
     def store_dimensions(self, warehouse: Warehouse, *names: str) -> list[DataFrame]:
         """Build and store the named dimensions (default: both) at the same time, and return them as stored."""
         builders = {"dim_customers": self.dim_customers, "dim_products": self.dim_products}

@@ -66,10 +66,10 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
+def clean_sales(raw: DataFrame) -> DataFrame:
     """Read the integer dates and repair amounts and prices. Both repairs see the raw value of the other."""
     measures = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    dates = {name: date_from_int(F.col(name), strict_dates) for name in SALES_DATES}
+    dates = {name: date_from_int(F.col(name)) for name in SALES_DATES}
     return raw.withColumns({**dates, "sls_sales": repair_sales(*measures), "sls_price": repair_price(*measures)})
 
 

@@ -1,86 +1,98 @@
 """The star schema as SQL views, which show the current silver tables whenever they are read.
 
 A view can neither stage nor measure anything, so it has its own ways to stay balanced. Identical rows travel as one
-row with a count until they are numbered, and heavy keys among the sales are left to adaptive execution.
+row with a count until they are numbered. The keys that are heavy among the sales are measured when the views are
+published, and their lines are spread over many tasks; keys that grow heavy later are left to adaptive execution.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starkiln.functions.text import match_key_sql
 from starkiln.operators.shaping import select_list
 from starkiln.plans import gold
-from starkiln.sources.warehouse import Warehouse
+from starkiln.session import side_by_side
+from starkiln.sources.ledger import Version
+from starkiln.sources.warehouse import OWN_NAME, STAR_TABLES, Warehouse, commit_together, publish_together
 
 # Views number their rows in up to 2 ** SLICE_BITS slices.
 SLICE_BITS = 10
 
+# A key with more than this share of the sales is spread over this many salts.
+HEAVY_SHARE = 0.02
+SALTS = 128
+
 _COPIES_PER_RUN = 10_000
 
 
 def publish_views(warehouse: Warehouse, slice_bits: int = SLICE_BITS) -> None:
-    """Publish ``dim_customers``, ``dim_products`` and, on top of those two, ``fact_sales``."""
-
-    def silver(name: str) -> str:
-        return warehouse.catalog_name("silver", f"silver_{name}")
-
-    def erp_join(name: str, columns: str) -> str:
-        counted = f"SELECT {_key('cid')} AS number, {columns}, count(*) AS n FROM {silver(name)} GROUP BY ALL"
-        return f"LEFT JOIN ({counted}) AS {name} ON {name}.number = {_key('cst_key')}"
+    """Publish ``dim_customers``, ``dim_products`` and, on top of those two, ``fact_sales``.
 
-    master = f"""
-        SELECT {", ".join(select_list(gold.CUSTOMER_COLUMNS))},
-               coalesce(demographics.n, 1) * coalesce(locations.n, 1) AS copies
-        FROM {silver("customers")} {erp_join("demographics", "bdate, gen")} {erp_join("locations", "cntry")}"""
-    catalog = f"""
-        SELECT {", ".join(select_list(gold.PRODUCT_COLUMNS))}, count(*) AS copies
-        FROM (SELECT * FROM {silver("products")} WHERE prd_end_dt IS NULL)
-        LEFT JOIN {silver("categories")} ON {_key("cat_id")} = {_key("id")}
-        GROUP BY ALL"""
-    fact = f"""
-        SELECT {", ".join(select_list(gold.FACT_COLUMNS))}
-        FROM {silver("sales")}
-        LEFT JOIN {warehouse.catalog_name("gold", "dim_products")} ON {_key("sls_prd_key")} = {_key("product_number")}
-        LEFT JOIN {warehouse.catalog_name("gold", "dim_customers")} ON sls_cust_id = customer_id"""
-
-    views = {
-        "dim_customers": numbered_query(master, gold.CUSTOMER_KEY_ORDER, "customer_key", slice_bits),
-        "dim_products": numbered_query(catalog, gold.PRODUCT_KEY_ORDER, "product_key", slice_bits),
-        "fact_sales": fact,
-    }
-    for name, query in views.items():
-        warehouse.publish_view("gold", name, query)
-
-
-def numbered_query(query: str, order: Sequence[str], name: str, slice_bits: int = SLICE_BITS) -> str:
+    The views are stored in the warehouse in the place of the stored star, so later sessions find them too.
+    """
+    sales = warehouse.table("silver", "silver_sales").read()
+    queries = _customers_query(slice_bits), _products_query(slice_bits), _fact_query(sales)
+    tables = [warehouse.table("gold", name) for name in STAR_TABLES]
+    commit_together([(table, Version(view=query)) for table, query in zip(tables, queries, strict=True)])
+    publish_together(tables)
+
+
+def numbered_query(
+    query: str,
+    order: Sequence[str],
+    name: str,
+    slice_bits: int = SLICE_BITS,
+    slice_by: Sequence[str] = (),
+    slice_source: str | None = None,
+    sizes_source: str | None = None,
+) -> str:
     """SQL that gives each row of ``query`` ``copies`` times, after a column ``name`` that counts 1 to N by ``order``.
 
     A fixed number of sort keys, picked by hash, bound the slices, and a row finds its slice by binary search. Each
-    slice is numbered by its own task and shifted by the sizes of those before. Every bound is the key of some row, so
-    no slice before the last is empty and a slice's number is its place in the list of sizes.
+    slice is numbered by its own task and shifted by the sizes of those before.
+
+    So that ``query`` runs only once, slices can follow ``slice_by``, the first terms of ``order``. Their bounds can
+    then come from any cheaper ``slice_source`` with these terms, and their sizes from a ``sizes_source`` that has as
+    many ``copies`` of each value.
     """
-    sort_key = f"struct({', '.join(f'{term} AS term_{index}' for index, term in enumerate(order))})"
-    search = "SELECT *, (SELECT * FROM bounds) AS _bounds, 0 AS _slice FROM keyed"
-    for step in (2**bit for bit in reversed(range(slice_bits))):
-        narrowed = f"_slice + if(get(_bounds, _slice + {step - 1}) < _sort_key, {step}, 0)"
-        search = f"SELECT * EXCEPT (_slice), {narrowed} AS _slice FROM ({search})"
+
+    def key_of(terms: Sequence[str]) -> str:
+        return f"struct({', '.join(f'{term} AS term_{index}' for index, term in enumerate(terms))})"
+
+    def sliced(source: str) -> str:
+        search = f"SELECT *, {slice_key} AS _key, (SELECT * FROM bounds) AS _bounds, 0 AS _slice FROM ({source})"
+        for step in (2**bit for bit in reversed(range(slice_bits))):
+            narrowed = f"_slice + if(get(_bounds, _slice + {step - 1}) < _key, {step}, 0)"
+            search = f"SELECT * EXCEPT (_slice), {narrowed} AS _slice FROM ({search})"
+        return f"SELECT * EXCEPT (_key, _bounds) FROM ({search})"
+
+    slice_key = key_of(slice_by or order)
     return f"""
-        WITH keyed AS (SELECT *, {sort_key} AS _sort_key FROM ({query})),
-        bounds AS (
-            SELECT sort_array(collect_set(_sort_key))
-            FROM (SELECT _sort_key FROM keyed ORDER BY xxhash64(_sort_key), _sort_key LIMIT {2**slice_bits - 1})
+        WITH bounds AS (
+            SELECT sort_array(collect_set(_key)) FROM (
+                SELECT {slice_key} AS _key FROM ({slice_source or query})
+                ORDER BY xxhash64(_key), _key LIMIT {2**slice_bits - 1}
+            )
+        ),
+        sizes AS (
+            SELECT _slice, copies FROM ({sliced(sizes_source or query)})
+            UNION ALL SELECT explode(sequence(0, {2**slice_bits - 1})), 0
         ),
-        sliced AS (SELECT * EXCEPT (_bounds) FROM ({search})),
         offsets AS (
             SELECT aggregate(
                 sort_array(collect_list(struct(_slice, size))),
                 array(0L),
                 (totals, slice) -> array_append(totals, element_at(totals, -1) + slice.size)
             )
-            FROM (SELECT _slice, sum(copies) AS size FROM sliced GROUP BY _slice)
+            FROM (SELECT _slice, sum(copies) AS size FROM sizes GROUP BY _slice)
         ),
         placed AS (
-            SELECT * EXCEPT (_sort_key, _slice), (SELECT * FROM offsets)[_slice]
-                + sum(copies) OVER (PARTITION BY _slice ORDER BY _sort_key ROWS UNBOUNDED PRECEDING) AS _last
-            FROM sliced
+            SELECT * EXCEPT (_slice), (SELECT * FROM offsets)[_slice]
+                + sum(copies) OVER (PARTITION BY _slice ORDER BY {key_of(order)} ROWS UNBOUNDED PRECEDING) AS _last
+            FROM ({sliced(query)})
         ),
         runs AS (
             SELECT /*+ REPARTITION(_start) */ * EXCEPT (copies),
@@ -92,5 +104,56 @@ def numbered_query(query: str, order: Sequence[str], name: str, slice_bits: int
         FROM runs"""
 
 
-def _key(column: str) -> str:
-    return f"upper(rtrim({column}))"
+def _customers_query(slice_bits: int) -> str:
+    def merged(columns: Sequence[str], demographics: str, locations: str) -> str:
+        return f"""
+            SELECT {", ".join(columns)}, coalesce(demographics.n, 1) * coalesce(locations.n, 1) AS copies
+            FROM {_silver("customers")}
+            {_counted_join("demographics", "cid", demographics, "cst_key")}
+            {_counted_join("locations", "cid", locations, "cst_key")}"""
+
+    master, ids = merged(select_list(gold.CUSTOMER_COLUMNS), "bdate, gen,", "cntry,"), "cst_id AS customer_id"
+    narrow = f"SELECT {ids} FROM {_silver('customers')}", merged([ids], "", "")
+    return numbered_query(master, gold.CUSTOMER_KEY_ORDER, "customer_key", slice_bits, ["customer_id"], *narrow)
+
+
+def _products_query(slice_bits: int) -> str:
+    current = f"(SELECT * FROM {_silver('products')} WHERE prd_end_dt IS NULL)"
+    catalog = f"""
+        SELECT {", ".join(select_list(gold.PRODUCT_COLUMNS))}, count(*) AS copies
+        FROM {current} LEFT JOIN {_silver("categories")} ON {match_key_sql("cat_id")} = {match_key_sql("id")}
+        GROUP BY ALL"""
+    leading = "prd_start_dt AS start_date, prd_key AS product_number, prd_id AS product_id"
+    order, labels = gold.PRODUCT_KEY_ORDER, _counted_join("categories", "id", "", "cat_id")
+    narrow = f"SELECT {leading} FROM {current}", f"SELECT {leading}, coalesce(n, 1) AS copies FROM {current} {labels}"
+    return numbered_query(catalog, order, "product_key", slice_bits, order[:3], *narrow)
+
+
+def _fact_query(sales: DataFrame) -> str:
+    limit = HEAVY_SHARE * sales.count()
+
+    def salted_join(dimension: str, line_key: str, dimension_key: str) -> str:
+        counts = sales.groupBy(F.xxhash64(F.expr(line_key))).count()
+        heavy = ", ".join(f"{digest}L" for digest, _ in counts.where(F.col("count") > limit).collect()) or "NULL"
+        salts = f"explode(sequence(0, if(xxhash64({dimension_key}) IN ({heavy}), {SALTS - 1}, 0)))"
+        salt = f"pmod(hash(sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt), {SALTS})"
+        return f"""
+            LEFT JOIN (SELECT *, {salts} AS salt FROM {OWN_NAME}_gold.{dimension}) AS {dimension}
+            ON {line_key} = {dimension_key} AND if(xxhash64({line_key}) IN ({heavy}), {salt}, 0) = {dimension}.salt"""
+
+    joins = side_by_side(
+        sales.sparkSession,
+        partial(salted_join, "dim_products", match_key_sql("sls_prd_key"), match_key_sql("product_number")),
+        partial(salted_join, "dim_customers", "sls_cust_id", "customer_id"),
+    )
+    return f"SELECT {', '.join(select_list(gold.FACT_COLUMNS))} FROM {_silver('sales')} {''.join(joins)}"
+
+
+def _counted_join(name: str, key: str, columns: str, other_key: str) -> str:
+    """A left join to a silver table in which the rows that agree on ``key`` and ``columns`` are one, counted in n."""
+    counted = f"SELECT {match_key_sql(key)} AS matched, {columns} count(*) AS n FROM {_silver(name)} GROUP BY ALL"
+    return f"LEFT JOIN ({counted}) AS {name} ON {name}.matched = {match_key_sql(other_key)}"
+
+
+def _silver(name: str) -> str:
+    return f"{OWN_NAME}_silver.silver_{name}"

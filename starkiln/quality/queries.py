@@ -1,52 +1,54 @@
-"""The quality checks and reports as queries over a folder of extracts."""
+"""The quality checks and reports as queries over a folder of extracts.
+
+The seven single checks examine stored silver tables: those of the given ``warehouse``, or else freshly loaded ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkiln.jobs.silver import check_tables
 from starkiln.operators import profiling
-from starkiln.operators.checks import run_checks
 from starkiln.operators.shaping import union_all
 from starkiln.plans.derived import Derived
-from starkiln.plans.silver import RECIPES
 from starkiln.quality import integrity, master_data, sales
-from starkiln.quality.suite import silver_checks
+from starkiln.quality.suite import named_checks
 from starkiln.schemas import TEXT_KEYS
 from starkiln.sources.extracts import read_bronze, read_extract
 from starkiln.sources.warehouse import Warehouse
 
 
-def check_sales_row_parity(spark: SparkSession, folder: str) -> DataFrame:
+def check_sales_row_parity(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that cleaning neither drops nor adds order lines."""
-    return _single_check(spark, folder, "sales_row_parity")
+    return _single_check(spark, folder, warehouse, "sales_row_parity")
 
 
-def check_location_row_parity(spark: SparkSession, folder: str) -> DataFrame:
+def check_location_row_parity(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that cleaning neither drops nor adds location rows."""
-    return _single_check(spark, folder, "location_row_parity")
+    return _single_check(spark, folder, warehouse, "location_row_parity")
 
 
-def check_customer_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_customer_id_not_null(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that every silver customer has an id."""
-    return _single_check(spark, folder, "customer_id_not_null")
+    return _single_check(spark, folder, warehouse, "customer_id_not_null")
 
 
-def check_order_number_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_order_number_not_null(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that every silver order line has an order number."""
-    return _single_check(spark, folder, "order_number_not_null")
+    return _single_check(spark, folder, warehouse, "order_number_not_null")
 
 
-def check_marital_domain(spark: SparkSession, folder: str) -> DataFrame:
+def check_marital_domain(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that silver holds only the known marital statuses."""
-    return _single_check(spark, folder, "marital_domain")
+    return _single_check(spark, folder, warehouse, "marital_domain")
 
 
-def check_gender_domain(spark: SparkSession, folder: str) -> DataFrame:
+def check_gender_domain(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that silver holds only the known gender labels."""
-    return _single_check(spark, folder, "gender_domain")
+    return _single_check(spark, folder, warehouse, "gender_domain")
 
 
-def check_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def check_sales_reconciliation(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check that cleaning leaves the sales total as it was."""
-    return _single_check(spark, folder, "sales_reconciliation")
+    return _single_check(spark, folder, warehouse, "sales_reconciliation")
 
 
 def check_customer_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +150,7 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.estimate_cardinalities(read_bronze(spark, folder))
 
 
-def _single_check(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    (check,) = (check for check in silver_checks() if check.name == name)
-    table = check.actual.table
-    feed = RECIPES[table].feed
-    tables = {feed: read_extract(spark, folder, feed), table: Derived(spark, folder).silver(table)}
-    return run_checks(tables, [check]).drop("check_no", "reached")
+def _single_check(spark: SparkSession, folder: str, warehouse: Warehouse | None, name: str) -> DataFrame:
+    (check,) = named_checks([name])
+    warehouse = warehouse or Derived(spark, folder).store_silver(check.actual.table)
+    return check_tables(warehouse, read_bronze(spark, folder), only=[name]).drop("check_no", "reached")

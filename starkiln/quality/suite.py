@@ -1,11 +1,44 @@
-"""The checks that every silver load runs."""
+"""The checks that every silver load runs, and the gates that let them stop it."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import functions as F
 
 from starkiln.functions import codes
-from starkiln.operators.checks import Check, in_domain, not_null, row_parity, same_total
+from starkiln.functions.dates import is_impossible_date
+from starkiln.operators.checks import Check, Figure, in_domain, not_null, row_parity, same_total
+from starkiln.plans.silver import SALES_DATES
 
 CHECKED_TABLES = ("silver_customers", "silver_sales", "silver_locations")
 
 
+@dataclass(frozen=True)
+class Gates:
+    """What stops a load with a ``QualityError`` before gold is touched. By default nothing does.
+
+    ``required_checks`` names checks that the newly written silver tables must pass. ``strict_dates`` refuses order
+    lines with an impossible date before any silver table is replaced.
+    """
+
+    required_checks: Collection[str] = ()
+    strict_dates: bool = False
+
+
+def possible_dates() -> Check:
+    """No raw order line has a date such as 20230230."""
+    impossible = F.greatest(*[is_impossible_date(F.col(name)) for name in SALES_DATES])
+    return Check("impossible_date", Figure("crm_sales_details", F.count_if(impossible)))
+
+
+def named_checks(names: Collection[str]) -> list[Check]:
+    """Some of the ``silver_checks``. An unknown name is an error."""
+    checks = [check for check in silver_checks() if check.name in names]
+    if unknown := set(names) - {check.name for check in checks}:
+        raise ValueError(f"unknown checks: {', '.join(sorted(unknown))}")
+    return checks
+
+
 def silver_checks() -> list[Check]:
     """The checks in the order in which they are reported.
 

@@ -26,11 +26,6 @@ def _stamped(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(LOAD_STAMP, _TIMESTAMP)])
 
 
-def with_file_name(schema: StructType) -> StructType:
-    """A schema after a first column for the file that each row came from."""
-    return StructType([StructField("file_name", _TEXT), *schema.fields])
-
-
 # The six feeds in load order: CRM, then ERP.
 BRONZE = {
     "crm_customer_info": _table(
@@ -109,18 +104,6 @@ SILVER = {
     "silver_categories": _stamped(BRONZE["erp_product_categories"]),
 }
 
-FACT_SALES = _table(
-    order_number=_TEXT,
-    product_key=_BIGINT,
-    customer_key=_BIGINT,
-    order_date=_DATE,
-    shipping_date=_DATE,
-    due_date=_DATE,
-    sales_amount=_BIGINT,
-    quantity=_INT,
-    sls_price=_BIGINT,
-)
-
 REJECTS = _table(file_name=_TEXT, raw_line=_TEXT, reason=_TEXT, column_name=_TEXT, file_refused=BooleanType())
 
 # Follow-up deliveries of three CRM feeds.

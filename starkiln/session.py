@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.openCostInBytes": "512k",
+    # A monthly table has a few hundred folders at most, which are listed sooner than a job for it could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load is many short queries; these three cut the time to plan and compile each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

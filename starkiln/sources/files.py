@@ -27,12 +27,11 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._entries(pattern)]
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._path) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest matching name, without fetching the others."""
-        entries = self._entries(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         if not self.exists():
@@ -60,6 +59,3 @@ class Location:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
-
-    def _entries(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []

@@ -1,30 +1,44 @@
 """Stored tables that a failed write cannot damage.
 
 Overwriting plain Parquet deletes the old rows before the new ones exist. Here every write goes to a new folder
-instead. Only when it is complete does a small version file name the folders that now make up the table, and the
+instead. Only when it is complete does an entry in its ledger name the folders that now make up the table, and the
 table's view in the Spark catalog is pointed at them. Nothing is ever deleted, so running readers are undisturbed.
 """
 
-import json
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
+from starkiln.sources.ledger import Ledger, Version
 from starkiln.sources.scratch import at_scope_exit, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
+# The fact's keys are valid only beside the dimensions of the same build, so these gold tables share one ledger.
+STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
+
+# The tables that every writer lays out by month, and their date columns.
+MONTHLY_TABLES = {
+    ("silver", "silver_sales"): "sls_order_dt",
+    ("gold", "fact_sales"): "order_date",
+    ("gold", "monthly_product_sales"): "order_month",
+}
+
+# Stands for the warehouse's name in the text of a stored view.
+OWN_NAME = "{warehouse}"
+
 BUCKETS_SETTING = "spark.starkiln.buckets"
 DEFAULT_BUCKETS = 8
 
@@ -35,11 +49,13 @@ class Layout:
 
     name: str
     value: Column
+    month_sql: str | None = None
 
     @classmethod
     def by_month(cls, day: str) -> "Layout":
-        """One partition per calendar month of a date column, and one for unknown dates."""
-        return cls(f"month_of_{day}", F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))
+        """One partition per calendar month of a date column, as yyyyMM, and partition 0 for unknown dates."""
+        month = f"coalesce(year({day}) * 100 + month({day}), 0)"
+        return cls(f"month_of_{day}", F.expr(month), month)
 
     @classmethod
     def by_hash(cls, spark: SparkSession, name: str, key: Column) -> "Layout":
@@ -48,16 +64,6 @@ class Layout:
         return cls(f"{name}_bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
-@dataclass(frozen=True)
-class Version:
-    """The folders that hold a set of rows, and notes that are stored in the same step as the rows."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: Sequence[str] = ()
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-
 class Warehouse:
     """The tables below one root folder. Layer ``silver`` of warehouse ``shop`` is catalog schema ``shop_silver``."""
 
@@ -77,7 +83,8 @@ class Warehouse:
         return warehouse
 
     def table(self, layer: str, name: str, layout: Layout | None = None) -> "Table":
-        return Table(self, layer, name, layout)
+        day = MONTHLY_TABLES.get((layer, name))
+        return Table(self, layer, name, Layout.by_month(day) if day else layout)
 
     def store(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables of a layer at the same time."""
@@ -101,16 +108,17 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.declare(layer, name)} AS {query}")
 
     def tables(self) -> list["Table"]:
-        """All stored tables."""
+        """All stored tables and views, each after those that it may read."""
         root = Location(self.spark, self.root)
-        found = [self.table(layer, name) for layer in LAYERS for name in (root / layer).names()]
+        names = {layer: (root / layer).names("[!_]*") for layer in LAYERS}
+        names["gold"] = list(dict.fromkeys([*STAR_TABLES, *names["gold"]]))
+        found = [self.table(layer, name) for layer in LAYERS for name in names[layer]]
         return [table for table in found if table.exists()]
 
     def attach(self) -> None:
-        """Enter the stored tables that this session's catalog lacks; needed only where no metastore keeps them."""
+        """Bring this session's catalog up to date with what is stored; needed only where no metastore keeps it."""
         for table in self.tables():
-            if not self.spark.catalog.tableExists(self.catalog_name(table.layer, table.name)):
-                table.publish()
+            table.publish()
 
 
 class Table:
@@ -120,19 +128,23 @@ class Table:
         self.warehouse, self.layer, self.name, self.layout = warehouse, layer, name, layout
         self.spark = warehouse.spark
         self.path = f"{warehouse.root}/{layer}/{name}"
-        self._versions = Location(self.spark, f"{self.path}/_versions")
+        owner = f"{warehouse.root}/gold/_star" if layer == "gold" and name in STAR_TABLES else self.path
+        self.ledger = Ledger(Location(self.spark, f"{owner}/_versions"))
 
-    def version(self, number: int | None = None) -> Version:
-        """The given or else the current version; version 0 stands for a table that was never written."""
-        name = self._versions.last_name("*.json") if number is None else _version_file(number)
-        return Version(**json.loads((self._versions / name).read_text())) if name else Version()
+    def version(self, entry: int | None = None) -> Version:
+        """The current version, or that in a given ledger entry; version 0 is a table that was never written."""
+        return self.ledger.read(entry).get(self.name, Version())
 
     def exists(self) -> bool:
-        return self.version().schema is not None
+        version = self.version()
+        return bool(version.schema or version.view)
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows as they are now, whatever is written later. ``partitions`` skips the folders of other partitions."""
         version = version or self.version()
+        if version.view:
+            self.warehouse.attach()
+            return self.warehouse.by_name(self.layer, self.name)
         if version.schema is None:
             raise FileNotFoundError(f"{self.layer} table {self.name} has not been loaded in {self.warehouse.root}")
         schema = StructType.fromJson(version.schema)
@@ -153,61 +165,69 @@ class Table:
         self.publish()
 
     def create(self, schema: StructType) -> "Table":
-        """Make sure that the table exists, without rows if it is new, and that the catalog shows it."""
-        if not self.exists():
-            self.commit(Version(schema=schema.toNullable().jsonValue()))
+        """Make sure that the table exists with these columns, among others, and that the catalog shows it."""
+        wanted = Version(schema=schema.toNullable().jsonValue())
+        if (stored := self.version().schema) != _widened(stored, wanted.schema):
+            self.commit(wanted, replacing=())
         self.publish()
         return self
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders. Rows and notes stay as they are."""
-        folders = Counter(self._partition(folder) for folder in self.version().folders)
-        if self.layout is None and folders[None] > 1:
-            self.replace(self.read().hint("rebalance"))
-        elif scattered := {partition for partition, count in folders.items() if count > 1}:
-            self.rewrite(scattered, self.read(scattered))
-
     def annotate(self, **notes: Any) -> None:
         """Store notes without changing any rows, even before the first are written."""
         self.commit(Version(schema=self.version().schema), replacing=(), **notes)
 
-    def draft(self, rows: DataFrame) -> Version:
-        """Write rows to a new folder, which readers do not see until it is committed."""
-        folder = uuid4().hex
+    def draft(self, rows: DataFrame, written: Observation | None = None) -> Version:
+        """Write rows to a new folder, which readers do not see until it is committed. ``written`` gets ``n_rows``."""
+        folder, placed = uuid4().hex, rows
         target = Location(self.spark, f"{self.path}/{folder}")
-        if self.layout is None:
-            rows.write.parquet(target.path)
-            folders = [folder]
-        else:
+        if self.layout:
             # Rebalancing gathers a partition's rows into few files, yet gives a large partition several tasks.
             placed = rows.withColumn(self.layout.name, self.layout.value).hint("rebalance", self.layout.name)
-            placed.write.partitionBy(self.layout.name).parquet(target.path)
-            folders = [f"{folder}/{name}" for name in target.names(f"{self.layout.name}=*")]
+        if written:
+            placed = placed.observe(written, F.count("*").alias("n_rows"))
+        placed.write.parquet(target.path, partitionBy=self.layout and self.layout.name)
+        folders = [f"{folder}/{name}" for name in target.names(f"{self.layout.name}=*")] if self.layout else [folder]
         return Version(schema=rows.schema.toNullable().jsonValue(), folders=folders)
 
+    def gather(self, folders: Sequence[str], version: Version) -> Version:
+        """A draft with the rows of some folders in few files."""
+        rows = self.read(version=replace(version, folders=folders))
+        return self.draft(rows if self.layout else rows.hint("rebalance"))
+
     def commit(self, draft: Version, replacing: Collection[str] | None = None, **notes: Any) -> None:
-        """Put a draft in the place of some partitions, or of all. Earlier notes stay unless set again."""
+        """Put a draft in the place of some partitions, or of all."""
+        self.ledger.append({self.name: self.next_version(draft, replacing, **notes)})
+
+    def next_version(self, draft: Version, replacing: Collection[str] | None = None, **notes: Any) -> Version:
+        """What ``commit`` would store. Earlier notes stay unless set again, and kept rows keep their columns."""
         current = self.version()
-        kept = [folder for folder in current.folders if not self._may_hold(folder, replacing)]
-        version = Version(current.number + 1, draft.schema, [*kept, *draft.folders], {**current.notes, **notes})
-        pending = self._versions / f"{uuid4().hex}.pending"
-        pending.write_text(json.dumps(asdict(version)))
-        pending.move_to(self._versions / _version_file(version.number))
+        if current.view and replacing is not None:
+            raise ValueError(f"{self.name} is a view, whose rows cannot be changed")
+        folders = [*(folder for folder in current.folders if not self._may_hold(folder, replacing)), *draft.folders]
+        schema = draft.schema if replacing is None else _widened(current.schema, draft.schema)
+        return Version(current.number + 1, schema, folders, {**current.notes, **notes}, draft.view, current.changes + 1)
 
     def publish(self) -> None:
-        """Point the table's catalog view at its current folders, which an external table lists as partitions."""
-        version = self.version()
-        columns = StructType.fromJson(version.schema).toDDL()
-        files = self.warehouse.declare(self.layer, f"{self.name}_files_{crc32(columns.encode()):08x}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _folder STRING) "
-            f"USING parquet PARTITIONED BY (_folder) LOCATION {self.path!r}"
-        )
-        if added := [f"PARTITION (_folder = {name!r}) LOCATION {f'{self.path}/{name}'!r}" for name in version.folders]:
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
-        current = ", ".join(repr(name) for name in version.folders or [""])
-        query = f"SELECT * EXCEPT (_folder) FROM {files} WHERE _folder IN ({current})"
-        self.warehouse.publish_view(self.layer, self.name, query)
+        """Point the table's catalog view at its current folders, which an external table lists as partitions.
+
+        A monthly table reads one month for a filter on one day. For ranges it has a second view, ``<name>_by_month``,
+        with the month as a further column.
+        """
+        version, publish = self.version(), partial(self.warehouse.publish_view, self.layer)
+        if version.view:
+            publish(self.name, version.view.replace(OWN_NAME, self.warehouse.name))
+            return
+        current, columns = ", ".join(map(repr, version.folders or [""])), "* EXCEPT (_month, _folder)"
+        with self._registered(version) as files:
+            source = f"{files} WHERE _folder IN ({current})"
+            if self.layout and self.layout.month_sql:
+                publish(f"{self.name}_by_month", f"SELECT {columns}, _month AS {self.layout.name} FROM {source}")
+                source += f" AND _month = {self.layout.month_sql}"
+            publish(self.name, self.shown(f"SELECT {columns} FROM {source}"))
+
+    def shown(self, stored: str) -> str:
+        """The query of the table's view, given one for its stored rows."""
+        return stored
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in; the layout bounds their number."""
@@ -215,7 +235,7 @@ class Table:
 
     def changed_partitions(self, earlier: Version, later: Version) -> set[str] | None:
         """The partitions written between two versions, or None if any of them may have been."""
-        changed = {self._partition(folder) for folder in set(earlier.folders) ^ set(later.folders)}
+        changed = {self.partition_of(folder) for folder in set(earlier.folders) ^ set(later.folders)}
         return None if None in changed else changed
 
     def unused_folders(self) -> list[str]:
@@ -223,7 +243,8 @@ class Table:
         used = {folder.partition("/")[0] for folder in self.version().folders}
         return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names("[!_]*") if name not in used]
 
-    def _partition(self, folder: str) -> str | None:
+    def partition_of(self, folder: str) -> str | None:
+        """The partition that a folder holds, or None if it was written without this layout."""
         name, _, value = folder.rpartition("/")[2].partition("=")
         return value if self.layout and name == self.layout.name else None
 
@@ -231,9 +252,51 @@ class Table:
         """A folder written without this layout may hold rows of any partition."""
         if partitions is None:
             return True
-        partition = self._partition(folder)
+        partition = self.partition_of(folder)
         return bool(partitions) if partition is None else partition in partitions
 
-
-def _version_file(number: int) -> str:
-    return f"{number:012d}.json"
+    @contextmanager
+    def _registered(self, version: Version) -> Iterator[str]:
+        """The external table, with the version's new folders added. Afterwards it forgets the unused ones."""
+        sql, columns = self.spark.sql, StructType.fromJson(version.schema).toDDL()
+        files = self.warehouse.declare(self.layer, f"{self.name}_files_{crc32(columns.encode()):08x}")
+        if self.spark.catalog.tableExists(files):
+            known = {unquote(spec.partition("/_folder=")[2]) for (spec,) in sql(f"SHOW PARTITIONS {files}").collect()}
+        else:
+            known = set()
+            sql(
+                f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _month INT, _folder STRING) "
+                f"USING parquet PARTITIONED BY (_month, _folder) LOCATION {self.path!r}"
+            )
+
+        def spec(folder: str) -> str:
+            month = self.partition_of(folder) if self.layout and self.layout.month_sql else 0
+            return f"PARTITION (_month = {month}, _folder = {folder!r})"
+
+        if added := [f"{spec(name)} LOCATION {f'{self.path}/{name}'!r}" for name in set(version.folders) - known]:
+            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
+        yield files
+        if unused := known - set(version.folders):
+            sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(map(spec, unused))}")
+
+
+def commit_together(drafts: Sequence[tuple[Table, Version]], **notes: Any) -> None:
+    """Replace tables that share a ledger in one act."""
+    drafts[0][0].ledger.append({table.name: table.next_version(draft, **notes) for table, draft in drafts})
+
+
+def publish_together(tables: Sequence[Table]) -> None:
+    """Publish tables of which the last refers to the others. It is withdrawn meanwhile, so it never meets others."""
+    last = tables[-1]
+    last.spark.sql(f"DROP VIEW IF EXISTS {last.warehouse.declare(last.layer, last.name)}_by_month")
+    last.spark.sql(f"DROP VIEW IF EXISTS {last.warehouse.declare(last.layer, last.name)}")
+    side_by_side(last.spark, *[table.publish for table in tables[:-1]])
+    last.publish()
+
+
+def _widened(stored: dict | None, new: dict | None) -> dict | None:
+    """A stored schema followed by the columns that only the new one has."""
+    if not stored or not new:
+        return new
+    names = {each["name"] for each in stored["fields"]}
+    return stored | {"fields": stored["fields"] + [each for each in new["fields"] if each["name"] not in names]}

@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkiln import schemas
-from starkiln.functions.text import match_key
+from starkiln.functions.text import match_key_sql
 from starkiln.incremental.products import add_versions, history_rows, history_table
-from starkiln.operators.joins import distinct_keys, with_keys
+from starkiln.operators.joins import distinct_keys
 from starkiln.operators.shaping import drop_null_keys, union_all
-from starkiln.operators.upserts import replace_keys
 from starkiln.plans import gold, silver
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import local_rows
+from starkiln.sources.keyed_table import KeyedTable
 from starkiln.sources.scratch import stage
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Warehouse
 from starkiln.streaming.sink import AVAILABLE_NOW, Batch, Trigger, start_sink
 
 
-def latest_customers_table(warehouse: Warehouse, name: str = "latest_customers") -> Table:
+def latest_customers_table(warehouse: Warehouse, name: str = "latest_customers") -> KeyedTable:
     """Each customer's cleaned latest record, with the ``raw`` one, on whose values later ties are decided."""
-    return warehouse.table("silver", name, Layout.by_hash(warehouse.spark, "id", F.col("cst_id")))
+    return KeyedTable(warehouse, "silver", name, "cst_id")
 
 
 def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Upsert raw customer records into ``latest_customers_table``. A late record never displaces a newer one."""
     table = latest_customers_table(warehouse).create(_latest(raw).schema)
-    return start_sink(raw, warehouse, "customers", lambda batch: _upsert_latest(batch, table, batch.rows), trigger)
+
+    def apply(batch: Batch) -> None:
+        _upsert_latest(batch, table, batch.rows)
+
+    return start_sink(raw, warehouse, "customers", apply, trigger, [table])
 
 
 def keep_product_history(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -39,12 +43,12 @@ def keep_product_history(warehouse: Warehouse, raw: DataFrame, trigger: Trigger
         if batch.is_new_to(table):
             add_versions(table, batch.rows, **batch.receipt)
 
-    return start_sink(raw, warehouse, "product_versions", apply, trigger)
+    return start_sink(raw, warehouse, "product_versions", apply, trigger, [table])
 
 
-def master_table(warehouse: Warehouse) -> Table:
+def master_table(warehouse: Warehouse) -> KeyedTable:
     """The customer master as ``keep_customer_master`` maintains it."""
-    return warehouse.table("gold", "customer_master", Layout.by_hash(warehouse.spark, "id", F.col("customer_id")))
+    return KeyedTable(warehouse, "gold", "customer_master", "customer_id")
 
 
 def keep_customer_master(
@@ -58,14 +62,19 @@ def keep_customer_master(
     """Keep ``master_table`` current from three raw streams. ``load_date`` defaults to the day of each batch.
 
     A stream-to-stream join could not take back an unmatched row when its match arrives. So what has arrived is
-    stored, and every batch rebuilds the master rows of just the customers whose id or number it mentions.
+    stored: the CRM's records by id, and by number both the ERP's rows and the ids that have had the number. Every
+    batch looks up and rebuilds just the customers whose id or number it mentions.
     """
-    spark, number = warehouse.spark, match_key("cid")
+    spark = warehouse.spark
     feeds = {"crm_customer_info": customers, "erp_customer_data": demographics, "erp_customer_location": locations}
-    nobody = gold.customer_master(*[local_rows(spark, [], schemas.BRONZE[feed]) for feed in feeds])
-    master = master_table(warehouse).create(nobody.schema)
+    nothing = [local_rows(spark, [], schemas.BRONZE[feed]) for feed in feeds]
+    master = master_table(warehouse).create(gold.customer_master(*nothing).schema)
     crm = latest_customers_table(warehouse, "master_crm_records").create(_latest(customers).schema)
-    erp = warehouse.table("silver", "master_erp_records", Layout.by_hash(spark, "number", number))
+    numbers = KeyedTable(warehouse, "silver", "master_numbers", match_key_sql("cid"))
+    numbers.create(union_all([_holders(nothing[0]), *nothing[1:]]).schema)
+
+    def filed_under(rows: DataFrame) -> DataFrame:
+        return numbers.rows_of(distinct_keys(rows, numbers.key))
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(master):
@@ -75,35 +84,37 @@ def keep_customer_master(
             return batch.rows.where(F.col("feed") == feed).select(*schemas.BRONZE[feed].names)
 
         new_crm = arrived("crm_customer_info")
-        new_erp = union_all(
-            [
-                silver.clean_demographics(arrived("erp_customer_data"), load_date or date.today()),
-                silver.clean_locations(arrived("erp_customer_location")),
-            ]
-        )
-        ids, numbers, *_ = side_by_side(
+        births = silver.clean_demographics(arrived("erp_customer_data"), load_date or date.today())
+        new_erp = drop_null_keys(union_all([births, silver.clean_locations(arrived("erp_customer_location"))]), "cid")
+
+        def file_by_number() -> None:
+            holders = _holders(new_crm)
+            new_holders = holders.join(filed_under(holders), holders.columns, "left_anti")
+            batch.append(numbers, union_all([new_holders, new_erp]))
+
+        ids, *_ = side_by_side(
             spark,
-            lambda: distinct_keys(new_crm, F.col("cst_id")),
-            lambda: distinct_keys(new_erp, number),
+            lambda: distinct_keys(union_all([new_crm, filed_under(new_erp)]), crm.key),
             lambda: _upsert_latest(batch, crm, new_crm),
-            lambda: batch.append(erp, drop_null_keys(new_erp, "cid")),
+            file_by_number,
         )
-        known = crm.read().drop("raw")
-        mentioned = with_keys(known, F.col("cst_id"), ids).union(with_keys(known, match_key("cst_key"), numbers))
-        affected = stage(mentioned.distinct())
-        matches = erp.read(erp.partitions_of(affected.withColumnRenamed("cst_key", "cid")))
+        affected = stage(crm.rows_of(ids).drop("raw"))
+        matches = stage(filed_under(_holders(affected)))
         # Cleaning gives every demographics row a gender and every location row a country.
         rebuilt = gold.customer_master(affected, drop_null_keys(matches, "gen"), drop_null_keys(matches, "cntry"))
-        changed = affected.withColumnRenamed("cst_id", "customer_id")
-        replace_keys(master, F.col("customer_id"), changed, lambda _: rebuilt, **batch.receipt)
+        master.upsert(affected.withColumnRenamed("cst_id", "customer_id"), lambda _: rebuilt, **batch.receipt)
 
     merged = union_all(stream.withColumn("feed", F.lit(feed)) for feed, stream in feeds.items())
-    return start_sink(merged, warehouse, "customer_master", apply, trigger)
+    return start_sink(merged, warehouse, "customer_master", apply, trigger, [crm, numbers, master])
+
+
+def _holders(records: DataFrame) -> DataFrame:
+    return drop_null_keys(records, "cst_key", "cst_id").selectExpr("cst_key AS cid", "cst_id").distinct()
 
 
-def _upsert_latest(batch: Batch, table: Table, raw: DataFrame) -> None:
+def _upsert_latest(batch: Batch, table: KeyedTable, raw: DataFrame) -> None:
     if batch.is_new_to(table):
-        replace_keys(table, F.col("cst_id"), raw, lambda old: _latest(raw, old.select("raw.*")), **batch.receipt)
+        table.upsert(raw, lambda old: _latest(raw, old.select("raw.*")), **batch.receipt)
 
 
 def _latest(*raw: DataFrame) -> DataFrame:

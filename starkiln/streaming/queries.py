@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.incremental.products import history_table
+from starkiln.incremental.sales import sales_table
 from starkiln.plans.derived import Derived
 from starkiln.schemas import LOAD_STAMP
 from starkiln.session import side_by_side
@@ -19,7 +20,8 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     files = Replay.of_files(read_extract(spark, folder, "feed_lines"), "crm_sales_details")
     run_replay(partial(sales.ingest_files, warehouse), files)
-    return warehouse.table("silver", "streamed_sales").read().drop(LOAD_STAMP)
+    stored = sales_table(warehouse).read()
+    return stored.select("file_name", *stored.drop("file_name", LOAD_STAMP).columns)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +46,7 @@ def stream_dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned order lines of a stream, without the lines that were delivered again."""
     warehouse = Warehouse.scratch(spark)
     run_replay(partial(sales.drop_redeliveries, warehouse), _replay(spark, folder, "crm_sales_details"))
-    return sales.distinct_sales_table(warehouse).read().drop("raw")
+    return sales_table(warehouse).read().drop(LOAD_STAMP)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

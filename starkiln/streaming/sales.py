@@ -6,82 +6,79 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starkiln import schemas
 from starkiln.functions.dates import month_start
 from starkiln.functions.measures import total
-from starkiln.operators.joins import lookup
+from starkiln.incremental.sales import fact_table, refresh_fact, sales_table
 from starkiln.operators.shaping import audit_stamp, project_rename
-from starkiln.operators.sizing import is_small
 from starkiln.plans import gold
 from starkiln.plans.silver import clean_sales
 from starkiln.session import settings, side_by_side
 from starkiln.sources.csv_feed import MAX_ERRORS, check_lines
 from starkiln.sources.scratch import stage
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Table, Warehouse
 from starkiln.streaming.sink import AVAILABLE_NOW, Batch, Trigger, start_sink
 
 _FEED = schemas.BRONZE["crm_sales_details"]
 
+# State on disk, of which each batch checkpoints only its own changes.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def ingest_files(
     warehouse: Warehouse, lines: DataFrame, max_errors: int = MAX_ERRORS, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append arriving CSV files (``stream_lines``) to ``streamed_sales`` in bronze, in silver and in quarantine."""
-    bronze = warehouse.table("bronze", "streamed_sales").create(schemas.with_file_name(_FEED))
-    silver = warehouse.table("silver", "streamed_sales").create(schemas.with_file_name(schemas.SILVER["silver_sales"]))
+    """Append arriving CSV files (``stream_lines``) to the bronze and silver sales, which gain a column ``file_name``.
+
+    Bad lines go to ``quarantine.streamed_sales``. ``refresh_fact`` or a gold load carries the others into the star.
+    """
+    tables = _sales_tables(warehouse, StructField("file_name", StringType()))
     quarantine = warehouse.table("quarantine", "streamed_sales").create(schemas.REJECTS)
 
     def apply(batch: Batch) -> None:
         checked = check_lines(batch.rows, _FEED, max_errors)
-        accepted = checked.accepted("file_name")
         side_by_side(
             warehouse.spark,
-            partial(batch.append, bronze, accepted),
-            partial(batch.append, silver, audit_stamp(clean_sales(accepted), datetime.now())),
+            partial(_append_lines, batch, *tables, checked.accepted("file_name")),
             partial(batch.append, quarantine, checked.rejects()),
         )
 
-    return start_sink(lines, warehouse, "sales_files", apply, trigger)
+    return start_sink(lines, warehouse, "sales_files", apply, trigger, [*tables, quarantine])
 
 
 def append_facts(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Clean raw lines, look up their keys in the stored dimensions and append them to ``gold.fact_sales``."""
-    fact = warehouse.table("gold", "fact_sales").create(schemas.FACT_SALES)
-
-    def apply(batch: Batch) -> None:
-        dimensions = [warehouse.table("gold", name).read() for name in ("dim_customers", "dim_products")]
-        batch.append(fact, gold.fact_sales(batch.rows, *dimensions))
+    """Append raw lines to the bronze and silver sales, and from there, under the stored dimensions, to the fact.
 
-    return start_sink(clean_sales(raw), warehouse, "facts", apply, trigger)
+    The fact knows which silver lines it shows, so no crash, refresh or gold load can lose or double one.
+    """
+    tables = _sales_tables(warehouse)
+    refresh_fact(warehouse)
 
+    def apply(batch: Batch) -> None:
+        _append_lines(batch, *tables, batch.rows)
+        refresh_fact(warehouse)
 
-def distinct_sales_table(warehouse: Warehouse) -> Table:
-    """Cleaned lines, each with the ``raw`` line by which its copies are recognized."""
-    return warehouse.table("silver", "distinct_sales", Layout.by_month("sls_order_dt"))
+    return start_sink(raw.select(*_FEED.names), warehouse, "facts", apply, trigger, [*tables, fact_table(warehouse)])
 
 
 def drop_redeliveries(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-    """Append to ``distinct_sales_table`` the raw lines that it has never had, however long ago a copy came.
-
-    Copies share their order month, so a batch is compared only with the stored months that it touches.
-    """
-
-    def cleaned(packed: DataFrame) -> DataFrame:
-        return clean_sales(packed.select("raw.*", "raw"))
+    """Append to the bronze and silver sales the raw lines that this stream has never had, however long ago."""
+    tables = _sales_tables(warehouse)
 
     def apply(batch: Batch) -> None:
-        arrived = stage(batch.rows.distinct().select(F.struct("*").alias("raw")))
-        seen = table.read(table.partitions_of(cleaned(arrived))).select("raw")
-        if is_small(arrived):
-            # A broadcast filter keeps the stored lines out of the shuffle below.
-            seen = lookup(seen, arrived, "raw", "left_semi")
-        batch.append(table, cleaned(arrived.join(seen, "raw", "left_anti")))
+        # Staging also runs a repeated batch, which the state needs even if the tables have had it.
+        _append_lines(batch, *tables, stage(batch.rows))
 
-    lines = raw.select(*_FEED.names)
-    table = distinct_sales_table(warehouse).create(cleaned(lines.select(F.struct("*").alias("raw"))).schema)
-    return start_sink(lines, warehouse, "distinct_sales", apply, trigger)
+    unseen = raw.select(*_FEED.names).dropDuplicates()
+    with settings(raw.sparkSession, _DISK_STATE):
+        return start_sink(unseen, warehouse, "distinct_sales", apply, trigger, tables)
 
 
 def total_daily_sales(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
@@ -123,4 +120,16 @@ def monitor_quality(warehouse: Warehouse, raw: DataFrame, trigger: Trigger = AVA
     table = warehouse.table("audit", "sales_quality").create(report.schema)
     # The state is one row per month, and each shuffle partition would keep and checkpoint a store of its own.
     with settings(warehouse.spark, {"spark.sql.shuffle.partitions": "4"}):
-        return start_sink(report, warehouse, "quality", lambda batch: table.replace(batch.rows), trigger, "complete")
+        return start_sink(
+            report, warehouse, "quality", lambda batch: table.replace(batch.rows), trigger, output_mode="complete"
+        )
+
+
+def _sales_tables(warehouse: Warehouse, *further: StructField) -> tuple[Table, Table]:
+    bronze = warehouse.table("bronze", "crm_sales_details").create(StructType([*_FEED, *further]))
+    return bronze, sales_table(warehouse).create(StructType([*schemas.SILVER["silver_sales"], *further]))
+
+
+def _append_lines(batch: Batch, bronze: Table, silver: Table, raw: DataFrame) -> None:
+    cleaned = audit_stamp(clean_sales(raw), datetime.now())
+    side_by_side(bronze.spark, partial(batch.append, bronze, raw), partial(batch.append, silver, cleaned))

@@ -1,11 +1,12 @@
 """Apply each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starkiln.sources.compaction import compact
 from starkiln.sources.scratch import scratch_scope
 from starkiln.sources.warehouse import Table, Warehouse
 
@@ -47,14 +48,20 @@ def start_sink(
     name: str,
     apply: Callable[[Batch], None],
     trigger: Trigger,
+    growing: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that hands its batches to ``apply``, from where the last one of this name stopped."""
+    """Start a stream that hands its batches to ``apply``, from where the last one of this name stopped.
+
+    The ``growing`` tables are those that it appends to. They are compacted whenever they have too many folders.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             apply(Batch(name, query_id, number, rows))
+        for table in growing:
+            compact(table)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

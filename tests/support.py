@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starkiln import schemas
 from starkiln.operators.sizing import ROWS_PER_KEY_SETTING
 from starkiln.sources.extracts import local_rows
+from starkiln.sources.ledger import Version
+from starkiln.sources.warehouse import Table
 from starkiln.specs import spec_sql
 
 EXTRACTS = {**schemas.BRONZE, **schemas.DELIVERIES, "feed_lines": schemas.LINE_ARCHIVE}
@@ -28,6 +31,8 @@ AS_IF_LARGE = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -76,6 +81,13 @@ def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
             assert close or one == other, f"{found.slice(index, 1).to_pylist()} != {wanted.slice(index, 1).to_pylist()}"
 
 
+def rows_written_since(table: Table, earlier: Version) -> int:
+    """The number of rows in the files that a table has gained."""
+    version = table.version()
+    gained = [folder for folder in version.folders if folder not in earlier.folders]
+    return Table.read(table, version=replace(version, folders=gained)).count()
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest task of the last stage produces."""
     sizes = Counter(rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())

@@ -2,22 +2,30 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from starkiln import schemas
 from starkiln.__main__ import main
+from starkiln.catalog import QUERIES
 from starkiln.incremental import products
 from starkiln.incremental.customers import merge_customers
-from starkiln.incremental.sales import merge_orders
+from starkiln.incremental.sales import fact_table, mart_table, merge_orders, refresh_fact, refresh_mart, sales_table
 from starkiln.jobs import bronze, gold, silver
 from starkiln.jobs.build import build_from_files, build_from_tables, inventory
 from starkiln.jobs.run import LoadError, Run, audit_table
+from starkiln.operators.checks import QualityError
 from starkiln.plans import gold as gold_plans
+from starkiln.plans.views import publish_views
+from starkiln.quality.suite import Gates
+from starkiln.sources.compaction import compact
 from starkiln.sources.extracts import LOAD_TIME, NEXT_LOAD_TIME, read_bronze
-from starkiln.sources.warehouse import Warehouse
-from tests.support import assert_same_table, bag, expected, feed
+from starkiln.sources.warehouse import STAR_TABLES, Table, Warehouse
+from starkiln.streaming.replay import Replay, run_replay
+from starkiln.streaming.sales import append_facts, ingest_files
+from tests.support import assert_same_table, bag, expected, feed, rows_written_since, write_extracts
 
 FILES = {
     "crm_customer_info": ["2,C2, Bo ,Orm,m,,2024-01-01", "1,C1,Al,Old,S,F,2023-01-01", "1,C1,Al,New,S,F,2024-01-01"],
@@ -37,6 +45,24 @@ def source(tmp_path):
     return tmp_path
 
 
+def buyers(star):
+    return {tuple(row) for row in gold_plans.star_join(*star).select("order_number", "last_name").collect()}
+
+
+def star_by_name(warehouse):
+    return [warehouse.by_name("gold", name) for name in ("fact_sales", "dim_customers", "dim_products")]
+
+
+def add_first_customer(source):
+    """Renumbers all others."""
+    (source / "crm_customer_info" / "second.csv").write_text("header\n0,C0,Cy,First,S,F,2024-01-01")
+
+
+def planned_folders(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return plan.selectedPartitions().partitionCount()
+
+
 def test_building_twice_gives_the_same_star_and_two_audit_trails(source, warehouse):
     first_order = (date(2024, 1, 5), None, date(2024, 1, 12), 10, 2, 0)
     second_order = (date(2024, 1, 6), date(2024, 1, 7), date(2024, 1, 13), 9, 1, 9)
@@ -57,6 +83,8 @@ def test_building_twice_gives_the_same_star_and_two_audit_trails(source, warehou
     )
     assert bag(orphans.select("order_number", "country")) == bag([("O2", "Germany")])
     assert bag(audit_table(warehouse).read().groupBy("run_id").count().select("count")) == bag([(15,), (15,)])
+    assert audit_table(warehouse).version().notes["last_run"] == {"run_id": run.run_id, "seconds": run.seconds}
+    assert run.seconds > run.steps().agg(F.max("seconds")).first()[0]
 
 
 def test_merged_deliveries_reach_the_star_until_the_next_full_load(spark, source, warehouse):
@@ -91,6 +119,7 @@ def test_a_strict_load_stops_at_the_refused_feed_and_keeps_later_tables(source,
         bronze.load_feeds(run, manifest, max_errors=0, strict=True)
     assert [rows.count() for rows in silver.stored_bronze(warehouse).values()] == [4, 3, 2, 3, 1, 1]
     assert bag(run.steps().select("step", "status")) == bag([(1, "ok"), (2, "ok"), (3, "failed")])
+    assert bronze.line_accounts(warehouse).where("n_lines != n_rows + n_bad + n_withheld").isEmpty()
 
 
 def test_a_missing_path_fails_but_an_empty_folder_empties_the_table(source, warehouse):
@@ -127,7 +156,7 @@ def test_a_build_resumes_where_it_failed_and_never_shows_half_a_star(spark, awkw
     with monkeypatch.context() as patch, pytest.raises(LoadError, match="step 9, fact_sales"):
         patch.setattr(gold_plans, "fact_sales", lambda *_: unreadable)
         build_from_tables(feeds, warehouse, resume=True)
-    assert not any(warehouse.table("gold", name).exists() for name in gold.STAR_TABLES)
+    assert not any(warehouse.table("gold", name).exists() for name in STAR_TABLES)
 
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
     build_from_tables(feeds, reopened, resume=True)
@@ -142,6 +171,110 @@ def test_a_build_resumes_where_it_failed_and_never_shows_half_a_star(spark, awkw
         build_from_tables(feeds, reopened, resume=True)
 
 
+@pytest.mark.parametrize("failing", STAR_TABLES)
+def test_a_failed_commit_of_a_second_build_leaves_the_old_star_whole(source, warehouse, monkeypatch, failing):
+    next_version = Table.next_version
+
+    def fail_on_one(table, *arguments, **notes):
+        if table.name == failing:
+            raise OSError("power cut")
+        return next_version(table, *arguments, **notes)
+
+    build_from_files(str(source), warehouse, LOAD_TIME)
+    add_first_customer(source)
+    with monkeypatch.context() as patch, pytest.raises(LoadError, match="power cut"):
+        patch.setattr(Table, "next_version", fail_on_one)
+        build_from_files(str(source), warehouse, LOAD_TIME)
+    for n_customers in (3, 4):
+        for star in (gold.stored_star(warehouse), star_by_name(warehouse)):
+            assert buyers(star) == {("O1", "Orm"), ("O2", "New")} and star[1].count() == n_customers
+        if n_customers == 3:
+            build_from_files(str(source), warehouse, resume=True)
+
+
+def test_views_outlast_the_session_until_the_next_gold_load(spark, source, warehouse):
+    def customers_seen_by(session):
+        later = Warehouse(spark, warehouse.root, f"{warehouse.name}_{session}")
+        later.attach()
+        assert buyers(star_by_name(later)) == {("O1", "Orm"), ("O2", "New")}
+        return later.by_name("gold", "dim_customers").count(), gold.stored_star(later)[1].count()
+
+    def add_customer(number):
+        merge_customers(warehouse, feed(spark, "crm_customer_next", [(number, *"CABSF", None)]), NEXT_LOAD_TIME)
+
+    build_from_files(str(source), warehouse, LOAD_TIME)
+    publish_views(warehouse)
+    add_customer(0)
+    assert customers_seen_by("second") == (4, 4)
+    with Run.start(warehouse) as run:
+        gold.load_star(run)
+    add_customer(-1)
+    assert customers_seen_by("third") == (4, 4)
+
+
+def test_a_merge_into_a_built_warehouse_touches_one_month_and_sql_reads_one(spark, source, warehouse):
+    (source / "crm_sales_details" / "second.csv").write_text("header\nO3,P1,1,20240301,0,0,1,1,1\nO4,P1,1,0,0,0,1,1,1")
+    build_from_files(str(source), warehouse, LOAD_TIME)
+    refresh_mart(warehouse)
+    before = {each: each.version() for each in (sales_table(warehouse), fact_table(warehouse), mart_table(warehouse))}
+    merge_orders(warehouse, feed(spark, "crm_sales_changes", [("O3", "P1", 1, 20240302, 0, 0, 4, 1, 4)]), LOAD_TIME)
+    refresh_fact(warehouse)
+    refresh_mart(warehouse)
+    assert [table.changed_partitions(version, table.version()) for table, version in before.items()] == [{"202403"}] * 3
+
+    one_day = warehouse.by_name("gold", "fact_sales").where("order_date = DATE '2024-03-02'")
+    from_february = warehouse.by_name("gold", "fact_sales_by_month").where("month_of_order_date >= 202402")
+    assert [(planned_folders(rows), rows.count()) for rows in (one_day, from_february)] == [(1, 1), (1, 1)]
+    assert planned_folders(warehouse.by_name("gold", "fact_sales")) == 3
+
+
+def test_streamed_orders_are_in_the_fact_exactly_once(spark, source, warehouse):
+    def streamed():
+        return bag(warehouse.by_name("gold", "fact_sales").where("order_number > 'O2'").select("order_number"))
+
+    build_from_files(str(source), warehouse, LOAD_TIME)
+    built = fact_table(warehouse).version()
+    line = feed(spark, "crm_sales_details", [("O3", "P1", 1, 20240107, 0, 0, 4, 1, 4)])
+    run_replay(partial(append_facts, warehouse), Replay.of_rows(line), deliveries=1)
+    assert streamed() == bag([("O3",)])
+    compact(sales_table(warehouse), max_folders=1)
+    file = feed(spark, "feed_lines", [("crm_sales_details", "late.csv", 2, "O4,P1,1,20240108,0,0,1,1,1")])
+    run_replay(partial(ingest_files, warehouse), Replay.of_files(file, "crm_sales_details"), deliveries=1)
+    refresh_fact(warehouse)
+    assert streamed() == bag([("O3",), ("O4",)]) and rows_written_since(fact_table(warehouse), built) == 2
+
+    merge_orders(warehouse, line, NEXT_LOAD_TIME)
+    assert silver.check_tables(warehouse, silver.stored_bronze(warehouse), only=["sales_row_parity"]).first().passed
+    with Run.start(warehouse) as run:
+        gold.load_star(run)
+    assert streamed() == bag([("O3",), ("O4",)])
+
+
+def test_a_closed_gate_keeps_the_published_star(source, warehouse):
+    def sizes():
+        return [warehouse.by_name(*name).count() for name in (("silver", "silver_sales"), ("gold", "fact_sales"))]
+
+    build_from_files(str(source), warehouse, gates=Gates(["sales_row_parity"], strict_dates=True))
+    (source / "crm_sales_details" / "second.csv").write_text("h\nO3,P1,1,,20230230,0,1,1,1\nO4,P1,1,-2023011,,,1,1,1")
+    with pytest.raises(QualityError, match="impossible_date failed on crm_sales_details: expected 0, found 2"):
+        build_from_files(str(source), warehouse, gates=Gates(strict_dates=True))
+    assert sizes() == [2, 3]
+    with pytest.raises(QualityError) as stop:
+        build_from_files(str(source), warehouse, resume=True, gates=Gates(["gender_domain", "sales_reconciliation"]))
+    assert (stop.value.check_name, stop.value.expected, stop.value.actual) == ("sales_reconciliation", 11, 21)
+    assert sizes() == [4, 3]
+    with pytest.raises(ValueError, match="unknown checks: misspelt"):
+        build_from_files(str(source), warehouse, resume=True, gates=Gates(["misspelt"]))
+
+
+def test_any_file_name_comes_back_unchanged(spark, tmp_path):
+    names = ["продажи_за_январь_центральный_филиал.csv", "n" * 1000, "я, " * 1000]
+    lines = [("crm_sales_details", name, *line) for name in names for line in enumerate(FILES["crm_sales_details"], 1)]
+    folder = write_extracts(tmp_path, {"feed_lines": lines})
+    for query in ("bronze_rejects", "stream_sales_ingest"):
+        assert bag(QUERIES[query](spark, folder).select("file_name")) == bag(zip(names))
+
+
 def test_the_command_line_layer_by_layer(spark, source, warehouse, capsys):
     def run(command, *options):
         status = main([command, "--warehouse", warehouse.root, "--name", warehouse.name, *options])
@@ -155,6 +288,7 @@ def test_the_command_line_layer_by_layer(spark, source, warehouse, capsys):
     assert run("check")[0] == 0
     status, output = run("check", "--require")
     assert status == 1 and "sales_reconciliation failed on silver_sales: expected 9, found 19" in output
+    assert run("load-silver", "--strict-dates", "--require", "sales_reconciliation")[0] == 1
     assert run("publish-views")[0] == 0
     statement = f"SELECT sum(sales_amount) FROM {warehouse.name}_gold.fact_sales"
     assert run("sql", statement, "--output", f"{source}/sum")[0] == 0

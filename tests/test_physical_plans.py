@@ -11,7 +11,7 @@ from starkiln.plans import gold
 from starkiln.plans.derived import Derived
 from starkiln.quality.sales import rule_violations
 from starkiln.session import settings
-from tests.support import data_folder
+from tests.support import data_folder, largest_task_share, write_extracts
 
 
 @pytest.fixture
@@ -76,6 +76,18 @@ def test_adaptive_execution_can_split_heavy_keys_in_both_joins_of_the_fact_view(
     assert len(re.findall(r"Join\(skew=true\) \[[^\]]*sls_", plan(fact))) == 2
 
 
+def test_the_fact_view_spreads_a_heavy_customer_and_joins_the_wide_rows_once(spark, tmp_path):
+    lines = [(f"O{n}", f"P{n % 97}", n if n % 3 else 0, 20240101, 0, 0, 1, 1, 1) for n in range(3000)]
+    tables = {"crm_sales_details": lines, "crm_customer_info": [(0, *"CABSF", None)]}
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        fact = QUERIES["publish_view"](spark, write_extracts(tmp_path, tables))
+        assert fact.where("customer_key = 1").count() == 1000 and largest_task_share(fact) < 0.2
+        scans = re.findall(r"FileScan parquet (\S+)", plan(fact))
+    assert len(scans) <= 13
+    assert [sum(column in scan for scan in scans) for column in ("sls_ord_num", "cntry", "bdate", "prd_nm")] == [1] * 4
+
+
 def test_reports_read_only_the_columns_that_they_use(spark, derived):
     assert sales_scans(QUERIES["rolling_active_customers"](spark, derived.folder)) == ["sls_cust_id,sls_order_dt"]
 
@@ -105,9 +117,9 @@ def test_rules_do_not_repeat_the_cleaning(derived):
 def test_no_step_uses_one_partition_a_nested_loop_or_python(spark, derived, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet
 
-    def record(writer, path):
+    def record(writer, path, **options):
         plans.append(plan(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     plans.append(plan(QUERIES[name](spark, derived.folder)))

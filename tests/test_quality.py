@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starkiln.catalog import QUERIES
 from starkiln.operators.checks import QualityError, raise_first_failure, run_checks
+from starkiln.plans.derived import Derived
 from starkiln.plans.silver import RECIPES, silver_rows
 from starkiln.quality import queries
 from starkiln.quality.suite import CHECKED_TABLES, silver_checks
@@ -72,3 +74,29 @@ def test_text_beyond_the_declared_width_is_named(spark, tmp_path):
     rows = [(width, "K", "é" * width, 1, "M", None, None) for width in (50, 51)]
     conformed = schema_conform(spark, write_extracts(tmp_path, {"crm_product_info": rows}))
     assert bag(conformed.select("prd_id", "too_wide")) == bag([(50, None), (51, "prd_nm")])
+
+
+@pytest.mark.parametrize(
+    ("check", "table", "damage"),
+    [
+        ("sales_row_parity", "silver_sales", {}),
+        ("location_row_parity", "silver_locations", {}),
+        ("customer_id_not_null", "silver_customers", {"cst_id": "bigint(NULL)"}),
+        ("order_number_not_null", "silver_sales", {"sls_ord_num": "string(NULL)"}),
+        ("marital_domain", "silver_customers", {"cst_marital_status": "'S'"}),
+        ("gender_domain", "silver_customers", {"cst_gndr": "'F'"}),
+        ("sales_reconciliation", "silver_sales", {}),
+    ],
+)
+def test_each_single_check_reports_damage_to_stored_silver(spark, tmp_path, check, table, damage):
+    sound = {
+        "crm_sales_details": [("O1", "P1", 1, 0, 0, 0, 4, 1, 4)],
+        "crm_customer_info": [(1, *"CABSF", None)],
+        "erp_customer_location": [("C", "DE")],
+    }
+    folder = write_extracts(tmp_path, sound)
+    warehouse = Derived(spark, folder).store_silver(table)
+    assert QUERIES[f"check_{check}"](spark, folder, warehouse).first().passed
+    stored = warehouse.table("silver", table)
+    stored.append(stored.read().withColumns({name: F.expr(value) for name, value in damage.items()}))
+    assert not QUERIES[f"check_{check}"](spark, folder, warehouse).first().passed

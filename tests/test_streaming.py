@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starkiln.catalog import QUERIES
+from starkiln.schemas import LOAD_STAMP
 from starkiln.sources.extracts import read_extract
 from starkiln.sources.warehouse import Table
 from starkiln.streaming import master_data, queries, sales
 from starkiln.streaming.replay import Replay, run_replay
 from starkiln.streaming.sink import Batch
-from tests.support import EXTRACTS, assert_same_table, bag, expected, feed
+from tests.support import EXTRACTS, assert_same_table, bag, expected, feed, rows_written_since
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
@@ -49,7 +50,7 @@ def test_delivering_everything_again_adds_no_line(spark, either_route, awkward_f
     for _ in range(2):
         lines.write.mode("append").parquet(f"{warehouse.root}/inbox")
         sales.drop_redeliveries(warehouse, stream.parquet(f"{warehouse.root}/inbox")).awaitTermination()
-    stored = sales.distinct_sales_table(warehouse).read().drop("raw")
+    stored = warehouse.by_name("silver", "silver_sales").drop(LOAD_STAMP)
     assert_same_table(stored, expected(awkward_folder, "stream_dedup_sales"))
 
 
@@ -74,6 +75,22 @@ def test_the_master_takes_back_rows_as_matches_and_new_numbers_arrive(spark, war
     assert after("crm_customer_info", record("C1", 2021)) == {("C2", None, "Female"): 1}
 
 
+def test_a_batch_writes_only_the_customers_that_it_changes(spark, warehouse, tmp_path):
+    def written_for(ids, year):
+        before = table.version()
+        records = [(number, f"C{number}", "A", "B", "S", "F", date(year, 1, 1)) for number in ids]
+        feed(spark, "crm_customer_info", records).write.mode("append").parquet(str(tmp_path))
+        stream = spark.readStream.schema(EXTRACTS["crm_customer_info"]).parquet(str(tmp_path))
+        master_data.keep_latest_customers(warehouse, stream).awaitTermination()
+        return rows_written_since(table, before)
+
+    table = master_data.latest_customers_table(warehouse)
+    assert written_for(range(5000), 2020) == 5000
+    assert written_for(range(50), 2020) == written_for(range(50), 2019) == 0
+    assert written_for(range(4975, 5025), 2021) == 50
+    assert table.read().count() == 5025
+
+
 def test_a_table_refuses_batches_from_a_new_checkpoint(spark, awkward_folder, warehouse):
     replay = Replay.of_rows(read_extract(spark, awkward_folder, "crm_customer_info"))
     run_replay(partial(master_data.keep_latest_customers, warehouse), replay, deliveries=1)

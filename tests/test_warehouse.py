@@ -4,10 +4,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from starkiln.operators.joins import distinct_keys
 from starkiln.session import side_by_side
+from starkiln.sources.compaction import compact
+from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
+from starkiln.sources.keyed_table import KeyedTable
+from starkiln.sources.ledger import Ledger, Version
 from starkiln.sources.scratch import scratch_path, scratch_scope, stage
 from starkiln.sources.warehouse import Layout, Warehouse
+from tests.support import bag, rows_written_since
 
 
 def ids(rows):
@@ -71,12 +77,57 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse, by_tens, partitioned,
     table = by_tens if partitioned else warehouse.table("silver", "numbers")
     for start in (0, 4, 8):
         table.append(spark.range(start, start + 4), last=start)
-    table.compact()
+    compact(table, max_folders=1)
     assert_holds(table, range(12))
     assert (len(table.version().folders), table.version().notes) == (folders, {"last": 8})
     assert len(table.unused_folders()) == 4 - folders
 
 
+def test_many_appends_keep_few_folders_and_leave_the_large_one_alone(spark, warehouse):
+    table = warehouse.table("silver", "numbers")
+    table.replace(spark.range(50_000))
+    (large,) = table.version().folders
+    for number in range(50_000, 50_008):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        compact(table, max_folders=3)
+        assert len(table.version().folders) <= 3 and table.version().folders[0] == large
+    assert_holds(table, range(50_008))
+    (files,) = spark.sql(f"SHOW TABLES IN {warehouse.name}_silver LIKE 'numbers_files_*'").collect()
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.name}_silver.{files.tableName}").count() <= 3
+
+
+def test_a_ledger_finds_its_last_entry_whatever_their_number(spark, tmp_path):
+    writer = Ledger(Location(spark, str(tmp_path)))
+    for number in range(1, 20):
+        writer.append({"table": Version(number)})
+        assert Ledger(writer.folder).read()["table"].number == number
+
+
+def test_a_keyed_table_writes_only_the_keys_that_change(spark, warehouse, either_route):
+    def rows(*pairs):
+        return local_rows(spark, pairs, "name string, value int")
+
+    def upsert(names, *pairs):
+        before = table.version()
+        table.upsert(rows(*[(name, 0) for name in names]), lambda _: rows(*pairs))
+        return rows_written_since(table, before)
+
+    table = KeyedTable(warehouse, "silver", "pairs", "upper(name)")
+    untouched = [(str(number), number) for number in range(5000)]
+    table.replace(rows(*untouched, ("a", 1), ("A", 1), ("b", 2), (None, 3), ("d", 4)))
+    assert upsert("abz", ("A", 1), ("a", 1), ("b", 2)) == 0
+    assert upsert(["a", "b", None, "d"], ("b", 2), ("b", 2), (None, 5), ("d", 4)) == 4
+    assert upsert("be", ("b", 6), ("e", 7)) == 2
+    for max_folders in (9, 2, 1):
+        compact(table, max_folders)
+        wanted = bag([*untouched, ("b", 6), (None, 5), ("d", 4), ("e", 7)])
+        assert bag(table.read()) == bag(warehouse.by_name("silver", "pairs")) == wanted
+    assert rows_written_since(table, Version()) == 5004
+    some = table.rows_of(distinct_keys(rows(("B", 0), (None, 0), ("a", 0)), table.key))
+    assert bag(some) == bag([("b", 6), (None, 5)])
+    assert "In(_digest" in some._jdf.queryExecution().executedPlan().toString()
+
+
 def test_another_session_finds_the_tables_without_a_metastore(spark, warehouse):
     warehouse.table("gold", "numbers").replace(spark.range(2))
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
