@@ -1,42 +1,66 @@
-"""Categories for products that the ERP lookup misses, from the words of their names."""
+"""Categories for products that the ERP lookup misses, by naive Bayes over the words of their names.
 
+The model is a table of word counts per category, which the products are joined to, so it can have any number of words.
+"""
+
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import date_literal
+from starkiln.functions.measures import or_zero
+from starkiln.operators.joins import lookup
+from starkiln.sources.scratch import stage
 
-# The model holds one number per category and word, for at most this many words.
-VOCABULARY_SIZE = 1 << 16
+# Every category is credited with this many uses of every known word.
+SMOOTHING = 0.1
 
 
 def suggest_categories(products: DataFrame, cutoff: date) -> DataFrame:
     """Learn from categorized products that started before the cut-off, and suggest a category for all others."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"\p{L}{2,}"), 0)
-    described = products.withColumn("words", F.array_append(words, F.concat_ws(":", F.lit("line"), "product_line")))
+    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    line = F.concat_ws(":", F.lit("line"), "product_line")
+    described = products.withColumn("words", F.array_append(F.array_distinct(words), line))
     is_example = (F.col("category").isNotNull() & (F.col("start_date") < date_literal(cutoff))).eqNullSafe(True)
     examples, cases = described.where(is_example), described.where(~is_example)
     shown = ("product_key", "product_name", "category")
-    if examples.isEmpty():
+    # One row per label of the ERP's category lookup.
+    categories = sorted(examples.groupBy("category").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    if not categories:
         return cases.selectExpr(*shown, "string(NULL) AS suggested_category", "double(NULL) AS confidence")
 
-    indexer, vocabulary, model = (
-        Pipeline(
-            stages=[
-                StringIndexer(inputCol="category", outputCol="label"),
-                CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE),
-                NaiveBayes(smoothing=0.1),
-            ]
-        )
-        .fit(examples)
-        .stages
+    vocabulary = _word_lifts(examples)
+    smoothed = SMOOTHING * vocabulary.count()
+
+    def log_odds(category: str, n_products: int, n_uses: int) -> Column:
+        as_if_unused = or_zero("n_known") * math.log(SMOOTHING / (n_uses + smoothed))
+        return math.log(n_products) + as_if_unused + or_zero(F.col("lifts")[category])
+
+    scored = cases.join(_evidence(cases, vocabulary), "product_key", "left")
+    scored = scored.select(*shown, F.array(*[log_odds(*each) for each in categories]).alias("scores"))
+    best, names = F.array_max("scores"), F.lit([name for name, _, _ in categories])
+    odds = F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))
+    suggested = names[F.array_position("scores", best) - 1].alias("suggested_category")
+    return scored.select(*shown, suggested, (1 / odds).alias("confidence"))
+
+
+def _word_lifts(examples: DataFrame) -> DataFrame:
+    """For each word, by how much it raises the log odds of the categories that have used it."""
+    counts = examples.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
+    lift = F.struct("category", F.log1p(F.col("count") / SMOOTHING).alias("lift"))
+    return stage(counts.groupBy("word").agg(F.collect_list(lift).alias("lifts")))
+
+
+def _evidence(cases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each product with known words, their number and their summed lifts by category."""
+    known = lookup(cases.select("product_key", F.explode("words").alias("word")), vocabulary, "word", "inner")
+    lifts = F.map_from_entries(F.collect_list(F.struct("category", "lift"))).alias("lifts")
+    return (
+        known.select("product_key", F.posexplode("lifts").alias("position", "entry"))
+        .groupBy("product_key", "entry.category")
+        .agg(F.sum("entry.lift").alias("lift"), F.count_if(F.col("position") == 0).alias("n_known"))
+        .groupBy("product_key")
+        .agg(lifts, F.sum("n_known").alias("n_known"))
     )
-    namer = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=indexer.labels)
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    suggested = namer.transform(model.transform(vocabulary.transform(cases)))
-    return suggested.select(*shown, "suggested_category", confidence)

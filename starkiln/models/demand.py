@@ -12,11 +12,15 @@ from starkiln.functions.measures import total
 from starkiln.operators.shaping import drop_null_keys, one_row_each
 from starkiln.sources.scratch import stage
 
-# Trend and season are fitted to this many months before the cut-off.
-CURVE_MONTHS = 48
-
-# Each month further back counts this much less toward a market's share of all demand.
+# Each month further back counts this much less toward a market's share of all demand, and toward trend and season.
 MEMORY = 0.93
+CURVE_MEMORY = 0.98
+
+# What is assumed before any evidence, relative to the level of demand: the usual size of a month's noise, of a
+# year's growth and of a seasonal swing.
+_USUAL_NOISE, _USUAL_GROWTH, _USUAL_SWING = 0.1, 0.3, 0.3
+
+_FITTING_STEPS = 200
 
 
 def forecast(star: DataFrame, cutoff: date, horizon: int = 6) -> DataFrame:
@@ -34,7 +38,7 @@ def forecast(star: DataFrame, cutoff: date, horizon: int = 6) -> DataFrame:
         .groupBy("country", "category", months_ahead)
         .agg(total(quantity).alias("quantity"))
     )
-    pooled = dict(monthly.where(ahead.between(-CURVE_MONTHS, -1)).groupBy(ahead).agg(F.sum(quantity)).collect())
+    pooled = dict(monthly.where(ahead < 0).groupBy(ahead).agg(F.sum(quantity)).collect())
     curve = seasonal_trend(pooled, horizon)
     all_recent = max(sum(units * MEMORY**-month for month, units in pooled.items()), 1.0)
 
@@ -57,18 +61,29 @@ def forecast(star: DataFrame, cutoff: date, horizon: int = 6) -> DataFrame:
 def seasonal_trend(history: Mapping[int, int], horizon: int) -> list[float]:
     """Continue a monthly series, given for months -1, -2 and so on, as a straight line times a yearly season.
 
-    Under two years of history cannot tell trend from season, and give the recent mean.
+    All months count, by their age and by how far trade had begun, so that a stray early date does not turn the empty
+    months after it into growth. Trend and season shrink toward a flat line as far as noise could explain them.
     """
     months = np.arange(min(history, default=-1), 0)
     units = np.array([max(history.get(month, 0), 0) for month in months], dtype=float)
-    if len(months) < 24:
-        return [float(units[-6:].mean())] * horizon
-    # Twelve-month means are free of the season.
-    year = np.full(12, 1 / 12)
-    line = np.polynomial.Polynomial.fit(np.convolve(months, year, "valid"), np.convolve(units, year, "valid"), 1)
-    expected = []
-    for month in range(horizon):
-        same_month = (months - month) % 12 == 0
-        season = units[same_month].sum() / np.maximum(line(months[same_month]), 1).sum()
-        expected.append(float(max(line(month), 0) * season))
-    return expected
+    if not units.any():
+        return [0.0] * horizon
+    recency = CURVE_MEMORY**-months
+    usual = np.average(units, weights=units)
+    begun = np.minimum(units.cumsum() / usual, 1) ** 2
+    weights, demand, calendar = recency * begun, units / usual, months % 12
+    middle = np.average(months, weights=weights)
+    terms = np.column_stack([np.ones(len(months)), (months - middle) / 12])
+
+    season, noise = np.ones(12), _USUAL_NOISE**2
+    spare_months = max(begun.sum() - len(season) - 1, 0)
+    for _ in range(_FITTING_STEPS):
+        seasonal = terms * season[calendar, None]
+        caution = np.diag([0, noise / _USUAL_GROWTH**2])
+        level, growth = np.linalg.solve(seasonal.T * weights @ seasonal + caution, seasonal.T * weights @ demand)
+        line, pull = terms @ [level, growth], noise / _USUAL_SWING**2
+        seen, expected = (np.bincount(calendar, weights * line * each, 12) for each in (demand, line))
+        season = (seen + pull) / (expected + pull)
+        noise = (weights @ (demand - line * season[calendar]) ** 2 + _USUAL_NOISE**2) / (spare_months + 1)
+    ahead = np.arange(horizon)
+    return (usual * (level + growth * (ahead - middle) / 12).clip(0) * season[ahead % 12].clip(0)).tolist()

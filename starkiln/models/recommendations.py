@@ -20,10 +20,15 @@ from starkiln.sources.scratch import stage
 # This share of every purchase is credited to all tastes alike, which keeps thin evidence from ruling products out.
 SMOOTHING = 0.1
 
+# Fitting has converged once passes gain less and less, and under this much log likelihood per purchase.
+TOLERANCE = 0.03
+
 _PLACES_PER_RUN = 10_000
 
 
-def recommend(sales: DataFrame, cutoff: date, top: int = 10, tastes: int = 12, iterations: int = 5) -> DataFrame:
+def recommend(
+    sales: DataFrame, cutoff: date, top: int = 10, tastes: int = 12, tolerance: float = TOLERANCE
+) -> DataFrame:
     """For every buyer, the ``top`` products not bought before the cut-off that are likeliest under their taste."""
     purchases = stage(
         drop_null_keys(sales, "sls_cust_id", "sls_prd_key")
@@ -34,9 +39,11 @@ def recommend(sales: DataFrame, cutoff: date, top: int = 10, tastes: int = 12, i
     names = [f"taste_{number}" for number in range(tastes)]
     drawn = [f"double(pmod(xxhash64(customer_id), {tastes}) = {number}) AS {name}" for number, name in enumerate(names)]
     products = _product_chances(purchases.selectExpr("product_number", *drawn), names)
-    for _ in range(max(iterations, 1)):
+    fits = []
+    while not _converged(fits, tolerance):
         buyers = _buyer_tastes(lookup(purchases, products, "product_number", "inner"), names)
         products = _product_chances(lookup(purchases, buyers, "customer_id", "inner"), names)
+        fits.append(buyers.agg(F.sum("fit") / F.sum("n_bought")).first()[0] or 0.0)
 
     strongest = F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1
     scores = products.select("product_number", F.posexplode(F.array(*names)).alias("taste", "score"))
@@ -65,6 +72,11 @@ def best_unbought(buyers: DataFrame, scores: DataFrame, purchases: DataFrame, to
     return unbought.select("customer_id", rank, "product_number", "score").where(F.col("rec_rank") <= top)
 
 
+def _converged(fits: list[float], tolerance: float) -> bool:
+    """A random start gains little at first too, but then more with every pass."""
+    return len(fits) > 2 and fits[-1] - fits[-2] <= min(tolerance, max(fits[-2] - fits[-3], 0))
+
+
 def _product_chances(weighted: DataFrame, names: list[str]) -> DataFrame:
     """From purchases shared out among the tastes, each product's probability under each taste."""
     shared = F.count("*") * (SMOOTHING / len(names))
@@ -74,10 +86,12 @@ def _product_chances(weighted: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _buyer_tastes(bought: DataFrame, names: list[str]) -> DataFrame:
-    """From the probabilities of their purchases, how each buyer divides among the tastes."""
+    """From the probabilities of their purchases, how each buyer divides among the tastes, and how well these fit."""
     logs = bought.groupBy("customer_id").agg(
         F.count("*").alias("n_bought"), *[F.expr(f"sum(ln({name})) AS {name}") for name in names]
     )
-    greatest, overall = f"array_max(array({', '.join(names)}))", " + ".join(names)
-    odds = logs.selectExpr("customer_id", "n_bought", *[f"exp({name} - {greatest}) AS {name}" for name in names])
-    return stage(odds.selectExpr("customer_id", "n_bought", *[f"{name} / ({overall}) AS {name}" for name in names]))
+    buyer, overall = ("customer_id", "n_bought"), " + ".join(names)
+    greatest = f"array_max(array({', '.join(names)}))"
+    odds = logs.selectExpr(*buyer, f"{greatest} AS best", *[f"exp({name} - {greatest}) AS {name}" for name in names])
+    shares = [f"{name} / ({overall}) AS {name}" for name in names]
+    return stage(odds.selectExpr(*buyer, f"best + ln({overall}) AS fit", *shares))

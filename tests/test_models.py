@@ -102,6 +102,18 @@ def test_the_forecast_continues_trend_and_season_from_earlier_rows_alone(spark):
     assert found == pytest.approx(wanted, rel=0.03)
 
 
+@pytest.mark.parametrize("stray", [-14, -42, -600, -12_000])
+def test_one_stray_old_line_hardly_moves_a_flat_forecast(stray):
+    flat = dict.fromkeys(range(-12, 0), 1000)
+    assert demand.seasonal_trend({**flat, stray: 1}, 6) == pytest.approx([1000] * 6, rel=0.02)
+
+
+def test_markets_share_all_demand_however_long_their_history(spark):
+    rows = [(country, "A", date(2014 + n // 12, n % 12 + 1, 9), 500) for n in range(120) for country in "XY"]
+    star = local_rows(spark, rows, "country string, category string, order_date date, quantity int")
+    assert [row[4] for row in demand.forecast(star, date(2024, 1, 1), 1).collect()] == pytest.approx([500, 500])
+
+
 def test_late_shipment_risk_beats_the_promised_days_alone(spark, folder):
     result = queries.late_shipment_risk(spark, folder)
     facts = f"""
@@ -136,6 +148,17 @@ def test_category_suggestions_are_mostly_right_for_new_products(spark, folder):
     assert (tested.suggested_category == tested.category).mean() >= 0.85
 
 
+def test_every_word_of_a_huge_catalogue_counts(spark):
+    products = spark.range(400_000).selectExpr(
+        "id AS product_key",
+        "concat('Model ', id DIV 2) AS product_name",
+        "'Road' AS product_line",
+        "string(id DIV 2 % 7) AS category",
+        "make_date(2023 + int(id % 2), 1, 1) AS start_date",
+    )
+    assert suggest_categories(products, date(2024, 1, 1)).where("suggested_category = category").count() == 200_000
+
+
 @pytest.mark.parametrize(("examples", "suggestion"), [([], (None, None)), ([(2, None, None, "", date.min)], ("", 1.0))])
 def test_suggestions_from_no_example_or_a_single_one(spark, examples, suggestion):
     columns = "product_key bigint, product_name string, product_line string, category string, start_date date"
