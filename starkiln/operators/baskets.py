@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from starkiln.operators.joins import lookup
 from starkiln.operators.shaping import union_all
 from starkiln.operators.similarity import member_pairs
 from starkiln.session import side_by_side
-from starkiln.sources.extracts import local_rows
 from starkiln.sources.scratch import stage
 
 # Baskets up to this size are paired directly, which bounds the work per input row. Larger ones are only probed.
@@ -51,7 +49,8 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_share: float) -> DataF
     """Every set of two or more ``items`` that at least ``min_baskets`` and ``min_share`` of all baskets contain.
 
     Baskets are first reduced to their frequent items. There are at most (mean basket size / ``min_share``) of
-    those, which bounds every basket that FP-growth sees, however large it was.
+    those, which bounds every basket however large it was. Sets then grow by one item a pass, and only frequent ones
+    grow further. Each pass is an aggregate and a join, which spill to disk, and equal baskets travel as one row.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
@@ -59,20 +58,22 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_share: float) -> DataF
     n_baskets = items.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * n_baskets), 1)
     reduced = lookup(items, _frequent_items(items, needed), "item", "left_semi")
-    baskets = reduced.groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
-    baskets = stage(baskets.select("items"))
-    n_mined = baskets.count()
-    if n_mined < needed:
-        found = local_rows(items.sparkSession, [], f"{baskets.schema.toDDL()}, freq bigint")
-    else:
-        # FP-growth takes a share and uses the next whole count; half a basket less lands on ``needed``.
-        tasks = items.sparkSession.sparkContext.defaultParallelism
-        found = FPGrowth(minSupport=(needed - 0.5) / n_mined, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("n_baskets"),
-        (F.col("freq") / n_baskets).alias("support"),
-    )
+    baskets = reduced.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    growing = _extended(baskets.select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("n_baskets")))
+    found, together = [], F.sum("n_baskets").alias("n_baskets")
+    while not found or not found[-1].isEmpty():
+        if found:
+            growing = lookup(growing, found[-1].select("items"), "items", "left_semi")
+        growing = _extended(stage(growing.where(F.size("rest") > 0).groupBy("items", "rest").agg(together)))
+        found.append(stage(growing.groupBy("items").agg(together).where(F.col("n_baskets") >= needed)))
+    return union_all(found).withColumn("support", F.col("n_baskets") / n_baskets)
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Each set of ``items`` with each one of the ``rest`` of its basket added, and what comes after that one."""
+    each_item = sets.select("*", F.posexplode("rest").alias("position", "item"))
+    later = F.slice("rest", F.col("position") + 2, F.size("rest"))
+    return each_item.select(F.array_append("items", F.col("item")).alias("items"), later.alias("rest"), "n_baskets")
 
 
 def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
