@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starkiln.catalog import QUERIES
 from starkiln.operators.sizing import ROWS_PER_KEY_SETTING
-from starkiln.plans import gold
+from starkiln.plans import gold, views
 from starkiln.plans.derived import Derived
 from starkiln.quality.sales import rule_violations
 from starkiln.session import settings
@@ -61,7 +61,9 @@ def test_dimensions_are_broadcast_only_while_small_and_keys_split_only_when_heav
         assert ["_left_piece" in keys for keys in join_keys] == [split, split]
 
 
-def test_adaptive_execution_can_split_heavy_keys_in_both_joins_of_the_fact_view(spark):
+def test_adaptive_execution_can_split_heavy_keys_in_both_joins_of_the_fact_view(spark, monkeypatch):
+    # As if the keys had grown heavy only after the views were published.
+    monkeypatch.setattr(views, "HEAVY_SHARE", 1)
     eager = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxRecordsPerFile": "5000",
