@@ -36,6 +36,15 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, which no later filter is pushed through.
+
+    A pushed filter would spell out the arrays that its column was made from inside every lambda that reads them, and
+    so split a text again for each of its words.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def mean_labels(labels: DataFrame, label: str) -> DataFrame:
     """One ``label`` between 0 and 1 for each doc_id: the mean of its non-null labels."""
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.llm.documents import text_or_empty
+from starkiln.llm.documents import computed_once, text_or_empty
 from starkiln.llm.license_notices import NOTICES, Notice
 
 MIN_SHARE = 0.75
@@ -51,7 +51,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_shar
     agreed = F.filter("votes", _is_second_vote)
     templates = F.array(*[_template(*each, idf) for each in zip(notices, required)])
     verified = F.array_compact(F.transform(agreed, lambda vote: _verify(vote, templates[vote["notice"]])))
-    return voted.select("doc_id", F.size("words").cast("long").alias("n_words"), verified.alias("matches"))
+    n_words = F.size("words").cast("long")
+    return computed_once(voted.select("doc_id", n_words.alias("n_words"), verified.alias("matches")))
 
 
 def rare_word_postings(

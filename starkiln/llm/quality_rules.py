@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.llm.documents import mean_labels, text_or_empty
+from starkiln.llm.documents import computed_once, mean_labels, text_or_empty
 from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import stage
 
@@ -99,7 +99,7 @@ def text_measures(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     }
     columns = [count.cast("long").alias(name) for name, count in counts.items()]
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    measured = _with_repeats(parts).select("doc_id", "stratum", *columns)
+    measured = computed_once(_with_repeats(parts).select("doc_id", "stratum", *columns))
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 

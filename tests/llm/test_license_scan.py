@@ -68,6 +68,11 @@ def test_the_summary_counts_every_base_place_without_python_or_a_shuffle(spark,
     ]
 
 
+def test_a_filter_on_the_matches_does_not_split_texts_again(spark):
+    scanned = scan_licenses(documents(spark, [(1, "text")]))
+    assert plan_of(scanned.where("size(matches) > 0").select("doc_id")).count("regexp_extract_all") == 1
+
+
 def test_a_notice_is_indexed_under_its_rarest_words():
     idf = {"under": 2.0, "the": 1.0, "mit": 1.5, "license": 3.0}
     assert rare_word_postings([list(idf)], [4], idf) == {"license": [(0, 3)], "under": [(0, 0)]}

@@ -51,6 +51,11 @@ def test_measures_match_brute_force_on_odd_rows(spark):
     assert not re.search("Python|InArrow", plan_of(text_measures(docs)))
 
 
+def test_a_filter_on_the_measures_does_not_split_texts_again(spark):
+    measured = text_measures(documents(spark, [(1, "text")]))
+    assert plan_of(measured.where("base_failed")).count("regexp_extract") == plan_of(measured).count("regexp_extract")
+
+
 @pytest.mark.parametrize(("rate", "significance"), [(0.0125, 0.003), (0.3, 1e-9)])
 def test_limits_are_those_of_the_exact_binomial(spark, rate, significance):
     sizes = [0, 1, 50, 461, 462, 5000, 1_000_000]
