@@ -12,10 +12,11 @@ from collections.abc import Hashable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starkiln.llm.tokens import ID_TYPE
 from starkiln.operators.ordering import number_rows
 from starkiln.sources.scratch import stage
 
@@ -59,6 +60,28 @@ def pack_documents(sizes: DataFrame, capacity: int = CAPACITY, shard_pieces: int
     return packed.unionByName(alone).select(*_COLUMNS)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Fill the bins of a packing from ``tokens`` (doc_id, ids), as ``token_ids`` makes them.
+
+    Each bin gets its ``ids``, without padding, and the ``starts`` of its pieces, at which attention should be cut.
+    The packing names documents by doc_id alone, so an id that is null, missing or repeated in ``tokens`` is an error.
+    """
+    width = ID_TYPE.itemsize
+    cuts = F.collect_list(F.struct("doc_offset", "n_tokens", "bin_id", "bin_offset")).alias("cuts")
+    by_document = stage(pieces.where(F.col("bin_id").isNotNull()).groupBy("doc_id").agg(cuts))
+    unique = tokens.groupBy("doc_id").count().where(F.col("count") == 1)
+    if unclear := by_document.select("doc_id").join(unique, "doc_id", "left_anti").first():
+        raise ValueError(f"doc_id {unclear.doc_id} does not name exactly one row of tokens")
+
+    def cut_out(cut: Column) -> Column:
+        return cut.withField("ids", F.substring("ids", cut["doc_offset"] * width + 1, cut["n_tokens"] * width))
+
+    parts = tokens.select("doc_id", "ids").join(by_document, "doc_id").select(F.inline(F.transform("cuts", cut_out)))
+    bins = parts.groupBy("bin_id").agg(F.sort_array(F.collect_list(F.struct("bin_offset", "ids"))).alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    return bins.select("bin_id", ids.alias("ids"), F.col("parts.bin_offset").alias("starts"))
+
+
 def best_fit(sizes: Sequence[int], bitmaps: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     """Put each item, in order, into the tightest bin that has room and shares no bit with it, or else into a new one.
 

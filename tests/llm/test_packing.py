@@ -2,10 +2,13 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starkiln.llm.packing import best_fit, conflict_bitmaps, pack_documents
+from starkiln.llm.packing import assemble_sequences, best_fit, conflict_bitmaps, pack_documents
+from starkiln.llm.tokens import ID_TYPE
 from starkiln.sources.extracts import local_rows
 from tests.llm.support import with_clashing_columns
 from tests.support import bag
@@ -57,5 +60,16 @@ def test_every_token_is_placed_once_without_conflicts_and_with_little_padding(sp
     assert bag(pack_documents(sizes.repartition(5), capacity=100, shard_pieces=400)) == bag(pieces)
 
 
+def test_sequences_hold_the_ids_of_their_pieces_in_order(spark):
+    ids = {1: range(10, 17), 2: range(20, 23), 3: range(30, 31), 4: range(0)}
+    tokens = local_rows(spark, [(n, np.array(ids[n], ID_TYPE).tobytes()) for n in ids], "doc_id bigint, ids binary")
+    pieces = pack_documents(local_rows(spark, [(n, len(ids[n]), None, None) for n in ids], SIZES), capacity=5)
+    sequences = assemble_sequences(pieces, tokens).collect()
+    found = sorted((np.frombuffer(each.ids, ID_TYPE).tolist(), each.starts) for each in sequences)
+    assert found == [([10, 11, 12, 13, 14], [0]), ([20, 21, 22, 15, 16], [0, 3]), ([30], [0])]
+    with pytest.raises(ValueError, match="doc_id 2 does not name exactly one row"):
+        assemble_sequences(pieces, tokens.union(tokens.where("doc_id = 2")))
+
+
 def test_an_empty_table_has_no_bins(spark):
     assert pack_documents(local_rows(spark, [], SIZES)).collect() == []
