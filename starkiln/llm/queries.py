@@ -8,7 +8,7 @@ from starkiln.llm.documents import in_fold, read_table
 from starkiln.llm.language_id import fit_language_model
 from starkiln.llm.license_notices import BASE_NOTICES, NOTICES
 from starkiln.llm.license_scan import scan_licenses
-from starkiln.llm.line_dedup import remove_boilerplate
+from starkiln.llm.line_dedup import MIN_SITES, remove_boilerplate
 from starkiln.llm.quality_rules import apply_quality_rules
 from starkiln.llm.simhash import near_duplicate_components
 from starkiln.llm.stages import MIN_QUALITY_SCORE, QUALITY_HOLDOUT, corpus_classifier, pack_sequences
@@ -21,6 +21,25 @@ END_OF_DOCUMENT = 0
 # The fold, of so many, that the language model never sees.
 LANGUAGE_HOLDOUT = (2, 4)
 
+# What texts_without_boilerplate returns, in plain DuckDB SQL with no regard for scale.
+TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
+WITH numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, source, text, string_split(text, chr(10)) AS lines FROM documents
+),
+lines AS (
+    SELECT row_no, source, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM numbered
+),
+judged AS (
+    SELECT *, content != '' AND count(DISTINCT [source]) OVER (PARTITION BY content) >= {MIN_SITES} AS unwanted
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+)
+SELECT doc_id, numbered.source,
+    if(text IS NULL, NULL, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT unwanted), '')) AS text,
+    count(*) FILTER (unwanted) AS n_removed_lines
+FROM numbered LEFT JOIN judged USING (row_no)
+GROUP BY row_no, doc_id, numbered.source, text
+"""
+
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out from training."""

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starkiln.llm.line_dedup import remove_boilerplate, widespread_lines
+from starkiln.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL, texts_without_boilerplate
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import assert_same_table, bag, data_folder, run_sql
 
 
 def by_brute_force(rows, min_sites):
@@ -32,6 +34,12 @@ def test_matches_brute_force_on_odd_rows(spark, either_route):
     assert 0 < sum(row.n_removed_lines for row in found if row.doc_id in range(100)) < 800
 
 
+def test_the_query_returns_what_its_sql_returns(spark):
+    folder = data_folder("sf0.1")
+    wanted = run_sql(folder, TEXTS_WITHOUT_BOILERPLATE_SQL, documents=pq.read_table(f"{folder}/documents.parquet"))
+    assert_same_table(texts_without_boilerplate(spark, folder), wanted)
+
+
 def test_one_site_cannot_make_boilerplate(spark):
     rows = [(n, "menu\nfooter", "en", "hot") for n in range(50)] + [(50, "footer", "en", "other")]
     cleaned = remove_boilerplate(documents(spark, rows), min_sites=2)
