@@ -1,14 +1,13 @@
 """From a folder of raw documents to packed training sequences.
 
-Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read again by the next, so a lost executor
-costs at most part of one stage.
+Each stage's result is written as Parquet and read again by the next, so a lost executor costs only part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.llm import stages
 from starkiln.llm.documents import read_table
-from starkiln.sources.scratch import stage
+from starkiln.sources.scratch import scratch_path, scratch_scope
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -19,9 +18,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, with its ``labels`` and ``benchmark``, and return the packing."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, with its ``labels`` and ``benchmark``, and return the packing.
+
+    The results stay in new folders of their stages' names, below ``output`` or else below ``spark.checkpoint.dir``.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "corpus")
+    for name, function in STAGES:
+        with scratch_scope():
+            function(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
