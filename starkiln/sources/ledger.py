@@ -4,11 +4,15 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from starkiln.sources.files import Location
 
+# Tables that share a ledger may be written side by side, and then take turns to commit.
+_APPENDING = Lock()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -40,11 +44,12 @@ class Ledger:
 
     def append(self, changed: Mapping[str, Version]) -> None:
         """Make the versions current, all or none of them."""
-        latest = self._latest()
-        versions = {**self.read(latest), **changed}
-        pending = self.folder / f"{uuid4().hex}.pending"
-        pending.write_text(json.dumps({name: asdict(version) for name, version in versions.items()}))
-        pending.move_to(self._file(latest + 1))
+        with _APPENDING:
+            latest = self._latest()
+            versions = {**self.read(latest), **changed}
+            pending = self.folder / f"{uuid4().hex}.pending"
+            pending.write_text(json.dumps({name: asdict(version) for name, version in versions.items()}))
+            pending.move_to(self._file(latest + 1))
 
     def _latest(self) -> int:
         """Entries have no gaps, so the last is found by doubling and halving, without listing them."""

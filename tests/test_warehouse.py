@@ -1,3 +1,4 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -103,6 +104,14 @@ def test_a_ledger_finds_its_last_entry_whatever_their_number(spark, tmp_path):
         assert Ledger(writer.folder).read()["table"].number == number
 
 
+def test_tables_of_one_ledger_may_commit_side_by_side(spark, tmp_path):
+    def commit(name):
+        Ledger(Location(spark, str(tmp_path))).append({name: Version(1)})
+
+    side_by_side(spark, *[partial(commit, name) for name in "abcdefgh"])
+    assert set(Ledger(Location(spark, str(tmp_path))).read()) == set("abcdefgh")
+
+
 def test_a_keyed_table_writes_only_the_keys_that_change(spark, warehouse, either_route):
     def rows(*pairs):
         return local_rows(spark, pairs, "name string, value int")
