@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.llm.batches import slices
-from starkiln.llm.documents import keyed, row_key
+from starkiln.llm.documents import row_key
+from starkiln.llm.hash_sets import drop_rows
 from starkiln.llm.qgrams import PassageIndex, Tolerance, index_items
 from starkiln.operators.joins import lookup
 from starkiln.operators.ordering import running_total
@@ -57,8 +58,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, tolerance: Toler
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` finds nothing."""
-    leaking = stage(find_leaks(docs, benchmark, tolerance).select("key").distinct())
-    return lookup(keyed(docs), leaking, "key", "left_anti").select("row.*")
+    return drop_rows(docs, stage(find_leaks(docs, benchmark, tolerance).select("key").distinct()))
 
 
 def _search(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:

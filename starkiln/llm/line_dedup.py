@@ -2,6 +2,7 @@
 
 The sites of each line are estimated with a HyperLogLog sketch. Sketches merge before the shuffle, so a line that is in
 every document costs one row per task. Only lines whose estimate is too near the threshold to call are counted exactly.
+Texts are cleaned where they lie, unless there are too many boilerplate lines to broadcast.
 
 Lines end at a line feed and are compared by a 64-bit hash, without their outer white space. Blank lines are never
 boilerplate. All documents with a null site count as one site.
@@ -9,10 +10,11 @@ boilerplate. All documents with a null site count as one site.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.llm.documents import keyed, row_key
+from starkiln.llm.hash_sets import HashSet
 from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import stage
 
@@ -36,23 +38,23 @@ def remove_boilerplate(
     null and empty texts, and repeated rows. A document that is itself mirrored on that many sites loses all its lines.
     """
     lines = stage(hashed_lines(docs, site))
-    found = lookup(lines, stage(widespread_lines(lines, min_sites, sketch_bits)), "line", "left_semi")
-    by_document = stage(found.groupBy("key").agg(F.collect_set("position").alias("unwanted")))
-    marked = lookup(keyed(docs), by_document, "key").withColumn("lines", F.split("row.text", "\n"))
+    boilerplate, own_lines = stage(widespread_lines(lines, min_sites, sketch_bits)), F.split("row.text", "\n")
+    if known := HashSet.if_small(boilerplate):
+        marked = keyed(docs).withColumn("unwanted", known.holds(F.transform(own_lines, _line_hash)))
+    else:
+        marked = lookup(keyed(docs), stage(_flags_by_document(lookup(lines, boilerplate, "line", "left_semi"))), "key")
 
-    wanted = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "unwanted")
-    rewritten = F.array_join(F.transform(wanted, lambda position: F.col("lines")[position]), "\n")
-    text = F.when(F.col("unwanted").isNull(), F.col("row.text")).otherwise(rewritten)
-    count = F.coalesce(F.array_size("unwanted"), F.lit(0)).cast("long")
-    return marked.select(F.col("row").withField("text", text).withField(removed, count).alias("row")).select("row.*")
+    count = F.coalesce(F.array_size(F.array_remove("unwanted", False)), F.lit(0)).cast("long")
+    wanted = F.zip_with(own_lines, "unwanted", lambda line, flag: F.when(~flag.eqNullSafe(True), line))
+    text = F.when(count > 0, F.array_join(wanted, "\n")).otherwise(F.col("row.text"))
+    return marked.select(F.inline(F.array(F.col("row").withField("text", text).withField(removed, count))))
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """One row per line that is not blank: its document's ``key``, its ``position``, and hashes of it and its site."""
     lines = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
     lines = lines.select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    content = F.btrim("line", F.lit(" \t\r\f\v"))
-    return lines.where(content != "").withColumn("line", F.xxhash64(content))
+    return lines.where(_content(F.col("line")) != "").withColumn("line", _line_hash(F.col("line")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -66,3 +68,22 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     doubtful = lookup(lines, possible.where(~certain).select("line"), "line", "left_semi")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     return possible.where(certain).union(counted.where(F.col("n_sites") >= min_sites)).select("line")
+
+
+def _flags_by_document(found: DataFrame) -> DataFrame:
+    """For each ``key``, whether each of its lines, up to the last one found, is ``unwanted``."""
+
+    def flags_up_to(position: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get("positions", at - 1), F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(False), position - previous - 1), True)
+
+    by_document = found.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    return by_document.select("key", F.flatten(F.transform("positions", flags_up_to)).alias("unwanted"))
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(_content(line))

@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 
 from starkiln.llm.batches import map_slices
 from starkiln.llm.documents import keyed, row_key
+from starkiln.llm.hash_sets import drop_rows
 from starkiln.llm.vantage_points import close_components
 from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import stage
@@ -58,11 +59,13 @@ def drop_near_duplicates(
     """
     prints = _staged_fingerprints(docs, shingle_words)
     _, leaders = _components(prints, max_distance)
-    leaders = leaders.select("key").join(prints.groupBy("key").count(), "key")
-    single, repeated = (stage(leaders.where(rows).select("key")) for rows in ("count = 1", "count > 1"))
+    keys = prints.groupBy("key").count().join(leaders, "key", "left")
+    surplus = stage(keys.where(F.col("component").isNull() | (F.col("count") > 1)))
+    kept, repeated_leaders = drop_rows(docs, surplus.select("key")), surplus.dropna(subset="component").select("key")
+    if repeated_leaders.isEmpty():
+        return kept
     first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    one_of_each = lookup(keyed(docs), repeated, "key", "left_semi").groupBy("key").agg(first)
-    return lookup(keyed(docs), single, "key", "left_semi").union(one_of_each).select("row.*")
+    return kept.union(lookup(keyed(docs), repeated_leaders, "key", "inner").groupBy("key").agg(first).select("row.*"))
 
 
 def _staged_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -71,7 +71,7 @@ def overlapping_shards(fingerprints: DataFrame, max_distance: int, shard_size: i
         partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shard_size = min(max(fingerprints.count() // partitions, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
     # A shard's name is its path in the tree. A pseudo-random vantage point spreads even a tight cluster.
-    shards = fingerprints.select(F.lit("").alias("shard"), "fingerprint")
+    shards = stage(fingerprints.select(F.lit("").alias("shard"), "fingerprint"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.xxhash64("shard")))
     while True:
         measured = shards.withColumn("distance", distance)

@@ -3,9 +3,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starkiln.llm.tokens import DEFAULT_TOKENIZER, vocabulary_path
+from starkiln.session import settings
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.scratch import stage
-from tests.llm.support import BENCHMARK, LABELS, documents, junk, odd_rows, prose, with_clashing_columns
+from tests.llm.support import BENCHMARK, LABELS, documents, junk, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import bag
 
 FOOTER, ITEM = prose(-1, 6), prose(-2, 40)
@@ -47,3 +48,9 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, function):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes and bag(found) <= bag(docs)
     assert function(spark, documents(spark, []), folder).collect() == []
+
+
+@pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES[:-1])
+def test_no_filtering_stage_shuffles_texts(spark, folder, name, function):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(function(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
