@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from starkiln.functions.measures import quotient
 
 
-def date_from_int(number: Column, strict: bool = False) -> Column:
+def date_from_int(number: Column) -> Column:
     """Read an integer written as yyyyMMdd. Anything but eight digits means "unknown" and gives null.
 
-    Eight digits that name no date, such as 20230230, give null as well, or fail the query if ``strict``.
+    Eight digits that name no date, such as 20230230, give null as well.
     Arithmetic is several times faster here than formatting the number and parsing the text.
     """
     year, month, day = quotient(number, 10_000), quotient(number, 100) % 100, number % 100
     eight_digits = number.between(10_000_000, 99_999_999)
     in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    parsed = F.when(eight_digits & month.between(1, 12) & (day >= 1), F.when(in_month, F.make_date(year, month, day)))
-    if not strict:
-        return parsed
-    return F.coalesce(parsed, F.when(eight_digits, F.raise_error(F.format_string("%d is not a date", number))))
+    return F.when(eight_digits & month.between(1, 12) & (day >= 1), F.when(in_month, F.make_date(year, month, day)))
 
 
 def is_impossible_date(number: Column) -> Column:

@@ -3,7 +3,6 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starkiln.functions import codes, dates, measures, text
@@ -70,13 +69,9 @@ def test_no_integer_breaks_date_reading(spark, numbers):
     assert apply(spark, dates.date_from_int, numbers, "int") == {number: read_date(number) for number in numbers}
 
 
-def test_strict_dates_fail_only_on_eight_digits_that_name_no_date(spark):
-    def strict(number):
-        return dates.date_from_int(number, strict=True)
-
-    assert apply(spark, strict, [0, 2023011, 20240229], "int") == {0: None, 2023011: None, 20240229: date(2024, 2, 29)}
-    with pytest.raises(SparkRuntimeException, match="20230230 is not a date"):
-        apply(spark, strict, [20230230], "int")
+def test_only_eight_characters_that_name_no_date_are_impossible(spark):
+    impossible = {0: False, 2023011: False, 20240229: False, -20230101: False, 20230230: True, -2023011: True}
+    assert apply(spark, dates.is_impossible_date, list(impossible), "int") == impossible
 
 
 def test_only_dates_after_the_limit_are_forgotten(spark):
