@@ -34,7 +34,8 @@ def find_leaks(
     that one needed, and the ``start`` and ``end`` of the stretch that holds them all, in code points from 0.
 
     A shard holds at most ``shard_chars`` characters plus one item. Null and empty texts match nothing, on either side.
-    Null ids are reported as such, repeated items count once, and other columns are ignored.
+    Null ids are reported as such, repeated items count once, and other columns are ignored. Texts of any length are
+    searched whole, items that tie are all reported, and if either table is empty nothing is found.
     """
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
     sized = running_total(items, ["item_id", "text"], F.length("text"), "chars_so_far")

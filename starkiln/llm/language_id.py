@@ -50,6 +50,7 @@ class LanguageModel:
 
         Ties go to the first language in sorted order. A text that is null or has no letter is ``und`` with score 0,
         as is every text if no language was learned. Null ids and repeated rows stay; other columns are ignored.
+        An empty table stays empty. No text is too long, but see ``segmentations.LONGEST_WORD``.
         """
         if not self.languages:
             return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

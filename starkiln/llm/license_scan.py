@@ -38,6 +38,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_shar
     of its words in place, weighted by their inverse document frequency.
 
     A null or empty text has no words and no matches. Null ids and repeated rows stay; other columns are ignored.
+    Texts of any length are scanned whole, matches that tie or overlap are all listed, and an empty table stays empty.
     """
     wordings = [_words(notice.text) for notice in notices]
     if min(map(len, wordings), default=0) < 2:

@@ -36,6 +36,7 @@ def remove_boilerplate(
 
     The column ``removed``, added or replaced, counts those lines. All else stays as it is: other columns, null ids,
     null and empty texts, and repeated rows. A document that is itself mirrored on that many sites loses all its lines.
+    Texts of any length are cleaned whole, and an empty table stays empty.
     """
     lines = stage(hashed_lines(docs, site))
     boilerplate, own_lines = stage(widespread_lines(lines, min_sites, sketch_bits)), F.split("row.text", "\n")

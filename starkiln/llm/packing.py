@@ -35,7 +35,7 @@ def pack_documents(sizes: DataFrame, capacity: int = CAPACITY, shard_pieces: int
     are unique but not consecutive, and do not depend on how the input is partitioned.
 
     A document with no tokens, or a null count, is one empty piece without a bin. Rows with null ids and repeated rows
-    are packed like any other, ties are broken by value, and other columns are ignored.
+    are packed like any other, ties are broken by value, other columns are ignored, and an empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("a bin must hold at least one token")

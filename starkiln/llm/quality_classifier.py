@@ -69,7 +69,8 @@ def fit_quality_classifier(
 
     At most ``max_examples`` distinct texts are examples, those with the least hashes; this bounds what is collected
     (4 kB each) and broadcast. Copies of a text are one example with their mean label. Null ids, null labels and null
-    or empty texts give no example. Columns other than doc_id, text and ``label`` are ignored.
+    or empty texts give no example, and empty tables a classifier without any. Texts of any length count whole. Columns
+    other than doc_id, text and ``label`` are ignored.
     """
     with scratch_scope():
         examples = _examples(docs, stage(mean_labels(labels, label)), max_examples).toArrow().sort_by("digest")

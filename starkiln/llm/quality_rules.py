@@ -56,6 +56,7 @@ def apply_quality_rules(
 
     Null is a stratum of its own. Null labels are ignored, and labels that tie count as good. A share equal to its
     cutoff passes. Null and empty texts fail the base rules. Null ids and repeated rows stay; other columns are ignored.
+    Texts of any length are measured whole, and an empty table stays empty.
     """
     measured = stage(text_measures(docs, stratum))
     labelled = lookup(measured.where(~F.col("base_failed")), stage(mean_labels(labels, label)), "doc_id", "inner")

@@ -41,7 +41,8 @@ def near_duplicate_components(
     """For each row of ``docs``: doc_id, ``fingerprint``, and the least doc_id of its component as ``component_id``.
 
     Null and blank texts are linked with each other. Repeated rows stay. A row with a null id is linked like any other,
-    and ``component_id`` is null only if all ids of the component are. Other columns are ignored.
+    and ``component_id`` is null only if all ids of the component are. Texts of any length count whole, other columns
+    are ignored, and an empty table stays empty.
     """
     prints = _staged_fingerprints(docs, shingle_words)
     members, leaders = _components(prints, max_distance)

@@ -38,7 +38,7 @@ def write_token_files(tokens: DataFrame, path: str, max_bits: int = MAX_BITS, bl
     """Write rows (doc_id, ids) to the new folder ``path``. ``ids`` is binary, as ``token_ids`` makes it.
 
     Null ``ids`` are stored as none. Null doc_ids come first. Rows that share a doc_id all stay, in the order of a hash
-    of their ids. An empty table gives valid, empty files. Other columns are ignored.
+    of their ids. A document of any length is one row. An empty table gives empty files. Other columns are ignored.
     """
     spark, ids = tokens.sparkSession, F.coalesce(F.col("ids"), F.lit(b""))
     with scratch_scope():
