@@ -33,7 +33,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int | No
     """Each pair ``one`` < ``other`` of values of the distinct column ``fingerprint`` within ``max_distance`` bits."""
 
     def pairs(shard: pa.Table) -> pa.Table:
-        values = np.sort(shard["fingerprint"].to_numpy())
+        values = np.unique(shard["fingerprint"].to_numpy())
         one, other = np.sort(np.hstack([np.empty((2, 0), int), *search(values, max_distance)]), axis=0)
         return pa.table({"one": values[one], "other": values[other]})
 
@@ -48,7 +48,7 @@ def close_components(fingerprints: DataFrame, max_distance: int, shard_size: int
     """
 
     def merge(shard: pa.Table) -> pa.Table:
-        values = np.sort(shard["fingerprint"].to_numpy())
+        values = np.unique(shard["fingerprint"].to_numpy())
         return pa.table({"fingerprint": values, "root": values[_roots(len(values), search(values, max_distance))]})
 
     shards = overlapping_shards(fingerprints, max_distance, shard_size)
