@@ -36,8 +36,10 @@ _CLASSES = (string.ascii_uppercase, string.digits, " \t\r\f\v", "\n", ".,;:'\"-(
 _CLASS_OF = np.array([sum(n * (chr(byte) in each) for n, each in enumerate(_CLASSES, 1)) for byte in range(256)], "u2")
 _SHAPES = (len(_CLASSES) + 1) ** 3
 _REPEATED_SPANS = (2, 3, 5, 8)
+# A word that repeats the one before it is a single term against hundreds, so it counts this many times.
+_STUTTER_WEIGHT = 16
 _TERMS = 1024
-_WORD_BUCKETS = _TERMS - _SHAPES - len(_REPEATED_SPANS)
+_WORD_BUCKETS = _TERMS - _SHAPES - len(_REPEATED_SPANS) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,7 +107,9 @@ def term_counts(texts: pa.LargeBinaryArray) -> np.ndarray:
     words, word_rows = np.add.reduceat((pairs ^ pairs >> 29) * in_word, word_starts) * _MIX, rows[word_starts]
     buckets = (words >> 40).astype(np.int64) % _WORD_BUCKETS
     repeats = [tally(_rows_of_repeats(words, word_rows, span), 0, 1) for span in _REPEATED_SPANS]
-    return np.hstack([tally(rows, shapes, _SHAPES), tally(word_rows, buckets, _WORD_BUCKETS), *repeats])
+    doubled = (words[1:] == words[:-1]) & (word_rows[1:] == word_rows[:-1])
+    stutters = _STUTTER_WEIGHT * tally(word_rows[1:][doubled], 0, 1)
+    return np.hstack([tally(rows, shapes, _SHAPES), tally(word_rows, buckets, _WORD_BUCKETS), *repeats, stutters])
 
 
 def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
