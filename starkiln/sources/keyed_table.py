@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from starkiln.operators.shaping import union_all
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.ledger import Version
 from starkiln.sources.scratch import scratch_scope, stage
-from starkiln.sources.warehouse import Table, Warehouse
+from starkiln.sources.warehouse import OWN_ROWS, Table, Warehouse
 
 # Up to this many keys are handed to the scan as a filter. More would touch most pages of a table anyway.
 _FILTERED_KEYS = 1000
@@ -29,22 +29,22 @@ class KeyedTable(Table):
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, key: str):
         super().__init__(warehouse, layer, name)
-        self._key = f"struct({key} AS key)"
-
-    @property
-    def key(self) -> Column:
-        return F.expr(self._key)
-
-    def read(self, partitions: None = None, version: Version | None = None) -> DataFrame:
-        return self._visible(super().read(version=version))
+        whole_key = f"struct({key} AS key)"
+        self.key = F.expr(whole_key)
+        self._newest = f"""
+            SELECT * FROM {OWN_ROWS} LEFT ANTI JOIN (
+                SELECT {whole_key} AS _changed, max(_generation) AS _newest FROM {OWN_ROWS}
+                WHERE _generation > 0 GROUP BY ALL
+            ) ON {whole_key} = _changed AND _generation < _newest"""
+        self._visible = f"SELECT * EXCEPT (_digest, _generation, _gone) FROM ({self._newest}) WHERE NOT _gone"
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows of some ``distinct_keys`` of ``key``."""
-        stored = super().read()
+        stored = self.stored_rows(self.version())
         digests = [digest for (digest,) in keys.select(F.xxhash64("_key")).take(_FILTERED_KEYS + 1)]
         if len(digests) <= _FILTERED_KEYS:
             stored = stored.where(f"_digest IN ({', '.join(f'{digest}L' for digest in digests) or 'NULL'})")
-        return self._visible(with_keys(stored, self.key, keys))
+        return self.spark.sql(self._visible, rows=with_keys(stored, self.key, keys))
 
     def upsert(self, changed: DataFrame, rebuild: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """For every key that occurs in ``changed``, replace its rows with what ``rebuild`` makes of them.
@@ -62,7 +62,7 @@ class KeyedTable(Table):
         self.publish()
 
     def create(self, schema: StructType) -> "KeyedTable":
-        return super().create(self._marked(local_rows(self.spark, [], schema), 0).schema)
+        return super().create(self._marked(local_rows(self.spark, [], schema), 0).schema, self._visible)
 
     def draft(self, rows: DataFrame, written: Observation | None = None) -> Version:
         """Rows that are replaced or appended as a whole hide no others."""
@@ -70,25 +70,10 @@ class KeyedTable(Table):
 
     def gather(self, folders: Sequence[str], version: Version) -> Version:
         """Tombstones and generations can go only when no older folder is left."""
-        stored = super().read(version=replace(version, folders=folders))
-        whole = len(folders) == len(version.folders)
-        return self.draft(self._visible(stored)) if whole else self._sorted_draft(self._newest(stored))
-
-    def shown(self, stored: str) -> str:
-        return f"SELECT * EXCEPT (_digest, _generation, _gone) FROM ({self._newest_query(stored)}) WHERE NOT _gone"
-
-    def _newest_query(self, stored: str) -> str:
-        return f"""
-            SELECT * FROM ({stored}) LEFT ANTI JOIN (
-                SELECT {self._key} AS _changed, max(_generation) AS _newest FROM ({stored})
-                WHERE _generation > 0 GROUP BY ALL
-            ) ON {self._key} = _changed AND _generation < _newest"""
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        return self.spark.sql(self._newest_query("SELECT * FROM {rows}"), rows=stored)
-
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        return self.spark.sql(self.shown("SELECT * FROM {rows}"), rows=stored)
+        if len(folders) == len(version.folders):
+            return self.draft(self.read(version=version))
+        stored = self.stored_rows(replace(version, folders=folders))
+        return self._sorted_draft(self.spark.sql(self._newest, rows=stored))
 
     def _changes(self, old: DataFrame, new: DataFrame, generation: int) -> DataFrame:
         """The new rows of the keys whose rows differ, and a tombstone for each of these keys that has none."""
@@ -106,4 +91,5 @@ class KeyedTable(Table):
         return rows.withColumns(marks)
 
     def _sorted_draft(self, marked: DataFrame, written: Observation | None = None) -> Version:
-        return super().draft(marked.hint("rebalance").sortWithinPartitions("_digest"), written)
+        draft = super().draft(marked.hint("rebalance").sortWithinPartitions("_digest"), written)
+        return replace(draft, view=self._visible)

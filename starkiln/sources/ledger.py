@@ -16,8 +16,9 @@ _APPENDING = Lock()
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that hold a set of rows, or else the ``view`` that computes them, and notes stored with them.
+    """The folders that hold a set of rows, and notes that are stored in the same step as the rows.
 
+    ``view`` is the query that readers get instead, over those rows or, if there is no schema, over other tables.
     ``number`` counts all commits of the table, and ``changes`` all but those that only moved rows to other folders.
     """
 

@@ -36,8 +36,8 @@ MONTHLY_TABLES = {
     ("gold", "monthly_product_sales"): "order_month",
 }
 
-# Stands for the warehouse's name in the text of a stored view.
-OWN_NAME = "{warehouse}"
+# In the text of a stored view, these stand for the warehouse's name and for the rows in the table's own folders.
+OWN_NAME, OWN_ROWS = "{warehouse}", "{rows}"
 
 BUCKETS_SETTING = "spark.starkiln.buckets"
 DEFAULT_BUCKETS = 8
@@ -107,17 +107,17 @@ class Warehouse:
         """Create or replace a catalog view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.declare(layer, name)} AS {query}")
 
-    def tables(self) -> list["Table"]:
-        """All stored tables and views, each after those that it may read."""
-        root = Location(self.spark, self.root)
-        names = {layer: (root / layer).names("[!_]*") for layer in LAYERS}
-        names["gold"] = list(dict.fromkeys([*STAR_TABLES, *names["gold"]]))
-        found = [self.table(layer, name) for layer in LAYERS for name in names[layer]]
+    def tables(self, *layers: str) -> list["Table"]:
+        """The stored tables and views of some layers (default: all), each after those that it may read."""
+        root, found = Location(self.spark, self.root), []
+        for layer in layers or LAYERS:
+            names = [*(STAR_TABLES if layer == "gold" else ()), *(root / layer).names("[!_]*")]
+            found += [self.table(layer, name) for name in dict.fromkeys(names)]
         return [table for table in found if table.exists()]
 
-    def attach(self) -> None:
+    def attach(self, *layers: str) -> None:
         """Bring this session's catalog up to date with what is stored; needed only where no metastore keeps it."""
-        for table in self.tables():
+        for table in self.tables(*layers):
             table.publish()
 
 
@@ -142,9 +142,14 @@ class Table:
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows as they are now, whatever is written later. ``partitions`` skips the folders of other partitions."""
         version = version or self.version()
-        if version.view:
-            self.warehouse.attach()
+        if version.view and not version.schema:
+            self.warehouse.attach("silver", "gold")
             return self.warehouse.by_name(self.layer, self.name)
+        rows = self.stored_rows(version, partitions)
+        return self.spark.sql(version.view, rows=rows) if version.view else rows
+
+    def stored_rows(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows in a version's folders, before its view is applied."""
         if version.schema is None:
             raise FileNotFoundError(f"{self.layer} table {self.name} has not been loaded in {self.warehouse.root}")
         schema = StructType.fromJson(version.schema)
@@ -164,9 +169,9 @@ class Table:
         self.commit(self.draft(rows), replacing=partitions, **notes)
         self.publish()
 
-    def create(self, schema: StructType) -> "Table":
+    def create(self, schema: StructType, view: str | None = None) -> "Table":
         """Make sure that the table exists with these columns, among others, and that the catalog shows it."""
-        wanted = Version(schema=schema.toNullable().jsonValue())
+        wanted = Version(schema=schema.toNullable().jsonValue(), view=view)
         if (stored := self.version().schema) != _widened(stored, wanted.schema):
             self.commit(wanted, replacing=())
         self.publish()
@@ -201,7 +206,7 @@ class Table:
     def next_version(self, draft: Version, replacing: Collection[str] | None = None, **notes: Any) -> Version:
         """What ``commit`` would store. Earlier notes stay unless set again, and kept rows keep their columns."""
         current = self.version()
-        if current.view and replacing is not None:
+        if current.view and not current.schema and replacing is not None:
             raise ValueError(f"{self.name} is a view, whose rows cannot be changed")
         folders = [*(folder for folder in current.folders if not self._may_hold(folder, replacing)), *draft.folders]
         schema = draft.schema if replacing is None else _widened(current.schema, draft.schema)
@@ -214,8 +219,9 @@ class Table:
         with the month as a further column.
         """
         version, publish = self.version(), partial(self.warehouse.publish_view, self.layer)
-        if version.view:
-            publish(self.name, version.view.replace(OWN_NAME, self.warehouse.name))
+        view = (version.view or f"SELECT * FROM {OWN_ROWS}").replace(OWN_NAME, self.warehouse.name)
+        if not version.schema:
+            publish(self.name, view)
             return
         current, columns = ", ".join(map(repr, version.folders or [""])), "* EXCEPT (_month, _folder)"
         with self._registered(version) as files:
@@ -223,11 +229,7 @@ class Table:
             if self.layout and self.layout.month_sql:
                 publish(f"{self.name}_by_month", f"SELECT {columns}, _month AS {self.layout.name} FROM {source}")
                 source += f" AND _month = {self.layout.month_sql}"
-            publish(self.name, self.shown(f"SELECT {columns} FROM {source}"))
-
-    def shown(self, stored: str) -> str:
-        """The query of the table's view, given one for its stored rows."""
-        return stored
+            publish(self.name, view.replace(OWN_ROWS, f"(SELECT {columns} FROM {source})"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in; the layout bounds their number."""

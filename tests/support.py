@@ -85,7 +85,7 @@ def rows_written_since(table: Table, earlier: Version) -> int:
     """The number of rows in the files that a table has gained."""
     version = table.version()
     gained = [folder for folder in version.folders if folder not in earlier.folders]
-    return Table.read(table, version=replace(version, folders=gained)).count()
+    return table.stored_rows(replace(version, folders=gained)).count()
 
 
 def largest_task_share(rows: DataFrame) -> float:

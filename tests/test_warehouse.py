@@ -129,6 +129,7 @@ def test_a_keyed_table_writes_only_the_keys_that_change(spark, warehouse, either
     assert upsert("be", ("b", 6), ("e", 7)) == 2
     for max_folders in (9, 2, 1):
         compact(table, max_folders)
+        warehouse.attach()
         wanted = bag([*untouched, ("b", 6), (None, 5), ("d", 4), ("e", 7)])
         assert bag(table.read()) == bag(warehouse.by_name("silver", "pairs")) == wanted
     assert rows_written_since(table, Version()) == 5004
