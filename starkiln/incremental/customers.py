@@ -10,8 +10,9 @@ from starkiln.operators.shaping import audit_stamp, drop_null_keys
 from starkiln.operators.upserts import replace_keys
 from starkiln.operators.versions import latest_per_key
 from starkiln.plans.silver import CUSTOMER_ATTRIBUTES, clean_customer_records, clean_customers
+from starkiln.sources.layouts import Layout
 from starkiln.sources.scratch import scratch_scope, stage
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Table, Warehouse
 
 _COMPARED = (*CUSTOMER_ATTRIBUTES, "cst_create_date")
 

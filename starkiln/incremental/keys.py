@@ -9,8 +9,9 @@ from starkiln.operators.ordering import number_rows
 from starkiln.operators.shaping import drop_null_keys, project_rename
 from starkiln.operators.upserts import replace_keys
 from starkiln.plans.gold import CUSTOMER_COLUMNS
+from starkiln.sources.layouts import Layout
 from starkiln.sources.scratch import scratch_scope, stage
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Table, Warehouse
 
 # What a placeholder shows until the customer's record arrives.
 _PLACEHOLDER_VALUES = {

@@ -5,7 +5,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.sources.warehouse import Layout, Warehouse
+from starkiln.sources.layouts import Layout
+from starkiln.sources.warehouse import Warehouse
 
 
 def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, delivery: str) -> None:

@@ -13,8 +13,9 @@ from starkiln.operators.profiling import table_sizes
 from starkiln.operators.shaping import union_all
 from starkiln.session import side_by_side
 from starkiln.sources.csv_feed import MAX_ERRORS, CheckedFeed, check_lines, read_lines
+from starkiln.sources.layouts import Layout
 from starkiln.sources.scratch import scratch_scope
-from starkiln.sources.warehouse import Layout, Table, Warehouse
+from starkiln.sources.warehouse import Table, Warehouse
 
 
 class FeedRefused(Exception):

@@ -17,7 +17,8 @@ from starkiln.session import side_by_side
 from starkiln.sources.compaction import compact
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.ledger import Version
-from starkiln.sources.warehouse import Table, Warehouse, commit_together, publish_together
+from starkiln.sources.publishing import publish_together
+from starkiln.sources.warehouse import Table, Warehouse, commit_together
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,8 @@ from starkiln.operators.shaping import select_list
 from starkiln.plans import gold
 from starkiln.session import side_by_side
 from starkiln.sources.ledger import Version
-from starkiln.sources.warehouse import OWN_NAME, STAR_TABLES, Warehouse, commit_together, publish_together
+from starkiln.sources.publishing import OWN_NAME, publish_together
+from starkiln.sources.warehouse import STAR_TABLES, Warehouse, commit_together
 
 # Views number their rows in up to 2 ** SLICE_BITS slices.
 SLICE_BITS = 10

@@ -17,8 +17,9 @@ from starkiln.operators.joins import distinct_keys, with_keys
 from starkiln.operators.shaping import union_all
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.ledger import Version
+from starkiln.sources.publishing import OWN_ROWS
 from starkiln.sources.scratch import scratch_scope, stage
-from starkiln.sources.warehouse import OWN_ROWS, Table, Warehouse
+from starkiln.sources.warehouse import Table, Warehouse
 
 # Up to this many keys are handed to the scan as a filter. More would touch most pages of a table anyway.
 _FILTERED_KEYS = 1000

@@ -5,23 +5,22 @@ instead. Only when it is complete does an entry in its ledger name the folders t
 table's view in the Spark catalog is pointed at them. Nothing is ever deleted, so running readers are undisturbed.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
-from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.session import side_by_side
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
+from starkiln.sources.layouts import MONTHLY_TABLES, Layout
 from starkiln.sources.ledger import Ledger, Version
+from starkiln.sources.publishing import publish_table
 from starkiln.sources.scratch import at_scope_exit, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
@@ -29,40 +28,6 @@ LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 # The fact's keys are valid only beside the dimensions of the same build, so these gold tables share one ledger.
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
-# The tables that every writer lays out by month, and their date columns.
-MONTHLY_TABLES = {
-    ("silver", "silver_sales"): "sls_order_dt",
-    ("gold", "fact_sales"): "order_date",
-    ("gold", "monthly_product_sales"): "order_month",
-}
-
-# In the text of a stored view, these stand for the warehouse's name and for the rows in the table's own folders.
-OWN_NAME, OWN_ROWS = "{warehouse}", "{rows}"
-
-BUCKETS_SETTING = "spark.starkiln.buckets"
-DEFAULT_BUCKETS = 8
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is cut into folders that can be read and rewritten separately. ``value`` is never null."""
-
-    name: str
-    value: Column
-    month_sql: str | None = None
-
-    @classmethod
-    def by_month(cls, day: str) -> "Layout":
-        """One partition per calendar month of a date column, as yyyyMM, and partition 0 for unknown dates."""
-        month = f"coalesce(year({day}) * 100 + month({day}), 0)"
-        return cls(f"month_of_{day}", F.expr(month), month)
-
-    @classmethod
-    def by_hash(cls, spark: SparkSession, name: str, key: Column) -> "Layout":
-        """As many partitions as ``spark.starkiln.buckets`` says, with all rows of a key in one of them."""
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return cls(f"{name}_bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
-
 
 class Warehouse:
     """The tables below one root folder. Layer ``silver`` of warehouse ``shop`` is catalog schema ``shop_silver``."""
@@ -213,23 +178,8 @@ class Table:
         return Version(current.number + 1, schema, folders, {**current.notes, **notes}, draft.view, current.changes + 1)
 
     def publish(self) -> None:
-        """Point the table's catalog view at its current folders, which an external table lists as partitions.
-
-        A monthly table reads one month for a filter on one day. For ranges it has a second view, ``<name>_by_month``,
-        with the month as a further column.
-        """
-        version, publish = self.version(), partial(self.warehouse.publish_view, self.layer)
-        view = (version.view or f"SELECT * FROM {OWN_ROWS}").replace(OWN_NAME, self.warehouse.name)
-        if not version.schema:
-            publish(self.name, view)
-            return
-        current, columns = ", ".join(map(repr, version.folders or [""])), "* EXCEPT (_month, _folder)"
-        with self._registered(version) as files:
-            source = f"{files} WHERE _folder IN ({current})"
-            if self.layout and self.layout.month_sql:
-                publish(f"{self.name}_by_month", f"SELECT {columns}, _month AS {self.layout.name} FROM {source}")
-                source += f" AND _month = {self.layout.month_sql}"
-            publish(self.name, view.replace(OWN_ROWS, f"(SELECT {columns} FROM {source})"))
+        """Show the current version in the catalog."""
+        publish_table(self)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in; the layout bounds their number."""
@@ -257,45 +207,12 @@ class Table:
         partition = self.partition_of(folder)
         return bool(partitions) if partition is None else partition in partitions
 
-    @contextmanager
-    def _registered(self, version: Version) -> Iterator[str]:
-        """The external table, with the version's new folders added. Afterwards it forgets the unused ones."""
-        sql, columns = self.spark.sql, StructType.fromJson(version.schema).toDDL()
-        files = self.warehouse.declare(self.layer, f"{self.name}_files_{crc32(columns.encode()):08x}")
-        if self.spark.catalog.tableExists(files):
-            known = {unquote(spec.partition("/_folder=")[2]) for (spec,) in sql(f"SHOW PARTITIONS {files}").collect()}
-        else:
-            known = set()
-            sql(
-                f"CREATE TABLE IF NOT EXISTS {files} ({columns}, _month INT, _folder STRING) "
-                f"USING parquet PARTITIONED BY (_month, _folder) LOCATION {self.path!r}"
-            )
-
-        def spec(folder: str) -> str:
-            month = self.partition_of(folder) if self.layout and self.layout.month_sql else 0
-            return f"PARTITION (_month = {month}, _folder = {folder!r})"
-
-        if added := [f"{spec(name)} LOCATION {f'{self.path}/{name}'!r}" for name in set(version.folders) - known]:
-            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
-        yield files
-        if unused := known - set(version.folders):
-            sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(map(spec, unused))}")
-
 
 def commit_together(drafts: Sequence[tuple[Table, Version]], **notes: Any) -> None:
     """Replace tables that share a ledger in one act."""
     drafts[0][0].ledger.append({table.name: table.next_version(draft, **notes) for table, draft in drafts})
 
 
-def publish_together(tables: Sequence[Table]) -> None:
-    """Publish tables of which the last refers to the others. It is withdrawn meanwhile, so it never meets others."""
-    last = tables[-1]
-    last.spark.sql(f"DROP VIEW IF EXISTS {last.warehouse.declare(last.layer, last.name)}_by_month")
-    last.spark.sql(f"DROP VIEW IF EXISTS {last.warehouse.declare(last.layer, last.name)}")
-    side_by_side(last.spark, *[table.publish for table in tables[:-1]])
-    last.publish()
-
-
 def _widened(stored: dict | None, new: dict | None) -> dict | None:
     """A stored schema followed by the columns that only the new one has."""
     if not stored or not new:

@@ -11,9 +11,10 @@ from starkiln.sources.compaction import compact
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
 from starkiln.sources.keyed_table import KeyedTable
+from starkiln.sources.layouts import Layout
 from starkiln.sources.ledger import Ledger, Version
 from starkiln.sources.scratch import scratch_path, scratch_scope, stage
-from starkiln.sources.warehouse import Layout, Warehouse
+from starkiln.sources.warehouse import Warehouse
 from tests.support import bag, rows_written_since
 
 
