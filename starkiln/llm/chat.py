@@ -2,15 +2,15 @@
 
 Every window starts with the conversation's system turn and repeats a few turns of history. Repeated turns are outside
 the loss mask, so each reply is learned exactly once. A very long conversation is cut into segments of bounded length,
-which bring their system turn and history along and are formatted by different tasks.
+which bring their system turn and history along and can be formatted by different tasks.
 """
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,12 +23,13 @@ from starkiln.llm.chat_template import ASSISTANT, BEGIN, SYSTEM, read_turns, ren
 from starkiln.llm.documents import text_or_empty
 from starkiln.llm.tokens import shared_definition, token_counter
 from starkiln.operators.ordering import running_total_within
+from starkiln.operators.sizing import has_heavy_key
 
 SEGMENT_TURNS = 1024
 
 _WINDOWS = (
-    "first_turn bigint, n_repeated_turns bigint, n_new_turns bigint, n_tokens bigint, over_budget boolean, "
-    "text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    "n_turns bigint, first_turn bigint, n_repeated_turns bigint, n_new_turns bigint, n_tokens bigint, "
+    "over_budget boolean, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
@@ -54,12 +55,14 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows (conv_id, turn, role, text) into one row per window.
 
-    A window has its ``text``, the ``loss_spans`` of its new assistant texts in code points, and the position of its
-    first new turn as ``first_turn``. Its tokens are counted turn by turn. A turn that cannot fit beside the system turn
-    is kept whole, in a window marked ``over_budget``. The system turn is the first turn, if that has the role system.
+    A window has its ``text``, the ``loss_spans`` of its new assistant texts in code points, and as ``first_turn`` the
+    position of its first new turn among the conversation's ``n_turns``. Its tokens are counted turn by turn. A turn
+    that cannot fit beside the system turn is kept whole, in a window marked ``over_budget``. The system turn is the
+    first turn, if that has the role system.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty, a repeated row is a
-    repeated turn, and all rows with a null conv_id are one conversation. Other columns are ignored.
+    repeated turn, and all rows with a null conv_id are one conversation. Other columns are ignored, and an empty table
+    has no windows.
     """
     if segment_turns <= budget.history_turns:
         raise ValueError("a segment must be longer than the history")
@@ -72,8 +75,11 @@ def format_chats(
     is_system = (position == 0) & (F.col("role") == SYSTEM)
     needed_until = F.least(F.when(~is_system, position + budget.history_turns), F.col("n_turns") - 1)
     segments = F.explode(F.sequence(F.floor(position / segment_turns), F.floor(needed_until / segment_turns)))
-    placed = numbered.select("conv_id", segments.alias("segment"), position.alias("position"), "role", "text")
-    grouped = placed.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "position")
+    placed = numbered.withColumns({"position": position, "segment": segments}).drop("turn", "number")
+    # Numbering has brought each conversation into one task already, unless one is too long for that.
+    if has_heavy_key(turns, F.col("conv_id")):
+        placed = placed.repartition("conv_id", "segment")
+    grouped = placed.sortWithinPartitions("conv_id", "segment", "position")
 
     definition, schema = shared_definition(conversations.sparkSession, tokenizer_path), _schema(turns, _WINDOWS)
 
@@ -91,17 +97,26 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     """Read formatted windows back into one row per conversation, to prove that nothing was lost or learned twice.
 
     ``turns_sha256`` covers the role and text of each turn, both followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 is sequential, so the windows of one
-    conversation pass through one task, as a stream.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A conversation whose windows lie together is digested
+    where it lies. SHA-256 is sequential, so the windows of any other pass through one task, as a stream.
     """
     schema = _schema(windows, _DIGESTS)
+    either = _schema(windows, f"digest struct<{schema.toDDL()}>, window struct<{_WINDOWS}>")
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return _as_batches((_digest(*each) for each in groupby(rows, itemgetter("conv_id"))), schema)
+    def digest_if_whole(conv_id: int | None, run: Iterator[dict]) -> Iterator[dict]:
+        for some in batched(run, _ROWS_PER_BATCH):
+            if sum(window["n_new_turns"] for window in some) == some[0]["n_turns"]:
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, sorted(some, key=itemgetter("first_turn")))}
+            else:
+                yield from ({"conv_id": conv_id, "window": window} for window in some)
 
-    needed = windows.select("conv_id", "first_turn", "n_repeated_turns", "text", "loss_spans")
-    return needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digest_all, schema)
+    def digest_the_rest(conv_id: int | None, run: Iterator[dict]) -> Iterator[dict]:
+        first = next(run)
+        yield first["digest"] or _digest(conv_id, (row["window"] for row in chain([first], run)))
+
+    mixed = _by_conversation(windows.select(*_schema(windows, _WINDOWS).names), digest_if_whole, either)
+    gathered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _by_conversation(gathered, digest_the_rest, schema)
 
 
 def choose_spans(
@@ -122,7 +137,7 @@ def choose_spans(
         first = end
 
 
-def _rendered(batches: Iterator[pa.RecordBatch], count) -> Iterator[dict]:
+def _rendered(batches: Iterator[pa.RecordBatch], count: Callable[[list[str]], list[int]]) -> Iterator[dict]:
     for batch in batches:
         turns = [turn | {"parts": render_turn(turn["role"], turn["text"])} for turn in batch.to_pylist()]
         for turn, tokens in zip(turns, count(["".join(turn["parts"]) for turn in turns]), strict=True):
@@ -146,6 +161,7 @@ def _windows(budget: Budget, begin_tokens: int, first_position: int, turns: list
         targets = [at for at in range(repeated, len(shown)) if shown[at]["role"] == ASSISTANT]
         yield {
             "conv_id": turns[0]["conv_id"],
+            "n_turns": turns[0]["n_turns"],
             "first_turn": shown[repeated]["position"],
             "n_repeated_turns": repeated,
             "n_new_turns": len(shown) - repeated,
@@ -169,8 +185,18 @@ def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": losses.hexdigest(), **totals}
 
 
+def _by_conversation(rows: DataFrame, function: Callable[..., Iterator[dict]], schema: StructType) -> DataFrame:
+    """Apply a function to the conv_id and the rows of each run of consecutive rows that share one."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+        return _as_batches((result for run in runs for result in function(*run)), schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def _schema(rows: DataFrame, columns: str) -> StructType:
-    return StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
+    return StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)]).toNullable()
 
 
 def _as_batches(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
