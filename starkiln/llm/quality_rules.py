@@ -174,19 +174,25 @@ def _level(rule: str) -> Column:
 
 
 def _with_repeats(parts: DataFrame) -> DataFrame:
-    """Add the sorted starts of the repeated windows of ``words`` as ``repeats``. Sorting makes twins neighbours."""
+    """Add the sorted starts of the repeated windows of ``words`` as ``repeats``.
 
-    def window(word: Column, start: Column) -> Column:
-        return F.concat_ws(" ", word, *[F.col("words")[start + offset] for offset in range(1, _WINDOW_WORDS)])
+    Hashes prove that most texts have none. The windows of the others are spelled out and sorted, so that twins meet.
+    """
+
+    def window(first_word: Column, start: Column) -> list[Column]:
+        return [first_word, *(F.get("words", start + offset) for offset in range(1, _WINDOW_WORDS))]
+
+    def spelled_out(first_word: Column, start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(first_word, start)).alias("text"), start.alias("start"))
 
     def has_twin(entry: Column, at: Column) -> Column:
         return (entry["text"] == F.get("sorted", at - 1)["text"]) | (entry["text"] == F.get("sorted", at + 1)["text"])
 
     first_words = F.slice("words", 1, F.greatest(F.size("words") - (_WINDOW_WORDS - 1), F.lit(0)))
-    numbered = F.transform("windows", lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-    any_twins = F.size(F.array_distinct("windows")) < F.size("windows")
+    any_twins = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    windows = F.when(any_twins, F.transform(first_words, spelled_out)).otherwise(F.array())
     return (
-        parts.withColumn("windows", F.transform(first_words, window))
-        .withColumn("sorted", F.when(any_twins, F.sort_array(numbered)).otherwise(F.array()))
+        parts.withColumn("hashes", F.transform(first_words, lambda word, start: F.xxhash64(*window(word, start))))
+        .withColumn("sorted", F.sort_array(windows))
         .withColumn("repeats", F.sort_array(F.filter("sorted", has_twin)["start"]))
     )
