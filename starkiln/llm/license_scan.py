@@ -43,8 +43,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_shar
     wordings = [_words(notice.text) for notice in notices]
     if min(map(len, wordings), default=0) < 2:
         raise ValueError("a scan needs notices of at least two words")
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    texts = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    texts = docs.select("doc_id", F.regexp_extract_all(_lower_ascii(text_or_empty()), F.lit(_WORD), 0).alias("words"))
     idf = _inverse_document_frequencies(texts, sorted({word for wording in wordings for word in wording}))
     required = [max(math.ceil(min_share * len(wording)), min(len(wording), _MIN_WORDS)) for wording in wordings]
 
@@ -72,6 +71,12 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(_TO_LOWER))
 
 
+def _lower_ascii(text: Column) -> Column:
+    """``lower`` is many times faster than ``translate``, but would change other letters too."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def _word_array(words: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
