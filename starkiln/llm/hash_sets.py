@@ -1,6 +1,5 @@
 """Sets of 64-bit hashes that are small enough to send to the documents, so that texts need not be shuffled to them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,12 +34,12 @@ class HashSet:
         """For each element of an array, whether it is a member. A null array counts as empty."""
         members = self.members
 
+        # Unlike functions of an iterator, several functions of a batch share one Python worker.
         @F.arrow_udf("array<boolean>")
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for arrays in batches:
-                values, bounds = arrays.flatten().to_numpy(), bounds_of(arrays.value_lengths().fill_null(0).to_numpy())
-                found = members.value.searchsorted(values, "right") > members.value.searchsorted(values, "left")
-                yield pa.ListArray.from_arrays(bounds.astype(np.int32), found)
+        def find(arrays: pa.Array) -> pa.Array:
+            values, bounds = arrays.flatten().to_numpy(), bounds_of(arrays.value_lengths().fill_null(0).to_numpy())
+            found = members.value.searchsorted(values, "right") > members.value.searchsorted(values, "left")
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 
         return find(hashes)
 

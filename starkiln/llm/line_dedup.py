@@ -6,6 +6,9 @@ Texts are cleaned where they lie, unless there are too many boilerplate lines to
 
 Lines end at a line feed and are compared by a 64-bit hash, without their outer white space. Blank lines are never
 boilerplate. All documents with a null site count as one site.
+
+An article that many sites copy is as widespread as their footers, and removing its lines would leave no copy of it. A
+document is called a mirror if widespread lines make up over half of its bytes; ``spare_mirrors`` keeps their bodies.
 """
 
 import math
@@ -31,31 +34,38 @@ def remove_boilerplate(
     site: str = "source",
     removed: str = "n_removed_lines",
     sketch_bits: int = SKETCH_BITS,
+    spare_mirrors: bool = False,
 ) -> DataFrame:
     """Every row of ``docs``, with its text rid of the lines found on ``min_sites`` sites or more.
 
     The column ``removed``, added or replaced, counts those lines. All else stays as it is: other columns, null ids,
-    null and empty texts, and repeated rows. A document that is itself mirrored on that many sites loses all its lines.
-    Texts of any length are cleaned whole, and an empty table stays empty.
+    null and empty texts, and repeated rows. Texts of any length are cleaned whole, and an empty table stays empty.
+
+    With ``spare_mirrors``, a mirror keeps its ``body_lines``, so that near-duplicate removal can choose one whole copy.
+    It still loses other boilerplate. A document that is exactly half widespread is no mirror.
     """
     lines = stage(hashed_lines(docs, site))
-    boilerplate, own_lines = stage(widespread_lines(lines, min_sites, sketch_bits)), F.split("row.text", "\n")
-    if known := HashSet.if_small(boilerplate):
-        marked = keyed(docs).withColumn("unwanted", known.holds(F.transform(own_lines, _line_hash)))
-    else:
-        marked = lookup(keyed(docs), stage(_flags_by_document(lookup(lines, boilerplate, "line", "left_semi"))), "key")
+    widespread = stage(widespread_lines(lines, min_sites, sketch_bits))
+    marked = _with_flags(keyed(docs), "unwanted", lines, widespread)
+    if spare_mirrors:
+        marked = _spare_bodies(_with_flags(marked, "body", lines, stage(body_lines(lines, widespread))))
 
     count = F.coalesce(F.array_size(F.array_remove("unwanted", False)), F.lit(0)).cast("long")
-    wanted = F.zip_with(own_lines, "unwanted", lambda line, flag: F.when(~flag.eqNullSafe(True), line))
+    wanted = F.zip_with(_own_lines(), "unwanted", lambda line, flag: F.when(~flag.eqNullSafe(True), line))
     text = F.when(count > 0, F.array_join(wanted, "\n")).otherwise(F.col("row.text"))
     return marked.select(F.inline(F.array(F.col("row").withField("text", text).withField(removed, count))))
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """One row per line that is not blank: its document's ``key``, its ``position``, and hashes of it and its site."""
-    lines = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
-    lines = lines.select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(_content(F.col("line")) != "").withColumn("line", _line_hash(F.col("line")))
+    """One row per line that is not blank, with hashes of the ``line`` and its ``site``.
+
+    The row also has the line's ``position`` and ``size`` in bytes, and its document's ``key`` and ``text_size``.
+    """
+    document = {"key": row_key(), "site": F.xxhash64(site), "text_size": F.octet_length("text")}
+    texts = docs.select(*[value.alias(name) for name, value in document.items()], "text")
+    lines = texts.select(*document, F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    line = F.col("line")
+    return lines.where(_content(line) != "").withColumns({"size": F.octet_length(line), "line": _line_hash(line)})
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -71,15 +81,48 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return possible.where(certain).union(counted.where(F.col("n_sites") >= min_sites)).select("line")
 
 
-def _flags_by_document(found: DataFrame) -> DataFrame:
-    """For each ``key``, whether each of its lines, up to the last one found, is ``unwanted``."""
+def body_lines(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """The ``widespread`` lines that occur more often in mirrors than elsewhere. Copies of one text count once."""
+    found = lookup(lines, widespread, "line", "left_semi")
+    found = stage(found.select("key.digest", "text_size", "position", "line", "size").distinct())
+    texts = found.groupBy("digest").agg(_over_half(F.sum("size"), F.max("text_size")).alias("mirror"))
+    votes = lookup(found, stage(texts.where("mirror")), "digest").groupBy("line")
+    return votes.agg(_over_half(F.count("mirror"), F.count("*")).alias("body")).where("body").select("line")
+
+
+def _with_flags(docs: DataFrame, name: str, lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add to ``keyed`` documents whether each line is among the ``chosen``. A missing flag means that it is not."""
+    if known := HashSet.if_small(chosen):
+        return docs.withColumn(name, known.holds(F.transform(_own_lines(), _line_hash)))
+    return lookup(docs, stage(_flags_by_document(lookup(lines, chosen, "line", "left_semi"), name)), "key")
+
+
+def _spare_bodies(marked: DataFrame) -> DataFrame:
+    """In mirrors, clear the ``unwanted`` flag of every line that has the ``body`` flag."""
+    sizes = F.zip_with(_own_lines(), "unwanted", lambda line, flag: F.when(flag, F.octet_length(line)).otherwise(0))
+    mirror = _over_half(F.aggregate(sizes, F.lit(0), lambda total, size: total + size), F.octet_length("row.text"))
+    others = F.zip_with("unwanted", "body", lambda flag, body: flag & ~body.eqNullSafe(True))
+    spared = F.array_contains("body", True) & mirror
+    return marked.withColumn("unwanted", F.when(spared, others).otherwise(F.col("unwanted")))
+
+
+def _flags_by_document(found: DataFrame, name: str) -> DataFrame:
+    """For each ``key``, whether each of its lines, up to the last one found, was found."""
 
     def flags_up_to(position: Column, at: Column) -> Column:
         previous = F.coalesce(F.get("positions", at - 1), F.lit(-1))
         return F.array_append(F.array_repeat(F.lit(False), position - previous - 1), True)
 
     by_document = found.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    return by_document.select("key", F.flatten(F.transform("positions", flags_up_to)).alias("unwanted"))
+    return by_document.select("key", F.flatten(F.transform("positions", flags_up_to)).alias(name))
+
+
+def _over_half(part: Column, whole: Column) -> Column:
+    return part > whole / 2
+
+
+def _own_lines() -> Column:
+    return F.split("row.text", "\n")
 
 
 def _content(line: Column) -> Column:

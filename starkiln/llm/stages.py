@@ -32,10 +32,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove cross-site lines, and the documents that had nothing else. A changed text gets a new ``n_chars``."""
+    """Remove cross-site lines, and the documents that had nothing else. A changed text gets a new ``n_chars``.
+
+    An article that many sites mirror keeps its body, since the next step is to keep one of its copies.
+    """
     removed = unused_name(docs, "n_removed_lines")
     changed = F.col(removed) > 0
-    cleaned = remove_boilerplate(docs, removed=removed).where(~changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_boilerplate(docs, removed=removed, spare_mirrors=True).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

@@ -33,7 +33,7 @@ ODD_TEXTS = [
 # Working and result columns of the operators, which an input may have as well.
 CLASHING = (
     "key row line lines position words score label fingerprint n_tokens cluster n_removed_lines count shard stratum "
-    "unwanted matches ids best number segment _key _position"
+    "unwanted body size text_size matches ids best number segment _key _position"
 ).split()
 
 

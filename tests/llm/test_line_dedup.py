@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starkiln.llm.line_dedup import remove_boilerplate, widespread_lines
 from starkiln.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL, texts_without_boilerplate
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_table, bag, data_folder, run_sql
 
 
@@ -46,6 +46,29 @@ def test_one_site_cannot_make_boilerplate(spark):
     assert bag(cleaned.select("text")) == bag([("menu",)] * 50 + [("",)])
 
 
+def test_mirrors_keep_their_body_and_lose_their_footer(spark, either_route):
+    first, second, third, footer = prose(1, 30), prose(2, 30), prose(3, 10), "a footer"
+    article, edited, as_long = f"{first}\n\n{second}\n{third}", f"{first}\n{second}\nedited", "x" * (len(third) - 1)
+    # Each text, what is to be left of it, and the sites that have it.
+    cases = [
+        (f"{article}\n{footer}", article, "abc" * 20),
+        (f"{footer}\n{edited}", edited, "d"),
+        (f"{third}\n{first}", f"{third}\n{first}", "d"),
+        (f"{third}\n{as_long}", as_long, "d"),
+        (f"{prose(4)}\n{first}", prose(4), "d"),
+        *[(f"{prose(n)}\n{footer}", prose(n), "a") for n in range(10, 15)],
+        (f"hi\n{footer}", "hi", "a"),
+        (footer, "", "a"),
+        ("", "", "a"),
+        (None, None, "a"),
+    ]
+    rows = [(n, text, "en", site) for n, (text, _, sites) in enumerate(cases) for site in sites]
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_mirrors=True).select("doc_id", "text", "body")
+    assert plan_of(cleaned).count("ArrowEvalPython") <= 1
+    assert bag(cleaned) == bag((n, cases[n][1], "own body") for n, *_ in rows)
+
+
 def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     sizes = spark.range(990, 1010).union(spark.range(10, 4000, 1000)).toDF("line")
     numbered = sizes.select("line", F.explode(F.sequence(F.lit(1), "line")).alias("n"))

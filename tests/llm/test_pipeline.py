@@ -11,12 +11,14 @@ from tests.support import bag
 
 FOOTER, ITEM = prose(-1, 6), prose(-2, 40)
 CLEAN, JUNK, ONLY_FOOTER, COPY, LEAK = set(range(60)), set(range(100, 130)), 200, 201, 202
+MIRRORS = set(range(300, 312))
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     rows = [(n, f"{prose(n)}\n{FOOTER}", "en", f"site{n % 12}") for n in CLEAN] + [(n, junk(n, n)) for n in JUNK]
     rows += [(ONLY_FOOTER, FOOTER), (COPY, prose(5)), (LEAK, f"{prose(LEAK)} {ITEM}")]
+    rows += [(n, f"{prose(7)}\n{FOOTER}", "en", f"site{n % 12}") for n in MIRRORS]
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, rows).write.parquet(f"{path}/documents.parquet")
     local_rows(spark, [(n, int(n in CLEAN)) for n in CLEAN | JUNK], LABELS).write.parquet(f"{path}/labels.parquet")
@@ -26,7 +28,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (_, function), dropped in zip(corpus_pipeline.STAGES, [JUNK, {ONLY_FOOTER}, {COPY}, {LEAK}]):
+    for (_, function), dropped in zip(corpus_pipeline.STAGES, [JUNK, {ONLY_FOOTER}, {COPY, *MIRRORS}, {LEAK}]):
         before, docs = docs, stage(function(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         assert {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()} == dropped
