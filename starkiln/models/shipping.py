@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.dates import date_literal
 from starkiln.models.classifier import add_probability
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import lookup, staged_for
 from starkiln.operators.shaping import drop_null_keys
 from starkiln.sources.scratch import stage
 
@@ -18,9 +18,11 @@ _KNOWN_AT_ORDER = ("country", "order_month", "promised_days")
 def late_risk(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """Score the orders from the cut-off on by country, season and promised days, learning from earlier shipments."""
     countries = stage(customers.groupBy("customer_id").agg(F.min("country").alias("country")))
+    needed = orders.select("order_number", "customer_id", "order_date", "due_date", "shipping_date", "is_late")
+    dated = staged_for(drop_null_keys(needed, "order_date", "due_date"), countries)
     placed_before = F.col("order_date") < date_literal(cutoff)
     described = stage(
-        lookup(drop_null_keys(orders, "order_date", "due_date"), countries, "customer_id").select(
+        lookup(dated, countries, "customer_id").select(
             "order_number",
             "country",
             F.month("order_date").cast("string").alias("order_month"),

@@ -40,6 +40,11 @@ def lookup(
     return _join(rows, table, [on], how, where) if heavy.isEmpty() else _grid_join(rows, table, heavy, on, how, where)
 
 
+def staged_for(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Costly ``rows``, staged if ``lookup`` in one of the tables would compute them again to find their heavy keys."""
+    return rows if all(map(is_small, tables)) else stage(rows)
+
+
 def distinct_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The distinct values of ``key``, staged for ``with_keys`` and ``without_keys``."""
     return stage(rows.select(key.alias("_key")).distinct())

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkiln.operators.joins import staged_for
 from starkiln.plans import gold, silver
 from starkiln.schemas import LOAD_STAMP
 from starkiln.session import side_by_side
@@ -38,7 +39,8 @@ class Derived:
         return self.silver("silver_customers"), self.silver("silver_demographics"), self.silver("silver_locations")
 
     def customer_master(self) -> DataFrame:
-        return gold.customer_master(*self.customer_sources())
+        customers, *erp_tables = self.customer_sources()
+        return gold.customer_master(staged_for(customers, *erp_tables), *erp_tables)
 
     def product_catalog(self) -> DataFrame:
         return gold.product_catalog(self.silver("silver_products"), self.silver("silver_categories"))

@@ -19,6 +19,19 @@ def derived(spark):
     return Derived(spark, data_folder("sf0.001"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans.append(plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -52,6 +65,11 @@ def test_customers_are_filtered_at_the_scan_and_reduced_before_the_shuffle(deriv
     assert "partial_max" in below_shuffle and "PushedFilters: [IsNotNull(cst_id)]" in below_shuffle
 
 
+def test_customers_are_deduplicated_once_however_often_heavy_keys_are_sought(as_if_large, derived, written_plans):
+    master = plan(derived.customer_master())
+    assert sum("partial_max" in each for each in (*written_plans, master)) == 1
+
+
 def test_dimensions_are_broadcast_only_while_small_and_keys_split_only_when_heavy(spark, derived):
     parts = derived.star_parts()
     assert shuffles(gold.fact_sales(*parts)) == 0
@@ -116,13 +134,6 @@ def test_rules_do_not_repeat_the_cleaning(derived):
         "sales_cube",
     ],
 )
-def test_no_step_uses_one_partition_a_nested_loop_or_python(spark, derived, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path, **options):
-        plans.append(plan(writer._df))
-        write(writer, path, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    plans.append(plan(QUERIES[name](spark, derived.folder)))
-    assert re.findall("SinglePartition|CartesianProduct|NestedLoop|EvalPython", "".join(plans)) == []
+def test_no_step_uses_one_partition_a_nested_loop_or_python(spark, derived, written_plans, name):
+    last = plan(QUERIES[name](spark, derived.folder))
+    assert re.findall("SinglePartition|CartesianProduct|NestedLoop|EvalPython", "".join([*written_plans, last])) == []
