@@ -29,7 +29,8 @@ UNDECIDED = 0.5
 
 # A vote weighs its cosine to this power, so that a few close neighbours outweigh many distant ones.
 _SHARPNESS = 32
-_BLOCK_ROWS = 256
+# So few that a block of cosines stays in the processor's cache.
+_BLOCK_ROWS = 32
 
 # The classes of bytes that make up a shape. Class 0 is everything else: lower-case letters and non-ASCII text.
 _CLASSES = (string.ascii_uppercase, string.digits, " \t\r\f\v", "\n", ".,;:'\"-()", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
@@ -106,7 +107,7 @@ def term_counts(texts: pa.LargeBinaryArray) -> np.ndarray:
     word_starts = np.flatnonzero(in_word & ~preceding(in_word, False))
     words, word_rows = np.add.reduceat((pairs ^ pairs >> 29) * in_word, word_starts) * _MIX, rows[word_starts]
     buckets = (words >> 40).astype(np.int64) % _WORD_BUCKETS
-    repeats = [tally(_rows_of_repeats(words, word_rows, span), 0, 1) for span in _REPEATED_SPANS]
+    repeats = [tally(repeating, 0, 1) for repeating in _rows_of_repeats(words, word_rows)]
     doubled = (words[1:] == words[:-1]) & (word_rows[1:] == word_rows[:-1])
     stutters = _STUTTER_WEIGHT * tally(word_rows[1:][doubled], 0, 1)
     return np.hstack([tally(rows, shapes, _SHAPES), tally(word_rows, buckets, _WORD_BUCKETS), *repeats, stutters])
@@ -114,11 +115,12 @@ def term_counts(texts: pa.LargeBinaryArray) -> np.ndarray:
 
 def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
     """The weighted mean label of the nearest examples of each unit vector."""
-    scores = np.full(len(vectors), UNDECIDED)
+    scores, columns = np.full(len(vectors), UNDECIDED), np.ascontiguousarray(examples.T, np.float64)
+    rank = max(len(labels) - neighbours, 0)
     for start in range(0, len(vectors) if len(labels) else 0, _BLOCK_ROWS):
-        cosines = vectors[start : start + _BLOCK_ROWS] @ examples.T
-        rank = max(len(labels) - neighbours, 0)
-        rows, voters = np.nonzero(cosines >= np.partition(cosines, rank)[:, [rank]] - 1e-12)
+        cosines = vectors[start : start + _BLOCK_ROWS] @ columns
+        nearest = np.flatnonzero(cosines >= np.partition(cosines, rank)[:, [rank]] - 1e-12)
+        rows, voters = np.divmod(nearest, len(labels))
         weights = cosines[rows, voters].clip(0) ** _SHARPNESS
         total = np.bincount(rows, weights)
         approving = np.bincount(rows, weights * labels[voters])
@@ -154,14 +156,15 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + n_docs[-1]) / (1 + n_docs[:-1]))).astype(np.float32)
 
 
-def _rows_of_repeats(words: np.ndarray, rows: np.ndarray, span: int) -> np.ndarray:
-    """The row of every run of ``span`` words that its text has had before."""
-    count = max(len(words) - span + 1, 0)
-    runs = np.zeros(count, np.uint64)
-    for offset in range(span):
-        runs = (runs ^ runs >> 29 ^ words[offset : offset + count]) * _MIX
-    keys = np.sort((rows[:count] << 44 | (runs >> 20).astype(np.int64))[rows[:count] == rows[span - 1 :]])
-    return keys[1:][keys[1:] == keys[:-1]] >> 44
+def _rows_of_repeats(words: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each span, the row of every run of so many words that its text has had before."""
+    runs = words * _MIX
+    for span in range(2, max(_REPEATED_SPANS) + 1):
+        runs = (runs[:-1] ^ runs[:-1] >> 29 ^ words[span - 1 :]) * _MIX
+        if span in _REPEATED_SPANS:
+            owners = rows[: len(runs)]
+            keys = np.sort((owners << 44 | (runs >> 20).view(np.int64))[owners == rows[span - 1 :]])
+            yield keys[1:][keys[1:] == keys[:-1]] >> 44
 
 
 def _score(
