@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.text import match_key
 from starkiln.operators.checks import repeated_keys
 from starkiln.operators.graph import connected_components
-from starkiln.operators.joins import distinct_keys, lookup, with_keys
+from starkiln.operators.joins import distinct_keys, lookup, staged_for, with_keys
 from starkiln.operators.shaping import drop_null_keys, union_all
 from starkiln.operators.similarity import member_pairs, one_edit_apart
 from starkiln.plans.gold import join_erp
@@ -59,6 +59,7 @@ def _people(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each customer id (``member``) with its (birth date, full name) ``group``, once for each of its birth dates."""
     named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != ""))
     births = drop_null_keys(demographics, "bdate").select(match_key("cid").alias("cid"), "bdate").distinct()
+    named = staged_for(named.select("cst_id", "cst_key", "cst_firstname", "cst_lastname"), births)
     full_name = F.upper(F.concat_ws(" ", "cst_firstname", "cst_lastname"))
     group = F.struct(F.col("bdate").alias("birthdate"), full_name.alias("name")).alias("group")
     return stage(drop_null_keys(join_erp(named, births), "bdate").select(group, F.col("cst_id").alias("member")))

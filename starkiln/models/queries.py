@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.models import buyers, categories, demand, recommendations, shipping
 from starkiln.plans.derived import Derived
-from starkiln.plans.gold import join_erp
 from starkiln.reports.customers import rfm_measures
 from starkiln.reports.queries import REPORTING_DATE, order_summary
 
@@ -37,7 +36,7 @@ def product_recommendations(spark: SparkSession, folder: str, cutoff: date = LAS
 def late_shipment_risk(spark: SparkSession, folder: str, cutoff: date = LAST_YEAR) -> DataFrame:
     """The risk, when an order is placed, that it will ship after its due date."""
     derived = Derived(spark, folder)
-    located = join_erp(derived.silver("silver_customers"), derived.silver("silver_locations"))
+    located = derived.customers_with("silver_locations")
     customers = located.selectExpr("cst_id AS customer_id", "cntry AS country")
     return shipping.late_risk(order_summary(spark, folder), customers, cutoff)
 

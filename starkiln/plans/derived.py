@@ -38,6 +38,11 @@ class Derived:
         """The silver customers, demographics and locations."""
         return self.silver("silver_customers"), self.silver("silver_demographics"), self.silver("silver_locations")
 
+    def customers_with(self, name: str) -> DataFrame:
+        """The silver customers with the columns of one silver ERP table."""
+        erp_table = self.silver(name)
+        return gold.join_erp(staged_for(self.silver("silver_customers"), erp_table), erp_table)
+
     def customer_master(self) -> DataFrame:
         customers, *erp_tables = self.customer_sources()
         return gold.customer_master(staged_for(customers, *erp_tables), *erp_tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starkiln.functions import codes
 from starkiln.functions.text import first_label
 from starkiln.operators.checks import repeated_keys, sorted_combinations
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import lookup, staged_for
 from starkiln.operators.shaping import drop_null_keys, union_all
 from starkiln.operators.versions import next_start_dates
 from starkiln.plans import gold
@@ -48,7 +48,8 @@ def code_spellings(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each combination of CRM and ERP gender that occurs, and the gender it resolves to, in sorted order."""
-    merged = gold.join_erp(customers, demographics.select("cid", "gen").distinct())
+    genders = demographics.select("cid", "gen").distinct()
+    merged = gold.join_erp(staged_for(customers.select("cst_key", "cst_gndr"), genders), genders)
     return sorted_combinations(merged, "cst_gndr", "gen").withColumn("new_gen", F.expr(gold.RESOLVED_GENDER))
 
 

@@ -59,14 +59,12 @@ def project_rename(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """The silver customers with the ERP's birth date and gender."""
-    derived = Derived(spark, folder)
-    return gold.join_erp(derived.silver("silver_customers"), derived.silver("silver_demographics"))
+    return Derived(spark, folder).customers_with("silver_demographics")
 
 
 def join_location(spark: SparkSession, folder: str) -> DataFrame:
     """The silver customers with the ERP's country, which is null without a match."""
-    derived = Derived(spark, folder)
-    return gold.join_erp(derived.silver("silver_customers"), derived.silver("silver_locations"))
+    return Derived(spark, folder).customers_with("silver_locations")
 
 
 def join_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,9 +65,13 @@ def test_customers_are_filtered_at_the_scan_and_reduced_before_the_shuffle(deriv
     assert "partial_max" in below_shuffle and "PushedFilters: [IsNotNull(cst_id)]" in below_shuffle
 
 
-def test_customers_are_deduplicated_once_however_often_heavy_keys_are_sought(as_if_large, derived, written_plans):
-    master = plan(derived.customer_master())
-    assert sum("partial_max" in each for each in (*written_plans, master)) == 1
+@pytest.mark.parametrize(
+    "name",
+    ["customer_master", "join_demographics", "join_location", "gender_source_profile", "duplicate_customer_pairs"],
+)
+def test_customers_are_deduplicated_once_however_often_heavy_keys_are_sought(as_if_large, derived, written_plans, name):
+    last = plan(QUERIES[name](derived.spark, derived.folder))
+    assert sum("partial_max" in each for each in (*written_plans, last)) == 1
 
 
 def test_dimensions_are_broadcast_only_while_small_and_keys_split_only_when_heavy(spark, derived):
