@@ -8,12 +8,13 @@ Lines end at a line feed and are compared by a 64-bit hash, without their outer
 boilerplate. All documents with a null site count as one site.
 
 An article that many sites copy is as widespread as their footers, and removing its lines would leave no copy of it. A
-document is called a mirror if widespread lines make up over half of its bytes; ``spare_mirrors`` keeps their bodies.
+short page under a long notice looks much the same. So ``spare_mirrors`` keeps such a passage in one text, its original,
+and in the mirrors of that text, which add next to nothing to it. All other documents lose the passage.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.llm.documents import keyed, row_key
@@ -27,6 +28,11 @@ SKETCH_BITS = 12
 # An estimate decides alone if it is further from the threshold than this many standard errors.
 _STANDARD_ERRORS = 6
 
+# A mirror has this share of its bytes from its original, and adds no more than a byline or a date would. By the share
+# alone, any page would be a mirror under a notice that is long enough.
+_MIRROR_SHARE = 0.9
+_MIRROR_ADDED_BYTES = 32
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -41,14 +47,15 @@ def remove_boilerplate(
     The column ``removed``, added or replaced, counts those lines. All else stays as it is: other columns, null ids,
     null and empty texts, and repeated rows. Texts of any length are cleaned whole, and an empty table stays empty.
 
-    With ``spare_mirrors``, a mirror keeps its ``body_lines``, so that near-duplicate removal can choose one whole copy.
-    It still loses other boilerplate. A document that is exactly half widespread is no mirror.
+    With ``spare_mirrors``, the ``spared_lines`` stay, so that near-duplicate removal can choose one whole copy of a
+    mirrored article. Its copies still lose other boilerplate.
     """
     lines = stage(hashed_lines(docs, site))
     widespread = stage(widespread_lines(lines, min_sites, sketch_bits))
-    marked = _with_flags(keyed(docs), "unwanted", lines, widespread)
+    hashes = F.transform(_own_lines(), _line_hash)
+    marked = _with_flags(keyed(docs), "unwanted", lines, widespread, hashes)
     if spare_mirrors:
-        marked = _spare_bodies(_with_flags(marked, "body", lines, stage(body_lines(lines, widespread))))
+        marked = _spare(marked, lines, stage(spared_lines(lines, widespread)), hashes)
 
     count = F.coalesce(F.array_size(F.array_remove("unwanted", False)), F.lit(0)).cast("long")
     wanted = F.zip_with(_own_lines(), "unwanted", lambda line, flag: F.when(~flag.eqNullSafe(True), line))
@@ -59,9 +66,11 @@ def remove_boilerplate(
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """One row per line that is not blank, with hashes of the ``line`` and its ``site``.
 
-    The row also has the line's ``position`` and ``size`` in bytes, and its document's ``key`` and ``text_size``.
+    The row also has the line's ``position`` and ``size`` in bytes, and its document's ``key``, ``text_size`` and
+    ``net_size``, which leaves out the line feeds.
     """
     document = {"key": row_key(), "site": F.xxhash64(site), "text_size": F.octet_length("text")}
+    document["net_size"] = F.octet_length(F.replace("text", F.lit("\n")))
     texts = docs.select(*[value.alias(name) for name, value in document.items()], "text")
     lines = texts.select(*document, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     line = F.col("line")
@@ -82,28 +91,55 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
 
 def body_lines(lines: DataFrame, widespread: DataFrame) -> DataFrame:
-    """The ``widespread`` lines that occur more often in mirrors than elsewhere. Copies of one text count once."""
+    """In texts that are over half ``widespread``, those lines that occur more often in such texts than elsewhere.
+
+    Copies of one text count once. A row has the ``line`` and its ``size``, its text's ``digest``, and that text's bytes
+    in such lines (``body_size``) and in lines that are not widespread (``own_size``).
+    """
     found = lookup(lines, widespread, "line", "left_semi")
-    found = stage(found.select("key.digest", "text_size", "position", "line", "size").distinct())
-    texts = found.groupBy("digest").agg(_over_half(F.sum("size"), F.max("text_size")).alias("mirror"))
-    votes = lookup(found, stage(texts.where("mirror")), "digest").groupBy("line")
-    return votes.agg(_over_half(F.count("mirror"), F.count("*")).alias("body")).where("body").select("line")
+    found = stage(found.select("key.digest", "text_size", "net_size", "position", "line", "size").distinct())
+    borrowed = _over_half(F.sum("size"), F.max("text_size")).alias("borrowed")
+    texts = found.groupBy("digest").agg(borrowed, (F.max("net_size") - F.sum("size")).alias("own_size"))
+    found = stage(lookup(found.select("digest", "line", "size"), stage(texts.where("borrowed")), "digest"))
+    votes = found.groupBy("line").agg(_over_half(F.count("borrowed"), F.count("*")).alias("body"))
+    bodies = lookup(found.where("borrowed"), stage(votes.where("body").select("line")), "line", "left_semi")
+    return bodies.drop("borrowed").withColumn("body_size", F.sum("size").over(Window.partitionBy("digest")))
 
 
-def _with_flags(docs: DataFrame, name: str, lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add to ``keyed`` documents whether each line is among the ``chosen``. A missing flag means that it is not."""
+def spared_lines(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """The ``body_lines`` in their originals and in the mirrors of these, each as a hash of both text and ``line``.
+
+    A line's original is the text with the largest body that has it, and among equals the one that adds least.
+    """
+    bodies = stage(body_lines(lines, widespread))
+    original = F.min_by("digest", F.struct(-F.col("body_size"), "own_size", "digest")).alias("original")
+    traced = lookup(bodies, stage(bodies.groupBy("line").agg(original)), "line")
+    traced = traced.withColumn("shared", F.sum("size").over(Window.partitionBy("digest", "original")))
+    shared, whole = F.col("shared"), F.col("body_size") + F.col("own_size")
+    mirror = (shared >= _MIRROR_SHARE * whole) & (whole - shared <= _MIRROR_ADDED_BYTES)
+    spared = traced.where((F.col("digest") == F.col("original")) | mirror)
+    return spared.select(F.xxhash64("digest", "line").alias("line")).distinct()
+
+
+def _with_flags(docs: DataFrame, name: str, lines: DataFrame, chosen: DataFrame, hashes: Column) -> DataFrame:
+    """Add to ``keyed`` documents whether each line is among the ``chosen``. A missing flag means that it is not.
+
+    ``hashes`` are those of a document's lines, made in the same way as in ``lines`` and ``chosen``.
+    """
     if known := HashSet.if_small(chosen):
-        return docs.withColumn(name, known.holds(F.transform(_own_lines(), _line_hash)))
+        return docs.withColumn(name, known.holds(hashes))
     return lookup(docs, stage(_flags_by_document(lookup(lines, chosen, "line", "left_semi"), name)), "key")
 
 
-def _spare_bodies(marked: DataFrame) -> DataFrame:
-    """In mirrors, clear the ``unwanted`` flag of every line that has the ``body`` flag."""
-    sizes = F.zip_with(_own_lines(), "unwanted", lambda line, flag: F.when(flag, F.octet_length(line)).otherwise(0))
-    mirror = _over_half(F.aggregate(sizes, F.lit(0), lambda total, size: total + size), F.octet_length("row.text"))
-    others = F.zip_with("unwanted", "body", lambda flag, body: flag & ~body.eqNullSafe(True))
-    spared = F.array_contains("body", True) & mirror
-    return marked.withColumn("unwanted", F.when(spared, others).otherwise(F.col("unwanted")))
+def _spare(marked: DataFrame, lines: DataFrame, spared: DataFrame, hashes: Column) -> DataFrame:
+    """Clear the ``unwanted`` flag of every line that is ``spared`` in its text."""
+    # Read inside a lambda, the digest could be computed again for every line.
+    digests = F.array_repeat("key.digest", F.array_size(_own_lines()))
+    in_texts = lines.withColumn("line", F.xxhash64("key.digest", "line"))
+    hashes = F.zip_with(digests, hashes, lambda digest, line: F.xxhash64(digest, line))
+    others = F.zip_with("unwanted", "spared", lambda flag, kept: flag & ~kept.eqNullSafe(True))
+    flagged = _with_flags(marked, "spared", in_texts, spared, hashes)
+    return flagged.withColumn("unwanted", F.coalesce(others, "unwanted"))
 
 
 def _flags_by_document(found: DataFrame, name: str) -> DataFrame:

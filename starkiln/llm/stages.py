@@ -34,7 +34,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove cross-site lines, and the documents that had nothing else. A changed text gets a new ``n_chars``.
 
-    An article that many sites mirror keeps its body, since the next step is to keep one of its copies.
+    An article that many sites mirror keeps its body, since the next step is to keep one of its copies. A long notice on
+    pages that otherwise differ stays in one of their texts at most.
     """
     removed = unused_name(docs, "n_removed_lines")
     changed = F.col(removed) > 0

@@ -69,6 +69,22 @@ def test_mirrors_keep_their_body_and_lose_their_footer(spark, either_route):
     assert bag(cleaned) == bag((n, cases[n][1], "own body") for n, *_ in rows)
 
 
+def test_a_long_notice_stays_in_one_of_many_short_unrelated_pages(spark, either_route):
+    notices = [prose(-1, 80), prose(-2, 300), f"{prose(-3, 1500)}\n{prose(-4, 1500)}"]
+    pages = {n: prose(n, 20 + n % 35) for n in range(600)}
+    rows = [(n, f"{page}\n{notices[n % 3]}", "en", f"site{n % 20}") for n, page in pages.items()]
+    cleaned = dict(remove_boilerplate(documents(spark, rows), spare_mirrors=True).select("doc_id", "text").collect())
+    assert [sum(notice in text for text in cleaned.values()) for notice in notices] == [1, 1, 1]
+    assert sum(cleaned[n] == page for n, page in pages.items()) == len(pages) - len(notices)
+
+
+def test_different_mirrored_articles_do_not_all_keep_a_shared_notice(spark):
+    notice, articles = prose(-1, 300), [prose(n, 20 * n) for n in (1, 2, 3)]
+    rows = [(n, f"{article}\n{notice}", "en", site) for n, article in enumerate(articles) for site in "abc"]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, spare_mirrors=True)
+    assert bag(cleaned.select("text")) == bag([(articles[0],), (articles[1],), (f"{articles[2]}\n{notice}",)] * 3)
+
+
 def test_exact_counts_decide_where_a_coarse_sketch_errs(spark):
     sizes = spark.range(990, 1010).union(spark.range(10, 4000, 1000)).toDF("line")
     numbered = sizes.select("line", F.explode(F.sequence(F.lit(1), "line")).alias("n"))
