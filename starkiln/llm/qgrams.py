@@ -4,11 +4,13 @@ Texts are compared in lower case, with every run of white space and punctuation
 overlapping passages. If a passage of n characters occurs with at most e edits, then n + 1 - q(e + 1) of its q-grams
 survive, on e + 1 adjacent diagonals. So shared q-grams are counted in bands of diagonals that overlap by e, and only
 bands that reach this bound are aligned. The filter loses no match, and the alignment admits no false one.
+Items too short for edits are looked up exactly, from the start of each word.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,14 @@ _BANDS_PER_STEP = 4096
 class Tolerance:
     """What counts as a leak: a passage of ``length`` characters, found with at most ``edits`` edits.
 
-    A passage starts every ``stride`` characters. A shorter item is one passage with proportionally fewer edits, and
-    with few enough to leave a q-gram whole. Items under ``min_length`` characters occur by chance and prove nothing.
+    A passage starts every ``stride`` characters; only a stride of 1 finds every such stretch of an item. A shorter item
+    is one passage with proportionally fewer edits, and with few enough to leave a q-gram whole. An item under
+    ``min_length`` characters would be approximated by chance, so it must occur exactly and as whole words.
     """
 
     length: int = 64
     edits: int = 5
-    stride: int = 16
+    stride: int = 1
     q: int = 10
     min_length: int = 24
 
@@ -46,6 +49,13 @@ class Tolerance:
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         return np.minimum(lengths * self.edits // self.length, lengths // self.q - 1)
 
+    def surviving_grams(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths + 1 - self.q * (self.budget(lengths) + 1)
+
+    @property
+    def passages_per_gram(self) -> int:
+        return (self.length - self.q) // self.stride + 1
+
     @property
     def band_step(self) -> int:
         return self.edits + 1
@@ -56,7 +66,7 @@ class Tolerance:
 
 
 def index_items(items: pa.LargeBinaryArray, tolerance: Tolerance) -> dict[str, np.ndarray]:
-    """The tables of a ``PassageIndex``, which take under 50 bytes a character, or 5 MB if that is more."""
+    """The tables of a ``PassageIndex``, which take under 75 bytes a character, or 5 MB if that is more."""
     folding = np.array([_fold(chr(code)) for code in range(0x10000)], np.uint32)
     chars, firsts, lengths, _ = _normalise(items, folding, tolerance)
     surplus = np.maximum(lengths - tolerance.length, 0)
@@ -69,21 +79,33 @@ def index_items(items: pa.LargeBinaryArray, tolerance: Tolerance) -> dict[str, n
     order = np.argsort(grams)
     present = np.zeros(1 << min(max(len(grams).bit_length() + 4, 22), 30), bool)
     present[grams // np.uint32(2**32 // len(present))] = True
+
+    short = np.flatnonzero((lengths > 0) & (lengths < tolerance.min_length))
+    short_hashes = np.zeros(len(short), np.uint32)
+    for length, hashes in _prefix_hashes(chars, firsts[short], lengths[short]):
+        np.copyto(short_hashes, hashes, where=lengths[short] == length)
+    short = short[np.argsort(short_hashes)]
     return {
         "folding": folding,
         "chars": chars,
-        "item_of": item_of,
+        "item_of": np.append(item_of, short),
         "starts": starts,
         "ends": starts + np.minimum(lengths[item_of], tolerance.length),
         "grams": grams[order],
         "places": places[order],
         "present": present,
+        "short_starts": firsts[short],
+        "short_lengths": lengths[short],
+        "short_hashes": np.sort(short_hashes),
     }
 
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages ``starts`` to ``ends`` of the items' ``chars``, with sorted q-gram hashes and their ``places``."""
+    """Passages ``starts`` to ``ends`` of the items' ``chars``, with sorted q-gram hashes and their ``places``.
+
+    Items that must occur exactly are sorted by their ``short_hashes``, and numbered after the passages in ``item_of``.
+    """
 
     tolerance: Tolerance
     folding: np.ndarray
@@ -94,14 +116,17 @@ class PassageIndex:
     grams: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    short_starts: np.ndarray
+    short_lengths: np.ndarray
+    short_hashes: np.ndarray
 
     def search(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """The pairs of a text and an item that it holds passages of, and what was found for each pair."""
         chars, firsts, lengths, origins = _normalise(texts, self.folding, self.tolerance)
         # Columns: text, passage, edits, start and negated end, so that minima sum up several findings.
         found = [np.empty((0, 5), np.int64)]
-        for passages, diagonals in self._promising_bands(chars):
-            passages, edits, starts, ends = self._align(chars, passages, diagonals)
+        aligned = (self._align(chars, *bands) for bands in self._promising_bands(chars))
+        for passages, edits, starts, ends in chain(aligned, self._short_items(chars)):
             rows = np.searchsorted(firsts, (starts + ends) // 2, "right") - 1
             first, last = np.maximum(starts, firsts[rows]), np.minimum(ends, firsts[rows] + lengths[rows]) - 1
             found.append(_minima(np.column_stack([rows, passages, edits, origins[first], -origins[last] - 1]))[0])
@@ -111,13 +136,31 @@ class PassageIndex:
         rows, items, edits, starts, ends = by_item.T.copy()
         return rows, items, {"n_passages": counts, "edits": edits, "start": starts, "end": -ends}
 
+    def _short_items(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where short items stand as whole words, in the form that ``_align`` returns."""
+        if not len(self.short_starts):
+            return
+        in_word = chars > _SPACE
+        words = np.flatnonzero(in_word & ~np.roll(in_word, 1))
+        for length, hashes in _prefix_hashes(chars, words, self.short_lengths):
+            items, whole = np.flatnonzero(self.short_lengths == length), ~in_word[words + length]
+            positions, offsets = words[whole], np.arange(length)[:, None]
+            first = np.searchsorted(self.short_hashes[items], hashes[whole], "left")
+            counts = np.searchsorted(self.short_hashes[items], hashes[whole], "right") - first
+            for run in bounded_runs(counts * length, _HITS_PER_STEP):
+                owners, postings = spread(first[run], counts[run])
+                starts, found = positions[run][owners], items[postings]
+                same = (chars[starts + offsets] == self.chars[self.short_starts[found] + offsets]).all(axis=0)
+                starts = starts[same]
+                yield len(self.starts) + found[same], np.zeros_like(starts), starts, starts + length
+
     def _promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         grams = _gram_hashes(chars, self.tolerance.q)
         positions = np.flatnonzero(self.present.take(grams // np.uint32(2**32 // len(self.present))))
         first = np.searchsorted(self.grams, grams[positions], "left")
         counts = np.searchsorted(self.grams, grams[positions], "right") - first
         reach = self.tolerance.length + self.tolerance.band_width
-        for run in bounded_runs(counts, _HITS_PER_STEP):
+        for run in bounded_runs(counts * self.tolerance.passages_per_gram, _HITS_PER_STEP):
             # Each step reads on far enough to complete the bands that begin in it.
             step = slice(run.start, np.searchsorted(positions, positions[run.stop - 1] + reach))
             owners, postings = spread(first[step], counts[step])
@@ -129,13 +172,16 @@ class PassageIndex:
         """The passage and lowest diagonal of each band that has as many shared q-grams as the lemma demands."""
         q, step, n_passages = self.tolerance.q, self.tolerance.band_step, len(self.starts)
         first = np.searchsorted(self.ends, places + q, "left")
-        hits, passages = spread(first, (np.searchsorted(self.starts, places, "right") - first).clip(0))
-        bands, within = np.divmod((positions - places)[hits] + self.starts[passages], step)
+        # Most hits are chance ones, with too few others on the diagonals around them for any passage of their item.
+        diagonals, edits = positions - places, self.tolerance.edits
+        low, high = np.searchsorted(np.sort(diagonals), [diagonals - edits, diagonals + edits + 1])
+        useful = high - low >= self.tolerance.surviving_grams(self.ends[first] - self.starts[first])
+        hits, passages = spread(first, (np.searchsorted(self.starts, places, "right") - first).clip(0) * useful)
+        bands, within = np.divmod(diagonals[hits] + self.starts[passages], step)
         keys = bands * n_passages + passages
         keys, shared = np.unique(np.append(keys, keys[within < self.tolerance.edits] - n_passages), return_counts=True)
         bands, passages = np.divmod(keys, n_passages)
-        lengths = self.ends[passages] - self.starts[passages]
-        enough = shared >= lengths + 1 - q * (self.tolerance.budget(lengths) + 1)
+        enough = shared >= self.tolerance.surviving_grams(self.ends[passages] - self.starts[passages])
         return passages[enough], bands[enough] * step
 
     def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -154,6 +200,13 @@ class PassageIndex:
             for offset in range(1, width):
                 np.minimum(below[offset], below[offset - 1] + width, out=below[offset])
             cells = np.where(row < lengths, below, cells)
+            # Edits never decrease, so bands beyond the budget are dropped once they are the majority.
+            alive = cells.min(axis=0) // width <= self.tolerance.edits
+            if 2 * alive.sum() < len(alive):
+                state = passages, diagonals, starts, lengths, window, cells
+                passages, diagonals, starts, lengths, window, cells = (each.compress(alive, -1) for each in state)
+            if not len(passages):
+                break
         edits, began = np.divmod(cells.min(axis=0), width)
         close = edits <= self.tolerance.budget(lengths)
         found = passages, edits, diagonals + began, diagonals + cells.argmin(axis=0) + lengths
@@ -196,6 +249,15 @@ def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _prefix_hashes(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the distinct ``lengths``, with the hashes of so many characters from all ``starts``."""
+    hashes = np.zeros(len(starts), np.uint32)
+    for length in range(1, lengths.max(initial=0) + 1):
+        hashes = (hashes + chars[starts + length - 1]) * _MIX
+        if length in lengths:
+            yield length, hashes
+
+
 def _minima(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The minima and the number of the rows for each distinct pair in the first two columns."""
     keys = rows[:, 0] << 32 | rows[:, 1]

@@ -33,6 +33,8 @@ def fewest_edits(passage, text):
 def by_brute_force(items, texts, tolerance):
     items, texts = ([re.sub(r"\W+", " ", text.lower()).strip() for text in each] for each in (items, texts))
     for number, item in enumerate(items):
+        if 0 < len(item) < tolerance.min_length:
+            yield from (((row, number), (1, 0)) for row, text in enumerate(texts) if f" {item} " in f" {text} ")
         last = max(len(item) - tolerance.length, 0)
         passages = [item[at : at + tolerance.length] for at in {*range(0, last, tolerance.stride), last}]
         for row, text in enumerate(texts if len(item) >= tolerance.min_length else []):
@@ -64,6 +66,23 @@ def test_filter_and_bands_find_what_full_alignment_finds(monkeypatch, alphabet,
     assert 10 < len(wanted) < len(items) * len(texts)
 
 
+@pytest.mark.parametrize("edits", [0, 5])
+def test_a_passage_is_found_wherever_it_starts_in_its_item(edits):
+    item = "".join(random.Random(1).choices("abcdefghijklm", k=200))
+    excerpts = [item[at : at + 64] for at in range(len(item) - 63)]
+    texts = ["".join("z" if at in range(9, 10 * edits, 10) else c for at, c in enumerate(each)) for each in excerpts]
+    found = search([item], [f"xxxxxxxx{text}xxxxxxxx" for text in texts], Tolerance())
+    assert len(found) == len(texts)
+    assert {each[1] for each in found.values()} == {edits}
+
+
+def test_a_short_item_is_found_exactly_and_as_whole_words():
+    texts = ["So: RED,  fox!", "bored fox", "red foxes", "red fix", "red", "fox", "42", "1420", "red fox 42"]
+    found = search(["Red fox", "42", "?!", "red fox."], texts, Tolerance())
+    assert set(found) == {(0, 0), (0, 3), (6, 1), (8, 0), (8, 1), (8, 3)}
+    assert found[0, 0] == (1, 0, 4, 13)
+
+
 def test_a_span_points_into_the_original_text():
     item = prose(1, 30).rstrip(".")
     disguised = item.upper().replace(" ", " -\n ")
@@ -93,8 +112,9 @@ def test_odd_rows_on_both_sides(spark, either_route):
     report = contamination_report(docs, benchmark).collect()
     assert len(report) == docs.count()
     flagged = [(row.doc_id, *row.item_ids) for row in report if row.contaminated]
-    assert bag(flagged) == bag([(1, 1), (None, 1), (9103,), (9103,)])
-    assert bag(drop_contaminated(docs, benchmark)) == bag(with_clashing_columns(documents(spark, odd_rows())))
+    assert bag(flagged) == bag([(1, 1), (None, 1), (9103,), (9103,), (9003, 5)])
+    clean = [row for row in odd_rows() if row[1] != "one"]
+    assert bag(drop_contaminated(docs, benchmark)) == bag(with_clashing_columns(documents(spark, clean)))
 
 
 def test_shards_of_the_benchmark_find_the_same(spark):
