@@ -9,12 +9,13 @@ from starkiln.llm.language_id import fit_language_model
 from starkiln.llm.license_notices import BASE_NOTICES, NOTICES
 from starkiln.llm.license_scan import scan_licenses
 from starkiln.llm.line_dedup import MIN_SITES, remove_boilerplate
+from starkiln.llm.packing import pack_documents
 from starkiln.llm.quality_rules import apply_quality_rules
-from starkiln.llm.simhash import near_duplicate_components
-from starkiln.llm.stages import MIN_QUALITY_SCORE, QUALITY_HOLDOUT, corpus_classifier, pack_sequences
+from starkiln.llm.simhash import fingerprint, merge_close_clusters, near_duplicate_components
+from starkiln.llm.stages import MIN_QUALITY_SCORE, QUALITY_HOLDOUT, corpus_classifier, packing_columns
 from starkiln.llm.token_files import read_token_files, write_token_files
 from starkiln.llm.tokens import ID_TYPE, token_ids
-from starkiln.sources.scratch import scratch_path
+from starkiln.sources.scratch import scratch_path, stage
 
 END_OF_DOCUMENT = 0
 
@@ -93,8 +94,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and the place in it of every piece of every document."""
-    return pack_sequences(spark, read_table(spark, folder, "documents"), folder)
+    """The training sequence and the place in it of every piece of every document.
+
+    No sequence repeats a source or a cluster of texts that are SimHash near-duplicates or differ only in case and
+    white space.
+    """
+    docs = read_table(spark, folder, "documents")
+    sizes = stage(docs.select(*packing_columns(spark), fingerprint(F.col("text")).alias("fingerprint")))
+    return pack_documents(merge_close_clusters(sizes))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

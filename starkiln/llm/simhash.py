@@ -17,6 +17,7 @@ from starkiln.llm.batches import map_slices
 from starkiln.llm.documents import keyed, row_key
 from starkiln.llm.hash_sets import drop_rows
 from starkiln.llm.vantage_points import close_components
+from starkiln.operators.graph import connected_components
 from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import stage
 
@@ -69,6 +70,22 @@ def drop_near_duplicates(
     return kept.union(lookup(keyed(docs), repeated_leaders, "key", "inner").groupBy("key").agg(first).select("row.*"))
 
 
+def merge_close_clusters(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Staged ``rows`` with a new ``cluster``, the same for all that an old cluster or a close ``fingerprint`` links.
+
+    Neither column may be null. Ids play no part, so they may be null or reused.
+    """
+    members = stage(close_components(stage(rows.select("fingerprint").distinct()), max_distance))
+    rows = stage(lookup(rows, members.withColumnRenamed("component", "node"), "fingerprint"))
+    spans = rows.groupBy("cluster").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
+    divided = stage(spans.where(F.col("least") < F.col("greatest")))
+    if divided.isEmpty():
+        return rows.withColumn("cluster", F.col("node")).drop("node")
+    bridges = lookup(rows, divided, "cluster", "inner").select("node", "least").where("node != least").distinct()
+    joined = lookup(rows, stage(connected_components(bridges)), "node")
+    return joined.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component")
+
+
 def _staged_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return stage(docs.select(row_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
 

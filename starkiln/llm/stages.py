@@ -4,7 +4,7 @@ All but the last return rows of their input with all its columns, whatever these
 texts, repeated rows and empty tables are treated as the operator behind each step says.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.llm.decontamination import drop_contaminated
@@ -59,8 +59,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lay out each document's tokens and one end token in sequences that never repeat a source or a text.
 
-    Texts are in one duplicate cluster if they differ at most in case and white space.
+    Near-duplicates are not searched for again, since ``keep_one_of_each`` has left none.
     """
+    return pack_documents(docs.select(*packing_columns(spark)))
+
+
+def packing_columns(spark: SparkSession) -> list[Column]:
+    """What ``pack_documents`` reads. Texts are in one cluster if they differ at most in case and white space."""
     n_tokens = token_count(spark, F.col("text")) + 1
     cluster = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", "")))
-    return pack_documents(docs.select("doc_id", "source", n_tokens.alias("n_tokens"), cluster.alias("cluster")))
+    return [F.col("doc_id"), F.col("source"), n_tokens.alias("n_tokens"), cluster.alias("cluster")]
