@@ -22,7 +22,8 @@ from starkiln.llm.hash_sets import HashSet
 from starkiln.operators.joins import lookup
 from starkiln.sources.scratch import stage
 
-MIN_SITES = 10
+# A line on fewer sites mostly comes from copies of one document, which near-duplicate removal deals with.
+MIN_SITES = 4
 SKETCH_BITS = 12
 
 # An estimate decides alone if it is further from the threshold than this many standard errors.

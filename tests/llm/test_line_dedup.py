@@ -46,6 +46,12 @@ def test_one_site_cannot_make_boilerplate(spark):
     assert bag(cleaned.select("text")) == bag([("menu",)] * 50 + [("",)])
 
 
+def test_by_default_four_sites_make_boilerplate_and_three_do_not(spark):
+    rows = [(n, f"{prose(n)}\nfooter" + "\nquote" * (n < 3), "en", f"site{n}") for n in range(4)]
+    cleaned = remove_boilerplate(documents(spark, rows))
+    assert bag(cleaned.select("text")) == bag((prose(n) + "\nquote" * (n < 3),) for n in range(4))
+
+
 def test_mirrors_keep_their_body_and_lose_their_footer(spark, either_route):
     first, second, third, footer = prose(1, 30), prose(2, 30), prose(3, 10), "a footer"
     article, edited, as_long = f"{first}\n\n{second}\n{third}", f"{first}\n{second}\nedited", "x" * (len(third) - 1)
