@@ -2,8 +2,8 @@
 
 A first pass counts in how many documents each word of the notices occurs. Each notice is then indexed under its rarest
 words: two more than it may have wrong, so that any match has at least two of them in place. In the second pass each
-indexed word of a document votes for a notice and its start, and starts with two votes are verified. The index is part
-of the plan, so neither pass shuffles documents.
+indexed word of a document votes for a notice and the starts that it allows, and starts with two votes are verified.
+The index is part of the plan, so neither pass shuffles documents.
 """
 
 import math
@@ -22,10 +22,11 @@ MIN_SHARE = 0.75
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_MATCH = ("notice", "label", "start", "score")
 
 # No match has fewer words in place than this, unless the notice itself is shorter.
 _MIN_WORDS = 8
-# Key phrases may stand this many words outside a match, where inserted words would push them.
+# Inserted or missing words may move key phrases, and the words of a long notice, by this many places.
 _SLACK = 4
 
 
@@ -33,9 +34,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_shar
     """For each row of ``docs``: doc_id, ``n_words`` and all ``matches``, in order of their start.
 
     Words are runs of digits, ASCII letters and non-ASCII characters, lower-cased from A to Z. A notice matches where
-    ``min_share`` of its words stand in place, or all of a short one's, and its key phrases are there too. A match has
-    the ``notice``'s number and ``label``, the word at which it would ``start``, from 0, and as its ``score`` the share
-    of its words in place, weighted by their inverse document frequency.
+    ``min_share`` of its words stand in place, give or take four places, and its key phrases are there too. A short one
+    needs all its words exactly in place. A match has the ``notice``'s number and ``label``, the word at which it would
+    ``start``, from 0, and as its ``score`` the share of its words in place, weighted by their inverse document
+    frequency. Of neighbouring starts that fit, the first with the most words exactly in place is given.
 
     A null or empty text has no words and no matches. Null ids and repeated rows stay; other columns are ignored.
     Texts of any length are scanned whole, matches that tie or overlap are all listed, and an empty table stays empty.
@@ -46,13 +48,17 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_shar
     texts = docs.select("doc_id", F.regexp_extract_all(_lower_ascii(text_or_empty()), F.lit(_WORD), 0).alias("words"))
     idf = _inverse_document_frequencies(texts, sorted({word for wording in wordings for word in wording}))
     required = [max(math.ceil(min_share * len(wording)), min(len(wording), _MIN_WORDS)) for wording in wordings]
+    slacks = [_SLACK if needed < len(wording) else 0 for wording, needed in zip(wordings, required)]
 
     voted = texts.withColumn("votes", _votes(rare_word_postings(wordings, required, idf)))
-    agreed = F.filter("votes", _is_second_vote)
-    templates = F.array(*[_template(*each, idf) for each in zip(notices, required)])
-    verified = F.array_compact(F.transform(agreed, lambda vote: _verify(vote, templates[vote["notice"]])))
+    agreed = F.flatten(F.transform("votes", lambda vote, at: _seconded(vote, at, F.lit(slacks)[vote["notice"]])))
+    templates = F.array(*[_template(*each, idf) for each in zip(notices, required, slacks)])
+    verified = F.transform(agreed, lambda vote: _verify(vote, templates[vote["notice"]]))
+    fitted = voted.withColumn("fits", F.array_compact(verified))
+    best = F.sort_array(F.filter("fits", _is_best_fit))
+    matches = F.transform(best, lambda fit: F.struct(*[fit[name].alias(name) for name in _MATCH]))
     n_words = F.size("words").cast("long")
-    return computed_once(voted.select("doc_id", n_words.alias("n_words"), verified.alias("matches")))
+    return computed_once(fitted.select("doc_id", n_words.alias("n_words"), matches.alias("matches")))
 
 
 def rare_word_postings(
@@ -89,23 +95,31 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: Sequence[str]) -
 
 
 def _votes(postings: Mapping[str, Sequence[tuple[int, int]]]) -> Column:
-    """The sorted (start, notice) that each posting of each of a document's indexed words implies."""
+    """The sorted (notice, start) that each posting of each of a document's indexed words implies."""
     lists = ", ".join(f"array({', '.join(f'array{posting}' for posting in each)})" for each in postings.values())
     index = F.map_from_arrays(_word_array(list(postings)), F.expr(f"array({lists})"))
     places = F.array_compact(F.transform("words", lambda word, place: F.when(word.isin(*postings), place)))
 
     def votes_of(place: Column) -> Column:
         found = index[F.col("words")[place]]
-        return F.transform(found, lambda each: F.struct((place - each[1]).alias("start"), each[0].alias("notice")))
+        return F.transform(found, lambda each: F.struct(each[0].alias("notice"), (place - each[1]).alias("start")))
 
     return F.sort_array(F.flatten(F.transform(places, votes_of)))
 
 
-def _is_second_vote(vote: Column, at: Column) -> Column:
-    return vote.eqNullSafe(F.get("votes", at - 1)) & ~vote.eqNullSafe(F.get("votes", at - 2))
+def _seconded(vote: Column, at: Column, slack: Column) -> Column:
+    """The (notice, start) to which this is the second of the votes within ``slack``, so that each comes only once."""
 
+    def reach(back: int) -> Column:
+        earlier = F.get("votes", at - back)
+        return F.when(earlier["notice"] == vote["notice"], earlier["start"] + slack)
 
-def _template(notice: Notice, required: int, idf: Mapping[str, float]) -> Column:
+    first, last = F.greatest(vote["start"] - slack, reach(2) + 1), reach(1)
+    starts = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    return F.transform(starts, lambda start: F.struct(vote["notice"].alias("notice"), start.alias("start")))
+
+
+def _template(notice: Notice, required: int, slack: int, idf: Mapping[str, float]) -> Column:
     wording = _words(notice.text)
     whole = sum(idf[word] for word in wording)
     phrases = [f" {' '.join(_words(phrase))} " for phrase in notice.key_phrases]
@@ -114,17 +128,38 @@ def _template(notice: Notice, required: int, idf: Mapping[str, float]) -> Column
         _word_array(wording).alias("words"),
         _word_array([repr(idf[word] / whole) for word in wording]).cast("array<double>").alias("weights"),
         F.lit(len(wording) - required).alias("spare"),
+        F.lit(slack).alias("slack"),
         F.lit(phrases).cast("array<string>").alias("phrases"),
     )
 
 
 def _verify(vote: Column, template: Column) -> Column:
-    """The match that a vote stands for, or null if too many words are out of place or a key phrase is missing."""
-    start, wording = vote["start"], template["words"]
-    missed = F.filter(template["weights"], lambda _, at: ~F.get("words", start + at).eqNullSafe(wording[at]))
+    """How a notice fits at a start, or null if too many words are out of place or a key phrase is missing."""
+    start, wording, slack = vote["start"], template["words"], template["slack"]
+
+    def is_near(at: Column) -> Column:
+        places = F.sequence(start + at - slack, start + at + slack)
+        return F.exists(places, lambda place: F.get("words", place).eqNullSafe(wording[at]))
+
+    missed = F.filter(template["weights"], lambda _, at: ~is_near(at))
+    inexact = F.size(F.filter(wording, lambda word, at: ~F.get("words", start + at).eqNullSafe(word)))
     nearby = F.slice("words", F.greatest(start - _SLACK, F.lit(0)) + 1, F.size(wording) + 2 * _SLACK)
     region = F.concat_ws(" ", F.lit(""), nearby, F.lit(""))
     score = F.round(F.aggregate(missed, F.lit(1.0), lambda rest, weight: rest - weight), 6)
-    match = [vote["notice"].alias("notice"), template["label"].alias("label"), start.cast("long").alias("start")]
+    match = [start.cast("long").alias("start"), vote["notice"].alias("notice"), template["label"].alias("label")]
     sound = (F.size(missed) <= template["spare"]) & F.forall(template["phrases"], lambda each: region.contains(each))
-    return F.when(sound, F.struct(*match, score.alias("score")))
+    return F.when(sound, F.struct(*match, score.alias("score"), (inexact - template["spare"]).alias("shortfall")))
+
+
+def _is_best_fit(fit: Column, at: Column) -> Column:
+    """Whether a fit has enough words exactly in place, or else more of them than the notice's fits around it."""
+
+    def rank(each: Column) -> Column:
+        return F.array(each["shortfall"], each["start"])
+
+    def is_better(other: Column) -> Column:
+        close = (other["notice"] == fit["notice"]) & (F.abs(other["start"] - fit["start"]) <= 2 * _SLACK)
+        return close & (rank(other) < rank(fit))
+
+    around = F.slice("fits", F.greatest(at - 2 * _SLACK, F.lit(0)) + 1, 4 * _SLACK + 1)
+    return (fit["shortfall"] <= 0) | ~F.exists(around, is_better)

@@ -21,10 +21,16 @@ def by_brute_force(text):
         wording = words_of(notice.text)
         places = [(at, word) for at, word in enumerate(words) if word in wording]
         starts = [at - offset for at, word in places for offset, other in enumerate(wording) if word == other]
-        for start in set(starts):
+        needed = max(math.ceil(0.75 * len(wording)), min(len(wording), 8))
+        shifts, fits = range(-4, 5) if needed < len(wording) else [0], []
+        for start in {start + shift for start in starts for shift in shifts}:
             region = f" {' '.join(words[max(start - 4, 0) :][: len(wording) + 8])} "
-            enough = starts.count(start) >= max(math.ceil(0.75 * len(wording)), min(len(wording), 8))
-            if enough and all(f" {' '.join(words_of(phrase))} " in region for phrase in notice.key_phrases):
+            near = sum(any((at + shift, word) in places for shift in shifts) for at, word in enumerate(wording, start))
+            if near >= needed and all(f" {' '.join(words_of(phrase))} " in region for phrase in notice.key_phrases):
+                fits.append(start)
+        for start in fits:
+            best = max(sorted(other for other in fits if abs(other - start) <= 8), key=starts.count)
+            if starts.count(start) >= needed or start == best:
                 found.append((start, number))
     return len(words), tuple(sorted(found))
 
@@ -43,6 +49,20 @@ def test_the_index_finds_what_trying_every_start_finds(spark):
     assert sum(bool(matches) for *_, matches in found) > len(NOTICES)
 
 
+def test_a_long_notice_survives_an_inserted_or_deleted_word_but_a_short_one_does_not(spark):
+    grant = next(notice.text for notice in NOTICES if notice.label == "isc")
+    cases = [
+        (grant.replace("and/or", "and"), ["isc"]),
+        (grant.replace("this software", "this free software"), ["isc"]),
+        (grant.replace("and/or", "and").replace("any purpose", "any lawful and peaceful purpose"), ["isc"]),
+        (f"{grant} {grant.replace('this ', '')} CC BY-NC", ["isc", "isc", "cc-by-nc"]),
+        (grant.replace("and/or", "and").replace("or without", "a"), []),
+        ("under the new MIT License", []),
+    ]
+    scanned = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert dict(scanned.select("doc_id", "matches.label").collect()) == {n: case[1] for n, case in enumerate(cases)}
+
+
 def test_a_missing_key_phrase_vetoes_an_otherwise_good_match(spark):
     grant = NOTICES[3].text
     rows = [(1, grant), (2, grant.replace("person", "firm")), (3, grant.replace("without restr", "with restr"))]
