@@ -1,11 +1,11 @@
 """A probability for a yes-or-no outcome, from logistic regression."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.sources.scratch import stage
+from starkiln.sources.scratch import scratch_path, stage
 
 
 def add_probability(examples: DataFrame, cases: DataFrame, name: str) -> DataFrame:
@@ -18,5 +18,9 @@ def add_probability(examples: DataFrame, cases: DataFrame, name: str) -> DataFra
     if len(seen) < 2:
         return cases.withColumn(name, F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)))
     learner = LogisticRegression(weightCol="weight", probabilityCol="_chances", regParam=1e-3, maxIter=30, tol=1e-4)
-    scored = learner.fit(examples).transform(cases)
+    # A freshly fitted model holds the session in its training summary, and a session that has observed metrics
+    # cannot be sent to executors. A saved model has no summary.
+    path = scratch_path(cases.sparkSession, "model")
+    learner.fit(examples).write().session(cases.sparkSession).save(path)
+    scored = LogisticRegressionModel.read().session(cases.sparkSession).load(path).transform(cases)
     return scored.select(*cases.columns, vector_to_array("_chances")[1].alias(name))

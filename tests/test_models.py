@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starkiln.catalog import QUERIES
@@ -26,6 +27,21 @@ def folder():
     return data_folder("sf0.01")
 
 
+@pytest.fixture
+def observed_orders(spark):
+    """Orders in a session that has observed a metric, as every session does that loads a warehouse."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    return session.range(400).selectExpr(
+        "string(id) AS order_number",
+        "id % 150 AS customer_id",
+        "date_add(DATE '2022-10-01', int(id * 2)) AS order_date",
+        "date_add(order_date, 5) AS due_date",
+        "date_add(order_date, int(id % 9)) AS shipping_date",
+        "shipping_date > due_date AS is_late",
+    )
+
+
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.astype(bool)
     return (scores.rank()[hits].sum() - hits.sum() * (hits.sum() + 1) / 2) / (hits.sum() * (~hits).sum())
@@ -72,6 +88,11 @@ def test_repeat_purchase_scores_ignore_orders_from_the_cutoff_on(spark):
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+def test_repeat_purchases_are_scored_in_a_session_that_has_observed_metrics(observed_orders):
+    chances = {row.probability for row in buyers.repeat_purchases(observed_orders, queries.LAST_HALF_YEAR).collect()}
+    assert len(chances) > 1 and all(0 <= chance <= 1 for chance in chances)
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, folder):
     result = queries.demand_forecast(spark, folder)
     facts = f"""
