@@ -157,6 +157,12 @@ def test_late_shipment_risk_ignores_shipments_from_the_cutoff_on(spark):
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+def test_late_risk_is_scored_in_a_session_that_has_observed_metrics(observed_orders):
+    customers = observed_orders.selectExpr("customer_id", "string(customer_id % 3) AS country")
+    risks = {row.risk for row in shipping.late_risk(observed_orders, customers, queries.LAST_YEAR).collect()}
+    assert len(risks) > 1 and all(0 <= risk <= 1 for risk in risks)
+
+
 def test_category_suggestions_are_mostly_right_for_new_products(spark, folder):
     result = queries.product_category_suggestions(spark, folder)
     others = f"""
