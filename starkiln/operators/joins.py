@@ -1,11 +1,17 @@
 """Equi-joins that stay balanced when one key holds a large share of either side."""
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.sizing import is_small, max_rows_per_key
+from starkiln.operators.shaping import union_all
+from starkiln.operators.sizing import broadcast_bytes, is_small, max_rows_per_key, stored_bytes
+from starkiln.session import side_by_side
 from starkiln.sources.scratch import stage
 
 # Bounds the broadcast list of heavy keys. Lighter keys are joined all the same, each by one task.
@@ -14,6 +20,13 @@ MAX_HEAVY_KEYS = 10_000
 # Key frequencies are estimated so that a key at the limit is seen about this many times.
 _SIGHTINGS_AT_LIMIT = 200
 
+# A first guess at the stored size of a table's row, from which follows how many keys a broadcast has room for.
+_BYTES_PER_KEY = 32
+
+# Broadcasting part of a table costs further scans of the rows. Fewer keys, or a lower share of rows, do not repay them.
+_MIN_FREQUENT_KEYS = 100
+_MIN_FREQUENT_SHARE = 0.2
+
 
 def lookup(
     rows: DataFrame,
@@ -40,6 +53,31 @@ def lookup(
     return _join(rows, table, [on], how, where) if heavy.isEmpty() else _grid_join(rows, table, heavy, on, how, where)
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join ``{key column: table}`` to rows that are cheap to scan, with exactly the rows of the plain joins.
+
+    A chain of lookups shuffles every row for every large table, wider each time. Here the most used keys of a large
+    table are broadcast, and a row is shuffled only for the tables in which its key is rare, before the others widen it.
+    """
+    if is_small(rows) or all(map(is_small, tables.values())):
+        joined = rows
+        for on, table in tables.items():
+            joined = lookup(joined, table, on, like=rows)
+        return joined
+    choices = side_by_side(rows.sparkSession, *[partial(_routes, rows, table, on) for on, table in tables.items()])
+    parts = []
+    for routes in product(*choices):
+        part = rows
+        # Numbers are cheaper to look up than text, so they thin out the rows first.
+        for route in sorted(routes, key=lambda route: (route.on, "string") in rows.dtypes):
+            part = route.choose(part)
+        for route in sorted(routes, key=lambda route: route.is_broadcast):
+            part = route.join(part)
+        parts.append(part)
+    added = [name for on, table in tables.items() for name in table.columns if name != on]
+    return union_all(parts).select(*rows.columns, *added)
+
+
 def staged_for(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """Costly ``rows``, staged if ``lookup`` in one of the tables would compute them again to find their heavy keys."""
     return rows if all(map(is_small, tables)) else stage(rows)
@@ -66,6 +104,59 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, wher
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class _Route:
+    """How some rows meet a table: all rows, or, given ``frequent`` keys, those with them or those without."""
+
+    table: DataFrame
+    on: str
+    is_broadcast: bool
+    frequent: DataFrame | None = None
+    heavy: DataFrame | None = None
+
+    def choose(self, rows: DataFrame) -> DataFrame:
+        if self.frequent is None:
+            return rows
+        return _join(rows, F.broadcast(self.frequent), [self.on], "left_semi" if self.is_broadcast else "left_anti")
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        if self.heavy is None:
+            return _join(rows, self.table, [self.on], "left")
+        return _grid_join(rows, self.table, self.heavy, self.on, "left", None)
+
+
+def _routes(rows: DataFrame, table: DataFrame, on: str) -> list[_Route]:
+    """One or two routes to the table, of which every row takes exactly one."""
+    if is_small(table):
+        return [_Route(table, on, True)]
+    common = _most_used(rows, table, on)
+    frequent = None if common is None else common.select(on)
+    shuffled = _Route(table.where(F.col(on).isNotNull()), on, False, frequent)
+    heavy = shuffled.choose(_heavy_keys(rows, shuffled.table, on))
+    shuffled = shuffled if heavy.isEmpty() else replace(shuffled, heavy=heavy)
+    return [shuffled] if common is None else [shuffled, _Route(common, on, True, frequent)]
+
+
+def _most_used(rows: DataFrame, table: DataFrame, on: str) -> DataFrame | None:
+    """All of the table's rows for as many of the most used keys as can be broadcast, if that is worth while."""
+    limit = broadcast_bytes(rows.sparkSession)
+    room = limit // _BYTES_PER_KEY
+    if room < _MIN_FREQUENT_KEYS:
+        return None
+    uses = stage(rows.groupBy(on).agg(F.count("*").alias("_uses")))
+    # The keys of n rows have fewer than sqrt(2n) different frequencies.
+    levels = sorted(uses.groupBy("_uses").count().collect(), reverse=True)
+    n_keys = list(accumulate(keys for _, keys in levels))
+    n_rows = list(accumulate(frequency * keys for frequency, keys in levels))
+    while (last := bisect_right(n_keys, room) - 1) >= 0 and n_rows[last] >= _MIN_FREQUENT_SHARE * n_rows[-1]:
+        chosen = uses.where(F.col("_uses") >= levels[last][0]).select(on)
+        common = stage(_join(table, F.broadcast(chosen), [on], "left_semi").hint("rebalance"), "zstd")
+        if is_small(common):
+            return common
+        room = int(0.9 * n_keys[last] * limit / stored_bytes(common))
+    return None
+
+
 def _heavy_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Estimate into how many pieces each side of a heavy key should be cut. This affects balance, never results."""
     limit = max_rows_per_key(left.sparkSession)

@@ -12,10 +12,19 @@ def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold, negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, as the planner sees it. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are within the session's broadcast threshold. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return stored_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def has_heavy_key(rows: DataFrame, key: Column) -> bool:

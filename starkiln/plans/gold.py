@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.codes import UNKNOWN
 from starkiln.functions.text import match_key
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import lookup, lookup_all
 from starkiln.operators.ordering import number_rows
 from starkiln.operators.shaping import project_rename
 from starkiln.operators.versions import current_versions
@@ -97,13 +97,13 @@ def dim_products(catalog: DataFrame) -> DataFrame:
 
 def join_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add to each silver line the current version of its product, whatever the order date."""
-    keyed = products.withColumn("_product", match_key("product_number"))
-    return lookup(sales.withColumn("_product", match_key("sls_prd_key")), keyed, "_product").drop("_product")
+    keyed = _by_product(products, "product_number")
+    return lookup(_by_product(sales, "sls_prd_key"), keyed, "_product").drop("_product")
 
 
-def join_customers(sales: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def join_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add to each silver line its buyer's columns."""
-    return lookup(sales, customers.withColumn("sls_cust_id", F.col("customer_id")), "sls_cust_id", like=like)
+    return lookup(sales, _by_buyer(customers), "sls_cust_id")
 
 
 def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     With whole dimensions this equals ``star_join`` of the fact, in two joins instead of four.
     """
-    joined = join_customers(join_products(sales, products), customers, like=sales)
+    dimensions = {"_product": _by_product(products, "product_number"), "sls_cust_id": _by_buyer(customers)}
+    joined = lookup_all(_by_product(sales, "sls_prd_key"), dimensions)
     present = set(joined.columns)
     columns = {**FACT_COLUMNS, **{name: name for name in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)}}
     return project_rename(joined, {name: source for name, source in columns.items() if source in present})
@@ -127,3 +128,11 @@ def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
     """Join a fact back to its dimensions on the surrogate keys."""
     joined = lookup(lookup(fact, customers, "customer_key"), products, "product_key", like=fact)
     return joined.select(*dict.fromkeys([*fact.columns, *customers.columns, *products.columns]))
+
+
+def _by_product(rows: DataFrame, number: str) -> DataFrame:
+    return rows.withColumn("_product", match_key(number))
+
+
+def _by_buyer(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("sls_cust_id", F.col("customer_id"))
