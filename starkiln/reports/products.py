@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.dates import month_start
 from starkiln.functions.measures import or_zero, total
 from starkiln.functions.text import first_label, match_key
+from starkiln.operators.grouping import in_small_tasks
 from starkiln.operators.ordering import running_total
 from starkiln.operators.shaping import drop_null_keys
 
@@ -48,7 +49,7 @@ def product_mart(star: DataFrame, products: DataFrame) -> DataFrame:
     sold = per_buyer.groupBy("product_key").agg(
         *[value.alias(name) for name, value in measures.items()], F.max("last_order_date").alias("last_order_date")
     )
-    return products.join(sold, "product_key", "left").select(
+    mart = products.join(sold, "product_key", "left").select(
         "product_key",
         "product_number",
         "category",
@@ -56,6 +57,7 @@ def product_mart(star: DataFrame, products: DataFrame) -> DataFrame:
         "last_order_date",
         F.when(F.col("quantity") > 0, F.col("sales_amount") / F.col("quantity")).alias("avg_selling_price"),
     )
+    return in_small_tasks(mart)
 
 
 def best_sellers(star: DataFrame, top: int = 10) -> DataFrame:
