@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.measures import total
 from starkiln.functions.text import match_key
 from starkiln.operators.checks import repeated_keys
+from starkiln.operators.grouping import in_small_tasks
 from starkiln.operators.joins import distinct_keys, lookup, without_keys
 from starkiln.operators.shaping import union_all
 from starkiln.operators.versions import current_versions
@@ -62,13 +63,12 @@ def missing_references(sales: DataFrame, customers: DataFrame, products: DataFra
 
     product_numbers = current_versions(products, "prd_end_dt").select(match_key("prd_key"))
     category_ids, no_amount = categories.select(match_key("id")), F.lit(None).cast("long")
-    return union_all(
-        [
-            missing("sales_customer", sales, F.col("sls_cust_id"), customers.select("cst_id"), total("sls_sales")),
-            missing("sales_product", sales, match_key("sls_prd_key"), product_numbers, total("sls_sales")),
-            missing("product_category", products, match_key("cat_id"), category_ids, no_amount),
-        ]
-    )
+    relations = [
+        missing("sales_customer", sales, F.col("sls_cust_id"), customers.select("cst_id"), total("sls_sales")),
+        missing("sales_product", sales, match_key("sls_prd_key"), product_numbers, total("sls_sales")),
+        missing("product_category", products, match_key("cat_id"), category_ids, no_amount),
+    ]
+    return in_small_tasks(union_all(relations))
 
 
 def conflicting_keys(name: str, rows: DataFrame, key: str) -> DataFrame:
