@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField
 
 from starkiln.functions.measures import or_zero, total
 from starkiln.functions.text import shape
+from starkiln.operators.grouping import in_small_tasks
 from starkiln.operators.shaping import one_row_each, union_all
 from starkiln.sources.extracts import local_rows
 
@@ -57,7 +58,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = local_rows(
         cells.sparkSession, names, "column_no int, table_name string, column_name string, is_text boolean"
     )
-    return columns.join(statistics, "column_no", "left").select(
+    return columns.join(in_small_tasks(statistics), "column_no", "left").select(
         "table_name",
         "column_name",
         *[or_zero(name).alias(name) for name in ("n_rows", "n_null", "n_distinct")],
