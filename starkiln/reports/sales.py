@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.dates import completed_years, month_index, month_start
 from starkiln.functions.measures import ratio, total
+from starkiln.operators.grouping import in_small_tasks
 from starkiln.operators.joins import lookup
 from starkiln.operators.shaping import drop_null_keys
 from starkiln.sources.scratch import stage
@@ -37,7 +38,7 @@ def cube(star: DataFrame) -> DataFrame:
     rolled_up = F.grouping_id().cast("int")
     distinct = [F.get(F.array(*[F.sum(f"{name}_{mark}") for mark in marks]), rolled_up).alias(name) for name in ids]
     cubed = cells.cube(*dimensions).agg(rolled_up.alias("rolled_up"), *totals, *distinct)
-    return cubed.select("rolled_up", *dimensions, "n_lines", *ids, "quantity", "sales_amount")
+    return in_small_tasks(cubed.select("rolled_up", *dimensions, "n_lines", *ids, "quantity", "sales_amount"))
 
 
 def margin_rollup(star: DataFrame) -> DataFrame:
