@@ -7,6 +7,7 @@ from starkiln.functions.dates import month_start
 from starkiln.functions.measures import or_zero, repair_sales, total
 from starkiln.functions.text import all_labels, match_key
 from starkiln.operators.checks import repeated_keys
+from starkiln.operators.grouping import in_small_tasks
 from starkiln.operators.joins import lookup
 from starkiln.operators.ordering import running_total_within
 from starkiln.plans.silver import clean_sales
@@ -34,7 +35,7 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     """Raw lines that were delivered more than once, and the revenue that the extra copies add to silver."""
     repeated = repeated_keys(raw, raw.columns).withColumnRenamed("n_rows", "n_copies")
     amount = repair_sales(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-    return repeated.withColumn("excess_sales", (F.col("n_copies") - 1) * or_zero(amount))
+    return in_small_tasks(repeated.withColumn("excess_sales", (F.col("n_copies") - 1) * or_zero(amount)))
 
 
 def outlying_prices(sales: DataFrame, factor: float = 3) -> DataFrame:
