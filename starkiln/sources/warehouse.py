@@ -28,6 +28,9 @@ LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 # The fact's keys are valid only beside the dimensions of the same build, so these gold tables share one ledger.
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
+# Every version of a table stays on disk, so its files are packed tighter than Spark's default would.
+COMPRESSION = "zstd"
+
 
 class Warehouse:
     """The tables below one root folder. Layer ``silver`` of warehouse ``shop`` is catalog schema ``shop_silver``."""
@@ -155,7 +158,7 @@ class Table:
             placed = rows.withColumn(self.layout.name, self.layout.value).hint("rebalance", self.layout.name)
         if written:
             placed = placed.observe(written, F.count("*").alias("n_rows"))
-        placed.write.parquet(target.path, partitionBy=self.layout and self.layout.name)
+        placed.write.parquet(target.path, partitionBy=self.layout and self.layout.name, compression=COMPRESSION)
         folders = [f"{folder}/{name}" for name in target.names(f"{self.layout.name}=*")] if self.layout else [folder]
         return Version(schema=rows.schema.toNullable().jsonValue(), folders=folders)
 

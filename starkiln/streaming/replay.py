@@ -10,6 +10,7 @@ from starkiln.sources.csv_feed import stream_lines
 from starkiln.sources.files import Location
 from starkiln.sources.line_archive import restore_files
 from starkiln.sources.scratch import scratch_path
+from starkiln.sources.warehouse import COMPRESSION
 
 DELIVERIES = 3
 
@@ -29,7 +30,7 @@ class Replay:
         """Deal rows out in turn, so that every delivery spans the whole table and related rows arrive apart."""
         replay = cls(rows.sparkSession)
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(replay._waiting.path)
+        dealt.write.partitionBy("delivery").parquet(replay._waiting.path, compression=COMPRESSION)
         reader = rows.sparkSession.readStream.schema(rows.schema)
         replay.stream = reader.parquet(replay._inbox.path, recursiveFileLookup=True)
         return replay
