@@ -7,19 +7,22 @@ length of every id, the size of a block and the number of ids before each shard.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from starkiln.llm.batches import bounded_runs, bounds_of, flatten, map_slices, slices
+from starkiln.llm.batches import bounded_runs, bounds_of, flatten, slices
 from starkiln.llm.huffman import Codec, code_lengths
 from starkiln.llm.tokens import ID_TYPE
 from starkiln.operators.joins import lookup
+from starkiln.operators.sizing import is_small
 from starkiln.sources.extracts import local_rows
 from starkiln.sources.files import Location
 from starkiln.sources.scratch import scratch_scope, stage
@@ -30,7 +33,9 @@ BLOCK_IDS = 256
 # Ids index the tables of counts and codes, which are collected and shipped whole.
 MAX_ID = 2**22 - 1
 
-_CODED = "struct<checkpoints: array<bigint>, bits: binary>"
+# With the input partition as last range key, even many copies of one row span several shards.
+_RANGE_KEY = ("doc_id", "tie", "origin")
+_CODED = "n_tokens bigint, checkpoints array<bigint>, bits binary, shard int"
 _IDS_PER_DECODE = 1 << 20
 
 
@@ -42,24 +47,21 @@ def write_token_files(tokens: DataFrame, path: str, max_bits: int = MAX_BITS, bl
     """
     spark, ids = tokens.sparkSession, F.coalesce(F.col("ids"), F.lit(b""))
     with scratch_scope():
-        staged = stage(tokens.select("doc_id", ids.alias("ids")), compression="zstd")
-        lengths = _code_lengths(staged, max_bits)
-        coded = staged.select(
-            "doc_id",
-            (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-            map_slices(F.col("ids"), lambda: Codec(lengths, block_ids).encode, _CODED).alias("coded"),
-            F.xxhash64("ids").alias("tie"),
-            F.spark_partition_id().alias("origin"),
-        )
-        # With the input partition as last range key, even many copies of one row span several shards.
-        ordered = coded.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
-        rows = ordered.select("doc_id", "n_tokens", "coded.*", F.spark_partition_id().alias("shard"))
-        placed = rows.mapInArrow(_with_offsets, StructType(list(rows.schema.toNullable())).add("offset", LongType()))
+        keyed = tokens.select("doc_id", ids.alias("ids")).withColumn("tie", F.xxhash64("ids"))
+        staged = stage(keyed.withColumn("origin", F.spark_partition_id()), compression="zstd")
+        codec, bounds = Codec(_code_lengths(staged, max_bits), block_ids), _shard_bounds(staged)
+
+        def columns(last: str) -> StructType:
+            return StructType([staged.schema["doc_id"], *StructType.fromDDL(f"{_CODED}, {last} bigint")])
+
+        coded = staged.mapInArrow(partial(_coded, codec, bounds), columns("tie"))
+        ordered = coded.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "tie")
+        placed = ordered.drop("tie").mapInArrow(_with_offsets, columns("offset"))
         placed.write.parquet(f"{path}/shards", compression="none")
 
     sizes = dict(sorted(spark.read.parquet(f"{path}/shards").groupBy("shard").sum("n_tokens").collect()))
     starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
-    manifest = {"block_ids": block_ids, "shard_starts": starts, "code_lengths": lengths.tolist()}
+    manifest = {"block_ids": block_ids, "shard_starts": starts, "code_lengths": codec.lengths.tolist()}
     Location(spark, f"{path}/manifest.json").write_text(json.dumps(manifest))
 
 
@@ -104,6 +106,39 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
+def _shard_bounds(tokens: DataFrame) -> list[tuple]:
+    """The first key of every shard but the first. Ranging the coded rows instead would code them all twice."""
+    if is_small(tokens):
+        return []
+    n_shards = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = tokens.select(*_RANGE_KEY).repartitionByRange(n_shards, *_RANGE_KEY)
+    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*_RANGE_KEY)).alias("first"))
+    return sorted(_sortable(*row.first) for row in firsts.collect())[1:]
+
+
+def _sortable(doc_id: object, tie: int, origin: int) -> tuple:
+    return doc_id is not None, doc_id, tie, origin
+
+
+def _coded(codec: Codec, bounds: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        end = 0
+        for ids in slices(batch["ids"]):
+            rows = batch[end : (end := end + len(ids))]
+            keys = map(_sortable, *(rows[name].to_pylist() for name in _RANGE_KEY))
+            checkpoints, bits = codec.encode(ids).flatten()
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": np.diff(flatten(ids)[1]) // ID_TYPE.itemsize,
+                    "checkpoints": checkpoints,
+                    "bits": bits,
+                    "shard": pa.array([bisect_right(bounds, key) for key in keys], pa.int32()),
+                    "tie": rows["tie"],
+                }
+            )
+
+
 def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = 0
     for batch in batches:

@@ -6,7 +6,7 @@ A text's ids are one binary value of little-endian unsigned 32-bit integers, whi
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -44,7 +44,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str | None = No
     definition = shared_definition(spark, tokenizer_path)
 
     def prepare() -> Kernel:
-        encode = encoder(definition.value)
+        encode = _worker_encoder(definition)
         return lambda texts: encode(texts).cast(pa.binary())
 
     return map_slices(text, prepare, "binary", _SLICE_BYTES)
@@ -82,6 +82,12 @@ def token_counter(definition: str) -> Callable[[Sequence[str]], list[int]]:
     return lambda texts: [n for part in slices(pa.array(texts), _SLICE_BYTES) for n in _sizes(encode(part)).tolist()]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: Broadcast) -> Kernel:
+    """One encoder for all tasks that a Python worker runs for a column, so that they share the words it has met."""
+    return encoder(definition.value)
+
+
 def _sizes(ids: pa.LargeBinaryArray) -> np.ndarray:
     return np.diff(flatten(ids)[1]) // ID_TYPE.itemsize
 

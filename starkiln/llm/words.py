@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starkiln.llm.batches import Kernel, flatten, unflatten
 
 MEMO_BYTES = 48 << 20
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # Marks the bytes that start a word, given a mask in which the first byte of each text is marked already.
 Cutter = Callable[[np.ndarray, np.ndarray], None]
 
@@ -32,21 +35,52 @@ class WordMemo:
     def __init__(self, cut: Cutter, compute: Kernel, capacity: int = MEMO_BYTES):
         self._cut, self._compute, self._capacity = cut, compute, capacity
         self._words = self._results = pa.array([], pa.large_binary())
+        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         words, first_words = split_words(texts, self._cut)
-        known = len(self._words)
-        # A dictionary lists values in order of appearance, so the known words keep their numbers.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        results = self._results
-        if len(coded.dictionary) > known:
-            results = pa.concat_arrays([results, self._compute(coded.dictionary[known:])])
-            self._remember(coded.dictionary, results)
-        data, bounds = flatten(results.take(coded.indices[known:]))
+        coded = words.dictionary_encode()
+        places, results = self._find(coded.dictionary), self._results
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(results) + np.arange(len(new))
+            unknown = coded.dictionary.take(new)
+            results = pa.concat_arrays([results, self._compute(unknown)])
+            self._remember(unknown, results)
+        data, bounds = flatten(results.take(places).take(coded.indices))
         return unflatten(data, bounds[first_words])
 
-    def _remember(self, words: pa.Array, results: pa.Array) -> None:
-        offset_bytes = 16 * np.arange(len(words) + 1)
-        used = flatten(words)[1] + flatten(results)[1] + offset_bytes
+    def _find(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """The place of each word among the known ones, or -1. A word that clashes with another's hash is unknown."""
+        places = np.full(len(words), -1)
+        if not len(self._words):
+            return places
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        places[order] = self._places.take(np.searchsorted(self._sorted_hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False), places, -1)
+
+    def _remember(self, new: pa.LargeBinaryArray, results: pa.LargeBinaryArray) -> None:
+        known = len(self._words)
+        offset_bytes = 16 * np.arange(known, len(results) + 1)
+        used = len(flatten(self._words)[0]) + flatten(new)[1] + flatten(results)[1][known:] + offset_bytes
         kept = int(np.searchsorted(used, self._capacity, "right")) - 1
-        self._words, self._results = words[:kept], results[:kept]
+        if not kept:
+            return
+        self._words, self._results = pa.concat_arrays([self._words, new[:kept]]), results[: known + kept]
+        hashes = _hashes(new[:kept])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, known + order)
+
+
+def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    """A hash of the length of each word and of its first, middle and last eight bytes."""
+    data, bounds = flatten(words)
+    from_byte = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    sizes = np.diff(bounds)
+    last, foreign_bits = np.maximum(sizes - 8, 0), (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    hashes = sizes.astype(np.uint64)
+    for offset in (0, last // 2, last):
+        hashes = (hashes ^ (hashes >> 32) ^ (from_byte[bounds[:-1] + offset] << foreign_bits)) * _MIXER
+    return hashes

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from starkiln.llm import token_files
 from starkiln.llm.huffman import Codec, code_lengths
 from starkiln.llm.queries import token_file_index
 from starkiln.llm.token_files import read_token_files, write_token_files
@@ -74,6 +75,21 @@ def test_files_hold_odd_rows_in_order(spark, tmp_path, as_if_large):
     assert len(files) > 1 and stored == [None, *sorted(n for n, _ in rows if n is not None)]
 
 
+def test_each_document_is_coded_once_and_copies_span_shards(spark, tmp_path, as_if_large, monkeypatch):
+    n_coded = spark.sparkContext.accumulator(0)
+
+    class CountingCodec(Codec):
+        def encode(self, sequences):
+            n_coded.add(len(sequences))
+            return super().encode(sequences)
+
+    monkeypatch.setattr(token_files, "Codec", CountingCodec)
+    write_token_files(spark.range(0, 400, 1, 4).selectExpr("7L AS doc_id", "X'01000000' AS ids"), f"{tmp_path}/out")
+    assert n_coded.value == 400
+    assert len(set(pq.read_table(tmp_path / "out/shards")["shard"].to_pylist())) > 1
+    assert sorted(row.start for row in read_token_files(spark, f"{tmp_path}/out").collect()) == list(range(400))
+
+
 def test_empty_files_can_be_read_and_are_not_overwritten(spark, tmp_path):
     write_token_files(local_rows(spark, [], TOKENS), f"{tmp_path}/out")
     assert read_token_files(spark, f"{tmp_path}/out").collect() == []

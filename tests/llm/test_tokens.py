@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starkiln.llm import tokens
 from starkiln.llm.batches import bounded_runs
 from starkiln.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, encoder, vocabulary_path
 from starkiln.llm.words import WordMemo
@@ -46,5 +48,24 @@ def test_a_full_memo_computes_again_and_gives_the_same():
     assert b"".join(computed) == b"abcdcd"
 
 
+def test_a_memo_tells_apart_words_that_differ_in_one_inner_byte():
+    def upper(words):
+        return as_bytes(word.upper() for word in words.to_pylist())
+
+    words = [b"x" * place + letter + b"x" * (40 - place) for place in range(41) for letter in (b"a", b"b")]
+    memo = WordMemo(lambda data, starts: None, upper)
+    for batch in (words[::2], [b""], words, [b"x", b"x\0", *words[::-1]]):
+        assert memo(as_bytes(batch)).to_pylist() == [word.upper() for word in batch]
+
+
+def test_the_tasks_of_a_worker_share_one_encoder_for_each_column(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(tokens, "encoder", built.append)
+    monkeypatch.setattr(tokens, "map_slices", lambda text, prepare, *_: [prepare() for _ in range(3)])
+    for _ in range(2):
+        tokens.token_ids(spark, F.col("text"))
+    assert len(built) == 2
+
+
 def test_an_oversized_element_is_a_run_of_its_own():
     assert list(bounded_runs(np.array([2, 3, 9, 1, 4, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
