@@ -1,7 +1,7 @@
 """Product recommendations from a mixture of tastes, fitted by expectation maximization.
 
-A taste is a distribution over the products. Every step is a join and an aggregate over the purchases, and buyers of
-one taste share one ranking, so no step pairs every buyer with every product or every product with another.
+A taste is a distribution over the products. Every step is a pass over the purchases, and buyers of one taste share
+one ranking, so no step pairs every buyer with every product or every product with another.
 """
 
 from datetime import date
@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import date_literal
-from starkiln.functions.measures import total
 from starkiln.functions.text import match_key
+from starkiln.models.tastes import fit_tastes
 from starkiln.operators.joins import lookup
 from starkiln.operators.ordering import number_rows
 from starkiln.operators.shaping import drop_null_keys
 from starkiln.sources.scratch import stage
 
-# This share of every purchase is credited to all tastes alike, which keeps thin evidence from ruling products out.
-SMOOTHING = 0.1
-
 # Fitting has converged once passes gain less and less, and under this much log likelihood per purchase.
 TOLERANCE = 0.03
 
+# So many first places of each ranking are broadcast. Buyers who may need more are joined to the whole ranking.
+_LEADING_PLACES = 1_000
+
 _PLACES_PER_RUN = 10_000
 
 
@@ -34,20 +34,10 @@ def recommend(
         drop_null_keys(sales, "sls_cust_id", "sls_prd_key")
         .where(F.col("sls_order_dt") < date_literal(cutoff))
         .select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product_number"))
-        .distinct()
+        .distinct(),
+        "zstd",
     )
-    names = [f"taste_{number}" for number in range(tastes)]
-    drawn = [f"double(pmod(xxhash64(customer_id), {tastes}) = {number}) AS {name}" for number, name in enumerate(names)]
-    products = _product_chances(purchases.selectExpr("product_number", *drawn), names)
-    fits = []
-    while not _converged(fits, tolerance):
-        buyers = _buyer_tastes(lookup(purchases, products, "product_number", "inner"), names)
-        products = _product_chances(lookup(purchases, buyers, "customer_id", "inner"), names)
-        fits.append(buyers.agg(F.sum("fit") / F.sum("n_bought")).first()[0] or 0.0)
-
-    strongest = F.array_position(F.array(*names), F.array_max(F.array(*names))) - 1
-    scores = products.select("product_number", F.posexplode(F.array(*names)).alias("taste", "score"))
-    return best_unbought(buyers.select("customer_id", strongest.alias("taste"), "n_bought"), scores, purchases, top)
+    return best_unbought(*fit_tastes(purchases, tastes, tolerance), purchases, top)
 
 
 def best_unbought(buyers: DataFrame, scores: DataFrame, purchases: DataFrame, top: int) -> DataFrame:
@@ -57,6 +47,36 @@ def best_unbought(buyers: DataFrame, scores: DataFrame, purchases: DataFrame, to
     """
     ranking = number_rows(scores, ["taste", F.desc("score"), "product_number"], "place")
     n_products = ranking.where(F.col("taste") == 0).count()
+    leading = ranking.where(F.col("place") - F.col("taste").cast("long") * n_products <= _LEADING_PLACES)
+    needs_few = F.col("n_bought") + top <= _LEADING_PLACES
+    found = _among_leading(buyers.where(needs_few), stage(leading), purchases, top)
+    if buyers.where(~needs_few).isEmpty():
+        return found
+    return found.unionByName(_among_all(stage(buyers.where(~needs_few)), ranking, n_products, purchases, top))
+
+
+def _among_leading(buyers: DataFrame, leading: DataFrame, purchases: DataFrame, top: int) -> DataFrame:
+    """Strike each buyer's purchases off the list of their taste. Only purchases of listed products are shuffled."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "product_number")))["product_number"]
+    lists = leading.groupBy("taste").agg(in_order.alias("listed"))
+    owned = (
+        purchases.join(F.broadcast(leading), "product_number", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_number").alias("owned"))
+    )
+    candidates = F.slice("listed", 1, (F.col("n_bought") + top).cast("int"))
+    best = F.slice(F.array_except(candidates, F.coalesce("owned", F.array())), 1, top)
+    return (
+        buyers.join(owned, "customer_id", "left")
+        .join(F.broadcast(lists), "taste")
+        .select("customer_id", "taste", F.posexplode(best).alias("position", "product_number"))
+        .join(F.broadcast(leading), ["taste", "product_number"])
+        .select("customer_id", (F.col("position") + 1).alias("rec_rank"), "product_number", "score")
+    )
+
+
+def _among_all(buyers: DataFrame, ranking: DataFrame, n_products: int, purchases: DataFrame, top: int) -> DataFrame:
+    purchases = lookup(purchases, buyers.select("customer_id"), "customer_id", "left_semi")
     first = F.col("taste").cast("long") * n_products + 1
     last = first + F.least(F.col("n_bought") + top, F.lit(n_products)) - 1
     # A buyer of very many products has very many places, so they are listed in runs that different tasks expand.
@@ -70,28 +90,3 @@ def best_unbought(buyers: DataFrame, scores: DataFrame, purchases: DataFrame, to
     unbought = lookup(places, ranking, "place", "inner").join(purchases, ["customer_id", "product_number"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place")).alias("rec_rank")
     return unbought.select("customer_id", rank, "product_number", "score").where(F.col("rec_rank") <= top)
-
-
-def _converged(fits: list[float], tolerance: float) -> bool:
-    """A random start gains little at first too, but then more with every pass."""
-    return len(fits) > 2 and fits[-1] - fits[-2] <= min(tolerance, max(fits[-2] - fits[-3], 0))
-
-
-def _product_chances(weighted: DataFrame, names: list[str]) -> DataFrame:
-    """From purchases shared out among the tastes, each product's probability under each taste."""
-    shared = F.count("*") * (SMOOTHING / len(names))
-    counts = stage(weighted.groupBy("product_number").agg(*[(F.sum(name) + shared).alias(name) for name in names]))
-    sizes = counts.agg(*map(total, names)).first()
-    return counts.select("product_number", *[(F.col(name) / size).alias(name) for name, size in zip(names, sizes)])
-
-
-def _buyer_tastes(bought: DataFrame, names: list[str]) -> DataFrame:
-    """From the probabilities of their purchases, how each buyer divides among the tastes, and how well these fit."""
-    logs = bought.groupBy("customer_id").agg(
-        F.count("*").alias("n_bought"), *[F.expr(f"sum(ln({name})) AS {name}") for name in names]
-    )
-    buyer, overall = ("customer_id", "n_bought"), " + ".join(names)
-    greatest = f"array_max(array({', '.join(names)}))"
-    odds = logs.selectExpr(*buyer, f"{greatest} AS best", *[f"exp({name} - {greatest}) AS {name}" for name in names])
-    shares = [f"{name} / ({overall}) AS {name}" for name in names]
-    return stage(odds.selectExpr(*buyer, f"best + ln({overall}) AS fit", *shares))

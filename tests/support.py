@@ -3,9 +3,11 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -92,3 +94,25 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest task of the last stage produces."""
     sizes = Counter(rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())
     return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def shuffle_meter(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows the jobs of the block have shuffled."""
+    context, tag = spark.sparkContext, uuid4().hex
+
+    def shuffled_rows() -> int:
+        core = context._jsc.sc()
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if ran(stage))
+
+    def ran(stage: int) -> bool:
+        return context.statusTracker().getStageInfo(stage) is not None
+
+    context.addJobTag(tag)
+    try:
+        yield shuffled_rows
+    finally:
+        context.removeJobTag(tag)
