@@ -13,6 +13,7 @@ from starkiln.functions.text import match_key
 from starkiln.incremental.quarantine import set_aside
 from starkiln.operators.joins import distinct_keys, with_keys, without_keys
 from starkiln.operators.shaping import drop_null_keys, union_all
+from starkiln.operators.sizing import is_small
 from starkiln.plans.gold import fact_sales
 from starkiln.plans.silver import silver_rows
 from starkiln.session import side_by_side
@@ -43,7 +44,11 @@ def merge_orders(warehouse: Warehouse, delivery: DataFrame, load_time: datetime)
             lambda: set_aside(warehouse, "sales_changes", delivery.where(order.isNull()), load_time.isoformat()),
         )
         months = table.partitions_of(union_all([with_keys(table.read(), order, orders), incoming]))
-        table.rewrite(months, union_all([without_keys(table.read(months), order, orders), incoming]))
+        stored = table.read(months)
+        parts = [without_keys(stored, order, orders), incoming]
+        if is_small(orders) and not table.layout.is_scattered(stored):
+            parts = [table.layout.marked(parts[0]), table.layout.gathered(incoming)]
+        table.rewrite(months, union_all(parts))
 
 
 def mart_table(warehouse: Warehouse) -> Table:
@@ -108,8 +113,8 @@ def refresh_fact(warehouse: Warehouse) -> None:
         folders = [folder for folder in folders if folder not in shown or sales.partition_of(folder) in months]
     dimensions = [warehouse.table("gold", name).read() for name in ("dim_customers", "dim_products")]
     with scratch_scope():
-        rows = fact_sales(sales.read(version=replace(latest, folders=folders)), *dimensions)
-        fact.rewrite(months, rows, **fact_origin(warehouse, latest, [fact.name]))
+        rows = fact_sales(sales.read(version=replace(latest, folders=folders)), *dimensions, sales.layout)
+        fact.rewrite(months, fact.layout.marked(rows), **fact_origin(warehouse, latest, [fact.name]))
 
 
 def fact_origin(warehouse: Warehouse, sales: Version, written: Collection[str]) -> dict:

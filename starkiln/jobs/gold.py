@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starkiln.incremental.sales import fact_origin, sales_table
+from starkiln.incremental.sales import fact_origin, fact_table, sales_table
 from starkiln.jobs.run import Run
 from starkiln.jobs.silver import save_report
 from starkiln.operators.checks import no_rows, run_checks
@@ -34,7 +34,9 @@ def load_star(run: Run) -> None:
         return gold.dim_products(gold.product_catalog(*silver("products", "categories")))
 
     def fact() -> DataFrame:
-        return gold.fact_sales(sales_table(warehouse).read(version=sales), *[each.rows() for each in dimensions])
+        lines = sales_table(warehouse)
+        rows = gold.fact_sales(lines.read(version=sales), *[each.rows() for each in dimensions], lines.layout)
+        return fact_table(warehouse).layout.marked(rows)
 
     steps = list(zip([warehouse.table("gold", name) for name in STAR_TABLES], [customers, products, fact]))
     with scratch_scope():

@@ -30,11 +30,12 @@ def report_table(warehouse: Warehouse) -> Table:
 
 def load_tables(run: Run, bronze: Mapping[str, DataFrame]) -> None:
     """Replace the silver table of every feed in ``bronze``, stamping all rows with the run's load time."""
-    steps = [
-        (run.warehouse.table("silver", name), partial(silver_rows, name, bronze[recipe.feed], run.load_time))
-        for name, recipe in RECIPES.items()
-        if recipe.feed in bronze
-    ]
+
+    def cleaned(table: Table) -> DataFrame:
+        return table.placed(silver_rows(table.name, bronze[RECIPES[table.name].feed], run.load_time))
+
+    tables = [run.warehouse.table("silver", name) for name, recipe in RECIPES.items() if recipe.feed in bronze]
+    steps = [(table, partial(cleaned, table)) for table in tables]
     with scratch_scope():
         run.load(steps)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starkiln.operators.shaping import union_all
 from starkiln.operators.sizing import broadcast_bytes, is_small, max_rows_per_key, stored_bytes
 from starkiln.session import side_by_side
+from starkiln.sources.layouts import Layout
 from starkiln.sources.scratch import stage
 
 # Bounds the broadcast list of heavy keys. Lighter keys are joined all the same, each by one task.
@@ -53,19 +54,22 @@ def lookup(
     return _join(rows, table, [on], how, where) if heavy.isEmpty() else _grid_join(rows, table, heavy, on, how, where)
 
 
-def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], layout: Layout | None = None) -> DataFrame:
     """Left-join ``{key column: table}`` to rows that are cheap to scan, with exactly the rows of the plain joins.
 
     A chain of lookups shuffles every row for every large table, wider each time. Here the most used keys of a large
     table are broadcast, and a row is shuffled only for the tables in which its key is rare, before the others widen it.
+    With a ``layout``, the result is gathered by it, and rows that lie gathered already and meet no shuffle stay put.
     """
+    if layout and layout.is_scattered(rows):
+        return layout.gathered(lookup_all(rows, tables)).drop(layout.name)
     if is_small(rows) or all(map(is_small, tables.values())):
         joined = rows
         for on, table in tables.items():
             joined = lookup(joined, table, on, like=rows)
         return joined
     choices = side_by_side(rows.sparkSession, *[partial(_routes, rows, table, on) for on, table in tables.items()])
-    parts = []
+    parts, shuffled = [], []
     for routes in product(*choices):
         part = rows
         # Numbers are cheaper to look up than text, so they thin out the rows first.
@@ -73,7 +77,8 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
             part = route.choose(part)
         for route in sorted(routes, key=lambda route: route.is_broadcast):
             part = route.join(part)
-        parts.append(part)
+        (parts if all(route.is_broadcast for route in routes) else shuffled).append(part)
+    parts.insert(0, layout.gathered(union_all(shuffled)).drop(layout.name) if layout else union_all(shuffled))
     added = [name for on, table in tables.items() for name in table.columns if name != on]
     return union_all(parts).select(*rows.columns, *added)
 

@@ -61,7 +61,8 @@ class Derived:
         feeds = {name: silver.RECIPES[name].feed for name in names or silver.RECIPES}
         raw = {name: read_extract(self.spark, self.folder, feed) for name, feed in feeds.items()}
         warehouse = Warehouse.scratch(self.spark)
-        warehouse.store("silver", {name: silver.silver_rows(name, rows, self.load_time) for name, rows in raw.items()})
+        cleaned = {name: silver.silver_rows(name, rows, self.load_time) for name, rows in raw.items()}
+        warehouse.store("silver", {name: warehouse.table("silver", name).placed(cleaned[name]) for name in cleaned})
         return warehouse
 
     def store_dimensions(self, warehouse: Warehouse, *names: str) -> list[DataFrame]:

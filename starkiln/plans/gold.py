@@ -13,6 +13,7 @@ from starkiln.operators.joins import lookup, lookup_all
 from starkiln.operators.ordering import number_rows
 from starkiln.operators.shaping import project_rename
 from starkiln.operators.versions import current_versions
+from starkiln.sources.layouts import Layout
 
 # The CRM is the system of record for gender; the ERP only fills in what the CRM does not know.
 RESOLVED_GENDER = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
@@ -106,22 +107,24 @@ def join_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(sales, _by_buyer(customers), "sls_cust_id")
 
 
-def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Silver lines under their business names, with whichever dimension columns are passed in.
 
     With whole dimensions this equals ``star_join`` of the fact, in two joins instead of four.
+    With the ``layout`` of the silver lines, the result is gathered by it.
     """
     dimensions = {"_product": _by_product(products, "product_number"), "sls_cust_id": _by_buyer(customers)}
-    joined = lookup_all(_by_product(sales, "sls_prd_key"), dimensions)
+    joined = lookup_all(_by_product(sales, "sls_prd_key"), dimensions, layout)
     present = set(joined.columns)
     columns = {**FACT_COLUMNS, **{name: name for name in (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)}}
     return project_rename(joined, {name: source for name, source in columns.items() if source in present})
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Silver lines with the dimensions' surrogate keys in place of the natural ones; null where none matches."""
     customer_keys = customers.select("customer_key", "customer_id")
-    return wide_sales(sales, customer_keys, products.select("product_key", "product_number")).select(*FACT_COLUMNS)
+    product_keys = products.select("product_key", "product_number")
+    return wide_sales(sales, customer_keys, product_keys, layout).select(*FACT_COLUMNS)
 
 
 def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

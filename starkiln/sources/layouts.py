@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.operators.sizing import is_small
+
 # The tables that every writer lays out by month, and their date columns.
 MONTHLY_TABLES = {
     ("silver", "silver_sales"): "sls_order_dt",
@@ -15,6 +17,9 @@ MONTHLY_TABLES = {
 BUCKETS_SETTING = "spark.starkiln.buckets"
 DEFAULT_BUCKETS = 8
 
+# Rows are written from where they are if that makes at most so many files for each task and each partition.
+_FILES_IN_PLACE = 3
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -35,3 +40,19 @@ class Layout:
         """As many partitions as ``spark.starkiln.buckets`` says, with all rows of a key in one of them."""
         buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         return cls(f"{name}_bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition. A table writes marked rows from the tasks that hold them."""
+        return rows.withColumn(self.name, self.value)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Marked rows, shuffled so that a partition makes few files, yet a large partition has several tasks."""
+        return self.marked(rows).hint("rebalance", self.name)
+
+    def is_scattered(self, scan: DataFrame) -> bool:
+        """Whether rows that are cheap to scan should be gathered. Few rows are gathered sooner than measured."""
+        if is_small(scan):
+            return True
+        files = scan.select(F.spark_partition_id().alias("task"), self.value.alias("part")).distinct()
+        n_files, n_tasks, n_parts = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("part")).first()
+        return n_files > _FILES_IN_PLACE * (n_tasks + n_parts)

@@ -149,13 +149,19 @@ class Table:
         """Store notes without changing any rows, even before the first are written."""
         self.commit(Version(schema=self.version().schema), replacing=(), **notes)
 
+    def placed(self, scan: DataFrame) -> DataFrame:
+        """Rows that are cheap to scan, ready to be written: shuffled only if their partitions are scattered."""
+        if not self.layout:
+            return scan
+        return self.layout.gathered(scan) if self.layout.is_scattered(scan) else self.layout.marked(scan)
+
     def draft(self, rows: DataFrame, written: Observation | None = None) -> Version:
         """Write rows to a new folder, which readers do not see until it is committed. ``written`` gets ``n_rows``."""
         folder, placed = uuid4().hex, rows
         target = Location(self.spark, f"{self.path}/{folder}")
         if self.layout:
-            # Rebalancing gathers a partition's rows into few files, yet gives a large partition several tasks.
-            placed = rows.withColumn(self.layout.name, self.layout.value).hint("rebalance", self.layout.name)
+            placed = rows if self.layout.name in rows.columns else self.layout.gathered(rows)
+            rows = rows.drop(self.layout.name)
         if written:
             placed = placed.observe(written, F.count("*").alias("n_rows"))
         placed.write.parquet(target.path, partitionBy=self.layout and self.layout.name, compression=COMPRESSION)
